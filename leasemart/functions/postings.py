@@ -1,0 +1,15 @@
+"""Recognising comments that were stored more than once."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from leasemart.schemas import CRM_SCHEMAS
+
+
+def posting_fingerprint() -> Column:
+    """A SHA-256 digest of every column of a stored comment but its id, to compare postings without shuffling their text.
+
+    Going through JSON keeps null apart from empty text, and one column's end from the next one's start.
+    """
+    content = [F.col(name).cast("string") for name in CRM_SCHEMAS["deal_comments"].names if name != "id"]
+    return F.unhex(F.sha2(F.to_json(F.array(*content)), 256))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leasemart.functions.columns import ColumnOrName
 from leasemart.operators.joins import join_on
 
 HOT_KEY_SETTING = "spark.leasemart.hotKeyRows"
@@ -47,18 +48,22 @@ def join_children(
     key: str,
     how: str = "inner",
     *,
-    child_id: str,
+    child_id: ColumnOrName,
     null_safe: Sequence[str] = (),
     parent_id: str | None = None,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """A one-to-many join that spreads the children of a hot parent over many tasks.
 
     `how` is inner, left (keep childless parents) or right (keep orphans). Null matches nothing in `key`, and matches
     null in the further keys `null_safe`. `child_id` is a column that tells the children of one parent apart. Where
     many parents have a null `key`, `parent_id` tells those apart, so that they don't meet in one task either.
+
+    Finding the hot keys reads the children's keys a second time. If the children are costly to derive, pass as
+    `sized_like` a cheaper DataFrame with the same keys.
     """
     has_key = F.col(key).isNotNull()
-    hot = hot_keys(children.where(has_key), [key, *null_safe])
+    hot = hot_keys((children if sized_like is None else sized_like).where(has_key), [key, *null_safe])
 
     child_hash = F.xxhash64(child_id)
     child_slice = F.when(has_key, F.pmod(child_hash, F.coalesce(N_SLICES, F.lit(1)))).otherwise(child_hash)

@@ -1,0 +1,212 @@
+"""Figures for the dashboards on the two marts.
+
+The `summarize_...` functions take a mart's rows, freshly built or read from a store. The functions that take an
+extract build the mart first; Spark then computes only the columns that the figures need.
+"""
+
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from leasemart.functions.statuses import LOSE, WIN, is_unclaimed
+from leasemart.functions.times import month_of
+from leasemart.plans.lead_insight import lead_insight
+from leasemart.plans.user_performance import user_performance
+from leasemart.schemas import TIME
+from leasemart.storage.store import publish_table
+
+
+@dataclass(frozen=True)
+class Span:
+    """Values from `start`, included, to `end`, excluded. Either end may be open."""
+
+    start: object = None
+    end: object = None
+
+
+# Per column, a span or the values to keep. A null fails every filter.
+Filters = Mapping[str, Span | Collection]
+
+LARGE_STORE_LEADS_OF_2024: Filters = {
+    "lead_created_at": Span(datetime(2024, 1, 1), datetime(2025, 1, 1)),
+    "store_format": ("Hypermarket", "Supermarket"),
+}
+
+FILTER_DIMENSIONS = (
+    "lead_sender",
+    "category",
+    "store_format",
+    "source",
+    "brand_type",
+    "rent_type",
+    "size_range",
+    "mall_name",
+    "mall_region",
+    "province",
+    "task_status",
+    "comment_status",
+)
+CUBE_DIMENSIONS = ("source", "store_format", "mall_region", "lead_month")
+DRILL_DOWN_LEVELS = ("region", "area_code", "group_name")
+
+_LEAD_AVERAGES = {
+    "avg_first_activity": "time_first_activity",
+    "avg_first_contact": "first_contacted_time_used",
+    "avg_close": "deal_time_used",
+}
+_STAFF_AVERAGES = {
+    "avg_first_activity": "time_first_activity",
+    "avg_first_contact": "time_first_contacted",
+    "avg_close": "time_close_deal_task",
+    "avg_doing": "time_doing_task",
+}
+
+
+def filter_value(value: object) -> Column:
+    """A filter's value as a literal, never as SQL text. A time is read as wall-clock time, like the marts' own."""
+    return F.lit(value.isoformat()).cast(TIME) if isinstance(value, datetime) else F.lit(value)
+
+
+def apply_filters(mart: DataFrame, filters: Filters) -> DataFrame:
+    """The rows that pass all filters."""
+    _check_columns(mart, filters)
+    for name, wanted in filters.items():
+        column = F.col(name)
+        if not isinstance(wanted, Span):
+            mart = mart.where(column.isin(*map(filter_value, [wanted] if isinstance(wanted, str) else wanted)))
+            continue
+        mart = mart.where(column.isNotNull() if wanted.start is None else column >= filter_value(wanted.start))
+        if wanted.end is not None:
+            mart = mart.where(column < filter_value(wanted.end))
+    return mart
+
+
+def summarize_leads(mart: DataFrame, filters: Filters, dimensions: Sequence[str]) -> DataFrame:
+    """Per combination of dimension values in the lead mart: leads, deals and mean response hours."""
+    _check_columns(mart, dimensions)
+    return (
+        apply_filters(mart, filters)
+        .groupBy(*dimensions)
+        .agg(
+            F.count_distinct("lead_id").alias("n_leads"),
+            F.count_distinct("deal_id").alias("n_deals"),
+            *(F.avg(F.col(hours).cast("double")).alias(name) for name, hours in _LEAD_AVERAGES.items()),
+        )
+    )
+
+
+def summarize_staff(mart: DataFrame, filters: Filters, dimensions: Sequence[str]) -> DataFrame:
+    """Per combination of dimension values in the staff mart: deals by state and outcome, and mean response hours.
+
+    Within a combination each comment counts once, however often malls and members repeat it.
+    """
+    _check_columns(mart, dimensions)
+    comments = apply_filters(mart, filters).groupBy(*dict.fromkeys([*dimensions, "deal_id", "deal_comment_id"]))
+    return _staff_figures(comments.agg(*_comment_facts()), dimensions)
+
+
+def lead_dashboard_summary(
+    spark: SparkSession,
+    source_dir: str,
+    filters: Filters = LARGE_STORE_LEADS_OF_2024,
+    dimensions: Sequence[str] = ("mall_region", "source", "lead_sender"),
+) -> DataFrame:
+    """A chart of the lead dashboard; by default the large-store leads of 2024 by region, channel and sender."""
+    return summarize_leads(lead_insight(spark, source_dir), filters, dimensions)
+
+
+def dashboard_summary(
+    spark: SparkSession,
+    source_dir: str,
+    filters: Filters | None = None,
+    dimensions: Sequence[str] = ("region", "task_status"),
+) -> DataFrame:
+    """A chart of the staff dashboard; by default all deals by region and by the state of their current task."""
+    return summarize_staff(user_performance(spark, source_dir), filters or {}, dimensions)
+
+
+def staff_dashboard_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score each employee on the staff mart: deals, unclaimed work, outcomes and response hours."""
+    mart = user_performance(spark, source_dir).withColumnsRenamed(
+        {"deal_comment_user_id": "user_id", "user_comment_first_last": "full_name"}
+    )
+    return summarize_staff(mart.dropna(subset="user_id"), {}, ["user_id", "full_name"])
+
+
+def region_dashboard_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staff mart from company (level 0) down to region, area and team (level 3), counting nothing twice in a row."""
+    comment = ["deal_id", "deal_comment_id"]
+    levels = [[*DRILL_DOWN_LEVELS[:depth], *comment] for depth in range(len(DRILL_DOWN_LEVELS) + 1)]
+    level = sum(1 - F.grouping(name) for name in DRILL_DOWN_LEVELS)
+    comments = (
+        user_performance(spark, source_dir)
+        .dropna(subset="deal_id")
+        .groupingSets(levels, *DRILL_DOWN_LEVELS, *comment)
+        .agg(level.alias("level"), *_comment_facts())
+    )
+    dimensions = ["level", *DRILL_DOWN_LEVELS]
+    figures = _staff_figures(comments, dimensions)
+    return figures.select(*dimensions, "n_deals", "n_unclaimed", "avg_first_activity", "avg_doing")
+
+
+def dashboard_filter_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The values that the lead dashboard's filters offer, with their rows and leads."""
+    return (
+        lead_insight(spark, source_dir)
+        .unpivot("lead_id", list(FILTER_DIMENSIONS), "dimension", "value")
+        .groupBy("dimension", "value")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("lead_id").alias("n_leads"))
+    )
+
+
+def lead_dashboard_cube(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store and return the lead figures for every subset of the main filters; `rolled_up` has a bit per absent one."""
+    cube = (
+        lead_insight(spark, source_dir)
+        .withColumn("lead_month", month_of("lead_created_at"))
+        .cube(*CUBE_DIMENSIONS)
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            F.count_distinct("lead_id").alias("n_leads"),
+            # A freshly built mart holds each deal once, so counting deals needs no second distinct pass.
+            F.count("deal_id").alias("n_deals"),
+            F.count("deal_time_used").alias("n_closed"),
+            F.avg("deal_time_used").alias("avg_close"),
+        )
+        .select("rolled_up", *CUBE_DIMENSIONS, "n_leads", "n_deals", "n_closed", "avg_close")
+    )
+    return publish_table("lead_dashboard_cube", cube, output_dir)
+
+
+def _check_columns(mart: DataFrame, names: Collection[str]) -> None:
+    unknown = sorted(set(names) - set(mart.columns))
+    if unknown:
+        raise ValueError(f"the mart has no column {', '.join(map(repr, unknown))}")
+
+
+def _comment_facts() -> list[Column]:
+    """What the repeated rows of one comment have in common."""
+    return [
+        F.bool_or(is_unclaimed()).alias("_unclaimed"),
+        F.bool_or(F.col("status") == WIN).alias("_won"),
+        F.bool_or(F.col("status") == LOSE).alias("_lost"),
+        *(F.max(F.col(hours).cast("double")).alias(name) for name, hours in _STAFF_AVERAGES.items()),
+    ]
+
+
+def _staff_figures(comments: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Reduce to deals first, so that four distinct counts become plain ones."""
+    flags = {"n_unclaimed": "_unclaimed", "n_won": "_won", "n_lost": "_lost"}
+    deals = comments.groupBy(*dict.fromkeys([*dimensions, "deal_id"])).agg(
+        *(F.bool_or(flag).alias(flag) for flag in flags.values()),
+        *(F.sum(name).alias(f"_sum_{name}") for name in _STAFF_AVERAGES),
+        *(F.count(name).alias(f"_n_{name}") for name in _STAFF_AVERAGES),
+    )
+    return deals.groupBy(*dimensions).agg(
+        F.count("deal_id").alias("n_deals"),
+        *(F.count_if(flag).alias(name) for name, flag in flags.items()),
+        *(F.try_divide(F.sum(f"_sum_{name}"), F.sum(f"_n_{name}")).alias(name) for name in _STAFF_AVERAGES),
+    )

@@ -18,6 +18,11 @@ class Crm:
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self.table = cache(open_table)
 
+    @classmethod
+    def of(cls, tables: Mapping[str, DataFrame]) -> "Crm":
+        """A CRM made of the given DataFrames, keyed by table name."""
+        return cls(tables.__getitem__)
+
     def replacing(self, tables: Mapping[str, DataFrame]) -> "Crm":
         """This CRM with some tables exchanged."""
         return Crm(lambda name: tables[name] if name in tables else self.table(name))

@@ -2,24 +2,26 @@
 
 Each lies in the `sql` folder beside its query's code. They are written for clarity, not for scale, and the tests hold
 the Spark jobs against them. A line `-- uses: a, b` makes the statements `a.sql` and `b.sql` available as tables.
+`${a}` puts that statement in as a subquery, where it reads whatever tables are in scope at that point.
 """
 
 import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_SUBQUERY = re.compile(r"\$\{(\w+)\}")
 
 
 def sql_spec(name: str, *more_folders: Path) -> str:
-    """The statement of that name, with everything that it uses as common table expressions."""
-    files = {file.stem: file for folder in (Path(__file__).parent, *more_folders) for file in folder.rglob("*.sql")}
+    """The statement of that name, complete with everything that it uses."""
+    files = {file.stem: file for folder in (Path(__file__).parent, *more_folders) for file in folder.rglob("sql/*.sql")}
     statements: dict[str, str] = {}
 
     def add(wanted: str) -> None:
         text = files[wanted].read_text(encoding="utf-8")
         for used in re.findall(r"\w+", " ".join(_USES.findall(text))):
             add(used)
-        statements.setdefault(wanted, text)
+        statements.setdefault(wanted, _SUBQUERY.sub(lambda match: f"({sql_spec(match[1], *more_folders)})", text))
 
     add(name)
     tables = ",\n".join(f"{table} AS (\n{text})" for table, text in statements.items())

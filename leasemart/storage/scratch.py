@@ -15,6 +15,7 @@ class Scratch:
     """A fresh folder for intermediate tables, removed when its `with` block ends."""
 
     def __init__(self, spark: SparkSession):
+        self.spark = spark
         self._shared = shared_folder(spark)
         self._name = unique_name("scratch")
 
@@ -36,7 +37,7 @@ class Scratch:
         """Compute the rows now and return them as read from disk."""
         path = self._shared.path_of(f"{self._name}/{unique_name('table')}")
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

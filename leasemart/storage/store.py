@@ -33,6 +33,14 @@ class _Table:
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
 
+    @property
+    def patch_schema(self) -> StructType:
+        return StructType.fromJson(self.schema).add(_RELEASE_NO, "long").add(_REMOVED, "boolean")
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull(_REMOVED)).drop(_RELEASE_NO, _REMOVED)
+
 
 class Release:
     """The tables of a store at one moment, with `progress`: notes of how far the writing job had come."""
@@ -55,8 +63,7 @@ class Release:
             raise KeyError(f"no table {name} in {self._folder.path}")
         table = self._tables[name]
         if table.patches:
-            rows = self._newest_rows(table, table.base + table.patches)
-            return rows.where(F.isnull(_REMOVED)).drop(_RELEASE_NO, _REMOVED)
+            return _live(self._newest_rows(table, table.base + table.patches))
         return self._scan(StructType.fromJson(table.schema), table.base)
 
     def folders(self) -> set[str]:
@@ -67,9 +74,9 @@ class Release:
         return self.spark.read.schema(schema).parquet(*map(self._folder.path_of, folders))
 
     def _newest_rows(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(table.schema).add(_RELEASE_NO, "long").add(_REMOVED, "boolean")
-        patched = self._scan(schema, table.patches).groupBy(table.key).agg(F.max(_RELEASE_NO).alias(_RELEASE_NO))
-        rows = self._scan(schema, folders)
+        patches = self._scan(table.patch_schema, table.patches)
+        patched = patches.groupBy(table.key).agg(F.max(_RELEASE_NO).alias(_RELEASE_NO))
+        rows = self._scan(table.patch_schema, folders)
         same_key = [rows[name].eqNullSafe(patched[name]) for name in table.key]
         return rows.join(patched, [*same_key, F.zeroifnull(rows[_RELEASE_NO]) < patched[_RELEASE_NO]], "left_anti")
 
@@ -105,18 +112,19 @@ class Draft(Release):
         self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows)])
         return self.read(name)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None) -> None:
-        """Replace all stored rows of the keys in `rows` or `clear` with `rows`, writing only those."""
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None) -> DataFrame:
+        """Replace all stored rows of the keys in `rows` or `clear` with `rows`, and return those as read back."""
         self.create(name, rows.schema)
-        if clear is not None:
-            rows = rows.unionByName(clear.select(*key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
         if set(self._tables[name].patches) & set(self.written):
             raise ValueError(f"table {name} can take only one upsert per release")
+        if len(self._tables[name].patches) >= MAX_PATCHES:
+            self._compact(name)
+        if clear is not None:
+            rows = rows.unionByName(clear.select(*key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
         patch = self._write(name, rows.withColumn(_RELEASE_NO, F.lit(self.number).cast("long")))
         old = self._tables[name]
         self._tables[name] = _Table(old.schema, old.base, [*old.patches, patch], list(key))
-        if len(old.patches) >= MAX_PATCHES:
-            self._compact(name)
+        return _live(self._scan(old.patch_schema, [patch]))
 
     def to_json(self) -> str:
         """The content of the release file."""
