@@ -11,6 +11,11 @@ _PARTITION = "_partition"
 _POSITION = "_position"
 
 
+def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows by ascending `order`, with nulls last."""
+    return rows.orderBy(*map(F.asc_nulls_last, order))
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], scratch: Scratch, first: int = 1) -> DataFrame:
     """Set `id` to consecutive numbers from `first`, by ascending `order` with nulls last.
 
@@ -18,9 +23,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], scratch: Scratch, first:
     once, which fixes their positions; one offset per partition then turns positions into numbers.
     """
     positioned = scratch.keep(
-        rows.orderBy(*map(F.asc_nulls_last, order)).withColumns(
-            {_PARTITION: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-        )
+        in_order(rows, order).withColumns({_PARTITION: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
     )
     extents = sorted(positioned.groupBy(_PARTITION).agg(F.min(_POSITION), F.count("*")).collect())
 

@@ -19,6 +19,8 @@ from leasemart.plans.deals import (
 )
 from leasemart.sources.crm import Crm, read_crm
 
+TASK_KEY = (*DEAL_KEY, "deal_task_id")
+ROW_KEY = (*TASK_KEY, "comment_id")
 TASK_HOURS = ("time_close_deal_task", "time_first_contacted", "time_first_activity", "time_doing_task")
 
 

@@ -7,7 +7,6 @@ from leasemart.functions.labels import sender_kind
 from leasemart.functions.statuses import WIN
 from leasemart.functions.times import WEEKDAYS, day_of, hours_between, month_of, weekday_label
 from leasemart.operators.calendar import fill_calendar
-from leasemart.operators.hot_keys import join_children
 from leasemart.operators.picks import first_per_key
 from leasemart.plans.deals import with_history
 from leasemart.sources.crm import Crm, read_crm

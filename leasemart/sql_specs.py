@@ -6,15 +6,21 @@ the Spark jobs against them. A line `-- uses: a, b` makes the statements `a.sql`
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _SUBQUERY = re.compile(r"\$\{(\w+)\}")
 
 
+def spec_names(*more_folders: Path) -> set[str]:
+    """The names of all statements."""
+    return set(_files(*more_folders))
+
+
 def sql_spec(name: str, *more_folders: Path) -> str:
     """The statement of that name, complete with everything that it uses."""
-    files = {file.stem: file for folder in (Path(__file__).parent, *more_folders) for file in folder.rglob("sql/*.sql")}
+    files = _files(*more_folders)
     statements: dict[str, str] = {}
 
     def add(wanted: str) -> None:
@@ -26,3 +32,8 @@ def sql_spec(name: str, *more_folders: Path) -> str:
     add(name)
     tables = ",\n".join(f"{table} AS (\n{text})" for table, text in statements.items())
     return f"WITH {tables}\nSELECT * FROM {name}"
+
+
+@cache
+def _files(*more_folders: Path) -> dict[str, Path]:
+    return {file.stem: file for folder in (Path(__file__).parent, *more_folders) for file in folder.rglob("sql/*.sql")}
