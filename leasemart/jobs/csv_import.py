@@ -25,7 +25,7 @@ def rejects_table(mart: Mart) -> str:
     return f"{mart.name}_rejects"
 
 
-def judge_records(bound: DataFrame, mart: Mart, scratch: Scratch) -> DataFrame:
+def vet_records(bound: DataFrame, mart: Mart, scratch: Scratch) -> DataFrame:
     """Convert bound records to the mart's columns, and give each a `reason` to refuse it, or null.
 
     The first reason that applies counts: `malformed`; `bad_value`, with the first such `column_name`; or `repeated_id`,
@@ -57,12 +57,12 @@ def import_records(bound: DataFrame, mart: Mart, store: TableStore, scratch: Scr
 
     Records without an id are numbered in upload order, after the largest id that was supplied.
     """
-    judged = judge_records(bound, mart, scratch)
-    kept = judged.where(F.isnull("reason")).select("record_id", *mart.schema.names)
+    vetted = vet_records(bound, mart, scratch)
+    kept = vetted.where(F.isnull("reason")).select("record_id", *mart.schema.names)
     largest_id = kept.agg(F.zeroifnull(F.max("id"))).first()[0]
     numbered = number_rows(kept.where(F.isnull("id")), ["record_id"], scratch, first=largest_id + 1)
     rows = kept.where(F.isnotnull("id")).unionByName(numbered).drop("record_id")
-    refused = judged.where(F.isnotnull("reason")).select("record_id", "reason", "column_name", "values")
+    refused = vetted.where(F.isnotnull("reason")).select("record_id", "reason", "column_name", "values")
     with store.publishing() as draft:
         writes = [partial(draft.replace, mart.name, rows), partial(draft.replace, rejects_table(mart), refused)]
         return in_parallel(store.spark, writes)[0]
@@ -98,8 +98,8 @@ def csv_import_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     scratch = Scratch.until_exit(spark)
 
     def refused(mart: Mart) -> DataFrame:
-        judged = judge_records(_bind_uploads(uploads, mart, scratch), mart, scratch).where(F.isnotnull("reason"))
-        return judged.select("record_id", F.lit(mart.name).alias("mart"), "reason", "column_name")
+        vetted = vet_records(_bind_uploads(uploads, mart, scratch), mart, scratch).where(F.isnotnull("reason"))
+        return vetted.select("record_id", F.lit(mart.name).alias("mart"), "reason", "column_name")
 
     misdirected = uploads.where(~F.col("mart").isin(*(mart.name for mart in MARTS))).select(
         "record_id", "mart", F.lit("unknown_mart").alias("reason"), F.lit(None).cast(TEXT).alias("column_name")

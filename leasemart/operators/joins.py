@@ -1,10 +1,21 @@
-"""Equi-joins on same-named columns in which null can be a key value like any other."""
+"""Equi-joins in which null can be a key value like any other, and the size rule for broadcasting."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# About 100 MB of ids.
+MAX_BROADCAST_ROWS = 3_000_000
+
+
+def broadcast_if_few(ids: DataFrame, at_most: int) -> DataFrame:
+    """Mark a table of ids for broadcast if `at_most`, a counted bound on its rows, allows it.
+
+    A larger one is left to a shuffle join, whose skewed partitions adaptive execution splits.
+    """
+    return F.broadcast(ids) if at_most <= MAX_BROADCAST_ROWS else ids
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str] = (), how: str = "inner", *, null_safe: Sequence[str] = ()

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasemart.operators.hot_keys import join_children
+from leasemart.operators.joins import MAX_BROADCAST_ROWS
 from leasemart.storage.scratch import Scratch
 
-MAX_BROADCAST_KEYS = 5_000_000
-
 
 class KeySet:
     """The distinct non-null ids in a one-column DataFrame, computed and counted once for any number of lookups."""
 
-    def __init__(self, ids: DataFrame, scratch: Scratch, max_broadcast: int = MAX_BROADCAST_KEYS):
+    def __init__(self, ids: DataFrame, scratch: Scratch, max_broadcast: int = MAX_BROADCAST_ROWS):
         self.ids = scratch.keep(ids.dropna().distinct())
         self.size = self.ids.count()
         self._fits_broadcast = self.size <= max_broadcast

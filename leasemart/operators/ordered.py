@@ -45,11 +45,6 @@ def max_before(value: ColumnOrName) -> Running:
     )
 
 
-def row_before(*names: str) -> Running:
-    """These columns of the previous row, as a struct; null on the first."""
-    return Running(F.struct(*names), lambda column, window: F.lag(column).over(window), F.max_by, F.coalesce)
-
-
 def row_after(*names: str) -> Running:
     """These columns of the next row, as a struct; null on the last."""
     return Running(F.struct(*names), lambda column, window: F.lead(column).over(window), F.min_by, F.coalesce)

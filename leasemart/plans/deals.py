@@ -5,8 +5,6 @@ threads; only a deal without tasks takes the thread on the deal itself. "First"
 comment id, never by time. Comments are reduced to one row per thread before they meet any other table.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +18,9 @@ DEAL_KEY = ("lead_id", "deal_id")
 THREAD_KEY = ("deal_id", "deal_task_id")
 DEAL_HOURS = ("time_first_activity", "first_contacted_time_used", "deal_time_used")
 
-_SHOWN_TASK_COLUMNS = ("task_id", "deal_task_status", "task_status", "task_due_date", "task_updated_at")
-_SHOWN_COMMENT_COLUMNS = ("user_id", "text", "comment_status", "loi_reference", "comment_created_at")
+_ABOVE_ALL_IDS = 2**63 - 1
+_SHOWN_OF_TASK = ("task_id", "deal_task_status", "task_status", "task_due_date", "task_updated_at")
+_SHOWN_OF_COMMENT = ("user_id", "text", "comment_status", "loi_reference", "comment_created_at")
 
 
 def leads_with_deals(crm: Crm, how: str = "left") -> DataFrame:
@@ -70,13 +69,13 @@ def threads(crm: Crm) -> DataFrame:
             F.min_by(has_comment_status(WIN), close_id).alias("won_first"),
             F.max_by(has_comment_status(WIN), close_id).alias("won_last"),
             F.max(comment_id).alias("last_comment_id"),
-            *(F.max_by(name, comment_id).alias(name) for name in _SHOWN_COMMENT_COLUMNS),
+            *(F.max_by(name, comment_id).alias(name) for name in _SHOWN_OF_COMMENT),
         )
     )
 
 
 def deal_histories(crm: Crm) -> DataFrame:
-    """One row per deal id with any history: its milestones, and the columns of its last task and that task's last comment.
+    """One row per deal id with any history: its milestones, and the columns of its last task and last comment.
 
     Each column is an aggregate of its own, so a caller pays only for those that it selects.
     """
@@ -86,30 +85,41 @@ def deal_histories(crm: Crm) -> DataFrame:
         .withColumn("_is_task", F.lit(True))
         .join(threads(crm), list(THREAD_KEY), "full")
         .where(F.col("_is_task") | task.isNull())
+        .withColumn("first_activity_at", activity_time("first_comment_at"))
+        .withColumnRenamed("last_comment_id", "comment_id")
     )
-    contact_task = F.when(F.isnotnull("contact_comment_id"), task)
-    close_task = F.when(F.isnotnull("close_comment_id"), task)
-    return (
-        history.withColumn("first_activity_at", activity_time("first_comment_at"))
-        .groupBy("deal_id")
-        .agg(
-            F.count(task).alias("n_tasks"),
-            _over_history(_sum_where_set, "n_comments", task).alias("n_comments"),
-            _over_history(F.min_by, "first_activity_at", task).alias("first_activity_at"),
-            F.min(contact_task).alias("contact_task_id"),
-            _over_history(F.min_by, "contact_comment_id", contact_task).alias("contact_comment_id"),
-            _over_history(F.min_by, "contacted_at", contact_task).alias("contacted_at"),
-            F.min(close_task).alias("close_task_id"),
-            _over_history(F.min_by, "close_comment_id", close_task).alias("close_comment_id"),
-            _over_history(F.min_by, "closed_at", close_task).alias("closed_at"),
-            _over_history(_sum_where_set, "n_closing", task).alias("n_closing"),
-            outcome_of(_over_history(F.min_by, "won_first", close_task)).alias("outcome"),
-            outcome_of(_over_history(F.max_by, "won_last", close_task)).alias("last_outcome"),
-            F.max(task).alias("deal_task_id"),
-            *(F.max_by(name, task).alias(name) for name in _SHOWN_TASK_COLUMNS),
-            _over_history(F.max_by, "last_comment_id", task).alias("comment_id"),
-            *(_over_history(F.max_by, name, task).alias(name) for name in _SHOWN_COMMENT_COLUMNS),
-        )
+
+    # From either end, the thread on the deal itself ranks behind all tasks, and it counts only if there are none.
+    from_start, from_end = F.coalesce(task, F.lit(_ABOVE_ALL_IDS)), F.coalesce(task, F.lit(-_ABOVE_ALL_IDS))
+    is_taskless = F.count(task) == 0
+
+    def total(name: str) -> Column:
+        return F.when(is_taskless, F.sum(name)).otherwise(F.sum(F.when(task.isNotNull(), F.col(name)))).alias(name)
+
+    def first_task_with(milestone: str) -> Column:
+        return F.min(F.when(F.isnotnull(milestone), task))
+
+    def at(milestone: str, name: str, last: bool = False) -> Column:
+        pick, rank = (F.max_by, from_end) if last else (F.min_by, from_start)
+        is_reached = is_taskless | first_task_with(milestone).isNotNull()
+        return F.when(is_reached, pick(name, F.when(F.isnotnull(milestone), rank)))
+
+    contact, close = "contact_comment_id", "close_comment_id"
+    return history.groupBy("deal_id").agg(
+        F.count(task).alias("n_tasks"),
+        total("n_comments"),
+        total("n_closing"),
+        F.min_by("first_activity_at", from_start).alias("first_activity_at"),
+        first_task_with(contact).alias("contact_task_id"),
+        at(contact, contact).alias(contact),
+        at(contact, "contacted_at").alias("contacted_at"),
+        first_task_with(close).alias("close_task_id"),
+        at(close, close).alias(close),
+        at(close, "closed_at").alias("closed_at"),
+        outcome_of(at(close, "won_first")).alias("outcome"),
+        outcome_of(at(close, "won_last", last=True)).alias("last_outcome"),
+        F.max(task).alias("deal_task_id"),
+        *(F.max_by(name, from_end).alias(name) for name in (*_SHOWN_OF_TASK, "comment_id", *_SHOWN_OF_COMMENT)),
     )
 
 
@@ -133,13 +143,3 @@ def deal_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each deal's hours to first activity, first contact and close, with the comments behind them."""
     deals = reported_deals(read_crm(spark, source_dir))
     return deals.select("deal_id", "contact_comment_id", "close_comment_id", "outcome", *DEAL_HOURS)
-
-
-def _over_history(aggregate: Callable[[Column, Column], Column], name: str, task: Column) -> Column:
-    """Aggregate a thread column where `task` is set. A deal without tasks has at most one thread, and takes its value."""
-    on_the_deal = F.max(F.when(F.isnull("deal_task_id"), F.col(name)))
-    return F.when(F.count("deal_task_id") > 0, aggregate(F.col(name), task)).otherwise(on_the_deal)
-
-
-def _sum_where_set(value: Column, task: Column) -> Column:
-    return F.sum(F.when(task.isNotNull(), value))

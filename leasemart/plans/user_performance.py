@@ -8,7 +8,7 @@ from leasemart.functions.statuses import is_unclaimed
 from leasemart.operators.joins import join_on
 from leasemart.plans.activity import with_comments, with_task_hours, with_thread_marks
 from leasemart.plans.deals import attach_to_deals, latest_tasks, leads_with_deals
-from leasemart.plans.rosters import GROUP_COLUMNS, roster_entries
+from leasemart.plans.rosters import staffing
 from leasemart.schemas import USER_PERFORMANCE_SCHEMA
 from leasemart.sources.crm import Crm, read_crm
 
@@ -24,10 +24,19 @@ def current_activity(crm: Crm) -> DataFrame:
     return with_task_hours(with_comments(deals, crm.comments), ends_its_step=F.lit(True))
 
 
-def with_assigned_group(rows: DataFrame, crm: Crm) -> DataFrame:
-    """Add the name, code and type of the task's group; all three are null for a group without a roster."""
-    groups = roster_entries(crm).select(F.col("group_id").alias("assigned_group"), *GROUP_COLUMNS).distinct()
-    return rows.join(groups, "assigned_group", "left")
+def with_staffing(rows: DataFrame, crm: Crm) -> DataFrame:
+    """Repeat the rows of an unclaimed task for each member of its group, who takes the author's place in `user_id`.
+
+    All rows get the name, code and type of the task's group, which are null for a group without a roster.
+    """
+    groups = crm.groups.withColumnRenamed("group_id", "rostered_group")
+    is_assigned = (F.col("assigned_group") == F.col("rostered_group")) & (is_unclaimed() == F.col("if_unclaimed"))
+    return (
+        rows.join(staffing(crm), is_assigned, "left")
+        .join(groups, "rostered_group", "left")
+        .withColumn("user_id", F.when(is_unclaimed(), F.col("member")).otherwise(F.col("user_id")))
+        .drop("rostered_group", "if_unclaimed", "member")
+    )
 
 
 def with_group_malls(rows: DataFrame, crm: Crm) -> DataFrame:
@@ -38,16 +47,6 @@ def with_group_malls(rows: DataFrame, crm: Crm) -> DataFrame:
     return join_on(rows, malls, how="left", null_safe=["code"])
 
 
-def with_responsible_users(rows: DataFrame, crm: Crm) -> DataFrame:
-    """Repeat the rows of an unclaimed task for each member of its group, who takes the author's place in `user_id`."""
-    members = roster_entries(crm).select(F.col("group_id").alias("_queue"), F.col("user_id").alias("_member"))
-    return (
-        rows.join(members, is_unclaimed() & (F.col("assigned_group") == F.col("_queue")), "left")
-        .withColumn("user_id", F.when(is_unclaimed(), F.col("_member")).otherwise(F.col("user_id")))
-        .drop("_queue", "_member")
-    )
-
-
 def with_user_profiles(rows: DataFrame, crm: Crm) -> DataFrame:
     """Add the names and dates of the user in `user_id`."""
     profiles = crm.users.select(
@@ -65,9 +64,8 @@ def staffed_activity(crm: Crm) -> DataFrame:
     """The staff mart's rows, with the id of the mall that each was repeated for."""
     return (
         current_activity(crm)
-        .transform(with_assigned_group, crm)
+        .transform(with_staffing, crm)
         .transform(with_group_malls, crm)
-        .transform(with_responsible_users, crm)
         .transform(with_user_profiles, crm)
         .withColumn("is_recent_task_on_deal", F.lit(True))
         .withColumnsRenamed(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leasemart.operators.joins import broadcast_if_few
 from leasemart.storage.folders import Folder, output_path, unique_name
 
 RELEASES = "releases"
@@ -32,6 +33,7 @@ class _Table:
     base: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    n_patched_keys: int = 0
 
     @property
     def patch_schema(self) -> StructType:
@@ -78,7 +80,8 @@ class Release:
         patched = patches.groupBy(table.key).agg(F.max(_RELEASE_NO).alias(_RELEASE_NO))
         rows = self._scan(table.patch_schema, folders)
         same_key = [rows[name].eqNullSafe(patched[name]) for name in table.key]
-        return rows.join(patched, [*same_key, F.zeroifnull(rows[_RELEASE_NO]) < patched[_RELEASE_NO]], "left_anti")
+        is_older = F.zeroifnull(rows[_RELEASE_NO]) < patched[_RELEASE_NO]
+        return rows.join(broadcast_if_few(patched, table.n_patched_keys), [*same_key, is_older], "left_anti")
 
 
 class Draft(Release):
@@ -123,8 +126,11 @@ class Draft(Release):
             rows = rows.unionByName(clear.select(*key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
         patch = self._write(name, rows.withColumn(_RELEASE_NO, F.lit(self.number).cast("long")))
         old = self._tables[name]
-        self._tables[name] = _Table(old.schema, old.base, [*old.patches, patch], list(key))
-        return _live(self._scan(old.patch_schema, [patch]))
+        written = self._scan(old.patch_schema, [patch])
+        if n_keys := written.select(*key).distinct().count():
+            patches = [*old.patches, patch]
+            self._tables[name] = _Table(old.schema, old.base, patches, list(key), old.n_patched_keys + n_keys)
+        return _live(written)
 
     def to_json(self) -> str:
         """The content of the release file."""
@@ -139,7 +145,7 @@ class Draft(Release):
             self.replace(name, self.read(name))
         else:
             merged = self._write(name, self._newest_rows(table, table.patches))
-            self._tables[name] = _Table(table.schema, table.base, [merged], table.key)
+            self._tables[name] = _Table(table.schema, table.base, [merged], table.key, table.n_patched_keys)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{self.name}/{name}.parquet"

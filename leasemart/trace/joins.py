@@ -8,15 +8,17 @@ from leasemart.plans.activity import ROW_KEY, TASK_KEY, activity_rows, task_rows
 from leasemart.plans.deals import DEAL_KEY, leads_with_deals
 from leasemart.plans.lead_insight import lead_insight
 from leasemart.plans.locations import linked_areas, with_malls
-from leasemart.plans.rosters import GROUP_COLUMNS, MEMBER_COLUMNS, groups_with_users, memberships, roster_lists
-from leasemart.plans.user_performance import (
-    current_activity,
-    with_assigned_group,
-    with_group_malls,
-    with_responsible_users,
-    with_user_profiles,
+from leasemart.plans.rosters import (
+    GROUP_COLUMNS,
+    MEMBER_COLUMNS,
+    groups_with_users,
+    memberships,
+    roster_entries,
+    roster_lists,
 )
+from leasemart.plans.user_performance import current_activity, with_group_malls, with_staffing, with_user_profiles
 from leasemart.sources.crm import read_crm
+from leasemart.storage.scratch import materialize
 
 
 def lead_deals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,15 +99,16 @@ def group_roster(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def task_rosters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each task with its assigned group, which is null if that group has no roster."""
+    """Each task with its assigned group and the length of its roster, which are null for a group without a roster."""
     crm = read_crm(spark, source_dir)
-    return with_assigned_group(task_rows(crm), crm).select(*TASK_KEY, "assigned_group", *GROUP_COLUMNS)
+    rosters = roster_entries(crm).groupBy(F.col("group_id").alias("assigned_group"), *GROUP_COLUMNS)
+    sized = materialize(rosters.agg(F.count("user_id").alias("n_members")))
+    return task_rows(crm).join(sized, "assigned_group", "left").select(*TASK_KEY, *sized.columns)
 
 
 def group_malls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each task with the malls that have its group's code."""
-    crm = read_crm(spark, source_dir)
-    placed = with_group_malls(with_assigned_group(task_rows(crm), crm), crm)
+    placed = with_group_malls(task_rosters(spark, source_dir), read_crm(spark, source_dir))
     return placed.select(*TASK_KEY, "code", "mall_id", "region", "area_code", "province")
 
 
@@ -113,18 +116,18 @@ def fan_out_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows of unclaimed latest tasks, once for each member who could pick the task up."""
     crm = read_crm(spark, source_dir)
     unclaimed = current_activity(crm).where(is_unclaimed())
-    return with_responsible_users(unclaimed, crm).select(*ROW_KEY, "assigned_group", "user_id")
+    return with_staffing(unclaimed, crm).select(*ROW_KEY, "assigned_group", "user_id")
 
 
 def union_branches(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows of all latest tasks together: claimed ones with their authors, unclaimed ones with the group's members."""
     crm = read_crm(spark, source_dir)
-    return with_responsible_users(current_activity(crm), crm).select(*ROW_KEY, is_unclaimed().alias("is_unclaimed"), "user_id")
+    return with_staffing(current_activity(crm), crm).select(*ROW_KEY, is_unclaimed().alias("is_unclaimed"), "user_id")
 
 
 def actor_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows of all latest tasks with the names and dates of the responsible user."""
     crm = read_crm(spark, source_dir)
-    return with_user_profiles(with_responsible_users(current_activity(crm), crm), crm).select(
+    return with_user_profiles(with_staffing(current_activity(crm), crm), crm).select(
         *ROW_KEY, "user_id", "first_name", "last_name", "user_comment_last_active_date", "user_comment_created_at"
     )

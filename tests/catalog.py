@@ -1,0 +1,30 @@
+"""Find the library's queries: the public functions that need nothing but a session and an extract."""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+QUERY_PACKAGES = ("plans", "jobs", "streaming", "reports", "audits", "models", "trace")
+
+
+def library_queries(*packages: str) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries of these packages, or of all, by name."""
+    modules = [
+        importlib.import_module(module.name)
+        for package in (importlib.import_module(f"leasemart.{name}") for name in packages or QUERY_PACKAGES)
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _takes_an_extract(function)
+    }
+
+
+def _takes_an_extract(function: Callable) -> bool:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "source_dir"]
