@@ -1,17 +1,17 @@
-"""Find the library's queries: the public functions that need nothing but a session and an extract."""
+"""The library's queries and jobs by name: the public functions that need nothing but a session and an extract."""
 
 import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 QUERY_PACKAGES = ("plans", "jobs", "streaming", "reports", "audits", "models", "trace")
 
 
-def library_queries(*packages: str) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The queries of these packages, or of all, by name."""
+def library_queries(*packages: str) -> dict[str, Callable[..., DataFrame]]:
+    """The queries of these packages, or of all."""
     modules = [
         importlib.import_module(module.name)
         for package in (importlib.import_module(f"leasemart.{name}") for name in packages or QUERY_PACKAGES)
@@ -27,4 +27,5 @@ def library_queries(*packages: str) -> dict[str, Callable[[SparkSession, str], D
 
 def _takes_an_extract(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "source_dir"]
+    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    return required == ["spark", "source_dir"]

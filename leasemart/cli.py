@@ -1,23 +1,42 @@
 """The command line: `python -m leasemart --settings conf/local.json <command>`."""
 
-import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from leasemart.catalog import library_queries
 from leasemart.jobs.csv_import import import_files, rejects_table
 from leasemart.jobs.refresh import DEFAULT_PAUSE_SECONDS, poll, refresh
-from leasemart.jobs.snapshot import MANIFEST, take_snapshot
+from leasemart.jobs.snapshot import MANIFEST, latest_snapshot_dir, take_snapshot
 from leasemart.plans.marts import MARTS
 from leasemart.session import build_session
 from leasemart.settings import Settings, load_settings
-from leasemart.storage.store import TableStore
+from leasemart.storage.store import TableStore, publish_table
+from leasemart.streaming.comment_mirror import follow_comments
+from leasemart.streaming.contact_alerts import follow_contact_alerts
+from leasemart.streaming.deal_milestones import follow_deal_milestones
+from leasemart.streaming.group_queues import follow_group_queues
+from leasemart.streaming.lead_intake import follow_lead_intake
 from leasemart.streaming.marts import follow_marts
 from leasemart.streaming.runner import read_inbox
+from leasemart.streaming.staff_activity import follow_staff_activity
 
 MARTS_BY_NAME = {mart.name: mart for mart in MARTS}
 
+# Each streaming job with the tables that it reads from the inbox.
+STREAMS = {
+    "marts": (follow_marts, ["source_changes"]),
+    "comments": (follow_comments, ["source_changes"]),
+    "group_queues": (follow_group_queues, ["source_changes"]),
+    "lead_intake": (follow_lead_intake, ["leads"]),
+    "deal_milestones": (follow_deal_milestones, ["deal_comments"]),
+    "staff_activity": (follow_staff_activity, ["deal_comments"]),
+    "contact_alerts": (follow_contact_alerts, ["deals", "deal_comments"]),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in the environment that its settings file describes."""
@@ -25,37 +44,48 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("leasemart").setLevel(logging.INFO)
     settings = load_settings(options.settings)
-    options.run(SparkSession.getActiveSession() or build_session(settings.spark), settings, options)
+    options.command(SparkSession.getActiveSession() or build_session(settings.spark), settings, options)
 
 
-def _refresh(spark: SparkSession, settings: Settings, _options: argparse.Namespace) -> None:
+def _refresh(spark: SparkSession, settings: Settings, _options: Namespace) -> None:
     """Rebuild both marts from one snapshot of the source."""
     refresh(settings.open_source(spark), settings.open_warehouse(spark)).show()
 
 
-def _poll(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+def _poll(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Refresh again and again, carrying on after the last finished cycle."""
     poll(lambda _: settings.open_source(spark), settings.open_warehouse(spark), options.pause, options.last_cycle)
 
 
-def _follow(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
-    """Keep both marts current in <target_dir>/live from change-log files, starting from the extract in source_dir."""
-    if settings.source_dir is None:
-        raise SystemExit("follow needs source_dir: the extract that the change log starts from")
-    changes = read_inbox(spark, options.inbox, "source_changes", options.max_bytes_per_batch)
-    store = TableStore(spark, f"{settings.target_dir}/live")
-    every_seconds = None if options.once else options.pause
-    follow_marts(changes, store, settings.source_dir, every_seconds=every_seconds).awaitTermination()
+def _follow(spark: SparkSession, settings: Settings, options: Namespace) -> None:
+    """Run a streaming job on the files that arrive in an inbox, keeping its tables in <target_dir>/live/<job>."""
+    start, tables = STREAMS[options.job]
+    arguments = {"every_seconds": None if options.once else options.pause}
+    if _takes(start, "source_dir"):
+        if settings.source_dir is None:
+            raise SystemExit(f"{options.job} needs source_dir: the extract that the stream starts from")
+        arguments["source_dir"] = settings.source_dir
+    streams = [read_inbox(spark, options.inbox, table, options.max_bytes_per_batch) for table in tables]
+    start(*streams, TableStore(spark, f"{settings.target_dir}/live/{options.job}"), **arguments).awaitTermination()
 
 
-def _snapshot(spark: SparkSession, settings: Settings, _options: argparse.Namespace) -> None:
+def _snapshot(spark: SparkSession, settings: Settings, _options: Namespace) -> None:
     """Extract and validate the source without touching the marts."""
     snapshots = settings.open_warehouse(spark).snapshots
     take_snapshot(settings.open_source(spark), snapshots)
     snapshots.read(MANIFEST).show(100)
 
 
-def _import_csv(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+def _run(spark: SparkSession, settings: Settings, options: Namespace) -> None:
+    """Run a query on source_dir, or else on the latest snapshot, and store it in <target_dir>/results/<query>."""
+    query = library_queries()[options.query]
+    source_dir = settings.source_dir or latest_snapshot_dir(settings.open_warehouse(spark).snapshots)
+    output_dir = f"{settings.target_dir}/results/{options.query}"
+    arguments = {"output_dir": output_dir} if _takes(query, "output_dir") else {}
+    publish_table("result", query(spark, source_dir, **arguments), output_dir).show()
+
+
+def _import_csv(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Replace one mart with CSV files."""
     mart, warehouse = MARTS_BY_NAME[options.mart], settings.open_warehouse(spark)
     kept = import_files(options.files, mart, warehouse.marts)
@@ -64,37 +94,59 @@ def _import_csv(spark: SparkSession, settings: Settings, options: argparse.Names
     print(f"{kept.count()} records kept, {refused.count()} set aside in {rejects_table(mart)}")
 
 
-def _create(spark: SparkSession, settings: Settings, _options: argparse.Namespace) -> None:
+def _create(spark: SparkSession, settings: Settings, _options: Namespace) -> None:
     """Create the marts that are absent."""
     settings.open_warehouse(spark).create()
 
 
-def _truncate(spark: SparkSession, settings: Settings, _options: argparse.Namespace) -> None:
+def _truncate(spark: SparkSession, settings: Settings, _options: Namespace) -> None:
     """Remove all rows of both marts."""
     settings.open_warehouse(spark).truncate()
 
 
-def _reset(spark: SparkSession, settings: Settings, _options: argparse.Namespace) -> None:
+def _reset(spark: SparkSession, settings: Settings, _options: Namespace) -> None:
     """Drop both marts and create them again."""
     settings.open_warehouse(spark).reset()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="leasemart", description="Build and administer the CRM's reporting marts.")
+def _takes(function: Callable, parameter: str) -> bool:
+    return parameter in inspect.signature(function).parameters
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="leasemart", description="Build and administer the CRM's reporting marts.")
     parser.add_argument("--settings", required=True, help="the environment's JSON settings file")
-    subparsers = parser.add_subparsers(required=True, metavar="command")
-    commands = {}
-    for run in (_refresh, _poll, _follow, _snapshot, _import_csv, _create, _truncate, _reset):
-        name = run.__name__.strip("_").replace("_", "-")
-        commands[name] = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
-        commands[name].set_defaults(run=run)
-
-    for name in ("poll", "follow"):
-        commands[name].add_argument("--pause", type=float, default=DEFAULT_PAUSE_SECONDS, help="seconds between runs")
-    commands["poll"].add_argument("--last-cycle", type=int, help="stop after the cycle with this number")
-    commands["follow"].add_argument("inbox", help="the folder under whose source_changes/ the Parquet files arrive")
-    commands["follow"].add_argument("--once", action="store_true", help="stop when the files present are used up")
-    commands["follow"].add_argument("--max-bytes-per-batch", type=int, help="split a backlog into batches of this size")
-    commands["import-csv"].add_argument("mart", choices=MARTS_BY_NAME)
-    commands["import-csv"].add_argument("files", nargs="+")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command: Callable, **options) -> ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__, **options)
+        added.set_defaults(command=command)
+        return added
+
+    add("refresh", _refresh)
+    add("snapshot", _snapshot)
+
+    polling = add("poll", _poll)
+    polling.add_argument("--pause", type=float, default=DEFAULT_PAUSE_SECONDS, help="seconds between cycles")
+    polling.add_argument("--last-cycle", type=int, help="stop after the cycle with this number")
+
+    following = add("follow", _follow)
+    following.add_argument("job", choices=STREAMS)
+    following.add_argument("inbox", help="the folder in which Parquet files arrive, in one sub-folder per table")
+    following.add_argument("--pause", type=float, default=DEFAULT_PAUSE_SECONDS, help="seconds between batches")
+    following.add_argument("--once", action="store_true", help="stop when the files present are used up")
+    following.add_argument("--max-bytes-per-batch", type=int, help="split a backlog into batches of this size")
+
+    queries = library_queries()
+    listing = "\n".join(f"  {name}: {query.__doc__.splitlines()[0]}" for name, query in queries.items())
+    running = add("run", _run, epilog=f"queries:\n{listing}", formatter_class=RawDescriptionHelpFormatter)
+    running.add_argument("query", choices=queries, metavar="query")
+
+    importing = add("import-csv", _import_csv)
+    importing.add_argument("mart", choices=MARTS_BY_NAME)
+    importing.add_argument("files", nargs="+")
+
+    add("create", _create)
+    add("truncate", _truncate)
+    add("reset", _reset)
     return parser

@@ -1,5 +1,6 @@
 """A Spark session for the command line and for tests. The library itself runs in any session."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -22,4 +23,10 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by the given ones."""
-    return SparkSession.builder.appName("leasemart").config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("leasemart")
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process, not on a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

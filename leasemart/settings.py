@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from leasemart.jobs.warehouse import Warehouse
+from leasemart.jobs.warehouse import CatalogOutlet, DatabaseOutlet, Outlet, Warehouse
 from leasemart.sources.crm import Crm
 from leasemart.sources.database import Database, read_database_crm
 from leasemart.sources.validation import read_checked_crm
@@ -19,12 +19,13 @@ from leasemart.sources.validation import read_checked_crm
 
 @dataclass(frozen=True)
 class Settings:
-    """The source is an extract or a database. The target is a folder, with or without a database for dashboards."""
+    """The source is an extract or a database. The target is a folder, served through a database or a catalog."""
 
     target_dir: str
     source_dir: str | None = None
     source_database: Database | None = None
     target_database: Database | None = None
+    target_catalog_schema: str | None = None
     spark: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
@@ -39,7 +40,12 @@ class Settings:
 
     def open_warehouse(self, spark: SparkSession) -> Warehouse:
         """The stored marts."""
-        return Warehouse(spark, self.target_dir, self.target_database)
+        outlets: list[Outlet] = []
+        if self.target_catalog_schema:
+            outlets.append(CatalogOutlet(self.target_catalog_schema))
+        if self.target_database:
+            outlets.append(DatabaseOutlet(self.target_database))
+        return Warehouse(spark, self.target_dir, outlets)
 
 
 def load_settings(path: str) -> Settings:

@@ -1,11 +1,12 @@
 """Folders on any Hadoop file system, and fresh ones under the session's shared checkpoint folder."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from leasemart.session import is_single_process
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -87,7 +88,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not path:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_process(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="leasemart-"))
         path = context.getCheckpointDir()

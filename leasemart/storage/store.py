@@ -21,6 +21,7 @@ RELEASES = "releases"
 MAX_PATCHES = 16
 REWRITE_SHARE = 0.25
 
+_NO_ROWS = "empty"
 _RELEASE_NO = "_release_no"
 _REMOVED = "_removed"
 
@@ -68,6 +69,15 @@ class Release:
             return _live(self._newest_rows(table, table.base + table.patches))
         return self._scan(StructType.fromJson(table.schema), table.base)
 
+    def location(self, name: str) -> str:
+        """The one folder of plain Parquet files that holds a table without patches."""
+        table = self._tables[name]
+        if table.patches:
+            raise ValueError(f"table {name} has patches, so no single folder holds it")
+        if not table.base:
+            self._folder.make(_NO_ROWS)
+        return self._folder.path_of(table.base[0] if table.base else _NO_ROWS)
+
     def folders(self) -> set[str]:
         """The folders that hold the tables."""
         return {folder for table in self._tables.values() for folder in table.base + table.patches}
@@ -115,8 +125,13 @@ class Draft(Release):
         self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows)])
         return self.read(name)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None) -> DataFrame:
-        """Replace all stored rows of the keys in `rows` or `clear` with `rows`, and return those as read back."""
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None, n_keys: int | None = None
+    ) -> DataFrame:
+        """Replace all stored rows of the keys in `rows` or `clear` with `rows`, and return those as read back.
+
+        Readers choose their join by the number of these keys. It is counted, unless the caller gives it as `n_keys`.
+        """
         self.create(name, rows.schema)
         if set(self._tables[name].patches) & set(self.written):
             raise ValueError(f"table {name} can take only one upsert per release")
@@ -124,10 +139,13 @@ class Draft(Release):
             self._compact(name)
         if clear is not None:
             rows = rows.unionByName(clear.select(*key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
-        patch = self._write(name, rows.withColumn(_RELEASE_NO, F.lit(self.number).cast("long")))
+
         old = self._tables[name]
+        patch = self._write(name, rows.withColumn(_RELEASE_NO, F.lit(self.number).cast("long")))
         written = self._scan(old.patch_schema, [patch])
-        if n_keys := written.select(*key).distinct().count():
+        if n_keys is None:
+            n_keys = written.select(*key).distinct().count()
+        if n_keys:
             patches = [*old.patches, patch]
             self._tables[name] = _Table(old.schema, old.base, patches, list(key), old.n_patched_keys + n_keys)
         return _live(written)
@@ -176,12 +194,14 @@ class TableStore:
     def publishing(self) -> Iterator[Draft]:
         """Collect changes to any number of tables, and publish all of them if the block ends without an error."""
         draft = Draft(self.spark, self.folder)
-        still_read = draft.folders()
+        still_read, unchanged = draft.folders(), draft.to_json()
         try:
             yield draft
         except BaseException:
             self.folder.remove(draft.name)
             raise
+        if draft.to_json() == unchanged and not draft.written:
+            return
         self.folder.make(RELEASES)
         self.folder.publish_text(draft.file, draft.to_json())
         self._published.append(draft)

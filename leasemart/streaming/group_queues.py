@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leasemart.functions.statuses import ACTIVE, has_task_status, is_unclaimed
-from leasemart.jobs.incremental import touched_parents
 from leasemart.jobs.replica import adopt_tables, merge_changes
 from leasemart.operators.key_sets import KeySet
 from leasemart.plans.deals import latest_tasks
@@ -45,9 +44,9 @@ def stream_group_queues(spark: SparkSession, source_dir: str, output_dir: str |
 
 def _update_queues(draft: Draft, changes: DataFrame, scratch: Scratch) -> None:
     before = draft.read(TASKS)
-    effective = merge_changes(draft, changes, [TASKS], scratch)
-    deals = KeySet(touched_parents(TASKS, before, effective, "deal_id"), scratch)
-    draft.upsert(QUEUED_TASKS, _queued(deals.restrict(draft.read(TASKS), "deal_id")), ["deal_id"], clear=deals.ids)
+    deals = KeySet(merge_changes(draft, changes, [TASKS], scratch).parents(TASKS, before, "deal_id"), scratch)
+    queued = _queued(deals.restrict(draft.read(TASKS), "deal_id"))
+    draft.upsert(QUEUED_TASKS, queued, ["deal_id"], clear=deals.ids, n_keys=deals.size)
     _count_queues(draft)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leasemart.functions.statuses import TRANSFER, has_task_status, is_closing, is_contact, is_handed_off, is_unclaimed
 from leasemart.plans.activity import ROW_KEY, activity_rows
 from leasemart.plans.deals import DEAL_KEY, leads_with_deals
-from leasemart.plans.rosters import groups_with_users, without_senior_managers
+from leasemart.plans.rosters import groups_with_users, with_task_counts, without_senior_managers
 from leasemart.plans.user_performance import current_activity
 from leasemart.sources.crm import read_crm
 
@@ -46,9 +46,10 @@ def filter_handed_off(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def exclude_mall_managers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The memberships that remain once senior managers are left out of mall teams."""
-    entries = without_senior_managers(groups_with_users(read_crm(spark, source_dir)))
-    return entries.select("group_id", "type", "access_id", "user_id", "role")
+    """The memberships that remain once senior managers are left out of mall teams, with their groups' task counts."""
+    crm = read_crm(spark, source_dir)
+    entries = without_senior_managers(groups_with_users(crm))
+    return with_task_counts(entries.select("group_id", "type", "access_id", "user_id", "role"), crm)
 
 
 def split_unclaimed(spark: SparkSession, source_dir: str) -> DataFrame:

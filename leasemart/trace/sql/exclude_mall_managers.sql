@@ -1,4 +1,4 @@
 -- uses: group_members
-SELECT group_id, type, access_id, user_id, role
+SELECT group_id, type, access_id, user_id, role, n_tasks
 FROM group_members
 WHERE (type = 'mall' AND role IN ('hq_manager', 'area_manager', 'region_manager')) IS NOT TRUE

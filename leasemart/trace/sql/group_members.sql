@@ -1,3 +1,5 @@
 -- uses: user_memberships
-SELECT g.id AS group_id, g.name AS group_name, g.code, g.type, m.access_id, m.user_id, m.role
+SELECT
+    g.id AS group_id, g.name AS group_name, g.code, g.type, m.access_id, m.user_id, m.role,
+    (SELECT count(*) FROM deal_tasks t WHERE t.group_id = g.id) AS n_tasks
 FROM staff_groups g LEFT JOIN user_memberships m ON m.group_id = g.id

@@ -5,6 +5,7 @@ SELECT
     to_json(list(username ORDER BY user_id))::VARCHAR AS username,
     to_json(list(full_name ORDER BY user_id))::VARCHAR AS full_name,
     to_json(list(role ORDER BY user_id))::VARCHAR AS role,
-    to_json(list(last_active_date ORDER BY user_id))::VARCHAR AS last_active_date
-FROM roster_entries
-GROUP BY ALL
+    to_json(list(last_active_date ORDER BY user_id))::VARCHAR AS last_active_date,
+    (SELECT count(*) FROM deal_tasks t WHERE t.group_id = r.group_id) AS n_tasks
+FROM roster_entries r
+GROUP BY group_id, group_name, code, type

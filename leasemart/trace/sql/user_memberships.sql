@@ -1,2 +1,4 @@
-SELECT u.id AS user_id, u.role, a.id AS access_id, a.group_id
+SELECT
+    u.id AS user_id, u.role, a.id AS access_id, a.group_id,
+    (SELECT count(*) FROM deal_tasks t WHERE t.group_id = a.group_id) AS n_tasks
 FROM staff_users u LEFT JOIN user_access a ON a.user_id = u.id

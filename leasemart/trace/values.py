@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leasemart.functions.labels import display_labels, person_name, sender_kind
+from leasemart.functions.labels import display_labels, sender_kind
 from leasemart.functions.statuses import activity_time
 from leasemart.functions.times import hours_between, weekday_of
 from leasemart.plans.activity import ROW_KEY, TASK_HOURS, activity_rows, timed_activity
 from leasemart.plans.deals import DEAL_KEY, reported_deals
 from leasemart.plans.lead_insight import RELABELLED_COLUMNS
 from leasemart.plans.locations import with_malls
-from leasemart.plans.user_performance import current_activity
+from leasemart.plans.user_performance import current_activity, with_user_profiles
 from leasemart.sources.crm import read_crm
 
 
@@ -38,8 +38,10 @@ def relabel_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def full_name(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each employee's name as the staff mart shows it."""
-    return read_crm(spark, source_dir).users.select("user_id", "first_name", "last_name", person_name().alias("full_name"))
+    """Each comment's author, named as the staff mart does it."""
+    crm = read_crm(spark, source_dir)
+    authors = with_user_profiles(crm.comments, crm)
+    return authors.select("comment_id", "user_id", "first_name", "last_name", "user_comment_first_last")
 
 
 def masked_assign(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,9 +11,10 @@ from leasemart.cli import main
 from leasemart.jobs import load as load_module
 from leasemart.jobs import refresh as refresh_module
 from leasemart.jobs.refresh import CYCLE_LOG, poll, refresh_marts
-from leasemart.jobs.snapshot import source_snapshot
+from leasemart.jobs.snapshot import latest_snapshot_dir, source_snapshot
 from leasemart.jobs.warehouse import Warehouse
 from leasemart.plans.marts import MARTS, USER_PERFORMANCE
+from leasemart.reports.deals import tasks_per_deal
 from leasemart.settings import load_settings
 from leasemart.sources.crm import read_crm
 from leasemart.sources.validation import InvalidSourceError
@@ -81,27 +82,46 @@ def test_polling_resumes_with_the_cycle_that_failed(spark, extract, tmp_path, mo
     assert rows_of(log, "cycle_no", "n_leads") == [(1, 1), (1, 1), (2, 2), (2, 2)]
 
 
-def test_the_command_line_administers_the_marts(spark, extract, tmp_path):
-    settings, target, upload = tmp_path / "settings.json", tmp_path / "warehouse", tmp_path / "upload.csv"
-    settings.write_text(json.dumps({"source_dir": extract(**traced_tables()), "target_dir": str(target)}))
-    upload.write_text("lead_id\n1\n2\n")
+@pytest.fixture
+def command(extract, tmp_path):
+    """Runs the command line on the hand-traced tables, with the marts in `warehouse` and in the default schema."""
+    settings = {
+        "source_dir": extract(**traced_tables()),
+        "target_dir": str(tmp_path / "warehouse"),
+        "target_catalog_schema": "default",
+    }
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    return lambda *words: main(["--settings", str(tmp_path / "settings.json"), *map(str, words)])
 
-    def sizes_after(*command: str) -> list[int]:
-        main(["--settings", str(settings), *command])
-        return stored_sizes(spark, target)
 
+def test_the_command_line_administers_the_marts(spark, command, tmp_path):
+    def sizes_after(*words) -> list[int]:
+        command(*words)
+        sizes = stored_sizes(spark, tmp_path / "warehouse")
+        assert [spark.table(mart.name).count() for mart in MARTS] == sizes
+        return sizes
+
+    (tmp_path / "upload.csv").write_text("lead_id\n1\n2\n")
     assert sizes_after("reset") == [0, 0]
-    assert sizes_after("poll", "--last-cycle", "1") == [5, 9]
+    assert sizes_after("poll", "--last-cycle", 1) == [5, 9]
     assert sizes_after("create") == [5, 9]
-    assert sizes_after("import-csv", "lead_insight", str(upload)) == [2, 9]
+    assert sizes_after("import-csv", "lead_insight", tmp_path / "upload.csv") == [2, 9]
     assert sizes_after("truncate") == [0, 0]
-    release = TableStore(spark, target).current()
+    release = TableStore(spark, tmp_path / "warehouse").current()
     assert [release.read(mart.name).schema for mart in MARTS] == [mart.schema for mart in MARTS]
     assert release.read(CYCLE_LOG).count() == 2
 
+
+def test_the_command_line_runs_streams_and_queries(spark, command, tmp_path):
     write_rows(tmp_path / "inbox/source_changes/first.parquet", "source_changes", [change(1, "leads", "delete", 3)])
-    main(["--settings", str(settings), "follow", str(tmp_path / "inbox"), "--once"])
-    assert stored_sizes(spark, target / "live") == [2, 4]
+    command("follow", "marts", tmp_path / "inbox", "--once")
+    assert stored_sizes(spark, tmp_path / "warehouse/live/marts") == [2, 4]
+
+    command("run", "tasks_per_deal")
+    command("snapshot")
+    stored = TableStore(spark, tmp_path / "warehouse/results/tasks_per_deal").read("result")
+    of_snapshot = tasks_per_deal(spark, latest_snapshot_dir(TableStore(spark, tmp_path / "warehouse/snapshots")))
+    assert rows_of(stored) == rows_of(of_snapshot) == [(10, 2), (30, 2), (31, 1), (32, 0)]
 
 
 def test_settings_take_secrets_from_the_environment_and_never_show_them(monkeypatch):
