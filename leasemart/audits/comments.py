@@ -63,15 +63,16 @@ def double_posted_comments(spark: SparkSession, source_dir: str, output_dir: str
             .where(F.col("comment_id") > F.col("kept_id"))
             .select("comment_id", "kept_id", "deal_id", "n_copies"),
         )
-        draft.replace(CLEANED_COMMENTS, comments.join(removed.select(F.col("comment_id").alias("id")), "id", "left_anti"))
+        draft.replace(CLEANED_COMMENTS, comments.join(removed, F.col("id") == F.col("comment_id"), "left_anti"))
     return removed
 
 
 def late_comments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Comments stored after a newer one of their deal, where the marts' order by id disagrees with time."""
-    comments = read_table(spark, source_dir, "deal_comments").select(F.col("id").alias("comment_id"), "deal_id", "created_at")
+    comments = read_table(spark, source_dir, "deal_comments")
+    timed = comments.select(F.col("id").alias("comment_id"), "deal_id", "created_at").dropna()
     return (
-        along(comments.dropna(), ["deal_id"], "comment_id", newest_before=max_before("created_at"))
+        along(timed, ["deal_id"], "comment_id", newest_before=max_before("created_at"))
         .where(F.col("created_at") < F.col("newest_before"))
         .withColumn("hours_behind", hours_between("created_at", "newest_before"))
     )

@@ -1,9 +1,12 @@
 """Checks across the source tables: broken links, column profiles and labels spelled in several ways."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from leasemart.functions.columns import sum_where
 from leasemart.functions.labels import is_null_word
 from leasemart.operators.shaping import union_all
 from leasemart.schemas import CRM_SCHEMAS, TEXT
@@ -22,6 +25,9 @@ FOREIGN_KEYS = {
 
 PROFILED_TABLES = ("leads", "deals", "areas", "deal_tasks", "deal_comments")
 
+# A HyperLogLog sketch with 2^13 registers has a standard error of about 1%.
+PROFILE_HLL_PRECISION = 13
+
 # The columns that dashboards group by or that the marts match exactly.
 LABEL_COLUMNS = {
     "leads": ["category", "store_format", "source"],
@@ -36,38 +42,32 @@ def source_reference_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     Each child table is read once and counted per value, so the one join has no heavy key.
     """
     crm = read_crm(spark, source_dir)
-    link = ["table_name", "column_name", "parent_table"]
     links = [(table, column, parent) for table, columns in FOREIGN_KEYS.items() for column, parent in columns.items()]
-    parents = sorted({parent for _, _, parent in links})
 
     def pointers(table: str) -> DataFrame:
-        values = [
-            F.struct(F.lit(link_no).alias("link_no"), F.lit(parents.index(parent)).alias("parent_no"), F.col(column).alias("id"))
-            for link_no, (child, column, parent) in enumerate(links)
-            if child == table
-        ]
-        return crm.table(table).select(F.inline(F.array(*values)))
+        parents = F.create_map(*map(F.lit, chain.from_iterable(FOREIGN_KEYS[table].items())))
+        values = crm.table(table).unpivot([], list(FOREIGN_KEYS[table]), "column_name", "pointer")
+        counted = values.groupBy("column_name", "pointer").count()
+        return counted.withColumns({"table_name": F.lit(table), "parent_table": parents[F.col("column_name")]})
 
     targets = union_all(
-        crm.table(parent).select(F.lit(parent_no).alias("parent_no"), "id", F.lit(True).alias("exists"))
-        for parent_no, parent in enumerate(parents)
+        crm.table(parent).select(F.lit(parent).alias("parent_table"), F.col("id").alias("pointer"))
+        for parent in sorted({parent for _, _, parent in links})
     )
-    is_dangling = F.isnotnull("id") & F.isnull("exists")
+    is_dangling = F.isnotnull("pointer") & F.isnull("is_target")
     findings = (
         union_all(map(pointers, FOREIGN_KEYS))
-        .groupBy("link_no", "parent_no", "id")
-        .count()
-        .join(targets, ["parent_no", "id"], "left")
-        .groupBy("link_no")
+        .join(targets.withColumn("is_target", F.lit(True)), ["pointer", "parent_table"], "left")
+        .groupBy("table_name", "column_name")
         .agg(
             F.sum("count").alias("n_rows"),
-            F.sum(F.when(F.isnull("id"), F.col("count"))).alias("n_nulls"),
-            F.sum(F.when(is_dangling, F.col("count"))).alias("n_orphans"),
+            sum_where(F.isnull("pointer"), "count").alias("n_nulls"),
+            sum_where(is_dangling, "count").alias("n_orphans"),
             F.count_if(is_dangling).alias("n_missing_ids"),
         )
     )
-    all_links = spark.createDataFrame([(link_no, *names) for link_no, names in enumerate(links)], ["link_no", *link])
-    return all_links.join(findings, "link_no", "left").drop("link_no").fillna(0)
+    all_links = spark.createDataFrame(links, "table_name string, column_name string, parent_table string")
+    return all_links.join(findings, ["table_name", "column_name"], "left").fillna(0)
 
 
 def approx_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def approx_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def profile(field: StructField) -> Column:
         column, is_text = F.col(field.name), field.dataType == TEXT
-        sketch = F.hll_sketch_agg(F.when(column.isNotNull(), F.xxhash64(column)), 13)
+        sketch = F.hll_sketch_agg(F.when(column.isNotNull(), F.xxhash64(column)), PROFILE_HLL_PRECISION)
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.count(column).alias("n_values"),

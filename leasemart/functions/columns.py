@@ -14,3 +14,8 @@ def as_column(value: ColumnOrName) -> Column:
 def is_true(condition: Column) -> Column:
     """The condition with null read as false, so that negating it keeps the rows with nulls."""
     return condition.eqNullSafe(True)
+
+
+def sum_where(condition: Column, value: ColumnOrName) -> Column:
+    """The sum over the rows that meet the condition; 0 if none does."""
+    return F.sum(F.when(condition, as_column(value)).otherwise(0))

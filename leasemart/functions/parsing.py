@@ -1,4 +1,4 @@
-"""Strict reading of hand-written text. Spark's own casts accept far more than a mart should, such as `yes` or `2024`."""
+"""Strict reading of hand-written text. Spark's own casts would take `yes` for true, and `2024` for a time."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

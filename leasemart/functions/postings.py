@@ -7,7 +7,7 @@ from leasemart.schemas import CRM_SCHEMAS
 
 
 def posting_fingerprint() -> Column:
-    """A SHA-256 digest of every column of a stored comment but its id, to compare postings without shuffling their text.
+    """A SHA-256 digest of all columns of a stored comment but its id, to compare comments without shuffling text.
 
     Going through JSON keeps null apart from empty text, and one column's end from the next one's start.
     """

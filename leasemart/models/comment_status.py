@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasemart.functions.statuses import CONTACTED, LOSE, WIN
-from leasemart.models.training import QUALITY, TEST, TRAIN, data_split, in_split, publish_model, with_prior
+from leasemart.models.training import TEST, data_split, in_split, publish_model, training_examples
 from leasemart.sources.crm import read_crm
 from leasemart.storage.store import open_store
 
@@ -36,7 +36,6 @@ def comment_status_model(spark: SparkSession, source_dir: str, output_dir: str |
         .select("comment_id", data_split("label", "deal_id", "unlabelled").alias("split"), "label", "text")
     )
     target = F.array_position(F.lit(STATUSES), F.col("label")) - 1
-    examples = in_split(comments, TRAIN).select("text", target.cast("double").alias("target"), F.lit(1.0).alias("weight"))
     model = Pipeline(
         stages=[
             # The empty word, which every text gets, keeps the vocabulary from being empty.
@@ -44,7 +43,7 @@ def comment_status_model(spark: SparkSession, source_dir: str, output_dir: str |
             CountVectorizer(inputCol="words", outputCol="features", vocabSize=1 << 18, minDF=len(STATUSES)),
             NaiveBayes(labelCol="target", weightCol="weight"),
         ]
-    ).fit(with_prior(examples, len(STATUSES), weight=1.0))
+    ).fit(training_examples(comments, ["text"], target, n_priors=len(STATUSES)))
 
     predicted = suggest_statuses(model, comments).drop("text")
     quality = (
@@ -55,5 +54,5 @@ def comment_status_model(spark: SparkSession, source_dir: str, output_dir: str |
             F.avg((F.col("predicted_status") == F.col("label")).cast("int")).alias("accuracy"),
         )
     )
-    publish_model(open_store(spark, output_dir, "comment-status-model"), model, {QUALITY: quality})
+    publish_model(open_store(spark, output_dir, "comment-status-model"), model, quality)
     return predicted

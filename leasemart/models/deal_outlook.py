@@ -11,21 +11,20 @@ from pyspark.sql import functions as F
 from leasemart.functions.statuses import WIN
 from leasemart.models.training import (
     LEAD_FEATURES,
-    QUALITY,
     TEST,
     TRAIN,
     data_split,
     in_split,
     lead_feature_stages,
     publish_model,
-    with_prior,
+    training_examples,
 )
 from leasemart.plans.deals import reported_deals
 from leasemart.sources.crm import read_crm
 from leasemart.storage.scratch import materialize
 from leasemart.storage.store import open_store
 
-RIDGE_PENALTY = 0.02
+RIDGE_FIT = {"labelCol": "target", "weightCol": "weight", "regParam": 0.02, "tol": 1e-5}
 
 
 def score_win_probability(model: PipelineModel, leads: DataFrame) -> DataFrame:
@@ -44,10 +43,11 @@ def deal_win_model(spark: SparkSession, source_dir: str, output_dir: str | None
     deals = materialize(
         reported_deals(read_crm(spark, source_dir))
         .withColumn("label", (F.col("outcome") == WIN).cast("int"))
-        .select("deal_id", data_split("label", "lead_id", "open").alias("split"), "label", *LEAD_FEATURES)
+        .withColumn("split", data_split("label", "lead_id", unlabelled="open"))
+        .select("deal_id", "split", "label", *LEAD_FEATURES)
     )
-    classifier = LogisticRegression(labelCol="target", weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-5)
-    examples = with_prior(_examples(deals, F.col("label")), n_labels=2, weight=0.5)
+    classifier = LogisticRegression(**RIDGE_FIT)
+    examples = training_examples(deals, LEAD_FEATURES, F.col("label"), n_priors=2, prior_weight=0.5)
     model = Pipeline(stages=[*lead_feature_stages(), classifier]).fit(examples)
 
     scored = score_win_probability(model, deals)
@@ -61,7 +61,7 @@ def deal_win_model(spark: SparkSession, source_dir: str, output_dir: str | None
         F.avg("label").alias("mean_label"),
         F.avg("win_probability").alias("mean_win_probability"),
     )
-    publish_model(open_store(spark, output_dir, "deal-win-model"), model, {QUALITY: quality})
+    publish_model(open_store(spark, output_dir, "deal-win-model"), model, quality)
     return scored.drop(*LEAD_FEATURES)
 
 
@@ -70,11 +70,11 @@ def close_time_model(spark: SparkSession, source_dir: str, output_dir: str | Non
     deals = materialize(
         reported_deals(read_crm(spark, source_dir))
         .withColumn("actual_hours", F.when(F.col("deal_time_used") >= 0, F.col("deal_time_used")))
-        .select("deal_id", data_split("actual_hours", "lead_id", "unknown").alias("split"), "actual_hours", *LEAD_FEATURES)
+        .withColumn("split", data_split("actual_hours", "lead_id", unlabelled="unknown"))
+        .select("deal_id", "split", "actual_hours", *LEAD_FEATURES)
     )
-    regression = LinearRegression(labelCol="target", weightCol="weight", regParam=RIDGE_PENALTY, solver="l-bfgs", tol=1e-5)
-    # Two faint prior examples of different length give the target a spread, which the regression needs.
-    examples = with_prior(_examples(deals, F.log1p("actual_hours")), n_labels=2, weight=1e-3)
+    regression = LinearRegression(solver="l-bfgs", **RIDGE_FIT)
+    examples = training_examples(deals, LEAD_FEATURES, F.log1p("actual_hours"), n_priors=2, prior_weight=1e-3)
     model = Pipeline(stages=[*lead_feature_stages(), regression]).fit(examples)
 
     def log_error(prediction: Column) -> Column:
@@ -87,9 +87,5 @@ def close_time_model(spark: SparkSession, source_dir: str, output_dir: str | Non
         log_error(F.col("predicted_hours")).alias("log_error"),
         log_error(train_median).alias("log_error_of_median"),
     )
-    publish_model(open_store(spark, output_dir, "close-time-model"), model, {QUALITY: quality})
+    publish_model(open_store(spark, output_dir, "close-time-model"), model, quality)
     return predicted.drop(*LEAD_FEATURES)
-
-
-def _examples(deals: DataFrame, target: Column) -> DataFrame:
-    return in_split(deals, TRAIN).select(*LEAD_FEATURES, target.cast("double").alias("target"), F.lit(1.0).alias("weight"))

@@ -40,7 +40,8 @@ def discover_cues(comments: DataFrame, min_share: float, min_lift: float) -> Dat
         .count()
         .withColumn("cue", F.explode(_word_pairs(F.col("reason"))))
     )
-    return last_per_key(sentences.join(cues, "cue"), ["cue"], "count", "reason").select("cue", "reason", "n_lost", "lift")
+    named = last_per_key(sentences.join(cues, "cue"), ["cue"], "count", "reason")
+    return named.select("cue", "reason", "n_lost", "lift")
 
 
 def loss_reason_topics(
@@ -71,5 +72,6 @@ def loss_reason_topics(
 
 def _word_pairs(text: Column) -> Column:
     """The distinct pairs of words, in lower case, that stand next to each other with one space between."""
-    word = r"[\p{L}\p{M}]++"
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(rf"(?<![\p{{L}}\p{{M}}])(?=({word} {word})){word}"), 1))
+    letter = r"[\p{L}\p{M}]"
+    pair_ahead = rf"(?<!{letter})(?=({letter}++ {letter}++)){letter}++"
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pair_ahead), 1))

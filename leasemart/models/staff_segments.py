@@ -42,6 +42,6 @@ def staff_work_segments(
         models = in_parallel(spark, [partial(run.fit, points) for run in runs])
         segmented = min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
-    centres = segmented.groupBy("segment").agg(F.count("*").alias("n_users"), *(F.avg(name).alias(name) for name in SHARES))
-    publish_table(SEGMENTS, centres, output_dir)
+    centre = [F.avg(name).alias(name) for name in SHARES]
+    publish_table(SEGMENTS, segmented.groupBy("segment").agg(F.count("*").alias("n_users"), *centre), output_dir)
     return segmented

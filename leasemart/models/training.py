@@ -1,6 +1,7 @@
 """What the model jobs share: the hold-out rule, the features of a lead, and saving a model with its test figures."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
@@ -28,30 +29,34 @@ def in_split(rows: DataFrame, split: str) -> DataFrame:
 
 
 def lead_feature_stages() -> list[Transformer]:
-    """Stages from `LEAD_FEATURES` to a vector. Hashing needs no vocabulary, so null and unseen values are no trouble."""
+    """Stages from `LEAD_FEATURES` to a vector. Hashing needs no vocabulary, so it takes null and unseen values."""
     tidied = ", ".join(f"lower(trim({name})) AS plain_{name}" for name in LEAD_LABELS)
+    hashed = [*(f"plain_{name}" for name in LEAD_LABELS), "from_tenant"]
     return [
         SQLTransformer(statement=f"SELECT *, {tidied}, lead_user_id IS NULL AS from_tenant FROM __THIS__"),
-        FeatureHasher(
-            inputCols=[*(f"plain_{name}" for name in LEAD_LABELS), "from_tenant"], outputCol="features", numFeatures=2048
-        ),
+        FeatureHasher(inputCols=hashed, outputCol="features", numFeatures=2048),
     ]
 
 
-def with_prior(examples: DataFrame, n_labels: int, weight: float) -> DataFrame:
-    """Add one featureless example for each label from 0, so that a model exists even if the data lacks a label."""
-    prior = examples.sparkSession.range(n_labels, numPartitions=1).select(
-        F.col("id").cast("double").alias("target"), F.lit(weight).alias("weight")
-    )
-    return examples.unionByName(prior, allowMissingColumns=True)
+def training_examples(
+    rows: DataFrame, features: Sequence[str], target: Column, n_priors: int, prior_weight: float = 1.0
+) -> DataFrame:
+    """The training rows with nothing but their features, `target` and `weight`.
 
+    One featureless example for each target from 0 to `n_priors` - 1 acts as a prior, so that there is a model even if
+    the rows lack a label, or if there are none.
+    """
+    priors = rows.sparkSession.range(n_priors, numPartitions=1).toDF("target").withColumn("weight", F.lit(prior_weight))
+    examples = in_split(rows, TRAIN).select(*features, target.cast("double").alias("target"))
+    return examples.withColumn("weight", F.lit(1.0)).unionByName(priors, allowMissingColumns=True)
 
-def publish_model(store: TableStore, model: PipelineModel, tables: Mapping[str, DataFrame]) -> None:
-    """Save a model, and make it the current one together with the tables that describe it."""
+
+def publish_model(store: TableStore, model: PipelineModel, quality: DataFrame) -> None:
+    """Save a model, and make it the current one together with its test figures."""
     with store.publishing() as draft:
         draft.progress["model"] = f"{draft.name}/model"
-        writes = [lambda name=name: draft.replace(name, tables[name]) for name in tables]
-        in_parallel(store.spark, [lambda: model.save(store.folder.path_of(draft.progress["model"])), *writes])
+        path = store.folder.path_of(draft.progress["model"])
+        in_parallel(store.spark, [partial(model.save, path), partial(draft.replace, QUALITY, quality)])
 
 
 def load_model(store: TableStore) -> PipelineModel:

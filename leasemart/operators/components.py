@@ -23,7 +23,7 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Relink every node's higher neighbours to its lowest neighbour."""
-    lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")).withColumnRenamed("node", "low")
+    lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
     relinked = join_children(lowest, links, "low", "right", child_id="high")
     return relinked.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
@@ -39,5 +39,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other link."""
     ends = links.unpivot([], ["high", "low"], "side", "node")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("n_links"), F.bool_or(F.col("side") == "high").alias("has_lower"))
-    return degrees.where(F.col("has_lower") & (F.col("n_links") > 1)).isEmpty()
+    is_unsettled = F.bool_or(F.col("side") == "high") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_unsettled.alias("is_unsettled")).where("is_unsettled").isEmpty()

@@ -13,15 +13,19 @@ class KeySet:
 
     def __init__(self, ids: DataFrame, scratch: Scratch, max_broadcast: int = MAX_BROADCAST_ROWS):
         self.ids = scratch.keep(ids.dropna().distinct())
-        self.size = self.ids.count()
+        (column,) = ids.columns
+        self.size, self._lowest, self._highest = self.ids.agg(F.count("*"), F.min(column), F.max(column)).first()
         self._fits_broadcast = self.size <= max_broadcast
 
     def restrict(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose `column` is in the set. They are shuffled only if the set is too large to broadcast."""
-        ids = self.ids.toDF(column)
+        """The rows whose `column` is in the set. They are shuffled only if the set is too large to broadcast.
+
+        The set's range goes to the scan, which skips the row groups outside it.
+        """
+        in_range, ids = rows.where(F.col(column).between(self._lowest, self._highest)), self.ids.toDF(column)
         if self._fits_broadcast:
-            kept = rows.join(F.broadcast(ids), column, "left_semi")
+            kept = in_range.join(F.broadcast(ids), column, "left_semi")
         else:
             all_ids = F.struct(*(name for name, kind in rows.dtypes if kind == "bigint"))
-            kept = join_children(ids, rows, column, child_id=all_ids)
+            kept = join_children(ids, in_range, column, child_id=all_ids)
         return kept.select(*rows.columns)

@@ -22,9 +22,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], scratch: Scratch, first:
     A range sort spreads even one heavy value of the leading column over many partitions. The sorted rows are written
     once, which fixes their positions; one offset per partition then turns positions into numbers.
     """
-    positioned = scratch.keep(
-        in_order(rows, order).withColumns({_PARTITION: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
-    )
+    place = {_PARTITION: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    positioned = scratch.keep(in_order(rows, order).withColumns(place))
     extents = sorted(positioned.groupBy(_PARTITION).agg(F.min(_POSITION), F.count("*")).collect())
 
     offsets = [0] * (extents[-1][_PARTITION] + 1 if extents else 1)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from leasemart.functions.columns import ColumnOrName, as_column
 from leasemart.operators.hot_keys import N_SLICES, SLICE, hot_keys
-from leasemart.operators.joins import join_on
 
 
 @dataclass(frozen=True)
@@ -56,15 +55,19 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     hot = hot_keys(rows, keys, F.min(position).alias("_low"), F.max(position).alias("_high"))
     share = F.zeroifnull(F.try_divide(position - F.col("_low"), F.col("_high") - F.col("_low")))
     return (
-        join_on(rows, hot, how="left", null_safe=keys)
+        rows.join(hot, list(keys), "left")
         .withColumn(SLICE, F.floor(share * F.col(N_SLICES)))
         .drop(N_SLICES, "_low", "_high")
     )
 
 
 def along(rows: DataFrame, keys: Sequence[str], order: str, **columns: Running) -> DataFrame:
-    """Add the named running columns, taking each key's rows by ascending `order`, an id; a null id comes first."""
-    sliced = with_slices(rows, keys, order)
+    """Add the named running columns, taking each key's rows by ascending `order`, an id; a null id comes first.
+
+    Rows with a null key belong to no sequence and are left out. The others are shuffled once: the join that brings in
+    the carried values uses the window's partitioning.
+    """
+    sliced = with_slices(rows.dropna(subset=list(keys)), keys, order)
     carried_name = {name: f"_carried_{name}" for name in columns}
 
     across_slices = Window.partitionBy(*keys).orderBy(SLICE)
@@ -78,11 +81,8 @@ def along(rows: DataFrame, keys: Sequence[str], order: str, **columns: Running)
 
     within_slice = Window.partitionBy(*keys, SLICE).orderBy(order)
     own = sliced.withColumns({name: how.over(how.value, within_slice) for name, how in columns.items()})
-    return (
-        join_on(own, carried, [SLICE], "left", null_safe=keys)
-        .withColumns({name: how.combine(F.col(name), F.col(carried_name[name])) for name, how in columns.items()})
-        .drop(SLICE, *carried_name.values())
-    )
+    combined = [how.combine(F.col(name), F.col(carried_name[name])).alias(name) for name, how in columns.items()]
+    return own.join(carried, [*keys, SLICE], "left").select(*rows.columns, *combined)
 
 
 def _earlier_rows(window: WindowSpec) -> WindowSpec:

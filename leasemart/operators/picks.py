@@ -21,7 +21,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame
     return _pick(F.max_by, rows, keys, order)
 
 
-def _pick(pick: Callable[[str, Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _pick(pick: Callable[..., Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     # A single ordering column must not be null; among several, null counts as lowest.
     rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     return rows.groupBy(*keys).agg(*(pick(name, rank).alias(name) for name in rows.columns if name not in keys))

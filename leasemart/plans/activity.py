@@ -9,6 +9,7 @@ from leasemart.operators.hot_keys import join_children
 from leasemart.operators.joins import join_on
 from leasemart.operators.ordered import along, row_after, sum_before
 from leasemart.plans.deals import (
+    ABOVE_ALL_IDS,
     DEAL_KEY,
     THREAD_KEY,
     attach_to_deals,
@@ -101,8 +102,8 @@ def deal_activity_log(spark: SparkSession, source_dir: str) -> DataFrame:
         next_task=row_after("deal_task_id"),
     )
     comments = along(
-        crm.comments.where(F.isnotnull("deal_id")),
-        THREAD_KEY,
+        crm.comments.withColumn("thread", F.coalesce("deal_task_id", F.lit(ABOVE_ALL_IDS))),
+        ["deal_id", "thread"],
         "comment_id",
         earlier_comments=sum_before(F.lit(1)),
         next_comment=row_after("comment_id"),

@@ -18,7 +18,9 @@ DEAL_KEY = ("lead_id", "deal_id")
 THREAD_KEY = ("deal_id", "deal_task_id")
 DEAL_HOURS = ("time_first_activity", "first_contacted_time_used", "deal_time_used")
 
-_ABOVE_ALL_IDS = 2**63 - 1
+# Stands in for the missing task id of a thread on the deal itself, where null would not do.
+ABOVE_ALL_IDS = 2**63 - 1
+
 _SHOWN_OF_TASK = ("task_id", "deal_task_status", "task_status", "task_due_date", "task_updated_at")
 _SHOWN_OF_COMMENT = ("user_id", "text", "comment_status", "loi_reference", "comment_created_at")
 
@@ -90,7 +92,7 @@ def deal_histories(crm: Crm) -> DataFrame:
     )
 
     # From either end, the thread on the deal itself ranks behind all tasks, and it counts only if there are none.
-    from_start, from_end = F.coalesce(task, F.lit(_ABOVE_ALL_IDS)), F.coalesce(task, F.lit(-_ABOVE_ALL_IDS))
+    from_start, from_end = F.coalesce(task, F.lit(ABOVE_ALL_IDS)), F.coalesce(task, F.lit(-ABOVE_ALL_IDS))
     is_taskless = F.count(task) == 0
 
     def total(name: str) -> Column:

@@ -84,7 +84,7 @@ def overdue_task_ageing(spark: SparkSession, source_dir: str, report_date: date
 
 
 def open_tasks_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each group's backlog of open tasks on every day: a running sum of openings and endings, not a row per task-day."""
+    """Each group's backlog of open tasks on every day, as a running sum of openings and endings."""
     is_active = is_true(has_task_status(ACTIVE))
     opened = day_of("task_created_at")
     ended = F.when(~is_active, F.greatest(opened, day_of("task_updated_at")))

@@ -50,9 +50,11 @@ def staff_work_sessions(spark: SparkSession, source_dir: str, gap_minutes: int =
 def approx_comment_delay_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated percentiles of the hours from a task's creation to its comments, per assigned group and overall."""
     crm = read_crm(spark, source_dir)
+    delay = hours_between("task_created_at", "comment_created_at")
+    estimates = [F.col("estimates")[place].alias(name) for place, name in enumerate(PERCENTILES)]
     return (
         join_children(crm.tasks, crm.comments, "deal_id", child_id="comment_id", null_safe=["deal_task_id"])
-        .select(F.col("assigned_group").alias("group_id"), hours_between("task_created_at", "comment_created_at").alias("delay"))
+        .select(F.col("assigned_group").alias("group_id"), delay.alias("delay"))
         .dropna(subset="delay")
         .rollup("group_id")
         .agg(
@@ -60,7 +62,7 @@ def approx_comment_delay_percentiles(spark: SparkSession, source_dir: str) -> Da
             F.count("*").alias("n_values"),
             F.percentile_approx("delay", list(PERCENTILES.values()), QUANTILE_ACCURACY).alias("estimates"),
         )
-        .select("scope", "group_id", "n_values", *(F.col("estimates")[place].alias(name) for place, name in enumerate(PERCENTILES)))
+        .select("scope", "group_id", "n_values", *estimates)
     )
 
 

@@ -7,6 +7,7 @@ extract build the mart first; Spark then computes only the columns that the figu
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +50,13 @@ FILTER_DIMENSIONS = (
     "task_status",
     "comment_status",
 )
-CUBE_DIMENSIONS = ("source", "store_format", "mall_region", "lead_month")
+
+# The cube's dimensions, each with its bit in `rolled_up`.
+CUBE_DIMENSIONS = {"source": 8, "store_format": 4, "mall_region": 2, "lead_month": 1}
+
 DRILL_DOWN_LEVELS = ("region", "area_code", "group_name")
 
+_COUNTED_ONCE = ("deal_id", "_timed_comment")
 _LEAD_AVERAGES = {
     "avg_first_activity": "time_first_activity",
     "avg_first_contact": "first_contacted_time_used",
@@ -104,7 +109,7 @@ def summarize_staff(mart: DataFrame, filters: Filters, dimensions: Sequence[str]
     Within a combination each comment counts once, however often malls and members repeat it.
     """
     _check_columns(mart, dimensions)
-    comments = apply_filters(mart, filters).groupBy(*dict.fromkeys([*dimensions, "deal_id", "deal_comment_id"]))
+    comments = _with_timed_comment(apply_filters(mart, filters)).groupBy(*dict.fromkeys([*dimensions, *_COUNTED_ONCE]))
     return _staff_figures(comments.agg(*_comment_facts()), dimensions)
 
 
@@ -137,14 +142,14 @@ def staff_dashboard_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def region_dashboard_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The staff mart from company (level 0) down to region, area and team (level 3), counting nothing twice in a row."""
-    comment = ["deal_id", "deal_comment_id"]
-    levels = [[*DRILL_DOWN_LEVELS[:depth], *comment] for depth in range(len(DRILL_DOWN_LEVELS) + 1)]
+    """The staff mart from company (level 0) down to region, area and team (level 3), without double counting."""
+    levels = [[*DRILL_DOWN_LEVELS[:depth], *_COUNTED_ONCE] for depth in range(len(DRILL_DOWN_LEVELS) + 1)]
     level = sum(1 - F.grouping(name) for name in DRILL_DOWN_LEVELS)
     comments = (
         user_performance(spark, source_dir)
         .dropna(subset="deal_id")
-        .groupingSets(levels, *DRILL_DOWN_LEVELS, *comment)
+        .transform(_with_timed_comment)
+        .groupingSets(levels, *DRILL_DOWN_LEVELS, *_COUNTED_ONCE)
         .agg(level.alias("level"), *_comment_facts())
     )
     dimensions = ["level", *DRILL_DOWN_LEVELS]
@@ -163,22 +168,34 @@ def dashboard_filter_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lead_dashboard_cube(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store and return the lead figures for every subset of the main filters; `rolled_up` has a bit per absent one."""
-    cube = (
+    """Store and return the lead figures for every subset of the main filters; `rolled_up` has a bit per absent one.
+
+    Only the region can differ between the rows of a lead. Leads are therefore counted distinctly just twice, with and
+    without the region, and all sixteen subsets are sums of those counts.
+    """
+    of_lead = [name for name in CUBE_DIMENSIONS if name != "mall_region"]
+    cells = (
         lead_insight(spark, source_dir)
         .withColumn("lead_month", month_of("lead_created_at"))
-        .cube(*CUBE_DIMENSIONS)
+        .groupingSets([list(CUBE_DIMENSIONS), of_lead], *CUBE_DIMENSIONS)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
+            F.grouping_id().alias("region_bit"),
             F.count_distinct("lead_id").alias("n_leads"),
-            # A freshly built mart holds each deal once, so counting deals needs no second distinct pass.
             F.count("deal_id").alias("n_deals"),
             F.count("deal_time_used").alias("n_closed"),
-            F.avg("deal_time_used").alias("avg_close"),
+            F.sum("deal_time_used").alias("hours_to_close"),
         )
-        .select("rolled_up", *CUBE_DIMENSIONS, "n_leads", "n_deals", "n_closed", "avg_close")
     )
-    return publish_table("lead_dashboard_cube", cube, output_dir)
+    rolled_up = sum((F.grouping(name) * CUBE_DIMENSIONS[name] for name in of_lead), F.col("region_bit"))
+    subsets = [subset for size in range(len(of_lead) + 1) for subset in combinations(of_lead, size)]
+    sets = [["region_bit", "mall_region", *subset] for subset in subsets]
+    cube = cells.groupingSets(sets, "region_bit", *CUBE_DIMENSIONS).agg(
+        rolled_up.cast("int").alias("rolled_up"),
+        *(F.sum(name).alias(name) for name in ("n_leads", "n_deals", "n_closed")),
+        F.try_divide(F.sum("hours_to_close"), F.sum("n_closed")).alias("avg_close"),
+    )
+    columns = ("rolled_up", *CUBE_DIMENSIONS, "n_leads", "n_deals", "n_closed", "avg_close")
+    return publish_table("lead_dashboard_cube", cube.select(*columns), output_dir)
 
 
 def _check_columns(mart: DataFrame, names: Collection[str]) -> None:
@@ -187,6 +204,12 @@ def _check_columns(mart: DataFrame, names: Collection[str]) -> None:
         raise ValueError(f"the mart has no column {', '.join(map(repr, unknown))}")
 
 
+def _with_timed_comment(mart: DataFrame) -> DataFrame:
+    """Only comments that carry hours need telling apart. All others of a deal can merge before the shuffle."""
+    is_timed = F.coalesce(*_STAFF_AVERAGES.values()).isNotNull()
+    return mart.withColumn("_timed_comment", F.when(is_timed, F.col("deal_comment_id")))
+
+
 def _comment_facts() -> list[Column]:
     """What the repeated rows of one comment have in common."""
     return [

@@ -30,12 +30,13 @@ def deal_effort_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many tasks won, lost and open deals have, with the share of each outcome that needs at most so many."""
     crm = read_crm(spark, source_dir)
     outcome = Window.partitionBy("outcome")
+    deals_so_far = F.sum("n_deals").over(outcome.orderBy("n_tasks"))
     return (
         with_history(crm.deals, crm)
         .fillna({"outcome": "open", "n_tasks": 0})
         .groupBy("outcome", "n_tasks")
         .agg(F.count("*").alias("n_deals"))
-        .withColumn("cumulative_share", F.sum("n_deals").over(outcome.orderBy("n_tasks")) / F.sum("n_deals").over(outcome))
+        .withColumn("cumulative_share", deals_so_far / F.sum("n_deals").over(outcome))
     )
 
 
@@ -85,7 +86,10 @@ def top_malls_by_region(spark: SparkSession, source_dir: str, n_malls: int = 5)
 def stale_deals(
     spark: SparkSession, source_dir: str, report_date: date = DEFAULT_REPORT_DATE, max_idle_days: int = 30
 ) -> DataFrame:
-    """Open deals that nobody has touched for too long, with the group that holds them. Every comment of a deal counts."""
+    """Open deals that nobody has touched for too long, with the group that holds them.
+
+    Unlike in the marts, every comment of a deal counts here, whatever task it names.
+    """
     crm = read_crm(spark, source_dir)
     tasks = crm.tasks.groupBy("deal_id").agg(
         F.max(F.greatest("task_created_at", "task_updated_at")).alias("last_task_at"),

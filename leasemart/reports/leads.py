@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leasemart.functions.columns import sum_where
 from leasemart.functions.labels import sender_kind
 from leasemart.functions.statuses import WIN
 from leasemart.functions.times import WEEKDAYS, day_of, hours_between, month_of, weekday_label
@@ -63,7 +64,7 @@ def lead_cohort_wins(spark: SparkSession, source_dir: str, months_followed: int
         .withColumn("months_after", F.explode(F.sequence(F.lit(0), F.lit(months_followed))))
         .withColumn("is_won", F.col("won_month") <= F.add_months("cohort_month", "months_after"))
         .groupBy("cohort_month", "months_after")
-        .agg(F.sum("count").alias("n_leads"), F.sum(F.when(F.col("is_won"), F.col("count")).otherwise(0)).alias("n_won"))
+        .agg(F.sum("count").alias("n_leads"), sum_where(F.col("is_won"), "count").alias("n_won"))
         .withColumn("won_share", F.col("n_won") / F.col("n_leads"))
     )
 

@@ -6,10 +6,12 @@ WITH spans AS (
     WHERE created_at IS NOT NULL AND (task_status = 'active' OR updated_at IS NOT NULL)
 ),
 calendar AS (
-    SELECT unnest(generate_series(min(opened), max(coalesce(ended, opened)), INTERVAL 1 DAY))::DATE AS report_date FROM spans
+    SELECT unnest(generate_series(min(opened), max(coalesce(ended, opened)), INTERVAL 1 DAY))::DATE AS report_date
+        FROM spans
 )
 SELECT
-    group_id, report_date, count(*) FILTER (opened = report_date) AS n_opened, count(*) FILTER (ended = report_date) AS n_ended,
+    group_id, report_date, count(*) FILTER (opened = report_date) AS n_opened,
+    count(*) FILTER (ended = report_date) AS n_ended,
     count(*) FILTER (opened <= report_date AND (ended IS NULL OR ended > report_date)) AS n_open
 FROM spans JOIN calendar ON true
 GROUP BY ALL

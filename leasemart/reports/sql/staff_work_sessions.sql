@@ -4,7 +4,8 @@ WITH gaps AS (
     WHERE user_id IS NOT NULL AND created_at IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY user_id ORDER BY created_at) AS session_no FROM gaps
+    SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY user_id ORDER BY created_at) AS session_no
+        FROM gaps
 )
 SELECT
     user_id, min(created_at) AS session_start, max(created_at) AS session_end,

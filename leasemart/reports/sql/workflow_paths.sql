@@ -8,6 +8,7 @@ routes AS (
     FROM milestones LEFT JOIN steps USING (deal_id)
     GROUP BY deal_id, outcome
 )
-SELECT path, n_steps, count(*) AS n_deals, count(*) FILTER (outcome = 'win') AS n_won, count(*) FILTER (outcome = 'lose') AS n_lost
+SELECT path, n_steps, count(*) AS n_deals, count(*) FILTER (outcome = 'win') AS n_won,
+    count(*) FILTER (outcome = 'lose') AS n_lost
 FROM routes
 GROUP BY ALL

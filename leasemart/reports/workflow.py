@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leasemart.functions.columns import sum_where
 from leasemart.functions.statuses import COMPLETED, EXPIRED, LOSE, TRANSFER, WIN, has_task_status, is_handed_off
 from leasemart.functions.times import hours_between
 from leasemart.operators.fixed_point import solve_fixed_point
@@ -18,7 +19,7 @@ from leasemart.storage.scratch import materialize
 def hand_offs(crm: Crm) -> DataFrame:
     """Every transferred or expired task that has a successor in its deal, with the groups of both."""
     return (
-        along(tasks_of_deals(crm), ["deal_id"], "deal_task_id", successor=row_after("assigned_group"))
+        along(crm.tasks, ["deal_id"], "deal_task_id", successor=row_after("assigned_group"))
         .where(is_handed_off() & F.isnotnull("successor"))
         .withColumns({"from_group": F.col("assigned_group"), "to_group": F.col("successor.assigned_group")})
     )
@@ -49,10 +50,11 @@ def transfer_group_rank(spark: SparkSession, source_dir: str, damping: float = 0
         .groupBy(F.col("from_group").alias("from_node"), F.col("to_group").alias("node"))
         .count()
     )
+    receives = F.col("side") == "node"
     groups = materialize(
         edges.unpivot("count", ["node", "from_node"], "side", "group_id")
         .groupBy("group_id")
-        .agg(_count_where(F.col("side") == "node").alias("n_in"), _count_where(F.col("side") != "node").alias("n_out"))
+        .agg(sum_where(receives, "count").alias("n_in"), sum_where(~receives, "count").alias("n_out"))
     )
     weights = edges.join(groups, F.col("from_node") == F.col("group_id")).select(
         "node", "from_node", (damping * F.col("count") / F.col("n_out")).alias("weight")
@@ -63,7 +65,7 @@ def transfer_group_rank(spark: SparkSession, source_dir: str, damping: float = 0
 
 
 def workflow_step_times(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per workflow step: how often it occurs, repeats and is handed off, and the mean and exact median hours it takes."""
+    """Per workflow step: how often it occurs, repeats and is handed off, and its mean and exact median hours."""
     is_finished = has_task_status(COMPLETED, TRANSFER, EXPIRED)
     tasks = tasks_of_deals(read_crm(spark, source_dir)).withColumn("hours", F.when(is_finished, _hours_held()))
     totals = tasks.groupBy("task_id").agg(
@@ -118,7 +120,8 @@ def workflow_paths(spark: SparkSession, source_dir: str) -> DataFrame:
 def step_win_probability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per workflow step, the chance that a deal there is finally won, and the tasks still ahead.
 
-    The deals' step sequences are counted into a Markov chain that ends in a win, a loss or an open deal.
+    The deals' step sequences are counted into a Markov chain that ends in a win, a loss or an open deal. A step's
+    figures are what it yields at once, plus those of its successors weighted by their chances.
     """
     crm = read_crm(spark, source_dir)
     steps = along(_steps(crm), ["deal_id"], "deal_task_id", successor=row_after("task_id"))
@@ -132,8 +135,12 @@ def step_win_probability(spark: SparkSession, source_dir: str) -> DataFrame:
     at_once = visits.select(
         "node", (F.col("n_won") / F.col("n_tasks")).alias("win_probability"), F.lit(1.0).alias("expected_tasks")
     )
-    onward = moves.dropna(subset="from_node").join(visits, "node").withColumn("weight", F.col("count") / F.col("n_tasks"))
-    solved = solve_fixed_point(at_once, onward.select("node", "from_node", "weight"))
+    onward = (
+        moves.dropna(subset="from_node")
+        .join(visits, "node")
+        .select("node", "from_node", (F.col("count") / F.col("n_tasks")).alias("weight"))
+    )
+    solved = solve_fixed_point(at_once, onward)
     return visits.drop("n_won").join(solved, "node").withColumnRenamed("node", "task_id")
 
 
@@ -145,10 +152,6 @@ def _hours_held() -> Column:
     return hours_between("task_created_at", "task_updated_at")
 
 
-def _count_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-
 def _without_runs(steps: Column) -> Column:
     """The list with each run of equal neighbours cut to one."""
     shifted = F.array_prepend(steps, F.lit(None))

@@ -77,10 +77,9 @@ def bind_files(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]
         fields = [f"field_{place}" for place in range(len(header))]
         schema = ", ".join(f"{name} string" for name in (*fields, "surplus"))
         picked = [F.col(fields[header.index(name)]) if name in tuple(header) else F.lit(None) for name in columns]
+        position = F.monotonically_increasing_id().alias("position")
         return spark.read.csv(path, schema, header=True, **options).select(
-            F.struct(
-                F.lit(path_no).alias("path_no"), "_metadata.file_path", F.monotonically_increasing_id().alias("position")
-            ).alias("record_id"),
+            F.struct(F.lit(path_no).alias("path_no"), "_metadata.file_path", position).alias("record_id"),
             F.isnotnull("surplus").alias("is_malformed"),
             F.transform(F.array(*picked).cast("array<string>"), _null_if_missing).alias("values"),
         )

@@ -32,7 +32,8 @@ def follow_contact_alerts(
     Uncontacted deals wait in a table of their own until the clock passes their deadline.
     """
     contact_time = F.when(F.col("status") == CONTACTED, F.col("created_at"))
-    openings = deals.select(F.col("id").alias("deal_id"), "group_id", (F.col("created_at") + time_allowed).alias("deadline"))
+    deadline = F.col("created_at") + time_allowed
+    openings = deals.select(F.col("id").alias("deal_id"), "group_id", deadline.alias("deadline"))
     touches = comments.select("deal_id", contact_time.alias("contact_at"), F.col("created_at").alias("comment_at"))
     per_deal = (
         openings.unionByName(touches, allowMissingColumns=True)

@@ -62,7 +62,8 @@ def stream_deal_milestones(spark: SparkSession, source_dir: str, output_dir: str
 
 
 def _milestones(crm: Crm) -> DataFrame:
-    return with_history(crm.deals, crm).where(F.col("n_comments") > 0).select("deal_id", "n_comments", *_CONTACT, *_CLOSE)
+    commented = with_history(crm.deals, crm).where(F.col("n_comments") > 0)
+    return commented.select("deal_id", "n_comments", *_CONTACT, *_CLOSE)
 
 
 def _earliest(milestone: tuple[str, ...]) -> list[Column]:

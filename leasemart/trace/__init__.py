@@ -1,5 +1,6 @@
 """Every stage between the source tables and the stored marts, as a query of its own.
 
-When a dashboard figure looks wrong, these show at which join, filter or pick a row was lost, repeated or changed. They
-call the same functions as the marts, so they can't drift from them. Filter their results by `lead_id` or `deal_id`.
+When a dashboard figure looks wrong, these show at which join, filter or pick a row was lost, repeated or changed. The
+marts fuse several of these stages; here they stand alone, built on the same joins and rules. Filter the results by
+`lead_id` or `deal_id`.
 """

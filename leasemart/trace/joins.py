@@ -29,9 +29,8 @@ def lead_deals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_lead_deals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each lead with the deal columns that the staff mart shows."""
-    return leads_with_deals(read_crm(spark, source_dir)).select(
-        *DEAL_KEY, "lead_created_at", "deal_code", "group_id", "state", "loi_status", "deal_created_at", "deal_updated_at"
-    )
+    of_deal = ("deal_code", "group_id", "state", "loi_status", "deal_created_at", "deal_updated_at")
+    return leads_with_deals(read_crm(spark, source_dir)).select(*DEAL_KEY, "lead_created_at", *of_deal)
 
 
 def area_links(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,7 +65,8 @@ def task_comments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_comments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each task with who commented on it and when."""
-    return activity_rows(read_crm(spark, source_dir)).select(*ROW_KEY, "assigned_group", "user_id", "comment_created_at")
+    rows = activity_rows(read_crm(spark, source_dir))
+    return rows.select(*ROW_KEY, "assigned_group", "user_id", "comment_created_at")
 
 
 def attach_first_activity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def fan_out_members(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def union_branches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The rows of all latest tasks together: claimed ones with their authors, unclaimed ones with the group's members."""
+    """The rows of all latest tasks: claimed ones with their authors, unclaimed ones with the group's members."""
     crm = read_crm(spark, source_dir)
     return with_staffing(current_activity(crm), crm).select(*ROW_KEY, is_unclaimed().alias("is_unclaimed"), "user_id")
 

@@ -16,7 +16,8 @@ HISTORY_ORDER = ("deal_task_id", "comment_id")
 def last_area_per_deal(spark: SparkSession, source_dir: str) -> DataFrame:
     """The one area that stands for each lead and deal."""
     crm = read_crm(spark, source_dir)
-    return with_reported_area(leads_with_deals(crm), crm).select(*DEAL_KEY, "area_id", "type", "mall_id", "area_province")
+    located = with_reported_area(leads_with_deals(crm), crm)
+    return located.select(*DEAL_KEY, "area_id", "type", "mall_id", "area_province")
 
 
 def first_close_per_deal(spark: SparkSession, source_dir: str) -> DataFrame:

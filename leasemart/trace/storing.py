@@ -36,7 +36,8 @@ def normalize_nulls(spark: SparkSession, source_dir: str, table: str = "deal_com
 
 def hours_to_decimal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each deal's response hours as they are stored: to six places, and null where they don't fit."""
-    return deal_response_times(spark, source_dir).select("deal_id", *(stored_hours(name).alias(name) for name in DEAL_HOURS))
+    hours = deal_response_times(spark, source_dir)
+    return hours.select("deal_id", *(stored_hours(name).alias(name) for name in DEAL_HOURS))
 
 
 def conform_schema(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,5 +58,5 @@ def surrogate_id(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def overwrite_sink(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the table `deal_response_times`, which holds the unrounded hours behind the lead mart, and read it back."""
+    """Replace the table `deal_response_times`, the unrounded hours behind the lead mart, and read it back."""
     return publish_table("deal_response_times", deal_response_times(spark, source_dir), output_dir)

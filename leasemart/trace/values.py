@@ -46,13 +46,17 @@ def full_name(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def masked_assign(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every activity row with `acted_at`, which is set only where a comment or a transfer gives it a time."""
-    return activity_rows(read_crm(spark, source_dir)).select(*ROW_KEY, activity_time("comment_created_at").alias("acted_at"))
+    rows = activity_rows(read_crm(spark, source_dir))
+    return rows.select(*ROW_KEY, activity_time("comment_created_at").alias("acted_at"))
 
 
 def elapsed_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every activity row with the hours on both marts' clocks: since its deal and since its task was created."""
-    clocks = [hours_between(f"{start}_created_at", "comment_created_at").alias(f"hours_since_{start}") for start in ("deal", "task")]
-    return activity_rows(read_crm(spark, source_dir)).select(*ROW_KEY, *clocks)
+    return activity_rows(read_crm(spark, source_dir)).select(
+        *ROW_KEY,
+        hours_between("deal_created_at", "comment_created_at").alias("hours_since_deal"),
+        hours_between("task_created_at", "comment_created_at").alias("hours_since_task"),
+    )
 
 
 def deal_first_activity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,7 +66,8 @@ def deal_first_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def deal_first_contact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each deal's hours to its first contact."""
-    return reported_deals(read_crm(spark, source_dir)).select(*DEAL_KEY, "contact_comment_id", "first_contacted_time_used")
+    deals = reported_deals(read_crm(spark, source_dir))
+    return deals.select(*DEAL_KEY, "contact_comment_id", "first_contacted_time_used")
 
 
 def deal_time_to_close(spark: SparkSession, source_dir: str) -> DataFrame:

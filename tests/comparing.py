@@ -39,7 +39,8 @@ def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> None:
     """The result has the statement's columns, types and rows."""
     expected = connect(source_dir).sql(sql)
     types = [SPARK_TYPES.get(name, name) for name in (str(duck_type).lower() for duck_type in expected.types)]
-    assert result.dtypes == list(zip(expected.columns, types)), set(result.dtypes) ^ set(zip(expected.columns, types))
+    columns = list(zip(expected.columns, types))
+    assert result.dtypes == columns, f"\n     got {result.dtypes}\nexpected {columns}"
     assert_same_rows(result.collect(), expected.fetchall())
 
 

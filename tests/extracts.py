@@ -29,7 +29,14 @@ def table(columns: str, *rows: tuple) -> list[dict]:
 def change(change_id: int, table_name: str, op: str, row_id: int | None, **row) -> dict:
     """One entry of the change log."""
     id_column = ROW_ID_COLUMNS.get(table_name, "lead_id")
-    return {"changed_at": at(1000 + change_id), **row, "change_id": change_id, "table_name": table_name, "op": op, id_column: row_id}
+    return {
+        "changed_at": at(1000 + change_id),
+        **row,
+        "change_id": change_id,
+        "table_name": table_name,
+        "op": op,
+        id_column: row_id,
+    }
 
 
 def write_rows(path: Path, name: str, rows: Sequence[dict]) -> None:
@@ -60,7 +67,9 @@ def traced_tables() -> dict[str, list[dict]]:
             (3, 7, "kiosk", "NaN", at(48)),
         ),
         "deals": table("id lead_id created_at", (10, 1, at(1)), (30, 3, at(50)), (31, 3, at(60)), (32, 3, at(70))),
-        "malls": table("id code name region province", (1, "M1", "Plaza", "North", "B"), (2, "M2", "all", "South", "C")),
+        "malls": table(
+            "id code name region province", (1, "M1", "Plaza", "North", "B"), (2, "M2", "all", "South", "C")
+        ),
         "areas": table("id lead_id mall_id province", (1, 1, 2, None), (2, 1, 1, "A"), (3, 2, 2, None)),
         "area_deals": table("area_id deal_id", (1, 10), (2, 10)),
         "staff_groups": table("id name code type", (1, "G1", "M1", "mall"), (2, "G2", "M2", "mall")),
@@ -135,7 +144,12 @@ class _MessyRows:
     }
 
     # The first lies in the hour that New York skips in spring, and the second in the one that it repeats in autumn.
-    MOMENTS = (datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 30), datetime(2024, 12, 31, 23), datetime(2023, 6, 1))
+    MOMENTS = (
+        datetime(2024, 3, 10, 2, 30),
+        datetime(2024, 11, 3, 1, 30),
+        datetime(2024, 12, 31, 23),
+        datetime(2023, 6, 1),
+    )
 
     def __init__(self, generator: random.Random):
         self.random = generator
@@ -153,7 +167,9 @@ class _MessyRows:
 
     def time(self) -> datetime | None:
         minutes = self.random.choice([0, 0, 10, 30, 31, 60, 90, 24 * 60, self.random.randint(-5000, 5000)])
-        return self.one_of(self.random.choice(self.MOMENTS) + timedelta(minutes=minutes, seconds=self.random.choice([0, 0, 7])))
+        return self.one_of(
+            self.random.choice(self.MOMENTS) + timedelta(minutes=minutes, seconds=self.random.choice([0, 0, 7]))
+        )
 
     def day(self) -> date | None:
         return self.one_of(date(2025, 1, 1) - timedelta(days=self.random.choice([-2, 0, 1, 7, 8, 30, 31])))
@@ -168,7 +184,13 @@ class _MessyRows:
     def row(self, name: str, tables: Mapping[str, list[dict]]) -> dict:
         """A row without its id."""
         by_type = {"string": self.label, "timestamp_ntz": self.time, "date": self.day}
-        parents = {"lead_id": "leads", "deal_id": "deals", "user_id": "staff_users", "group_id": "staff_groups", "mall_id": "malls"}
+        parents = {
+            "lead_id": "leads",
+            "deal_id": "deals",
+            "user_id": "staff_users",
+            "group_id": "staff_groups",
+            "mall_id": "malls",
+        }
         row = {
             field.name: self.link(parents[field.name])
             if field.name in parents
@@ -176,14 +198,19 @@ class _MessyRows:
             for field in INPUT_SCHEMAS[name][1:]
         }
         if name in ("malls", "staff_groups"):
-            row |= {"code": self.one_of("M1", "M2", "M3", "M4", None), "type": self.one_of("mall", "mall", "Mall", "area")}
+            row |= {
+                "code": self.one_of("M1", "M2", "M3", "M4", None),
+                "type": self.one_of("mall", "mall", "Mall", "area"),
+            }
         if name == "staff_users":
             row["role"] = self.one_of("staff", "staff", "hq_manager", "area_manager", "region_manager", "HQ_Manager")
         if name == "deals":
             row["state_flows"] = self.state_flows()
         if name == "deal_tasks":
             row["status"] = self.one_of("new", "new", "done", "all")
-            row["task_status"] = self.one_of("active", "active", "completed", "transfer", "transfer", "expired", "Transfer")
+            row["task_status"] = self.one_of(
+                "active", "active", "completed", "transfer", "transfer", "expired", "Transfer"
+            )
         if name == "deal_comments":
             task = self.random.choice([tables["deal_tasks"][-1], *self.random.choices(tables["deal_tasks"], k=2)])
             row["deal_task_id"] = None if self.chance(0.25) else task["id"]

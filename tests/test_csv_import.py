@@ -8,7 +8,13 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from leasemart.jobs.csv_import import csv_import_lead_insight, csv_import_rejects, import_files, import_uploads, rejects_table
+from leasemart.jobs.csv_import import (
+    csv_import_lead_insight,
+    csv_import_rejects,
+    import_files,
+    import_uploads,
+    rejects_table,
+)
 from leasemart.plans.marts import LEAD_INSIGHT, MARTS
 from leasemart.sources.crm import read_table
 from leasemart.sources.csv_uploads import MISSING_VALUE_SPELLINGS
@@ -40,8 +46,12 @@ def convert(text: str, name: str, kind: str):
 def import_by_hand(records: list[dict], mart) -> tuple[list[tuple], list[tuple]]:
     """The kept rows and the refused records."""
     with_id, without_id, refused = {}, [], []
-    for record in sorted((record for record in records if record["mart"] == mart.name), key=lambda record: record["record_id"]):
-        header, fields = (next(csv.reader(io.StringIO(record[part], newline=""))) for part in ("header_line", "record_text"))
+    for record in sorted(
+        (record for record in records if record["mart"] == mart.name), key=lambda record: record["record_id"]
+    ):
+        header, fields = (
+            next(csv.reader(io.StringIO(record[part], newline=""))) for part in ("header_line", "record_text")
+        )
         texts, row = dict(zip(header, fields)), []
         try:
             for field in mart.schema:
@@ -134,4 +144,6 @@ def test_files_with_different_headers_are_imported_in_order(spark, tmp_path):
         (7, 8, None),
         (8, 12, None),
     ]
-    assert rows_of(store.read(rejects_table(LEAD_INSIGHT)), "reason") == [("bad_value",), ("malformed",), ("repeated_id",)]
+    assert rows_of(
+        store.read(rejects_table(LEAD_INSIGHT)), "reason"
+    ) == [("bad_value",), ("malformed",), ("repeated_id",)]

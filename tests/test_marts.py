@@ -46,8 +46,8 @@ def test_lead_mart_shows_one_area_and_display_labels(lead_mart):
 
 
 def test_lead_mart_shows_the_last_activity_and_times_the_first(lead_mart):
-    columns = "id deal_task_id comment_id comment_status text time_first_activity first_contacted_time_used deal_time_used"
-    assert rows_of(lead_mart, *columns.split()) == [
+    hours = ("time_first_activity", "first_contacted_time_used", "deal_time_used")
+    assert rows_of(lead_mart, "id", "deal_task_id", "comment_id", "comment_status", "text", *hours) == [
         (1, 101, 3, "win", "all", 2, 4, 7.5),
         (2, None, None, None, None, None, None, None),
         (3, 301, 4, "contacted", None, None, 3, None),
@@ -57,8 +57,8 @@ def test_lead_mart_shows_the_last_activity_and_times_the_first(lead_mart):
 
 
 def test_staff_mart_puts_each_time_on_the_row_that_earns_it(staff_mart):
-    columns = "id deal_task_id deal_comment_id time_close_deal_task time_first_activity time_first_contacted time_doing_task"
-    assert rows_of(staff_mart, *columns.split()) == [
+    hours = ("time_close_deal_task", "time_first_activity", "time_first_contacted", "time_doing_task")
+    assert rows_of(staff_mart, "id", "deal_task_id", "deal_comment_id", *hours) == [
         (1, 101, 1, None, 2, 2, None),
         (2, 101, 2, None, None, None, None),
         (3, 101, 3, 5.5, None, None, 5.5),
@@ -72,7 +72,9 @@ def test_staff_mart_puts_each_time_on_the_row_that_earns_it(staff_mart):
 
 
 def test_staff_mart_hands_unclaimed_tasks_to_the_members(staff_mart):
-    assert rows_of(staff_mart, "id", "deal_id", "deal_comment_user_id", "group_name", "region", "user_comment_first_last") == [
+    assert rows_of(
+        staff_mart, "id", "deal_id", "deal_comment_user_id", "group_name", "region", "user_comment_first_last"
+    ) == [
         (1, 10, 7, "G1", "North", "Ann Lee"),
         (2, 10, 8, "G1", "North", None),
         (3, 10, 7, "G1", "North", "Ann Lee"),
@@ -87,13 +89,17 @@ def test_staff_mart_hands_unclaimed_tasks_to_the_members(staff_mart):
 
 def test_a_superseded_task_is_recent_if_another_deal_stands_at_its_step(spark, traced_dir):
     flags = recent_task_flag(spark, traced_dir).where("deal_id = 10")
-    assert rows_of(flags, "deal_task_id", "is_latest_task", "is_recent_task_on_deal") == [(100, False, True), (101, True, True)]
+    assert rows_of(
+        flags, "deal_task_id", "is_latest_task", "is_recent_task_on_deal"
+    ) == [(100, False, True), (101, True, True)]
 
 
 def test_stored_rosters_keep_their_lists_aligned(spark, traced_dir, tmp_path):
     group_rosters(spark, traced_dir, tmp_path)
     rosters = TableStore(spark, tmp_path).read("rosters")
-    assert rows_of(rosters, "group_id", "user_id", "full_name", "role") == [(1, [7, 8], ["Ann Lee", None], ["staff", None])]
+    assert rows_of(
+        rosters, "group_id", "user_id", "full_name", "role"
+    ) == [(1, [7, 8], ["Ann Lee", None], ["staff", None])]
 
 
 def test_hours_that_do_not_fit_are_stored_as_null_and_reported(spark, extract, tmp_path):
@@ -101,7 +107,9 @@ def test_hours_that_do_not_fit_are_stored_as_null_and_reported(spark, extract, t
     source_dir = extract(
         leads=table("id", (1,)),
         deals=table("id lead_id created_at", *((deal, 1, at(0)) for deal in closing_hours)),
-        deal_comments=table("id deal_id status created_at", *((deal, deal, "win", at(hours)) for deal, hours in closing_hours.items())),
+        deal_comments=table(
+            "id deal_id status created_at", *((deal, deal, "win", at(hours)) for deal, hours in closing_hours.items())
+        ),
     )
     stored = lead_insight_load(spark, source_dir, tmp_path)
     assert rows_of(stored, "deal_id", "deal_time_used") == [

@@ -33,7 +33,9 @@ def labelled_deals(label: str, name: str, unlabelled: str) -> str:
 def test_the_win_model_ranks_held_out_deals(spark, data_dir, tmp_path, strange_leads):
     source_dir, store = data_dir / "sf0.01", TableStore(spark, tmp_path)
     scored = deal_win_model(spark, source_dir, tmp_path)
-    assert_matches_sql(scored.drop("win_probability"), labelled_deals("(outcome = 'win')::INT", "label", "open"), source_dir)
+    assert_matches_sql(
+        scored.drop("win_probability"), labelled_deals("(outcome = 'win')::INT", "label", "open"), source_dir
+    )
 
     tested = scored.where("split = 'test'").toPandas()
     won, lost = (tested.win_probability[tested.label == label].to_numpy() for label in (1, 0))
@@ -52,10 +54,14 @@ def test_the_close_time_model_beats_the_median(spark, data_dir, tmp_path, strang
 
     deals = predicted.toPandas()
     tested, median = deals[deals.split == "test"], deals.actual_hours[deals.split == "train"].median()
-    error, median_error = (np.abs(np.log1p(guess) - np.log1p(tested.actual_hours)).mean() for guess in (tested.predicted_hours, median))
+    error, median_error = (
+        np.abs(np.log1p(guess) - np.log1p(tested.actual_hours)).mean() for guess in (tested.predicted_hours, median)
+    )
     assert error <= 0.85 * median_error
     assert store.read(QUALITY).first().log_error == pytest.approx(error)
-    assert all(0 <= row.predicted_hours < math.inf for row in predict_close_hours(load_model(store), strange_leads).collect())
+    assert all(
+        0 <= row.predicted_hours < math.inf for row in predict_close_hours(load_model(store), strange_leads).collect()
+    )
 
 
 def test_the_status_model_labels_held_out_comments(spark, data_dir, tmp_path):
@@ -64,8 +70,12 @@ def test_the_status_model_labels_held_out_comments(spark, data_dir, tmp_path):
     assert len(comments) == len(read_rows(data_dir / "sf0.01", "deal_comments"))
     assert (tested.label == tested.predicted_status).mean() >= 0.72
 
-    texts = spark.createDataFrame([(None,), ("",), ("ไม่เคยเห็น 👍",), ("zzz " * 50_000 + "Rent is too high for them.",)], "text string")
-    suggested = [row.predicted_status for row in suggest_statuses(load_model(TableStore(spark, tmp_path)), texts).collect()]
+    texts = spark.createDataFrame(
+        [(None,), ("",), ("ไม่เคยเห็น 👍",), ("zzz " * 50_000 + "Rent is too high for them.",)], "text string"
+    )
+    suggested = [
+        row.predicted_status for row in suggest_statuses(load_model(TableStore(spark, tmp_path)), texts).collect()
+    ]
     assert set(suggested) <= set(STATUSES) and suggested[-1] == "lose"
 
 
@@ -74,7 +84,9 @@ def test_the_forecast_beats_a_flat_mean(spark, data_dir, tmp_path):
     leads = pd.DataFrame(read_rows(data_dir / "sf0.1", "leads")).fillna({"source": "(null)"})
     start = pd.Timestamp(days.lead_date.min())
     flat = leads[leads.created_at.between(start - timedelta(28), start, "left")].source.value_counts() / 28
-    error, flat_error = ((guess - days.n_leads).abs().sum() for guess in (days.forecast, days.source.map(flat).fillna(0)))
+    error, flat_error = (
+        (guess - days.n_leads).abs().sum() for guess in (days.forecast, days.source.map(flat).fillna(0))
+    )
 
     assert (len(days), days.n_leads.sum()) == (28 * leads.source.nunique(), (leads.created_at >= start).sum())
     assert error <= 0.9 * flat_error
@@ -93,7 +105,9 @@ def test_segments_explain_much_of_the_spread(spark, data_dir, tmp_path):
     assert cost <= 0.65 * ((points - points.mean()) ** 2).to_numpy().sum()
     assert set(users.segment) == {0, 1, 2, 3}
     assert users.groupby(list(SHARES)).segment.nunique().max() == 1
-    assert dict(rows_of(TableStore(spark, tmp_path).read(SEGMENTS), "segment", "n_users")) == users.segment.value_counts().to_dict()
+    assert dict(
+        rows_of(TableStore(spark, tmp_path).read(SEGMENTS), "segment", "n_users")
+    ) == users.segment.value_counts().to_dict()
 
 
 def test_loss_reasons_leave_out_remarks_that_every_status_has(spark, extract):
@@ -111,10 +125,14 @@ def test_loss_reasons_leave_out_remarks_that_every_status_has(spark, extract):
         deal_comments=table("id deal_id status text", *((number, 1, *remark) for number, remark in enumerate(remarks))),
     )
     topics = rows_of(loss_reason_topics(spark, source_dir), "category", "reason", "n_comments")
-    assert_same_rows(topics, [("food", "rent is too high", 6), ("food", "chose another site", 3), ("food", NO_REASON, 2)])
+    assert_same_rows(
+        topics, [("food", "rent is too high", 6), ("food", "chose another site", 3), ("food", NO_REASON, 2)]
+    )
 
 
-@pytest.mark.parametrize("job", [deal_win_model, close_time_model, comment_status_model, lead_volume_forecast, staff_work_segments])
+@pytest.mark.parametrize(
+    "job", [deal_win_model, close_time_model, comment_status_model, lead_volume_forecast, staff_work_segments]
+)
 def test_every_row_of_messy_data_gets_a_prediction(spark, messy_dir, job):
     predictions = [row[-1] for row in job(spark, messy_dir).collect()]
     assert predictions and all(value in STATUSES or 0 <= value < math.inf for value in predictions)

@@ -23,7 +23,9 @@ from leasemart.operators.shaping import with_true_nulls
 from leasemart.storage.scratch import Scratch
 from tests.comparing import assert_same_rows, rows_of
 
-few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+few_examples = settings(
+    max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
 keys = st.sampled_from([None, 1, 1, 1, 2, 3])
 any_id = st.integers(-(2**63), 2**63 - 1)
 
@@ -46,7 +48,10 @@ def cluster_like(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "right"])
 @few_examples
-@given(parent_keys=st.lists(st.tuples(keys, keys), min_size=3, max_size=8), child_keys=st.lists(st.tuples(keys, keys), min_size=25))
+@given(
+    parent_keys=st.lists(st.tuples(keys, keys), min_size=3, max_size=8),
+    child_keys=st.lists(st.tuples(keys, keys), min_size=25),
+)
 def test_join_children_equals_a_nested_loop(spark, how, parent_keys, child_keys):
     parents = [(*key, parent) for parent, key in enumerate(parent_keys)]
     children = [(*key, child) for child, key in enumerate(child_keys)]
@@ -69,8 +74,12 @@ def test_join_children_equals_a_nested_loop(spark, how, parent_keys, child_keys)
 
 
 def test_join_children_spreads_a_hot_parent_and_keyless_parents(cluster_like):
-    parents = cluster_like.range(20_000).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("key"), F.col("id").alias("parent"))
-    children = cluster_like.range(30_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"), "id")
+    parents = cluster_like.range(20_000).select(
+        F.when(F.col("id") % 2 == 0, F.col("id")).alias("key"), F.col("id").alias("parent")
+    )
+    children = cluster_like.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"), "id"
+    )
     joined = join_children(parents, children, "key", "left", child_id="id", parent_id="parent")
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 2 * sum(sizes) / 16
@@ -85,10 +94,12 @@ def test_slices_of_a_hot_key_are_small_and_in_order(spark):
 
 
 @few_examples
-@given(rows=st.lists(st.tuples(keys, any_id, st.none() | st.integers(-9, 9)), min_size=20, unique_by=lambda row: row[1]))
+@given(
+    rows=st.lists(st.tuples(keys, any_id, st.none() | st.integers(-9, 9)), min_size=20, unique_by=lambda row: row[1])
+)
 def test_along_equals_a_loop_over_each_key(spark, rows):
     expected = []
-    for key in {row[0] for row in rows}:
+    for key in {row[0] for row in rows} - {None}:
         ordered = sorted((row for row in rows if row[0] == key), key=lambda row: row[1])
         for place, row in enumerate(ordered):
             earlier = [value for *_, value in ordered[:place] if value is not None]
@@ -106,14 +117,20 @@ def test_along_equals_a_loop_over_each_key(spark, rows):
 
 
 @few_examples
-@given(rows=st.lists(st.tuples(keys, st.none() | st.floats(-1e9, 1e9) | st.sampled_from([0.0, 1.0, 1.0001, 1.0002])), min_size=15))
+@given(
+    rows=st.lists(
+        st.tuples(keys, st.none() | st.floats(-1e9, 1e9) | st.sampled_from([0.0, 1.0, 1.0001, 1.0002])), min_size=15
+    ),
+)
 def test_exact_percentiles_equal_numpy(spark, rows):
     groups = defaultdict(list)
     for key, value in rows:
         if value is not None:
             groups[key].append(value)
     fractions = {"low": 0.0, "median": 0.5, "p99": 0.99, "high": 1.0}
-    expected = [(key, len(values), *map(float, np.quantile(values, list(fractions.values())))) for key, values in groups.items()]
+    expected = [
+        (key, len(values), *map(float, np.quantile(values, list(fractions.values())))) for key, values in groups.items()
+    ]
     result = exact_percentiles(spark.createDataFrame(rows, "key long, value double"), ["key"], "value", fractions)
     assert_same_rows(result.collect(), expected)
 
@@ -129,15 +146,29 @@ def test_rows_are_numbered_across_partitions_with_nulls_last(cluster_like):
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, scratch):
     chain = random.Random(0).sample(range(-100, 100), 200)
-    edges = [*zip(chain, chain[1:]), *((1050, leaf) for leaf in range(1000, 1100)), (2000, 2001), (2001, 2000), (3000, 3000)]
-    expected = [*((node, -100) for node in range(-99, 100)), *((node, 1000) for node in range(1001, 1100)), (2001, 2000)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((1050, leaf) for leaf in range(1000, 1100)),
+        (2000, 2001),
+        (2001, 2000),
+        (3000, 3000),
+    ]
+    expected = [
+        *((node, -100) for node in range(-99, 100)),
+        *((node, 1000) for node in range(1001, 1100)),
+        (2001, 2000),
+    ]
     assert_same_rows(component_roots(spark.createDataFrame(edges, "a long, b long"), scratch).collect(), expected)
 
 
 @pytest.mark.parametrize("max_direct", [0, 10])
 def test_fixed_point_is_the_same_solved_directly_or_iterated(spark, max_direct):
-    constants = spark.createDataFrame([(2**60, 1.0, 0.0), (2**60 + 1, 1.0, 2.0), (5, 1.0, 0.5)], "node long, x double, y double")
-    weights = spark.createDataFrame([(2**60, 2**60 + 1, 0.5), (2**60 + 1, 5, 0.25), (5, 5, 0.01)], "node long, from_node long, weight double")
+    constants = spark.createDataFrame(
+        [(2**60, 1.0, 0.0), (2**60 + 1, 1.0, 2.0), (5, 1.0, 0.5)], "node long, x double, y double"
+    )
+    weights = spark.createDataFrame(
+        [(2**60, 2**60 + 1, 0.5), (2**60 + 1, 5, 0.25), (5, 5, 0.01)], "node long, from_node long, weight double"
+    )
     solved = solve_fixed_point(constants, weights, max_direct=max_direct)
     last = (1 / 0.99, 0.5 / 0.99)
     middle = (1 + last[0] / 4, 2 + last[1] / 4)
@@ -154,13 +185,19 @@ def test_key_set_restricts_alike_with_or_without_a_broadcast(spark, scratch, max
 
 
 def test_calendar_spans_the_days_of_all_keys(spark):
-    counts = spark.createDataFrame([("a", date(2024, 2, 28), 5), (None, date(2024, 3, 1), 7)], "key string, day date, n long")
+    counts = spark.createDataFrame(
+        [("a", date(2024, 2, 28), 5), (None, date(2024, 3, 1), 7)], "key string, day date, n long"
+    )
     filled = fill_calendar(counts, "key", "day").select("key", F.dayofmonth("day"), "n")
-    assert_same_rows(filled.collect(), [("a", 28, 5), ("a", 29, 0), ("a", 1, 0), (None, 28, 0), (None, 29, 0), (None, 1, 7)])
+    assert_same_rows(
+        filled.collect(), [("a", 28, 5), ("a", 29, 0), ("a", 1, 0), (None, 28, 0), (None, 29, 0), (None, 1, 7)]
+    )
 
 
 def test_changed_rows_take_null_as_a_value(spark):
-    old = spark.createDataFrame([(None, "a", None), (1, None, None), (2, "b", "c"), (3, None, None)], "k long, y string, x string")
+    old = spark.createDataFrame(
+        [(None, "a", None), (1, None, None), (2, "b", "c"), (3, None, None)], "k long, y string, x string"
+    )
     new = spark.createDataFrame([(None, "a", None), (1, "", "d"), (2, "b", "c"), (4, None, None)], old.schema)
     assert rows_of(changed_rows(old, new, ["k"])) == [
         ("delete", 3, None, None, None),
@@ -176,5 +213,7 @@ def test_changed_groups_count_repeats(spark):
 
 
 def test_only_exact_null_words_and_nan_become_null(spark):
-    rows = spark.createDataFrame([("NaN", float("nan")), ("NaT", 1.0), ("nan", 2.0), ("", 3.0)], "text string, hours double")
+    rows = spark.createDataFrame(
+        [("NaN", float("nan")), ("NaT", 1.0), ("nan", 2.0), ("", 3.0)], "text string, hours double"
+    )
     assert_same_rows(with_true_nulls(rows).collect(), [(None, None), (None, 1.0), ("nan", 2.0), ("", 3.0)])

@@ -49,7 +49,9 @@ def test_step_outlook_equals_value_iteration(spark, source_dir):
         if task["task_id"] is not None:
             sequences[task["deal_id"]].append(task["task_id"])
     successors = defaultdict(Counter)
-    for deal_id, outcome in connect(source_dir).sql(f"SELECT deal_id, outcome FROM ({sql_spec('milestones')})").fetchall():
+    for deal_id, outcome in connect(source_dir).sql(
+        f"SELECT deal_id, outcome FROM ({sql_spec('milestones')})"
+    ).fetchall():
         for step, successor in zip(sequences[deal_id], [*sequences[deal_id][1:], outcome]):
             successors[step][successor] += 1
 

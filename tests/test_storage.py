@@ -25,7 +25,11 @@ def test_tables_appear_together_and_only_at_the_end(spark, tmp_path, pairs):
         draft.replace("two", pairs((2, "b")))
         draft.progress["step"] = 7
     reader = TableStore(spark, tmp_path).current()
-    assert (rows_of(reader.read("one")), rows_of(reader.read("two")), reader.progress) == ([(1, "a")], [(2, "b")], {"step": 7})
+    assert (
+        rows_of(reader.read("one")),
+        rows_of(reader.read("two")),
+        reader.progress,
+    ) == ([(1, "a")], [(2, "b")], {"step": 7})
 
 
 def test_a_failed_job_leaves_no_trace(spark, tmp_path, pairs):
@@ -56,7 +60,12 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(spark, tmp_path,
     expected = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")]
     with store.publishing() as draft:
         draft.replace("one", pairs(*expected))
-    for rows, cleared in [([(1, "e")], [2]), ([(None, "f"), (None, "g")], [1]), ([(1, "h")], [1, 9]), ([(4, "i")], [None])]:
+    for rows, cleared in [
+        ([(1, "e")], [2]),
+        ([(None, "f"), (None, "g")], [1]),
+        ([(1, "h")], [1, 9]),
+        ([(4, "i")], [None]),
+    ]:
         with store.publishing() as draft:
             draft.upsert("one", pairs(*rows), ["key"], clear=pairs(*((key, None) for key in cleared)))
         expected = [row for row in expected if row[0] not in {*cleared, *dict(rows)}] + rows
