@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from leasemart.functions.columns import is_true
 from leasemart.functions.statuses import LOSE, has_comment_status
+from leasemart.operators.broadcasts import broadcast_if_small
 from leasemart.operators.hot_keys import join_children
 from leasemart.operators.picks import last_per_key
 from leasemart.plans.deals import leads_with_deals
@@ -40,7 +41,7 @@ def discover_cues(comments: DataFrame, min_share: float, min_lift: float) -> Dat
         .count()
         .withColumn("cue", F.explode(_word_pairs(F.col("reason"))))
     )
-    named = last_per_key(sentences.join(cues, "cue"), ["cue"], "count", "reason")
+    named = last_per_key(sentences.join(broadcast_if_small(cues), "cue"), ["cue"], "count", "reason")
     return named.select("cue", "reason", "n_lost", "lift")
 
 
@@ -56,7 +57,7 @@ def loss_reason_topics(
     losses = crm.comments.where(has_comment_status(LOSE))
     evidence = (
         losses.select("comment_id", F.explode(_word_pairs(F.col("text"))).alias("cue"))
-        .join(cues, "cue")
+        .join(broadcast_if_small(cues), "cue")
         .groupBy("comment_id", "reason")
         .count()
     )

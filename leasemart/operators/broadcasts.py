@@ -1,0 +1,27 @@
+"""When the small side of a join may be broadcast.
+
+Left to itself, Spark often learns that a side is small only after it has shuffled the large one. These checks decide
+beforehand. A side that fails them goes to a shuffle join, whose skewed partitions adaptive execution splits.
+"""
+
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from leasemart.storage.folders import file_sizes
+
+MAX_BROADCAST_IDS = 3_000_000
+MAX_BROADCAST_FILE_BYTES = 32 * 1024 * 1024
+
+
+def broadcast_if_few(ids: DataFrame, at_most: int) -> DataFrame:
+    """Mark a table of ids for broadcast if `at_most`, a counted bound on its rows, allows it."""
+    return F.broadcast(ids) if at_most <= MAX_BROADCAST_IDS else ids
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if the files that they come from are small. They must not multiply those files' rows."""
+    files = rows.inputFiles()
+    bytes_so_far = accumulate(file_sizes(rows.sparkSession, files))
+    return F.broadcast(rows) if files and all(size <= MAX_BROADCAST_FILE_BYTES for size in bytes_so_far) else rows

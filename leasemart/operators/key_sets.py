@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leasemart.operators.broadcasts import MAX_BROADCAST_IDS
 from leasemart.operators.hot_keys import join_children
-from leasemart.operators.joins import MAX_BROADCAST_ROWS
 from leasemart.storage.scratch import Scratch
 
 
 class KeySet:
     """The distinct non-null ids in a one-column DataFrame, computed and counted once for any number of lookups."""
 
-    def __init__(self, ids: DataFrame, scratch: Scratch, max_broadcast: int = MAX_BROADCAST_ROWS):
+    def __init__(self, ids: DataFrame, scratch: Scratch, max_broadcast: int = MAX_BROADCAST_IDS):
         self.ids = scratch.keep(ids.dropna().distinct())
         (column,) = ids.columns
         self.size, self._lowest, self._highest = self.ids.agg(F.count("*"), F.min(column), F.max(column)).first()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leasemart.functions.statuses import activity_time, is_closing, is_handed_off
 from leasemart.functions.times import hours_between
+from leasemart.operators.broadcasts import broadcast_if_small
 from leasemart.operators.hot_keys import join_children
 from leasemart.operators.joins import join_on
 from leasemart.operators.ordered import along, row_after, sum_before
@@ -19,6 +20,7 @@ from leasemart.plans.deals import (
     threads,
 )
 from leasemart.sources.crm import Crm, read_crm
+from leasemart.storage.scratch import materialize
 
 TASK_KEY = (*DEAL_KEY, "deal_task_id")
 ROW_KEY = (*TASK_KEY, "comment_id")
@@ -129,7 +131,8 @@ def recent_task_flag(spark: SparkSession, source_dir: str) -> DataFrame:
         "deal_id", F.col("deal_task_id").alias("latest_task"), F.col("task_id").alias("current_step")
     )
     deals = attach_to_deals(leads_with_deals(crm), latest)
-    current_steps = deals.select(F.col("current_step").alias("task_id"), F.lit(True).alias("is_current")).distinct()
+    steps = deals.select(F.col("current_step").alias("task_id"), F.lit(True).alias("is_current"))
+    current_steps = broadcast_if_small(materialize(steps.distinct()))
     return join_on(with_tasks(deals, crm.tasks), current_steps, how="left", null_safe=["task_id"]).select(
         *DEAL_KEY,
         "deal_task_id",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasemart.functions.labels import merged_province
+from leasemart.operators.broadcasts import broadcast_if_small
 from leasemart.operators.hot_keys import join_children
 from leasemart.operators.joins import join_on
 from leasemart.operators.picks import last_per_key
@@ -18,9 +19,8 @@ def linked_areas(crm: Crm) -> DataFrame:
 
 def with_malls(rows: DataFrame, crm: Crm) -> DataFrame:
     """Add the mall and the merged `province` to rows that hold an area."""
-    return rows.join(crm.malls.drop("code", "area_code"), "mall_id", "left").withColumn(
-        "province", merged_province("area_province", "mall_province")
-    )
+    malls = broadcast_if_small(crm.malls.drop("code", "area_code"))
+    return rows.join(malls, "mall_id", "left").withColumn("province", merged_province("area_province", "mall_province"))
 
 
 def with_reported_area(rows: DataFrame, crm: Crm) -> DataFrame:

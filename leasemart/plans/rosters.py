@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from leasemart.functions.labels import person_name
 from leasemart.functions.statuses import is_senior_in_mall_team
-from leasemart.operators.joins import broadcast_if_few
 from leasemart.sources.crm import Crm, read_crm
 from leasemart.storage.store import publish_table
 
@@ -38,15 +37,12 @@ def roster_entries(crm: Crm) -> DataFrame:
 
 
 def staffing(crm: Crm) -> DataFrame:
-    """For each `rostered_group`: one row per `member` for its unclaimed tasks, and one without for its other tasks.
-
-    The planner can't estimate a table that comes out of joins, and would shuffle the whole mart by group to meet it.
-    Its rows are bounded by those of two source tables, so these are counted here.
-    """
-    entries = roster_entries(crm).select(F.col("group_id").alias("rostered_group"), F.col("user_id").alias("member"))
-    for_claimed = entries.select("rostered_group").distinct().withColumn("if_unclaimed", F.lit(False))
-    rows = entries.withColumn("if_unclaimed", F.lit(True)).unionByName(for_claimed, allowMissingColumns=True)
-    return broadcast_if_few(rows, at_most=2 * crm.access.select().union(crm.groups.select()).count())
+    """For each group with a roster: one row per `member` for its unclaimed tasks, and one without for its others."""
+    group = [F.col("group_id").alias("assigned_group"), *GROUP_COLUMNS]
+    entries = roster_entries(crm)
+    for_unclaimed = entries.select(*group, F.lit(True).alias("is_unclaimed"), F.col("user_id").alias("member"))
+    for_claimed = entries.select(*group, F.lit(False).alias("is_unclaimed")).distinct()
+    return for_unclaimed.unionByName(for_claimed, allowMissingColumns=True)
 
 
 def with_task_counts(rows: DataFrame, crm: Crm) -> DataFrame:

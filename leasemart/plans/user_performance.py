@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leasemart.functions.labels import person_name
 from leasemart.functions.statuses import is_unclaimed
+from leasemart.operators.broadcasts import broadcast_if_small
 from leasemart.operators.joins import join_on
 from leasemart.plans.activity import with_comments, with_task_hours, with_thread_marks
 from leasemart.plans.deals import attach_to_deals, latest_tasks, leads_with_deals
@@ -29,13 +30,11 @@ def with_staffing(rows: DataFrame, crm: Crm) -> DataFrame:
 
     All rows get the name, code and type of the task's group, which are null for a group without a roster.
     """
-    groups = crm.groups.withColumnRenamed("group_id", "rostered_group")
-    is_assigned = (F.col("assigned_group") == F.col("rostered_group")) & (is_unclaimed() == F.col("if_unclaimed"))
     return (
-        rows.join(staffing(crm), is_assigned, "left")
-        .join(groups, "rostered_group", "left")
-        .withColumn("user_id", F.when(is_unclaimed(), F.col("member")).otherwise(F.col("user_id")))
-        .drop("rostered_group", "if_unclaimed", "member")
+        rows.withColumn("is_unclaimed", is_unclaimed())
+        .join(broadcast_if_small(staffing(crm)), ["assigned_group", "is_unclaimed"], "left")
+        .withColumn("user_id", F.when(F.col("is_unclaimed"), F.col("member")).otherwise(F.col("user_id")))
+        .drop("is_unclaimed", "member")
     )
 
 
@@ -44,7 +43,7 @@ def with_group_malls(rows: DataFrame, crm: Crm) -> DataFrame:
     malls = crm.malls.select(
         "code", "mall_id", F.col("mall_region").alias("region"), "area_code", F.col("mall_province").alias("province")
     )
-    return join_on(rows, malls, how="left", null_safe=["code"])
+    return join_on(rows, broadcast_if_small(malls), how="left", null_safe=["code"])
 
 
 def with_user_profiles(rows: DataFrame, crm: Crm) -> DataFrame:
@@ -57,7 +56,7 @@ def with_user_profiles(rows: DataFrame, crm: Crm) -> DataFrame:
         F.col("user_created_at").alias("user_comment_created_at"),
         person_name().alias("user_comment_first_last"),
     )
-    return rows.join(profiles, "user_id", "left")
+    return rows.join(broadcast_if_small(profiles), "user_id", "left")
 
 
 def staffed_activity(crm: Crm) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leasemart.functions.columns import is_true
 from leasemart.functions.statuses import ACTIVE, has_task_status, is_unclaimed
 from leasemart.functions.times import day_of
+from leasemart.operators.broadcasts import broadcast_if_small
 from leasemart.operators.calendar import fill_calendar
 from leasemart.plans.deals import current_tasks
 from leasemart.plans.rosters import distinct_members
@@ -49,7 +50,7 @@ def stranded_tasks(
     return (
         _open_tasks(crm)
         .where(is_unclaimed())
-        .join(_team_sizes(crm), "group_id", "left")
+        .join(broadcast_if_small(_team_sizes(crm)), "group_id", "left")
         .where(~is_true(F.col("last_active_date") >= active_since))
         .select(
             "deal_task_id",

@@ -10,6 +10,7 @@ from leasemart.functions.times import WEEKDAYS, day_of, hours_between, month_of,
 from leasemart.operators.calendar import fill_calendar
 from leasemart.operators.picks import first_per_key
 from leasemart.plans.deals import with_history
+from leasemart.plans.locations import with_malls
 from leasemart.sources.crm import Crm, read_crm
 
 HOURS_PER_DAY = 24
@@ -111,7 +112,7 @@ def province_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     crm = read_crm(spark, source_dir)
     served = crm.deals.select("lead_id", F.lit(True).alias("is_served")).distinct()
     requests = (
-        crm.areas.join(crm.malls, "mall_id", "left")
+        with_malls(crm.areas, crm)
         .groupBy("lead_id", F.coalesce("mall_province", "area_province").alias("province"))
         .count()
     )

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +17,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         given = self._hadoop_path(str(path))
-        self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = given.getFileSystem(_hadoop_settings(spark))
         self._root = self._files.makeQualified(given)
         self.path: str = self._root.toString()
 
@@ -78,6 +79,15 @@ class Folder:
         return self._hadoop_path(self._root, name)
 
 
+def file_sizes(spark: SparkSession, uris: Iterable[str]) -> Iterator[int]:
+    """The bytes in each file, looked up one at a time."""
+    hadoop_path, java_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    settings = _hadoop_settings(spark)
+    for uri in uris:
+        file = hadoop_path(java_uri(uri))
+        yield file.getFileSystem(settings).getFileStatus(file).getLen()
+
+
 def unique_name(label: str) -> str:
     """A name that no other run uses."""
     return f"{label}-{uuid.uuid4().hex}"
@@ -98,3 +108,7 @@ def shared_folder(spark: SparkSession) -> Folder:
 def output_path(spark: SparkSession, output_dir: str | None, label: str) -> str:
     """The folder that the caller chose for a job's output, or else a fresh one in the shared folder."""
     return str(output_dir) if output_dir else shared_folder(spark).path_of(unique_name(label))
+
+
+def _hadoop_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()

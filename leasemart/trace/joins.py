@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasemart.functions.statuses import is_unclaimed
+from leasemart.operators.broadcasts import broadcast_if_small
 from leasemart.plans.activity import ROW_KEY, TASK_KEY, activity_rows, task_rows
 from leasemart.plans.deals import DEAL_KEY, leads_with_deals
 from leasemart.plans.lead_insight import lead_insight
@@ -19,7 +20,6 @@ from leasemart.plans.rosters import (
 )
 from leasemart.plans.user_performance import current_activity, with_group_malls, with_staffing, with_user_profiles
 from leasemart.sources.crm import read_crm
-from leasemart.storage.scratch import materialize
 
 
 def lead_deals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def task_rosters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each task with its assigned group and the length of its roster, which are null for a group without a roster."""
     crm = read_crm(spark, source_dir)
     rosters = roster_entries(crm).groupBy(F.col("group_id").alias("assigned_group"), *GROUP_COLUMNS)
-    sized = materialize(rosters.agg(F.count("user_id").alias("n_members")))
+    sized = broadcast_if_small(rosters.agg(F.count("user_id").alias("n_members")))
     return task_rows(crm).join(sized, "assigned_group", "left").select(*TASK_KEY, *sized.columns)
 
 

@@ -41,7 +41,7 @@ def data_dir() -> Path:
 @pytest.fixture(scope="session")
 def extract(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Write an extract from lists of rows, given by table name, and return its folder."""
-    return lambda **tables: write_extract(tmp_path_factory.mktemp("extract"), tables)
+    return lambda **tables: write_extract(tmp_path_factory.mktemp("an extract"), tables)
 
 
 @pytest.fixture(scope="session")
