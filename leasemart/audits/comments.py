@@ -1,13 +1,12 @@
-"""Comments that mislead the marts: ignored, repeated, out of order, contradictory or piled up on one key."""
+"""Comments that mislead the marts: ignored, repeated, out of order or piled up on one key."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasemart.functions.postings import posting_fingerprint
 from leasemart.functions.times import hours_between
+from leasemart.operators.copies import later_copies
 from leasemart.operators.hot_keys import join_children
 from leasemart.operators.ordered import along, max_before
-from leasemart.plans.deals import reported_deals
 from leasemart.sources.crm import read_crm, read_table
 from leasemart.storage.scratch import Scratch
 from leasemart.storage.store import open_store, publish_table
@@ -49,20 +48,8 @@ def double_posted_comments(spark: SparkSession, source_dir: str, output_dir: str
     """Store the comments without their double posts, and list each removed copy with the lowest id, which stays."""
     comments = read_table(spark, source_dir, "deal_comments")
     with Scratch(spark) as scratch, open_store(spark, output_dir, "cleaned-comments").publishing() as draft:
-        copies = scratch.keep(
-            comments.select(F.col("id").alias("comment_id"), "deal_id", posting_fingerprint().alias("posting"))
-        )
-        repeated = (
-            copies.groupBy("posting")
-            .agg(F.min("comment_id").alias("kept_id"), F.count("*").alias("n_copies"))
-            .where(F.col("n_copies") > 1)
-        )
-        removed = draft.replace(
-            DOUBLE_POSTS,
-            join_children(repeated, copies, "posting", child_id="comment_id")
-            .where(F.col("comment_id") > F.col("kept_id"))
-            .select("comment_id", "kept_id", "deal_id", "n_copies"),
-        )
+        copies = later_copies(comments, ["deal_id"], scratch)
+        removed = draft.replace(DOUBLE_POSTS, copies.withColumnRenamed("id", "comment_id"))
         draft.replace(CLEANED_COMMENTS, comments.join(removed, F.col("id") == F.col("comment_id"), "left_anti"))
     return removed
 
@@ -78,17 +65,6 @@ def late_comments(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def deal_outcome_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Closed deals that were reversed later, or whose status in the lead mart isn't the one that was timed."""
-    is_consistent = F.equal_null("first_outcome", "last_outcome") & F.equal_null("first_outcome", "shown_status")
-    return (
-        reported_deals(read_crm(spark, source_dir))
-        .withColumnsRenamed({"outcome": "first_outcome", "comment_status": "shown_status"})
-        .where(F.isnotnull("first_outcome") & ~is_consistent)
-        .select("deal_id", "n_closing", "first_outcome", "last_outcome", "shown_status")
-    )
-
-
 def approx_comment_hotspots(spark: SparkSession, source_dir: str, min_share: float = 0.002) -> DataFrame:
     """The deals, tasks and authors that hold at least `min_share` of all comments.
 

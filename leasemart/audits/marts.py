@@ -52,3 +52,21 @@ def mart_fan_out_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         .withColumn("inflation", F.col("n_rows") / F.col("n_activities"))
     )
+
+
+def credit_before_account(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employees whom the staff mart times on tasks older than their account, which makes their hours look too long."""
+    return (
+        user_performance(spark, source_dir)
+        .select("deal_comment_user_id", "user_comment_created_at", "deal_id", "task_created_at")
+        .toDF("user_id", "account_created_at", "deal_id", "task_created_at")
+        .distinct()
+        .groupBy("user_id", "account_created_at")
+        .agg(
+            F.count("*").alias("n_deals"),
+            F.count_if(F.col("task_created_at") < F.col("account_created_at")).alias("n_inherited"),
+            F.min("task_created_at").alias("oldest_task_at"),
+        )
+        .where(F.col("n_inherited") > 0)
+        .withColumn("inherited_share", F.col("n_inherited") / F.col("n_deals"))
+    )

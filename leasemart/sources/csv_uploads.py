@@ -69,6 +69,7 @@ def bind_files(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]
 
     Fields may hold quoted line breaks, so files are read in parallel but not split.
     """
+    _refuse_unpaired_quotes(spark, paths)
 
     def bind(path_no: int, path: str) -> DataFrame:
         options = {"multiLine": True, "escape": '"'}
@@ -88,5 +89,18 @@ def bind_files(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]
     return union_all(bind(path_no, str(path)) for path_no, path in enumerate(paths))
 
 
+def _refuse_unpaired_quotes(spark: SparkSession, paths: Sequence[str]) -> None:
+    """In a file, a quote that never closes would silently swallow the records after it."""
+    broken = (
+        spark.read.text([str(path) for path in paths])
+        .groupBy("_metadata.file_path")
+        .agg(F.sum(F.regexp_count("value", F.lit('"'))).alias("n_quotes"))
+        .where(F.col("n_quotes").bitwiseAND(1) == 1)
+        .first()
+    )
+    if broken:
+        raise ValueError(f"{broken.file_path} has an unpaired quote")
+
+
 def _null_if_missing(value: Column) -> Column:
     return F.when(~value.isin(*MISSING_VALUE_SPELLINGS), value)

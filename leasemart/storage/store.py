@@ -142,13 +142,12 @@ class Draft(Release):
 
         old = self._tables[name]
         patch = self._write(name, rows.withColumn(_RELEASE_NO, F.lit(self.number).cast("long")))
-        written = self._scan(old.patch_schema, [patch])
         if n_keys is None:
-            n_keys = written.select(*key).distinct().count()
+            n_keys = self._count_keys(old, patch, key)
         if n_keys:
             patches = [*old.patches, patch]
             self._tables[name] = _Table(old.schema, old.base, patches, list(key), old.n_patched_keys + n_keys)
-        return _live(written)
+        return _live(self._scan(old.patch_schema, [patch]))
 
     def to_json(self) -> str:
         """The content of the release file."""
@@ -163,7 +162,11 @@ class Draft(Release):
             self.replace(name, self.read(name))
         else:
             merged = self._write(name, self._newest_rows(table, table.patches))
-            self._tables[name] = _Table(table.schema, table.base, [merged], table.key, table.n_patched_keys)
+            n_keys = self._count_keys(table, merged, table.key)
+            self._tables[name] = _Table(table.schema, table.base, [merged], table.key, n_keys)
+
+    def _count_keys(self, table: _Table, patch: str, key: Sequence[str]) -> int:
+        return self._scan(table.patch_schema, [patch]).select(*key).distinct().count()
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{self.name}/{name}.parquet"

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leasemart.functions.postings import posting_fingerprint
 from leasemart.functions.statuses import CONTACTED, LOSE, WIN
 from leasemart.functions.times import day_of
+from leasemart.operators.copies import content_digest
 from leasemart.storage.scratch import Scratch
 from leasemart.storage.store import Draft, TableStore, open_store
 from leasemart.streaming.runner import replay, start_stream
@@ -27,7 +27,7 @@ def follow_staff_activity(comments: DataFrame, store: TableStore, every_seconds:
     new_postings = (
         comments.dropna(subset=["user_id", "created_at"])
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy("user_id", day_of("created_at").alias("day"), "status", posting_fingerprint().alias("posting"))
+        .groupBy("user_id", day_of("created_at").alias("day"), "status", content_digest(comments).alias("posting"))
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
         .select("user_id", "day", "status")

@@ -147,3 +147,13 @@ def test_files_with_different_headers_are_imported_in_order(spark, tmp_path):
     assert rows_of(
         store.read(rejects_table(LEAD_INSIGHT)), "reason"
     ) == [("bad_value",), ("malformed",), ("repeated_id",)]
+
+
+def test_a_file_with_an_unclosed_quote_is_refused_and_the_mart_stays(spark, tmp_path):
+    store, upload = TableStore(spark, tmp_path / "marts"), tmp_path / "upload.csv"
+    upload.write_text("id,text\n1,old\n")
+    import_files([upload], LEAD_INSIGHT, store)
+    upload.write_text('id,text\n1,"never closed\n2,swallowed\n')
+    with pytest.raises(ValueError, match="upload.csv has an unpaired quote"):
+        import_files([upload], LEAD_INSIGHT, store)
+    assert rows_of(store.read(LEAD_INSIGHT.name), "text") == [("old",)]

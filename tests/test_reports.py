@@ -108,8 +108,8 @@ def test_only_whole_and_strict_state_histories_are_read(spark, extract, tmp_path
         f"[{first},{second},null]",
         f"[{first},{second},7]",
         f"[{first},{second}]".replace('"', "'"),
-        f"[{first},{second.replace(':2}', ':2.5}')}]",
-        f"[{first},{second.replace(':2}', ':\"2\"}')}]",
+        f"[{first},{second}]".replace(":2}", ":2.5}"),
+        f"[{first},{second}]".replace(":2}", ':"2"}'),
         f"[{first},{second.replace('03-10', '02-30')}]",
         f"[{first},{second.replace(' 04', 'T04')}]",
         f"[{first},{second.replace('state', 'State')}]",
