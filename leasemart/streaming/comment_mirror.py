@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from leasemart.jobs.replica import copy_tables, merge_changes
 from leasemart.sources.crm import read_crm
 from leasemart.storage.store import TableStore, open_store
-from leasemart.streaming.runner import replay, start_stream
+from leasemart.streaming.backfill import replay
+from leasemart.streaming.runner import start_stream
 
 COMMENTS = "deal_comments"
 

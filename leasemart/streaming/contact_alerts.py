@@ -11,7 +11,8 @@ from leasemart.functions.statuses import CONTACTED
 from leasemart.schemas import TIME
 from leasemart.storage.scratch import Scratch
 from leasemart.storage.store import Draft, TableStore, open_store
-from leasemart.streaming.runner import replay, start_stream
+from leasemart.streaming.backfill import replay
+from leasemart.streaming.runner import start_stream
 
 CONTACT_ALERTS = "contact_alerts"
 AWAITING_DEADLINE = "awaiting_deadline"
@@ -31,17 +32,18 @@ def follow_contact_alerts(
     Both streams feed one aggregate per deal, so a comment may precede its deal and no comment is buffered for a join.
     Uncontacted deals wait in a table of their own until the clock passes their deadline.
     """
-    contact_time = F.when(F.col("status") == CONTACTED, F.col("created_at"))
     deadline = F.col("created_at") + time_allowed
     openings = deals.select(F.col("id").alias("deal_id"), "group_id", deadline.alias("deadline"))
-    touches = comments.select("deal_id", contact_time.alias("contact_at"), F.col("created_at").alias("comment_at"))
+    # All other comments only move the clock, so they share one row of state under the null key.
+    contacted_deal = F.when(F.col("status") == CONTACTED, F.col("deal_id"))
+    touches = comments.select(contacted_deal.alias("deal_id"), F.col("created_at").alias("comment_at"))
     per_deal = (
         openings.unionByName(touches, allowMissingColumns=True)
         .groupBy("deal_id")
         .agg(
             F.max("group_id").alias("group_id"),
             F.max("deadline").alias("deadline"),
-            F.min("contact_at").alias("first_contact_at"),
+            F.min("comment_at").alias("first_contact_at"),
             F.max("comment_at").alias("last_comment_at"),
         )
     )

@@ -11,7 +11,8 @@ from leasemart.plans.deals import with_history
 from leasemart.sources.crm import Crm, read_crm
 from leasemart.storage.scratch import Scratch
 from leasemart.storage.store import Draft, TableStore, open_store
-from leasemart.streaming.runner import replay, start_stream
+from leasemart.streaming.backfill import replay
+from leasemart.streaming.runner import start_stream
 
 DEAL_MILESTONES = "deal_milestones"
 

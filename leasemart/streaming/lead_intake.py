@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leasemart.functions.times import slot_start
 from leasemart.storage.store import TableStore, open_store
-from leasemart.streaming.runner import replay, start_stream
+from leasemart.streaming.backfill import replay
+from leasemart.streaming.runner import start_stream
 
 LEAD_INTAKE = "lead_intake"
 

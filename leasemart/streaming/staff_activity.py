@@ -9,7 +9,8 @@ from leasemart.functions.times import day_of
 from leasemart.operators.copies import content_digest
 from leasemart.storage.scratch import Scratch
 from leasemart.storage.store import Draft, TableStore, open_store
-from leasemart.streaming.runner import replay, start_stream
+from leasemart.streaming.backfill import replay
+from leasemart.streaming.runner import start_stream
 
 STAFF_ACTIVITY = "staff_activity"
 WINDOW_DAYS = 7
