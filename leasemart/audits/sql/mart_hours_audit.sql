@@ -2,8 +2,9 @@
 WITH metrics(mart, metric) AS (
     SELECT 'lead_insight', unnest(['deal_time_used', 'first_contacted_time_used', 'time_first_activity'])
     UNION ALL
-    SELECT 'user_performance', unnest(['time_close_deal_task', 'time_first_activity', 'time_first_contacted',
-    'time_doing_task'])
+    SELECT
+        'user_performance',
+        unnest(['time_close_deal_task', 'time_first_activity', 'time_first_contacted', 'time_doing_task'])
 ),
 measured AS (
     SELECT 'lead_insight' AS mart, metric, hours

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from leasemart.functions.columns import ColumnOrName, as_column
 from leasemart.operators.hot_keys import N_SLICES, SLICE, hot_keys
 
+_RANGES_PER_KEY = 64
+
 
 @dataclass(frozen=True)
 class Running:
@@ -50,15 +52,21 @@ def row_after(*names: str) -> Running:
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add `SLICE`: null for ordinary keys, and for hot keys a number that never falls as the numeric `order` rises."""
-    position = F.col(order).cast("double")
-    hot = hot_keys(rows, keys, F.min(position).alias("_low"), F.max(position).alias("_high"))
-    share = F.zeroifnull(F.try_divide(position - F.col("_low"), F.col("_high") - F.col("_low")))
-    return (
-        rows.join(hot, list(keys), "left")
-        .withColumn(SLICE, F.floor(share * F.col(N_SLICES)))
-        .drop(N_SLICES, "_low", "_high")
-    )
+    """Add `SLICE`: null for ordinary keys, and for hot keys a number that never falls as the numeric `order` rises.
+
+    Ids can bunch up, for instance on both sides of a jump. So a hot key is first cut into a few ranges, and each range
+    that is still hot is cut again between its own lowest and highest id.
+    """
+    position, low, high = F.col(order).cast("double"), F.col("_low"), F.col("_high")
+    share = F.when(high > low, F.zeroifnull((position - low) / (high - low))).when(high == low, 0)
+
+    def cut(uncut: DataFrame, by: list[str], n_parts: Column, name: str) -> DataFrame:
+        hot = hot_keys(uncut.dropna(subset=by), by, F.min(position).alias("_low"), F.max(position).alias("_high"))
+        return uncut.join(hot, by, "left").select(*uncut.columns, F.floor(share * n_parts).alias(name))
+
+    ranged = cut(rows, list(keys), F.lit(_RANGES_PER_KEY), "_range")
+    sliced = cut(ranged, [*keys, "_range"], F.col(N_SLICES), SLICE)
+    return sliced.withColumn(SLICE, F.shiftleft("_range", 32) + F.zeroifnull(SLICE)).drop("_range")
 
 
 def along(rows: DataFrame, keys: Sequence[str], order: str, **columns: Running) -> DataFrame:

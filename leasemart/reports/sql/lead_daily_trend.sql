@@ -1,6 +1,7 @@
 WITH dated AS (SELECT source, created_at::DATE AS lead_date FROM leads WHERE created_at IS NOT NULL),
-calendar AS (SELECT unnest(generate_series(min(lead_date), max(lead_date), INTERVAL 1 DAY))::DATE AS lead_date
-    FROM dated),
+calendar AS (
+    SELECT unnest(generate_series(min(lead_date), max(lead_date), INTERVAL 1 DAY))::DATE AS lead_date FROM dated
+),
 daily AS (
     SELECT s.source, c.lead_date, count(d.lead_date) AS n_leads
     FROM (SELECT DISTINCT source FROM dated) s

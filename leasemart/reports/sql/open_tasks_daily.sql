@@ -7,7 +7,7 @@ WITH spans AS (
 ),
 calendar AS (
     SELECT unnest(generate_series(min(opened), max(coalesce(ended, opened)), INTERVAL 1 DAY))::DATE AS report_date
-        FROM spans
+    FROM spans
 )
 SELECT
     group_id, report_date, count(*) FILTER (opened = report_date) AS n_opened,

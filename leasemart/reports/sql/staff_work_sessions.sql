@@ -5,7 +5,7 @@ WITH gaps AS (
 ),
 numbered AS (
     SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY user_id ORDER BY created_at) AS session_no
-        FROM gaps
+    FROM gaps
 )
 SELECT
     user_id, min(created_at) AS session_start, max(created_at) AS session_end,

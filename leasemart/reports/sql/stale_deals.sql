@@ -10,5 +10,5 @@ SELECT
 FROM deals d
 JOIN (SELECT deal_id, max(touched_at) AS last_touched_at FROM touches GROUP BY deal_id) ON deal_id = d.id
 LEFT JOIN (FROM deal_tasks QUALIFY id = max(id) OVER (PARTITION BY deal_id)) t USING (deal_id)
-WHERE idle_days > 30 AND NOT EXISTS (SELECT 1 FROM deal_comments c WHERE c.deal_id = d.id
-    AND c.status IN ('win', 'lose'))
+WHERE idle_days > 30
+    AND NOT EXISTS (SELECT 1 FROM deal_comments c WHERE c.deal_id = d.id AND c.status IN ('win', 'lose'))

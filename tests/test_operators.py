@@ -85,8 +85,10 @@ def test_join_children_spreads_a_hot_parent_and_keyless_parents(cluster_like):
     assert max(sizes) < 2 * sum(sizes) / 16
 
 
-def test_slices_of_a_hot_key_are_small_and_in_order(spark):
-    rows = spark.range(0, 1_000_000, 100).withColumn("key", F.lit(1))
+@pytest.mark.parametrize("jump", [0, 2**50])
+def test_slices_of_a_hot_key_are_small_and_in_order(spark, jump):
+    ids = spark.range(0, 500_000, 100).union(spark.range(jump + 500_000, jump + 1_000_000, 100))
+    rows = ids.withColumn("key", F.lit(1))
     slices = with_slices(rows, ["key"], "id").groupBy(SLICE).agg(F.min("id"), F.max("id"), F.count("*"))
     extents = sorted(slices.collect())
     assert max(size for *_, size in extents) <= 101
