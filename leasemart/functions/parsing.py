@@ -26,13 +26,14 @@ def parse_strictly(text: Column, data_type: DataType) -> Column:
     """The text as a value of that type; null if it is spelled otherwise, is impossible or doesn't fit."""
     if data_type == TEXT:
         return text
-    spelling = rf"\A{_SPELLINGS[data_type]}\z"
-    return F.when(text.rlike(spelling), F.regexp_extract(text, spelling, 1).try_cast(data_type))
+    # Without a match the extract is empty, which converts to null.
+    return F.regexp_extract(text, rf"\A{_SPELLINGS[data_type]}\z", 1).try_cast(data_type)
 
 
 def csv_fields(record: Column) -> Column:
     """The fields of one comma-separated record, still quoted. The list stops short at a quote that never closes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    minding_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(record.contains('"'), minding_quotes).otherwise(F.split(record, ","))
 
 
 def covers_record(fields: Column, record: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from leasemart.functions.statuses import CONTACTED, LOSE, WIN
 from leasemart.models.training import TEST, data_split, in_split, publish_model, training_examples
+from leasemart.operators.sizing import spread_if_small
 from leasemart.sources.crm import read_crm
 from leasemart.storage.store import open_store
 
@@ -31,8 +32,8 @@ def comment_status_model(spark: SparkSession, source_dir: str, output_dir: str |
     """
     status = F.col("comment_status")
     comments = (
-        read_crm(spark, source_dir)
-        .comments.withColumn("label", F.when(status.isin(STATUSES), status))
+        spread_if_small(read_crm(spark, source_dir).comments, "comment_id")
+        .withColumn("label", F.when(status.isin(STATUSES), status))
         .select("comment_id", data_split("label", "deal_id", "unlabelled").alias("split"), "label", "text")
     )
     target = F.array_position(F.lit(STATUSES), F.col("label")) - 1

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from leasemart.functions.columns import is_true
 from leasemart.functions.statuses import LOSE, has_comment_status
-from leasemart.operators.broadcasts import broadcast_if_small
 from leasemart.operators.hot_keys import join_children
 from leasemart.operators.picks import last_per_key
+from leasemart.operators.sizing import broadcast_if_small
 from leasemart.plans.deals import leads_with_deals
 from leasemart.sources.crm import read_crm
 from leasemart.storage.scratch import materialize

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasemart.operators.broadcasts import MAX_BROADCAST_IDS
 from leasemart.operators.hot_keys import join_children
+from leasemart.operators.sizing import MAX_BROADCAST_IDS
 from leasemart.storage.scratch import Scratch
 
 

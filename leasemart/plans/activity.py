@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from leasemart.functions.statuses import activity_time, is_closing, is_handed_off
 from leasemart.functions.times import hours_between
-from leasemart.operators.broadcasts import broadcast_if_small
 from leasemart.operators.hot_keys import join_children
 from leasemart.operators.joins import join_on
 from leasemart.operators.ordered import along, row_after, sum_before
+from leasemart.operators.sizing import broadcast_if_small
 from leasemart.plans.deals import (
     ABOVE_ALL_IDS,
     DEAL_KEY,

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasemart.functions.labels import merged_province
-from leasemart.operators.broadcasts import broadcast_if_small
 from leasemart.operators.hot_keys import join_children
 from leasemart.operators.joins import join_on
 from leasemart.operators.picks import last_per_key
+from leasemart.operators.sizing import broadcast_if_small
 from leasemart.plans.deals import DEAL_KEY, leads_with_deals
 from leasemart.sources.crm import Crm, read_crm
 

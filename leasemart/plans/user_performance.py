@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from leasemart.functions.labels import person_name
 from leasemart.functions.statuses import is_unclaimed
-from leasemart.operators.broadcasts import broadcast_if_small
 from leasemart.operators.joins import join_on
+from leasemart.operators.sizing import broadcast_if_small
 from leasemart.plans.activity import with_comments, with_task_hours, with_thread_marks
 from leasemart.plans.deals import attach_to_deals, latest_tasks, leads_with_deals
 from leasemart.plans.rosters import staffing

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from leasemart.functions.columns import is_true
 from leasemart.functions.statuses import ACTIVE, has_task_status, is_unclaimed
 from leasemart.functions.times import day_of
-from leasemart.operators.broadcasts import broadcast_if_small
 from leasemart.operators.calendar import fill_calendar
+from leasemart.operators.sizing import broadcast_if_small
 from leasemart.plans.deals import current_tasks
 from leasemart.plans.rosters import distinct_members
 from leasemart.reports.deals import DEFAULT_REPORT_DATE

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leasemart.jobs.load import load_marts
 from leasemart.operators.shaping import union_all
 from leasemart.plans.marts import MARTS
-from leasemart.reports.dashboards import Filters, apply_filters, filter_value
+from leasemart.reports.filters import Filters, apply_filters, filter_value
 from leasemart.sources.crm import read_crm
 from leasemart.storage.store import Release, open_store
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leasemart.functions.parsing import parse_strictly
 from leasemart.functions.times import hours_between
+from leasemart.operators.sizing import spread_if_small
 from leasemart.schemas import TIME
 from leasemart.sources.crm import read_crm
 from leasemart.storage.scratch import materialize
@@ -30,7 +31,7 @@ def read_state_histories(deals: DataFrame) -> DataFrame:
         return entry["state"].isNotNull() & entry["at"].isNotNull()
 
     return (
-        deals.dropna(subset="state_flows")
+        spread_if_small(deals.dropna(subset="state_flows"), "deal_id")
         .select("deal_id", "state_flows", F.inline(F.array(parsed)))
         .withColumn("entries", F.transform("entries", typed))
         .withColumn("entries", F.when(F.col("complete") & F.forall("entries", is_valid), F.col("entries")))

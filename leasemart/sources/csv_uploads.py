@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasemart.functions.parsing import covers_record, csv_fields, unquoted
-from leasemart.operators.broadcasts import broadcast_if_small
 from leasemart.operators.shaping import union_all
+from leasemart.operators.sizing import broadcast_if_small, spread_if_small
 from leasemart.storage.scratch import Scratch
 
 # Whole fields that spreadsheets and data tools write for a missing value.
@@ -54,7 +54,8 @@ def bind_records(records: DataFrame, columns: Sequence[str], scratch: Scratch) -
     fields, text = F.col("fields"), F.col("record_text")
     picked = F.transform("places", lambda place: F.get(fields, place.cast("int")))
     return (
-        records.join(broadcast_if_small(layouts), "header_line")
+        spread_if_small(records, "record_id")
+        .join(broadcast_if_small(layouts), "header_line")
         .withColumn("fields", csv_fields(text))
         .select(
             "record_id",

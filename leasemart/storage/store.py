@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leasemart.operators.broadcasts import broadcast_if_few
+from leasemart.operators.sizing import broadcast_if_few
 from leasemart.storage.folders import Folder, output_path, unique_name
 
 RELEASES = "releases"

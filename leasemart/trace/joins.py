@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasemart.functions.statuses import is_unclaimed
-from leasemart.operators.broadcasts import broadcast_if_small
+from leasemart.operators.sizing import broadcast_if_small
 from leasemart.plans.activity import ROW_KEY, TASK_KEY, activity_rows, task_rows
 from leasemart.plans.deals import DEAL_KEY, leads_with_deals
 from leasemart.plans.lead_insight import lead_insight

@@ -8,15 +8,18 @@ import pytest
 from pyspark.errors import ParseException
 
 from leasemart.audits.comments import CLEANED_COMMENTS, double_posted_comments
+from leasemart.jobs.refresh import refresh_marts
 from leasemart.reports.charts import run_chart
 from leasemart.reports.comments import staff_work_sessions
-from leasemart.reports.dashboards import Span, apply_filters, lead_dashboard_summary
 from leasemart.reports.deal_states import UNREADABLE_HISTORIES, deal_state_transitions
+from leasemart.reports.filters import Span, apply_filters
+from leasemart.reports.lead_dashboard import lead_dashboard_summary, summarize_leads
+from leasemart.reports.staff_dashboard import summarize_staff
 from leasemart.reports.workflow import step_win_probability, transfer_group_rank
 from leasemart.sql_specs import sql_spec
 from leasemart.storage.store import TableStore
 from tests.comparing import assert_same_rows, connect, rows_of
-from tests.extracts import at, read_rows, table
+from tests.extracts import at, read_rows, table, traced_tables
 
 
 @pytest.fixture(params=["messy", "sample"])
@@ -81,6 +84,19 @@ def test_unknown_columns_are_refused(spark, empty_dir, request_part):
         lead_dashboard_summary(spark, empty_dir, **request_part)
 
 
+def test_summaries_run_on_the_stored_marts_with_any_dimensions(spark, extract, tmp_path):
+    refresh_marts(spark, extract(**traced_tables()), tmp_path)
+    stored = TableStore(spark, tmp_path).current()
+    leads = summarize_leads(stored.read("lead_insight"), {"lead_sender": ["Employee"]}, [])
+    assert rows_of(leads) == [(2, 3, 2.0, 2.5, 2.0)]
+    staff = summarize_staff(stored.read("user_performance"), {"lead_id": [3]}, ["deal_id"])
+    assert rows_of(staff) == [
+        (30, 1, 1, 0, 0, 1.0, 1.0, None, None),
+        (31, 1, 0, 1, 1, 1.0, None, 2.5, 10.0),
+        (32, 1, 0, 0, 0, None, None, None, None),
+    ]
+
+
 def test_charts_bind_values_and_run_only_queries(spark, leads, tmp_path):
     with TableStore(spark, tmp_path).publishing() as marts:
         marts.replace("lead_insight", leads)
