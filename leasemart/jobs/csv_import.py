@@ -31,16 +31,7 @@ def vet_records(bound: DataFrame, mart: Mart, scratch: Scratch) -> DataFrame:
     The first reason that applies counts: `malformed`; `bad_value`, with the first such `column_name`; or `repeated_id`,
     if an earlier record that is kept has the same id.
     """
-    texts = {field.name: F.col("values")[place] for place, field in enumerate(mart.schema)}
-    typed = bound.withColumns({field.name: parse_strictly(texts[field.name], field.dataType) for field in mart.schema})
-    bad_column = F.coalesce(*(F.when(_does_not_fit(field, texts[field.name]), field.name) for field in mart.schema))
-    checked = scratch.keep(
-        typed.withColumn("column_name", F.when(~F.col("is_malformed"), bad_column))
-        .withColumn("reason", F.when(F.col("is_malformed"), "malformed").when(F.isnotnull("column_name"), "bad_value"))
-        .withColumn("id", F.when(F.isnull("reason"), F.col("id")))
-        .withColumn("values", F.when(F.isnotnull("reason"), F.col("values")))
-    )
-
+    checked = scratch.keep(_converted(bound, mart))
     contested_ids = (
         checked.groupBy("id")
         .agg(F.min("record_id").alias("_first_record"), F.count("id").alias("_n_records"))
@@ -111,6 +102,25 @@ def _bind_uploads(uploads: DataFrame, mart: Mart, scratch: Scratch) -> DataFrame
     return bind_records(uploads.where(F.col("mart") == mart.name), mart.schema.names, scratch)
 
 
+def _converted(bound: DataFrame, mart: Mart) -> DataFrame:
+    """Each record in the mart's types. One that can't be stored gets a `reason`, keeps its text and claims no id."""
+    texts = {field.name: F.col("values")[place] for place, field in enumerate(mart.schema)}
+    parsed = {field.name: parse_strictly(texts[field.name], field.dataType) for field in mart.schema}
+    unfit = [F.when(_does_not_fit(field, texts[field.name]), field.name) for field in mart.schema]
+    reason = F.when(F.col("is_malformed"), "malformed").when(F.isnotnull("column_name"), "bad_value")
+    return (
+        bound.withColumns(parsed)
+        .withColumn("column_name", F.when(~F.col("is_malformed"), F.get(F.array_compact(F.array(*unfit)), 0)))
+        .withColumns(
+            {
+                "reason": reason,
+                "id": F.when(reason.isNull(), F.col("id")),
+                "values": F.when(reason.isNotNull(), F.col("values")),
+            }
+        )
+    )
+
+
 def _does_not_fit(field: StructField, text: Column) -> Column:
     if field.dataType != TEXT:
         return text.isNotNull() & F.isnull(field.name)
