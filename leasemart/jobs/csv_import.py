@@ -11,6 +11,7 @@ from leasemart.functions.parsing import parse_strictly
 from leasemart.operators.hot_keys import join_children
 from leasemart.operators.numbering import number_rows
 from leasemart.operators.shaping import union_all
+from leasemart.operators.sizing import broadcast_if_small
 from leasemart.parallel import in_parallel
 from leasemart.plans.marts import LEAD_INSIGHT, MARTS, USER_PERFORMANCE, Mart
 from leasemart.schemas import FREE_TEXT_COLUMNS, LABEL_LENGTH, TEXT
@@ -37,10 +38,13 @@ def vet_records(bound: DataFrame, mart: Mart, scratch: Scratch) -> DataFrame:
         .agg(F.min("record_id").alias("_first_record"), F.count("id").alias("_n_records"))
         .where(F.col("_n_records") > 1)
     )
-    is_repeat = F.col("record_id") > F.col("_first_record")
-    return join_children(contested_ids, checked, "id", "right", child_id="record_id").withColumn(
-        "reason", F.when(is_repeat, "repeated_id").otherwise(F.col("reason"))
+    repeats = scratch.keep(
+        join_children(contested_ids, checked, "id", child_id="record_id")
+        .where(F.col("record_id") > F.col("_first_record"))
+        .select("record_id", F.lit("repeated_id").alias("_repeat"))
     )
+    marked = checked.join(broadcast_if_small(repeats), "record_id", "left")
+    return marked.withColumn("reason", F.coalesce("reason", "_repeat")).drop("_repeat")
 
 
 def import_records(bound: DataFrame, mart: Mart, store: TableStore, scratch: Scratch) -> DataFrame:

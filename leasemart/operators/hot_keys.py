@@ -15,7 +15,7 @@ from leasemart.operators.joins import join_on
 HOT_KEY_SETTING = "spark.leasemart.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 5_000
 
-# Bounds the broadcast list of hot keys. A key that misses the list holds under 1/50,000 of the rows, and is
+# Bounds the broadcast list of hot keys. A key that this pushes off the list holds under 1/50,000 of the rows, and is
 # processed whole like any ordinary key.
 MAX_HOT_KEYS = 50_000
 
@@ -65,6 +65,7 @@ def join_children(
     has_key = F.col(key).isNotNull()
     hot = hot_keys((children if sized_like is None else sized_like).where(has_key), [key, *null_safe])
 
+    # Ordinary keys have only slice 0. Rows without a key match nothing, so any slice that scatters them will do.
     child_hash = F.xxhash64(child_id)
     child_slice = F.when(has_key, F.pmod(child_hash, F.coalesce(N_SLICES, F.lit(1)))).otherwise(child_hash)
     sliced = (

@@ -6,7 +6,7 @@ One job writes to a store at a time.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -193,6 +193,12 @@ class TableStore:
         """The rows of a table in the newest release."""
         return self.current().read(name)
 
+    def create(self, schemas: Mapping[str, StructType]) -> None:
+        """Publish those of the tables that don't exist yet, empty."""
+        with self.publishing() as draft:
+            for name, schema in schemas.items():
+                draft.create(name, schema)
+
     @contextmanager
     def publishing(self) -> Iterator[Draft]:
         """Collect changes to any number of tables, and publish all of them if the block ends without an error."""

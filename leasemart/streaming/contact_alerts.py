@@ -47,9 +47,7 @@ def follow_contact_alerts(
             F.max("comment_at").alias("last_comment_at"),
         )
     )
-    with store.publishing() as empty:
-        for table in (CONTACT_ALERTS, AWAITING_DEADLINE):
-            empty.create(table, per_deal.select(*_ALERT_COLUMNS).schema)
+    store.create(dict.fromkeys([CONTACT_ALERTS, AWAITING_DEADLINE], per_deal.select(*_ALERT_COLUMNS).schema))
     return start_stream(per_deal, store, _update_alerts, every_seconds)
 
 

@@ -42,8 +42,7 @@ def follow_deal_milestones(
         )
         draft.upsert(DEAL_MILESTONES, merged, ["deal_id"])
 
-    with store.publishing() as empty:
-        empty.create(DEAL_MILESTONES, _milestones(crm).schema)
+    store.create({DEAL_MILESTONES: _milestones(crm).schema})
     return start_stream(comments, store, apply_batch, every_seconds)
 
 

@@ -23,8 +23,7 @@ def follow_lead_intake(leads: DataFrame, store: TableStore, every_seconds: float
             F.count("user_id").alias("n_employee"),
         )
     )
-    with store.publishing() as empty:
-        empty.create(LEAD_INTAKE, counts.schema)
+    store.create({LEAD_INTAKE: counts.schema})
     return start_stream(
         counts, store, lambda draft, batch, _: draft.upsert(LEAD_INTAKE, batch, ["hour_start", "source"]), every_seconds
     )

@@ -33,8 +33,7 @@ def follow_staff_activity(comments: DataFrame, store: TableStore, every_seconds:
         .where("is_new")
         .select("user_id", "day", "status")
     )
-    with store.publishing() as empty:
-        empty.create(STAFF_ACTIVITY, _window_counts(new_postings).schema)
+    store.create({STAFF_ACTIVITY: _window_counts(new_postings).schema})
     return start_stream(new_postings, store, _add_postings, every_seconds)
 
 
