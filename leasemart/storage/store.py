@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leasemart.operators.shaping import conform
 from leasemart.operators.sizing import broadcast_if_few
 from leasemart.storage.folders import Folder, output_path, unique_name
 
@@ -83,6 +84,8 @@ class Release:
         return {folder for table in self._tables.values() for folder in table.base + table.patches}
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return conform(self.spark.range(0).drop("id"), schema)
         return self.spark.read.schema(schema).parquet(*map(self._folder.path_of, folders))
 
     def _newest_rows(self, table: _Table, folders: Sequence[str]) -> DataFrame:

@@ -1,17 +1,21 @@
-"""Both marts on three leads whose rows were worked out by hand."""
+"""Both marts on three leads whose rows were worked out by hand, and their laws on random tables."""
 
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from leasemart.jobs.load import lead_insight_load, unfit_hours_table, user_performance_load
-from leasemart.plans.activity import recent_task_flag
+from leasemart.plans.activity import TASK_KEY, recent_task_flag
+from leasemart.plans.lead_insight import lead_insight
 from leasemart.plans.marts import LEAD_INSIGHT
 from leasemart.plans.rosters import group_rosters
+from leasemart.plans.user_performance import user_performance
 from leasemart.schemas import LEAD_INSIGHT_SCHEMA, USER_PERFORMANCE_SCHEMA
 from leasemart.storage.store import TableStore
 from tests.comparing import rows_of
-from tests.extracts import at, table, traced_tables
+from tests.extracts import at, messy_tables, table, traced_tables
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +125,14 @@ def test_hours_that_do_not_fit_are_stored_as_null_and_reported(spark, extract, t
     ]
     report = TableStore(spark, tmp_path).read(unfit_hours_table(LEAD_INSIGHT)).where("metric = 'deal_time_used'")
     assert rows_of(report, "id", "deal_id", "hours") == [(2, 2, 9999.9999995), (3, 3, -10_000)]
+
+
+@settings(max_examples=2, deadline=None, derandomize=True, database=None)
+@given(seed=st.integers())
+def test_both_marts_hold_every_lead_and_the_same_deals_and_tasks(spark, extract, seed):
+    tables = messy_tables(seed)
+    source_dir = extract(**tables)
+    of_leads, of_staff = (rows_of(mart(spark, source_dir), *TASK_KEY) for mart in (lead_insight, user_performance))
+    assert set(of_leads) == set(of_staff)
+    assert len(of_leads) == len({row[:2] for row in of_leads})
+    assert {row[0] for row in of_leads} == {lead["id"] for lead in tables["leads"]}

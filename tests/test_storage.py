@@ -1,6 +1,7 @@
 """Publishing tables together, patching them, and removing nothing but one's own files."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -91,3 +92,10 @@ def test_scratch_tables_lie_in_the_shared_folder_until_the_block_ends(spark):
         assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists()
     assert Path(urlparse(shared_folder(spark).path).path).exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_gets_no_local_one(master):
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(session)
