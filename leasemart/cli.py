@@ -109,6 +109,13 @@ def _reset(spark: SparkSession, settings: Settings, _options: Namespace) -> None
     settings.open_warehouse(spark).reset()
 
 
+def _superseded(spark: SparkSession, settings: Settings, _options: Namespace) -> None:
+    """List the folders of old marts and snapshots that earlier runs left and nothing reads any more."""
+    warehouse = settings.open_warehouse(spark)
+    for path in warehouse.marts.superseded() + warehouse.snapshots.superseded():
+        print(path)
+
+
 def _takes(function: Callable, parameter: str) -> bool:
     return parameter in inspect.signature(function).parameters
 
@@ -149,4 +156,5 @@ def _parser() -> ArgumentParser:
     add("create", _create)
     add("truncate", _truncate)
     add("reset", _reset)
+    add("superseded", _superseded)
     return parser

@@ -18,7 +18,11 @@ _RANGES_PER_KEY = 64
 
 @dataclass(frozen=True)
 class Running:
-    """A window expression that can be put together from consecutive slices."""
+    """A window expression that can be put together from consecutive slices.
+
+    `over` is the window function, applied both to a slice's rows and to the slices' summaries. `summarize` reduces a
+    slice's values, given their order. `combine` joins a row's result within its slice to what the others carry in.
+    """
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]

@@ -6,6 +6,7 @@ One job writes to a store at a time.
 """
 
 import json
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -22,6 +23,7 @@ RELEASES = "releases"
 MAX_PATCHES = 16
 REWRITE_SHARE = 0.25
 
+_DRAFT_NAME = re.compile(r"(?P<number>\d{8,})-[0-9a-f]{32}")
 _NO_ROWS = "empty"
 _RELEASE_NO = "_release_no"
 _REMOVED = "_removed"
@@ -49,11 +51,11 @@ def _live(rows: DataFrame) -> DataFrame:
 class Release:
     """The tables of a store at one moment, with `progress`: notes of how far the writing job had come."""
 
-    def __init__(self, spark: SparkSession, folder: Folder):
+    def __init__(self, spark: SparkSession, folder: Folder, age: int = 0):
         self.spark = spark
         self._folder = folder
-        published = folder.names(RELEASES)
-        content = json.loads(folder.read_text(f"{RELEASES}/{published[-1]}")) if published else {}
+        newest_first = folder.names(RELEASES)[::-1]
+        content = json.loads(folder.read_text(f"{RELEASES}/{newest_first[age]}")) if age < len(newest_first) else {}
         self.number: int = content.get("number", 0)
         self.progress: dict = content.get("progress", {})
         self._tables = {name: _Table(**table) for name, table in content.get("tables", {}).items()}
@@ -196,6 +198,14 @@ class TableStore:
         """The rows of a table in the newest release."""
         return self.current().read(name)
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier releases that the last two don't need. Expiring them is left to the operator."""
+        current, previous = self.current(), Release(self.spark, self.folder, age=1)
+        needed = {folder.split("/")[0] for folder in current.folders() | previous.folders()}
+        numbered = filter(None, map(_DRAFT_NAME.fullmatch, self.folder.names()))
+        old = [match[0] for match in numbered if int(match["number"]) < previous.number]
+        return [self.folder.path_of(name) for name in old if name not in needed]
+
     def create(self, schemas: Mapping[str, StructType]) -> None:
         """Publish those of the tables that don't exist yet, empty."""
         with self.publishing() as draft:

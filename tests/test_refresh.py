@@ -106,6 +106,7 @@ def test_the_command_line_administers_the_marts(spark, command, tmp_path):
     assert sizes_after("poll", "--last-cycle", 1) == [5, 9]
     assert sizes_after("create") == [5, 9]
     assert sizes_after("import-csv", "lead_insight", tmp_path / "upload.csv") == [2, 9]
+    assert sizes_after("superseded") == [2, 9]
     assert sizes_after("truncate") == [0, 0]
     release = TableStore(spark, tmp_path / "warehouse").current()
     assert [release.read(mart.name).schema for mart in MARTS] == [mart.schema for mart in MARTS]

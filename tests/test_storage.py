@@ -84,6 +84,14 @@ def test_a_store_removes_only_what_it_wrote_itself(spark, tmp_path, pairs):
     store = TableStore(spark, tmp_path)
     folders = [publish(store, value) for value in "abc"]
     assert [folder.exists() for folder in (of_earlier_run, *folders)] == [True, False, True, True]
+    assert store.superseded() == [f"file:{of_earlier_run}"]
+
+
+def test_a_folder_is_not_superseded_while_any_table_needs_it(spark, tmp_path, pairs):
+    for name in ("written_once", "rewritten", "rewritten"):
+        with TableStore(spark, tmp_path).publishing() as draft:
+            draft.replace(name, pairs((1, "a")))
+    assert TableStore(spark, tmp_path).superseded() == []
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_the_block_ends(spark):
