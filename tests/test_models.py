@@ -111,6 +111,7 @@ def test_segments_explain_much_of_the_spread(spark, data_dir, tmp_path):
 
 
 def test_loss_reasons_leave_out_remarks_that_every_status_has(spark, extract):
+    # These remarks are made up for the test.
     remarks = [
         *[("lose", "Rent is too high. Call after lunch.")] * 5,
         *[("lose", "Chose another site!")] * 3,

@@ -29,6 +29,7 @@ def source_dir(request, messy_dir, data_dir):
 
 @pytest.fixture
 def leads(spark):
+    # The second source is an injection attempt, made up for the tests.
     rows = [(1, "web", datetime(2024, 3, 10, 2, 30)), (2, "x' OR 'a' = 'a", datetime(2024, 3, 10, 3)), (3, None, None)]
     return spark.createDataFrame(rows, "lead_id long, source string, lead_created_at timestamp_ntz")
 
