@@ -38,7 +38,9 @@ def staff_work_segments(
         segmented = users.withColumn("segment", F.lit(0))
     else:
         points = users.withColumn("features", array_to_vector(F.array(*SHARES)))
-        runs = [KMeans(k=n_segments, seed=seed, predictionCol="segment", tol=1e-3) for seed in range(RESTARTS)]
+        # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+        options = {"k": n_segments, "predictionCol": "segment", "solver": "row", "tol": 1e-3}
+        runs = [KMeans(seed=seed, **options) for seed in range(RESTARTS)]
         models = in_parallel(spark, [partial(run.fit, points) for run in runs])
         segmented = min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 

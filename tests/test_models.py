@@ -110,6 +110,13 @@ def test_segments_explain_much_of_the_spread(spark, data_dir, tmp_path):
     ) == users.segment.value_counts().to_dict()
 
 
+@pytest.mark.parametrize("statuses", [["win"], ["win", "win", None]])
+def test_fewer_working_styles_than_segments_get_one_segment_each(spark, extract, statuses):
+    comments = [{"id": user, "user_id": user, "status": status} for user, status in enumerate(statuses)]
+    styles = set(rows_of(staff_work_segments(spark, extract(deal_comments=comments)), "win_share", "segment"))
+    assert len(styles) == len({segment for _, segment in styles}) == len(set(statuses))
+
+
 def test_loss_reasons_leave_out_remarks_that_every_status_has(spark, extract):
     # These remarks are made up for the test.
     remarks = [
