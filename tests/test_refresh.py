@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from leasemart.cli import main
+from leasemart.cli import STREAMS, main
 from leasemart.jobs import load as load_module
 from leasemart.jobs import refresh as refresh_module
 from leasemart.jobs.refresh import CYCLE_LOG, poll, refresh_marts
@@ -125,6 +125,12 @@ def test_the_command_line_runs_streams_and_queries(spark, command, tmp_path):
     assert rows_of(stored) == rows_of(of_snapshot) == [(10, 2), (30, 2), (31, 1), (32, 0)]
 
 
+@pytest.mark.parametrize("job", [name for name in STREAMS if name != "marts"])
+def test_the_command_line_starts_every_stream_on_an_empty_inbox(spark, command, tmp_path, job):
+    command("follow", job, tmp_path / "inbox", "--once")
+    assert TableStore(spark, tmp_path / "warehouse/live" / job).current().number == 1
+
+
 def test_settings_take_secrets_from_the_environment_and_never_show_them(monkeypatch):
     examples = Path(__file__).parent.parent / "conf"
     variables = [f"LEASEMART_{side}_{part}" for side in ("SOURCE", "TARGET") for part in ("USER", "PASSWORD")]
