@@ -76,12 +76,14 @@ def with_task_hours(rows: DataFrame, ends_its_step: Column) -> DataFrame:
 
 def timed_activity(crm: Crm) -> DataFrame:
     """One row per task and comment of every deal whose lead exists, with `TASK_HOURS`."""
-    tasks = tasks_of_deals(crm)
-    steps = tasks.groupBy("deal_id", "task_id").agg(F.max("deal_task_id").alias("last_task_of_step"))
-    deal_steps = join_children(leads_with_deals(crm, "inner").select(*DEAL_KEY), steps, "deal_id", child_id="task_id")
-    deal_tasks = join_children(deal_steps, tasks, "deal_id", child_id="deal_task_id", null_safe=["task_id"])
-    rows = with_comments(with_thread_marks(deal_tasks, crm), crm.comments)
-    return with_task_hours(rows, ends_its_step=F.col("deal_task_id") == F.col("last_task_of_step"))
+    step_ends = (
+        crm.tasks.groupBy("deal_id", "task_id")
+        .agg(F.max("deal_task_id").alias("deal_task_id"))
+        .select(*THREAD_KEY, F.lit(True).alias("ends_its_step"))
+    )
+    tasks = join_children(leads_with_deals(crm, "inner"), crm.tasks, "deal_id", child_id="deal_task_id")
+    marked = with_thread_marks(tasks.join(step_ends, list(THREAD_KEY), "left"), crm)
+    return with_task_hours(with_comments(marked, crm.comments), F.isnotnull("ends_its_step"))
 
 
 def task_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
