@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from leasemart.functions.labels import merged_province
 from leasemart.operators.hot_keys import join_children
-from leasemart.operators.joins import join_on
 from leasemart.operators.picks import last_per_key
 from leasemart.operators.sizing import broadcast_if_small
 from leasemart.plans.deals import DEAL_KEY, leads_with_deals
@@ -19,14 +18,20 @@ def linked_areas(crm: Crm) -> DataFrame:
 
 def with_malls(rows: DataFrame, crm: Crm) -> DataFrame:
     """Add the mall and the merged `province` to rows that hold an area."""
-    malls = broadcast_if_small(crm.malls.drop("code", "area_code"))
+    # Mall ids are unique already. Spark has to know it to drop the join where no mall column is used.
+    malls = broadcast_if_small(crm.malls.drop("code", "area_code").dropDuplicates(["mall_id"]))
     return rows.join(malls, "mall_id", "left").withColumn("province", merged_province("area_province", "mall_province"))
 
 
 def with_reported_area(rows: DataFrame, crm: Crm) -> DataFrame:
-    """Add to rows of leads and deals the one area that stands for them: the lead's highest-id area of that deal."""
-    reported = last_per_key(linked_areas(crm), DEAL_KEY, "area_id")
-    return join_on(rows, reported, ["lead_id"], "left", null_safe=["deal_id"])
+    """Add to rows of leads and deals the one area that stands for them: the lead's highest-id area of that deal.
+
+    With the null deal spelled out as plain key columns, the join reuses the aggregate's partitioning, and Spark drops
+    it altogether for a caller that selects no area column.
+    """
+    deal = {"_is_dealless": F.isnull("deal_id"), "_deal": F.zeroifnull("deal_id")}
+    reported = last_per_key(linked_areas(crm).withColumns(deal).drop("deal_id"), ["lead_id", *deal], "area_id")
+    return rows.withColumns(deal).join(reported, ["lead_id", *deal], "left").drop(*deal)
 
 
 def deal_areas(spark: SparkSession, source_dir: str) -> DataFrame:
