@@ -17,7 +17,8 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
     oriented = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     links = scratch.keep(oriented.where(F.col("high") > F.col("low")).distinct())
     while not _is_star_forest(links):
-        links = scratch.keep(_small_star(scratch.keep(_large_star(links))))
+        links = scratch.replace(links, _large_star(links))
+        links = scratch.replace(links, _small_star(links))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

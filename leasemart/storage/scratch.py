@@ -18,6 +18,7 @@ class Scratch:
         self.spark = spark
         self._shared = shared_folder(spark)
         self._name = unique_name("scratch")
+        self._tables: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -35,9 +36,22 @@ class Scratch:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now and return them as read from disk."""
-        path = self._shared.path_of(f"{self._name}/{unique_name('table')}")
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        name = f"{self._name}/{unique_name('table')}"
+        rows.write.parquet(self._shared.path_of(name))
+        table = self.spark.read.schema(rows.schema).parquet(self._shared.path_of(name))
+        self._tables[table] = name
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that `keep` returned and that nothing will read again."""
+        for table in tables:
+            self._shared.remove(self._tables.pop(table))
+
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Keep the rows, then release the table that they supersede."""
+        kept = self.keep(rows)
+        self.release(table)
+        return kept
 
 
 def materialize(rows: DataFrame) -> DataFrame:
