@@ -52,7 +52,8 @@ def similarity_classes(
         join = _GroupedPrefixJoin(docs, id_column, text_column, threshold, shingle_words, tile_shingles, scratch)
         early = component_roots(join.likeliest_links(), scratch)
         roots = component_roots(join.remaining_links(early).union(early), scratch).toDF("set_id", "root")
-        labelled = join.members.join(join.sets.join(roots, "set_id").select("set_key", "root"), "set_key", "left")
+        rooted = join.sets.join(roots, "set_id", "left").select("set_key", F.coalesce("root", "set_id").alias("root"))
+        labelled = join.members.join(rooted, "set_key", "left")
         label = F.struct("root", F.when(F.isnull("root"), F.col("set_key")).alias("set_key"))
         labelled = scratch.keep(labelled.select("row", "size", label.alias("label")))
         firsts = scratch.keep(labelled.where(F.col("size") > 0).groupBy("label").agg(_first_row().alias("first_row")))
