@@ -30,6 +30,10 @@ _VISIBLE = bytes([*range(0x21, 0x7F), *range(0x80, 0x100)])
 _LETTERS = string.ascii_letters.encode()
 _CUT_RULES = {" ": _VISIBLE, "\n": _VISIBLE, ",": _LETTERS, ".": _LETTERS}
 
+# No cut follows one of Unicode's other spaces, or the sign that sentencepiece writes for a space.
+_SPACE_SIGN = "▁"
+_WIDE_SPACES = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), _SPACE_SIGN]
+
 # A rule applies to a tokenizer only if it leaves the ids of this text as they are.
 _PROBE = "It's 12,5 km, i.e. far.\n\nNo.  Café   naïve\n  x = [1];\r\n'll do, ok... 日本語 ไทย\n<|endoftext|> a.b,c \n"
 
@@ -60,7 +64,7 @@ class Encoder:
 
     def __init__(self, path: str, memo_bytes: int = MEMO_BYTES):
         self._library = _load_sentencepiece(path) if path.endswith(".model") else _load_tokenizers(path)
-        self._ends_space = _pair_table(chr(code).encode()[-2:] for code in range(0x80, 0x3001) if chr(code).isspace())
+        self._ends_space = _pair_table(space.encode()[-2:] for space in _WIDE_SPACES)
         self._safe_pairs = self._find_safe_pairs()
         self._memo_bytes = memo_bytes
         self._forget_words()
@@ -195,7 +199,7 @@ def _load_sentencepiece(path: str) -> _Library:
 
     adds_space = encode_after("\n", [f" {_PROBE}"])[0].tolist() == processor.encode(_PROBE)
     shield, lead = ("\n", " ") if adds_space else ("", "")
-    pieces = [processor.id_to_piece(number).replace("▁", " ") for number in range(len(processor))]
+    pieces = [processor.id_to_piece(number).replace(_SPACE_SIGN, " ") for number in range(len(processor))]
     return _Library(lambda texts: encode_after(shield, texts), lead, pieces)
 
 
