@@ -84,7 +84,7 @@ def rotate_perspectives(
 
 def _without_markers(text: Column, template: ChatTemplate) -> Column:
     for marker in (template.start, template.end):
-        text = F.replace(text, F.lit(marker), F.lit(f"{marker[:1]} {marker[1:]}"))
+        text = F.regexp_replace(text, rf"\Q{marker[:1]}\E(?=\Q{marker[1:]}\E)", "$0 ")
     return text
 
 
