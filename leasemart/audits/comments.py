@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leasemart.functions.times import hours_between
 from leasemart.operators.copies import later_copies
-from leasemart.operators.hot_keys import join_children
+from leasemart.operators.hot_keys import hot_keys, join_children
 from leasemart.operators.ordered import along, max_before
 from leasemart.sources.crm import read_crm, read_table
 from leasemart.storage.scratch import Scratch
@@ -30,7 +30,8 @@ def unreported_comments(spark: SparkSession, source_dir: str, output_dir: str |
     )
     tasks = crm.tasks.select("deal_task_id", F.lit(True).alias("has_task"), F.col("deal_id").alias("deal_of_task"))
     with_deal = join_children(deals, crm.comments, "deal_id", "right", child_id="comment_id")
-    with_task = join_children(tasks, with_deal, "deal_task_id", "right", child_id="comment_id", sized_like=crm.comments)
+    hot_tasks = hot_keys(crm.comments.dropna(subset="deal_task_id"), ["deal_task_id"])
+    with_task = join_children(tasks, with_deal, "deal_task_id", "right", child_id="comment_id", hot=hot_tasks)
     reason = (
         F.when(F.isnull("has_deal"), "no_deal")
         .when(F.isnull("has_lead"), "no_lead")

@@ -11,35 +11,35 @@ from pyspark.sql import functions as F
 
 from leasemart.functions.columns import ColumnOrName
 from leasemart.operators.joins import join_on
+from leasemart.operators.sizing import file_rows_if_over
 
 HOT_KEY_SETTING = "spark.leasemart.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 5_000
 
-# Bounds the broadcast list of hot keys. A key that this pushes off the list holds under 1/50,000 of the rows, and is
-# processed whole like any ordinary key.
-MAX_HOT_KEYS = 50_000
+# A hot key also has to hold more than one in this many rows, so there can never be more of them to broadcast.
+MAX_HOT_KEYS = 1_000_000
 
+N_ROWS = "_n_rows"
 N_SLICES = "_n_slices"
 SLICE = "_slice"
 _IS_CHILD = "_is_child"
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
-    """The heaviest keys, ready to broadcast, each with its number of slices and any further aggregates.
+    """All hot keys, ready to broadcast, each with its number of slices and any further aggregates."""
+    return hot_among(rows.groupBy(*keys).agg(F.count("*").alias(N_ROWS), *figures), rows)
+
+
+def hot_among(counts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Like `hot_keys`, for a caller that has each key's `N_ROWS` already. `rows` must not multiply its files' rows.
 
     A key of n rows gets √n slices, so neither one slice nor the list of its slices grows large. The list depends only
     on the rows, so every part of a plan that uses it, and every retry, sees the same one.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    size = F.col("_n_rows")
-    heaviest = (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_n_rows"), *figures)
-        .where(size > threshold)
-        .orderBy(size.desc(), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
-    return F.broadcast(heaviest.withColumn(N_SLICES, F.ceil(F.sqrt(size))).drop("_n_rows"))
+    least = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    threshold = file_rows_if_over(rows, least * MAX_HOT_KEYS) // MAX_HOT_KEYS
+    hot = counts.where(F.col(N_ROWS) > threshold)
+    return F.broadcast(hot.withColumn(N_SLICES, F.ceil(F.sqrt(N_ROWS))).drop(N_ROWS))
 
 
 def join_children(
@@ -51,7 +51,7 @@ def join_children(
     child_id: ColumnOrName,
     null_safe: Sequence[str] = (),
     parent_id: str | None = None,
-    sized_like: DataFrame | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """A one-to-many join that spreads the children of a hot parent over many tasks.
 
@@ -59,11 +59,11 @@ def join_children(
     null in the further keys `null_safe`. `child_id` is a column that tells the children of one parent apart. Where
     many parents have a null `key`, `parent_id` tells those apart, so that they don't meet in one task either.
 
-    Finding the hot keys reads the children's keys a second time. If the children are costly to derive, pass as
-    `sized_like` a cheaper DataFrame with the same keys.
+    Finding the hot keys reads the children's keys a second time. A caller that has a cheaper way to those of
+    the children passes them as `hot`.
     """
     has_key = F.col(key).isNotNull()
-    hot = hot_keys((children if sized_like is None else sized_like).where(has_key), [key, *null_safe])
+    hot = hot_keys(children.where(has_key), [key, *null_safe]) if hot is None else hot.select(key, *null_safe, N_SLICES)
 
     # Ordinary keys have only slice 0. Rows without a key match nothing, so any slice that scatters them will do.
     child_hash = F.xxhash64(child_id)

@@ -1,19 +1,22 @@
 """Running totals and neighbours along the rows of each key, without sending a hot key to one task.
 
 An ordinary key is one window partition. A hot key is cut into consecutive ranges of its ordering column. Each range is
-a window partition of its own, and a second window over one summary row per range carries values between them.
+a window partition of its own, and one summary row per range carries values between them.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leasemart.functions.columns import ColumnOrName, as_column
 from leasemart.operators.hot_keys import N_SLICES, SLICE, hot_keys
+from leasemart.storage.scratch import materialize
 
 _RANGES_PER_KEY = 64
+_ID_BITS_PER_SLICE = 14
+_BEFORE_ALL_SLICES = -(2**62)
 
 
 @dataclass(frozen=True)
@@ -73,28 +76,53 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return sliced.withColumn(SLICE, F.shiftleft("_range", 32) + F.zeroifnull(SLICE)).drop("_range")
 
 
-def along(rows: DataFrame, keys: Sequence[str], order: str, **columns: Running) -> DataFrame:
+def along(
+    rows: DataFrame, keys: Sequence[str], order: str, hot: DataFrame | None = None, **columns: Running
+) -> DataFrame:
     """Add the named running columns, taking each key's rows by ascending `order`, an id; a null id comes first.
 
-    Rows with a null key belong to no sequence and are left out. The others are shuffled once: the join that brings in
-    the carried values uses the window's partitioning.
+    Rows with a null key belong to no sequence and are left out. The others are shuffled once and read three times:
+    for the `hot` keys, unless the caller has them; for the summaries; and for the result. A hot key's slices are fixed
+    ranges of ids, so they need no pass of their own. Their summaries are stored, and cut again where they are many.
     """
-    sliced = with_slices(rows.dropna(subset=list(keys)), keys, order)
-    carried_name = {name: f"_carried_{name}" for name in columns}
+    keyed = rows.dropna(subset=list(keys))
+    hot = F.broadcast(materialize(hot_keys(keyed, keys))) if hot is None else hot.select(*keys, N_SLICES)
+    id_range = F.coalesce(F.shiftright(order, _ID_BITS_PER_SLICE), F.lit(_BEFORE_ALL_SLICES))
+    slice_if_hot = F.when(F.isnotnull(N_SLICES), id_range).alias(SLICE)
+    sliced = keyed.join(hot, list(keys), "left").select(*rows.columns, slice_if_hot)
 
+    summaries = materialize(_summaries(sliced, keys, order, columns).withColumnRenamed(SLICE, "_id_range"))
+    across = {_carried(name): replace(how, value=F.col(name)) for name, how in columns.items()}
+    carried = along_slices(with_slices(summaries, keys, "_id_range"), keys, "_id_range", **across)
+    return _combine(sliced, carried.withColumnRenamed("_id_range", SLICE), keys, order, columns)
+
+
+def along_slices(sliced: DataFrame, keys: Sequence[str], order: str, **columns: Running) -> DataFrame:
+    """Like `along`, for rows that have their `SLICE` already, and few enough slices per key for one task to list."""
     across_slices = Window.partitionBy(*keys).orderBy(SLICE)
-    carried = (
-        sliced.where(F.isnotnull(SLICE))
-        .groupBy(*keys, SLICE)
-        .agg(*(how.summarize(how.value, F.struct(order)).alias(name) for name, how in columns.items()))
-        .withColumns({carried_name[name]: how.over(F.col(name), across_slices) for name, how in columns.items()})
-        .drop(*columns)
+    carried = _summaries(sliced, keys, order, columns).withColumns(
+        {_carried(name): how.over(F.col(name), across_slices) for name, how in columns.items()}
     )
+    return _combine(sliced, carried, keys, order, columns)
+
+
+def _summaries(sliced: DataFrame, keys: Sequence[str], order: str, columns: dict[str, Running]) -> DataFrame:
+    figures = [how.summarize(how.value, F.struct(order)).alias(name) for name, how in columns.items()]
+    return sliced.where(F.isnotnull(SLICE)).groupBy(*keys, SLICE).agg(*figures)
 
+
+def _combine(
+    sliced: DataFrame, carried: DataFrame, keys: Sequence[str], order: str, columns: dict[str, Running]
+) -> DataFrame:
+    """The join that brings in the carried values uses the window's partitioning."""
     within_slice = Window.partitionBy(*keys, SLICE).orderBy(order)
     own = sliced.withColumns({name: how.over(how.value, within_slice) for name, how in columns.items()})
-    combined = [how.combine(F.col(name), F.col(carried_name[name])).alias(name) for name, how in columns.items()]
-    return own.join(carried, [*keys, SLICE], "left").select(*rows.columns, *combined)
+    combined = [how.combine(F.col(name), F.col(_carried(name))).alias(name) for name, how in columns.items()]
+    return own.join(carried.drop(*columns), [*keys, SLICE], "left").select(*sliced.drop(SLICE).columns, *combined)
+
+
+def _carried(name: str) -> str:
+    return f"_carried_{name}"
 
 
 def _earlier_rows(window: WindowSpec) -> WindowSpec:

@@ -5,15 +5,18 @@ checks decide beforehand. A side that fails them goes to a shuffle join, whose s
 """
 
 from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leasemart.storage.folders import file_sizes
 
 MAX_BROADCAST_IDS = 3_000_000
 MAX_BROADCAST_FILE_BYTES = 32 * 1024 * 1024
 MAX_SPREAD_FILE_BYTES = 256 * 1024 * 1024
+MAX_ROWS_PER_FILE_BYTE = 8
 
 
 def broadcast_if_few(ids: DataFrame, at_most: int) -> DataFrame:
@@ -33,6 +36,17 @@ def spread_if_small(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, id_column)
 
 
+def file_rows_if_over(rows: DataFrame, n_rows: int) -> int:
+    """The number of rows in the Parquet files that the rows come from, or `n_rows` if that is more.
+
+    Only the files' footers are read, and not even those if the files are too small to hold so many.
+    """
+    files = rows.inputFiles()
+    if not files or _reads_at_most(rows, n_rows // MAX_ROWS_PER_FILE_BYTE):
+        return n_rows
+    return max(n_rows, rows.sparkSession.read.schema(StructType()).parquet(*map(unquote, files)).count())
+
+
 def _reads_at_most(rows: DataFrame, n_bytes: int) -> bool:
     files = rows.inputFiles()
     return bool(files) and all(total <= n_bytes for total in accumulate(file_sizes(rows.sparkSession, files)))

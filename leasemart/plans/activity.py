@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasemart.functions.statuses import activity_time, is_closing, is_handed_off
+from leasemart.functions.statuses import activity_time, is_closing, is_contact, is_handed_off
 from leasemart.functions.times import hours_between
-from leasemart.operators.hot_keys import join_children
+from leasemart.operators.hot_keys import N_ROWS, hot_among, hot_keys, join_children
 from leasemart.operators.joins import join_on
 from leasemart.operators.ordered import along, row_after, sum_before
 from leasemart.operators.sizing import broadcast_if_small
@@ -17,7 +17,6 @@ from leasemart.plans.deals import (
     latest_tasks,
     leads_with_deals,
     tasks_of_deals,
-    threads,
 )
 from leasemart.sources.crm import Crm, read_crm
 from leasemart.storage.scratch import materialize
@@ -32,11 +31,10 @@ def with_tasks(deals: DataFrame, tasks: DataFrame) -> DataFrame:
     return join_children(deals, tasks, "deal_id", "left", child_id="deal_task_id", parent_id="lead_id")
 
 
-def with_comments(tasks: DataFrame, comments: DataFrame) -> DataFrame:
+def with_comments(tasks: DataFrame, comments: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Repeat rows of leads, deals and tasks for each comment of their thread; without a comment they stay once."""
-    return join_children(
-        tasks, comments, "deal_id", "left", child_id="comment_id", null_safe=["deal_task_id"], parent_id="lead_id"
-    )
+    ids = {"child_id": "comment_id", "parent_id": "lead_id"}
+    return join_children(tasks, comments, "deal_id", "left", null_safe=["deal_task_id"], hot=hot, **ids)
 
 
 def task_rows(crm: Crm) -> DataFrame:
@@ -49,10 +47,31 @@ def activity_rows(crm: Crm) -> DataFrame:
     return with_comments(task_rows(crm), crm.comments)
 
 
-def with_thread_marks(tasks: DataFrame, crm: Crm) -> DataFrame:
-    """Add to each task the ids of its first, first contacted and last comment."""
-    marks = threads(crm).select(*THREAD_KEY, "first_comment_id", "contact_comment_id", "last_comment_id")
-    return tasks.join(marks, list(THREAD_KEY), "left")
+def thread_marks(crm: Crm) -> DataFrame:
+    """Per thread: its number of comments, and the ids of its first, first contacted and last one."""
+    first, contact, last = F.col("first_comment_id"), F.col("contact_comment_id"), F.col("last_comment_id")
+    marks = (
+        _threaded_comments(crm)
+        .groupBy("deal_id", "thread")
+        .agg(
+            F.count("*").alias(N_ROWS),
+            F.min("comment_id").alias("first_comment_id"),
+            F.min(F.when(is_contact(), F.col("comment_id"))).alias("contact_comment_id"),
+            F.max("comment_id").alias("last_comment_id"),
+        )
+    )
+    # This always holds. It names every figure, so that Spark prunes none for any reader and runs the aggregate once.
+    return marks.where((F.col(N_ROWS) > 0) & (F.coalesce(contact, first) <= last))
+
+
+def with_thread_marks(tasks: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add to each task the figures of its thread."""
+    return tasks.join(marks.withColumnRenamed("thread", "deal_task_id"), list(THREAD_KEY), "left")
+
+
+def hot_threads(marks: DataFrame, crm: Crm) -> DataFrame:
+    """The threads that are too long for one task, according to their counts in `marks`."""
+    return hot_among(marks.withColumn("deal_task_id", F.nullif("thread", F.lit(ABOVE_ALL_IDS))), crm.comments)
 
 
 def with_task_hours(rows: DataFrame, ends_its_step: Column) -> DataFrame:
@@ -82,8 +101,9 @@ def timed_activity(crm: Crm) -> DataFrame:
         .select(*THREAD_KEY, F.lit(True).alias("ends_its_step"))
     )
     tasks = join_children(leads_with_deals(crm, "inner"), crm.tasks, "deal_id", child_id="deal_task_id")
-    marked = with_thread_marks(tasks.join(step_ends, list(THREAD_KEY), "left"), crm)
-    return with_task_hours(with_comments(marked, crm.comments), F.isnotnull("ends_its_step"))
+    marks = thread_marks(crm)
+    marked = with_thread_marks(tasks.join(step_ends, list(THREAD_KEY), "left"), marks)
+    return with_task_hours(with_comments(marked, crm.comments, hot_threads(marks, crm)), F.isnotnull("ends_its_step"))
 
 
 def task_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,22 +117,25 @@ def deal_activity_log(spark: SparkSession, source_dir: str) -> DataFrame:
     A row's number is the rows of the deal's earlier tasks plus its place in its own thread.
     """
     crm = read_crm(spark, source_dir)
-    sized_tasks = tasks_of_deals(crm).join(threads(crm).select(*THREAD_KEY, "n_comments"), list(THREAD_KEY), "left")
+    counts = materialize(_threaded_comments(crm).groupBy("deal_id", "thread").agg(F.count("*").alias(N_ROWS)))
+    hot = hot_threads(counts, crm)
     tasks = along(
-        sized_tasks,
+        with_thread_marks(tasks_of_deals(crm), counts),
         ["deal_id"],
         "deal_task_id",
-        rows_of_earlier_tasks=sum_before(F.coalesce("n_comments", F.lit(1))),
+        hot_keys(tasks_of_deals(crm), ["deal_id"]),
+        rows_of_earlier_tasks=sum_before(F.coalesce(N_ROWS, F.lit(1))),
         next_task=row_after("deal_task_id"),
     )
     comments = along(
-        crm.comments.withColumn("thread", F.coalesce("deal_task_id", F.lit(ABOVE_ALL_IDS))),
+        _threaded_comments(crm),
         ["deal_id", "thread"],
         "comment_id",
+        hot,
         earlier_comments=sum_before(F.lit(1)),
         next_comment=row_after("comment_id"),
     )
-    return with_comments(with_tasks(leads_with_deals(crm), tasks), comments).select(
+    return with_comments(with_tasks(leads_with_deals(crm), tasks), comments, hot).select(
         *DEAL_KEY,
         (F.zeroifnull("rows_of_earlier_tasks") + F.zeroifnull("earlier_comments") + 1).alias("seq_no"),
         "deal_task_id",
@@ -142,3 +165,9 @@ def recent_task_flag(spark: SparkSession, source_dir: str) -> DataFrame:
         F.equal_null("deal_task_id", "latest_task").alias("is_latest_task"),
         F.isnotnull("is_current").alias("is_recent_task_on_deal"),
     )
+
+
+def _threaded_comments(crm: Crm) -> DataFrame:
+    """The comments that name a deal, with `thread`: their task's id, or a stand-in that is never null."""
+    thread = F.coalesce("deal_task_id", F.lit(ABOVE_ALL_IDS))
+    return crm.comments.where(F.isnotnull("deal_id")).withColumn("thread", thread)

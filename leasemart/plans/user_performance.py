@@ -7,7 +7,7 @@ from leasemart.functions.labels import person_name
 from leasemart.functions.statuses import is_unclaimed
 from leasemart.operators.joins import join_on
 from leasemart.operators.sizing import broadcast_if_small
-from leasemart.plans.activity import with_comments, with_task_hours, with_thread_marks
+from leasemart.plans.activity import hot_threads, thread_marks, with_comments, with_task_hours, with_thread_marks
 from leasemart.plans.deals import attach_to_deals, latest_tasks, leads_with_deals
 from leasemart.plans.rosters import staffing
 from leasemart.schemas import USER_PERFORMANCE_SCHEMA
@@ -21,8 +21,9 @@ def current_activity(crm: Crm) -> DataFrame:
 
     The latest task is picked before comments are joined. Being the deal's last, it is also the last of its step.
     """
-    deals = attach_to_deals(leads_with_deals(crm), with_thread_marks(latest_tasks(crm), crm))
-    return with_task_hours(with_comments(deals, crm.comments), ends_its_step=F.lit(True))
+    marks = thread_marks(crm)
+    deals = attach_to_deals(leads_with_deals(crm), with_thread_marks(latest_tasks(crm), marks))
+    return with_task_hours(with_comments(deals, crm.comments, hot_threads(marks, crm)), ends_its_step=F.lit(True))
 
 
 def with_staffing(rows: DataFrame, crm: Crm) -> DataFrame:
