@@ -1,67 +1,79 @@
-"""Solve x = b + A·x for a sparse, contracting A, as PageRank and absorbing Markov chains require."""
+"""Solve x = b + A·x for a sparse, non-negative, contracting A, as PageRank and absorbing Markov chains require.
+
+This is block Jacobi iteration. The unknowns are dealt to blocks of bounded size. In each pass a task settles all the
+flow within its block at once, and a join passes on what leaves the block. Slow cycles inside a block thus cost no
+passes.
+"""
+
+import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasemart.operators.hot_keys import join_children
 from leasemart.storage.scratch import Scratch
 
-# A system of this many unknowns is a matrix of 8 MB, which is solved directly in a fraction of one Spark job.
-MAX_DIRECT_UNKNOWNS = 1_000
+# A block of this many unknowns is a matrix of 8 MB.
+BLOCK_UNKNOWNS = 1_000
+MAX_PASSES_PER_WRITE = 8
 
 
 def solve_fixed_point(
-    constants: DataFrame,
-    weights: DataFrame,
-    *,
-    max_direct: int = MAX_DIRECT_UNKNOWNS,
-    tolerance: float = 1e-12,
-    max_iterations: int = 10_000,
+    constants: DataFrame, weights: DataFrame, *, block_unknowns: int = BLOCK_UNKNOWNS, tolerance: float = 1e-12
 ) -> DataFrame:
     """The solution, in the shape of `constants`.
 
     `constants` has one row per `node`, and one double column for each right-hand side b. `weights` has at most one
-    row per pair of these nodes: x[`node`] receives `weight` times x[`from_node`]. Systems above `max_direct` unknowns
-    are iterated on the cluster until no value changes by more than `tolerance` of its size.
+    row per pair of these nodes: x[`node`] receives `weight` times x[`from_node`]. Passes go on until no node has more
+    than `tolerance` of its value still to receive. Ever more of them are chained between two writes.
     """
-    if constants.count() <= max_direct:
-        return _solve_directly(constants, weights)
-    return _iterate(constants, weights, tolerance, max_iterations)
-
+    sides = [name for name in constants.columns if name != "node"]
+    inflows = [f"_inflow_{side}" for side in sides]
+    is_moving = [F.abs(flow) > tolerance * F.greatest(F.abs(side), F.lit(1.0)) for side, flow in zip(sides, inflows)]
 
-def _solve_directly(constants: DataFrame, weights: DataFrame) -> DataFrame:
-    sides = _sides(constants)
-    nodes = constants.select("node", *sides).toPandas().set_index("node")
-    pairs = weights.select("node", "from_node", "weight").toPandas()
-    matrix = np.eye(len(nodes))
-    matrix[nodes.index.get_indexer(pairs["node"]), nodes.index.get_indexer(pairs["from_node"])] -= pairs["weight"]
-    nodes[sides] = np.linalg.solve(matrix, nodes[sides].to_numpy(float))
-    return constants.sparkSession.createDataFrame(nodes.reset_index(), constants.select("node", *sides).schema)
+    scratch = Scratch.until_exit(constants.sparkSession)
+    unsettled = constants.withColumnsRenamed(dict(zip(sides, inflows)))
+    state = scratch.keep(unsettled.withColumns(dict.fromkeys(sides, F.lit(0.0))))
+    weights = scratch.keep(weights.select("node", "from_node", "weight"))
+    n_blocks = max(1, math.ceil(state.count() / block_unknowns))
+    n_passes = 1
+    while not state.where(F.greatest(F.lit(False), *is_moving)).isEmpty():
+        advanced = state
+        for _ in range(n_passes):
+            advanced = _relax(advanced, weights, n_blocks, sides, inflows)
+        state = scratch.replace(state, advanced)
+        n_passes = min(2 * n_passes, MAX_PASSES_PER_WRITE)
+    scratch.release(weights)
+    return state.select("node", *sides)
 
 
-def _iterate(constants: DataFrame, weights: DataFrame, tolerance: float, max_iterations: int) -> DataFrame:
-    """Sum the series b + A·b + A²·b + …, carrying its latest term beside the sum."""
-    sides = _sides(constants)
-    terms = {side: f"_term_{side}" for side in sides}
-    is_moving = [F.abs(term) > tolerance * F.greatest(F.abs(side), F.lit(1.0)) for side, term in terms.items()]
+def _relax(state: DataFrame, weights: DataFrame, n_blocks: int, sides: list[str], inflows: list[str]) -> DataFrame:
+    """One pass: add what each block makes of its inflows to its values, and send on the shares of other blocks."""
 
-    scratch = Scratch.until_exit(constants.sparkSession)
-    weights = scratch.keep(weights)
-    state = scratch.keep(constants.withColumns({term: F.col(side) for side, term in terms.items()}))
-    for _ in range(max_iterations):
-        if state.where(F.greatest(F.lit(False), *is_moving)).isEmpty():
-            return state.select("node", *sides)
-        senders = state.select(F.col("node").alias("from_node"), *terms.values())
-        received = (
-            join_children(senders, weights, "from_node", child_id="node")
-            .groupBy("node")
-            .agg(*(F.sum(F.col(term) * F.col("weight")).alias(term) for term in terms.values()))
-        )
-        advanced = state.select("node", *sides).join(received, "node", "left").fillna(0.0, list(terms.values()))
-        state = scratch.keep(advanced.withColumns({side: F.col(side) + F.col(term) for side, term in terms.items()}))
-    raise ArithmeticError(f"no fixed point within {max_iterations} iterations")
+    def settle(nodes: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
+        place = pd.Index(nodes["node"]).get_indexer
+        matrix = np.eye(len(nodes))
+        matrix[place(inner["to_node"]), place(inner["from_node"])] -= inner["weight"].to_numpy()
+        gains = np.linalg.solve(matrix, nodes[inflows].to_numpy())
+        if not np.isfinite(gains).all():
+            raise ArithmeticError("the weights don't contract")
+        settled = pd.DataFrame(np.hstack([nodes[sides].to_numpy() + gains, gains]), columns=[*sides, *inflows])
+        return settled.assign(from_node=nodes["node"].to_numpy())
 
+    block, from_block = (F.pmod(F.xxhash64(name), F.lit(n_blocks)) for name in ("node", "from_node"))
+    inner = weights.where(block == from_block).withColumnRenamed("node", "to_node")
+    settled = state.groupBy(block).cogroup(inner.groupBy(from_block))
+    senders = settled.applyInPandas(settle, state.withColumnRenamed("node", "from_node").schema)
 
-def _sides(constants: DataFrame) -> list[str]:
-    return [name for name in constants.columns if name != "node"]
+    # Each node takes its own value along beside what it sends, so that the pass is read only once.
+    kept = F.struct(F.col("from_node").alias("node"), *sides, *(F.lit(0.0).alias(flow) for flow in inflows))
+    no_values = (F.lit(None).cast("double").alias(side) for side in sides)
+    sent = F.struct("node", *no_values, *((F.col(flow) * F.col("weight")).alias(flow) for flow in inflows))
+    return (
+        senders.join(weights.where(block != from_block), "from_node", "left")
+        .select(F.inline(F.array(kept, sent)))
+        .where(F.isnotnull("node"))
+        .groupBy("node")
+        .agg(*(F.max(side).alias(side) for side in sides), *(F.sum(flow).alias(flow) for flow in inflows))
+    )

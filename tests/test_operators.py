@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -14,14 +16,16 @@ from leasemart.operators.calendar import fill_calendar
 from leasemart.operators.components import component_roots
 from leasemart.operators.diff import changed_groups, changed_rows
 from leasemart.operators.fixed_point import solve_fixed_point
-from leasemart.operators.hot_keys import SLICE, join_children
+from leasemart.operators.hot_keys import SLICE, hot_keys, join_children
 from leasemart.operators.key_sets import KeySet
 from leasemart.operators.numbering import number_rows
 from leasemart.operators.ordered import along, max_before, row_after, sum_before, with_slices
 from leasemart.operators.percentiles import exact_percentiles
 from leasemart.operators.shaping import with_true_nulls
+from leasemart.sources.crm import read_crm
 from leasemart.storage.scratch import Scratch
 from tests.comparing import assert_same_rows, rows_of
+from tests.extracts import table
 
 few_examples = settings(
     max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -163,20 +167,40 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, scratch):
     assert_same_rows(component_roots(spark.createDataFrame(edges, "a long, b long"), scratch).collect(), expected)
 
 
-@pytest.mark.parametrize("max_direct", [0, 10])
-def test_fixed_point_is_the_same_solved_directly_or_iterated(spark, max_direct):
+@pytest.mark.parametrize("block_unknowns", [1, 10])
+def test_fixed_point_is_the_same_in_one_block_or_several(spark, block_unknowns):
     constants = spark.createDataFrame(
         [(2**60, 1.0, 0.0), (2**60 + 1, 1.0, 2.0), (5, 1.0, 0.5)], "node long, x double, y double"
     )
     weights = spark.createDataFrame(
         [(2**60, 2**60 + 1, 0.5), (2**60 + 1, 5, 0.25), (5, 5, 0.01)], "node long, from_node long, weight double"
     )
-    solved = solve_fixed_point(constants, weights, max_direct=max_direct)
+    solved = solve_fixed_point(constants, weights, block_unknowns=block_unknowns)
     last = (1 / 0.99, 0.5 / 0.99)
     middle = (1 + last[0] / 4, 2 + last[1] / 4)
     assert_same_rows(solved.collect(), [(5, *last), (2**60 + 1, *middle), (2**60, 1 + middle[0] / 2, middle[1] / 2)])
 
 
+def test_fixed_point_settles_cycles_between_blocks_and_keeps_one_table(spark):
+    weights = np.random.default_rng(0).uniform(0, 0.02, (12, 12))
+    pairs = [(node, other, float(weight)) for (node, other), weight in np.ndenumerate(weights)]
+    solved = solve_fixed_point(
+        spark.range(12, numPartitions=1).select(F.col("id").alias("node"), F.lit(1.0).alias("x")),
+        spark.createDataFrame(pairs, "node long, from_node long, weight double").coalesce(1),
+        block_unknowns=4,
+    )
+    assert_same_rows(solved.collect(), list(enumerate(np.linalg.solve(np.eye(12) - weights, np.ones(12)).tolist())))
+    assert len(list(Path(urlparse(solved.inputFiles()[0]).path).parents[1].iterdir())) == 1
+
+
+def test_the_list_of_hot_keys_is_bounded_by_the_table_and_leaves_none_out(spark, extract, monkeypatch):
+    deal_ids = [1] * 41 + [2] * 26 + [3] * 25 + [4] * 8
+    tasks = read_crm(spark, extract(deal_tasks=table("id deal_id", *enumerate(deal_ids)))).tasks
+    assert rows_of(hot_keys(tasks, ["deal_id"]), "deal_id") == [(1,), (2,), (3,), (4,)]
+    monkeypatch.setattr("leasemart.operators.hot_keys.MAX_HOT_KEYS", 4)
+    assert rows_of(hot_keys(tasks, ["deal_id"]), "deal_id") == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("max_broadcast", [0, 10])
 def test_key_set_restricts_alike_with_or_without_a_broadcast(spark, scratch, max_broadcast):
     wanted = KeySet(spark.createDataFrame([(1,), (1,), (None,), (9,)], "key long"), scratch, max_broadcast)
