@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +17,11 @@ STATUSES = [CONTACTED, "note", "follow_up", "no_answer", WIN, LOSE]
 # The distinct words of the whole text, in any script.
 WORDS_OF_TEXT = r"array_distinct(regexp_extract_all(lower(coalesce(text, '')), r'[\p{L}\p{M}]+', 0))"
 
+N_WORD_HASHES = 1 << 18
+
+# Each status starts as if it had seen this many words, spread evenly over all hashes.
+PRIOR_WORDS = 1_000
+
 
 def suggest_statuses(model: PipelineModel, comments: DataFrame) -> DataFrame:
     """Add `predicted_status` to rows that hold a `text`."""
@@ -27,8 +32,8 @@ def suggest_statuses(model: PipelineModel, comments: DataFrame) -> DataFrame:
 def comment_status_model(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the six statuses from the words of labelled comments, and predict one for every comment.
 
-    Naive Bayes needs a single pass of sums, however many comments there are. Whole deals are held out for the test,
-    so that double posts stay on one side.
+    Naive Bayes needs a single pass of sums, however many comments there are. Words are hashed, so even the rarest
+    counts and no vocabulary is gathered. Whole deals are held out for the test, so that double posts stay on one side.
     """
     status = F.col("comment_status")
     comments = (
@@ -39,10 +44,9 @@ def comment_status_model(spark: SparkSession, source_dir: str, output_dir: str |
     target = F.array_position(F.lit(STATUSES), F.col("label")) - 1
     model = Pipeline(
         stages=[
-            # The empty word, which every text gets, keeps the vocabulary from being empty.
-            SQLTransformer(statement=f"SELECT *, array_append({WORDS_OF_TEXT}, '') AS words FROM __THIS__"),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=1 << 18, minDF=len(STATUSES)),
-            NaiveBayes(labelCol="target", weightCol="weight"),
+            SQLTransformer(statement=f"SELECT *, {WORDS_OF_TEXT} AS words FROM __THIS__"),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=N_WORD_HASHES),
+            NaiveBayes(labelCol="target", weightCol="weight", smoothing=PRIOR_WORDS / N_WORD_HASHES),
         ]
     ).fit(training_examples(comments, ["text"], target, n_priors=len(STATUSES)))
 

@@ -1,6 +1,6 @@
 """Forecast daily leads per channel, for staffing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasemart.models.training import QUALITY
@@ -11,19 +11,24 @@ from leasemart.sources.crm import read_crm
 from leasemart.storage.scratch import materialize
 from leasemart.storage.store import publish_table
 
-HISTORY_DAYS = 52 * 7
-MIN_DAYS_FOR_TREND = 12 * 7
+# A slope counts half once the days behind it have this standard deviation, as twelve weeks do, and less before.
+DAY_SPREAD_TO_TRUST_TREND = 24
 
 # A channel's own weekday pattern counts as much as the pattern of all channels once it rests on this many leads.
 LEADS_TO_TRUST_OWN_WEEK = 2_000
 
 
 def lead_volume_forecast(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, horizon_days: int = 28
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    horizon_days: int = 28,
+    half_life_days: float = 182,
 ) -> DataFrame:
     """Forecast the latest days from those before them, beside the true counts, and store the error against a flat mean.
 
-    A forecast is the channel's straight-line trend over the past year times the factor of the weekday.
+    A forecast is the channel's straight-line trend times the factor of the weekday. Both are fitted on all earlier
+    days, of which each counts half as much as the one `half_life_days` after it.
     """
     calendar = fill_calendar(lead_counts(read_crm(spark, source_dir)), "source", "lead_date", min_days=horizon_days)
     days = materialize(calendar)
@@ -33,19 +38,24 @@ def lead_volume_forecast(
             "weekday": F.weekday("lead_date"),
         }
     )
-    past = days.where(F.col("day_no").between(-HISTORY_DAYS, -1))
+    day_no, n_leads = F.col("day_no").cast("double"), F.col("n_leads")
+    past, weight = days.where(day_no < 0), F.pow(2.0, day_no / half_life_days)
 
-    slope = F.when(F.count("*") >= MIN_DAYS_FOR_TREND, F.regr_slope("n_leads", "day_no")).otherwise(0.0)
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+    covariance, variance = mean(day_no * n_leads) - mean(day_no) * mean(n_leads), mean(day_no**2) - mean(day_no) ** 2
+    slope = covariance / (variance + DAY_SPREAD_TO_TRUST_TREND**2)
     trends = past.groupBy("source").agg(
         slope.alias("slope"),
-        (F.avg("n_leads") - slope * F.avg("day_no")).alias("level"),
-        F.avg("n_leads").alias("daily_mean"),
-        F.sum("n_leads").alias("n_past_leads"),
-        (F.sum(F.when(F.col("day_no") >= -horizon_days, F.col("n_leads"))) / horizon_days).alias("baseline"),
+        (mean(n_leads) - slope * mean(day_no)).alias("level"),
+        mean(n_leads).alias("daily_mean"),
+        F.sum(weight * n_leads).alias("n_past_leads"),
+        (F.sum(F.when(day_no >= -horizon_days, n_leads)) / horizon_days).alias("baseline"),
     )
-    overall_mean = past.agg(F.avg("n_leads")).scalar()
-    common_week = past.groupBy("weekday").agg(F.avg("n_leads").alias("common_mean"))
-    own_weeks = past.groupBy("source", "weekday").agg(F.avg("n_leads").alias("own_mean"))
+    overall_mean = past.agg(mean(n_leads)).scalar()
+    common_week = past.groupBy("weekday").agg(mean(n_leads).alias("common_mean"))
+    own_weeks = past.groupBy("source", "weekday").agg(mean(n_leads).alias("own_mean"))
 
     trust = F.col("n_past_leads") / (F.col("n_past_leads") + LEADS_TO_TRUST_OWN_WEEK)
     factor = trust * F.try_divide("own_mean", "daily_mean") + (1 - trust) * F.try_divide("common_mean", overall_mean)

@@ -1,8 +1,9 @@
 """Discover from the free text of losing comments why deals are lost.
 
-Comments mix the reason with remarks that appear under every status. A *cue* is a pair of neighbouring words that is
-common in losing comments and much rarer elsewhere. Each cue is named after the sentence in which it occurs most often,
-so the cues of one reason, and rewordings that share a cue with it, fall under one name. No number of topics is assumed.
+Comments mix the reason with remarks that appear under every status. A *cue* is a short phrase that is much more
+frequent in losing comments than elsewhere, by more than chance would explain, however rare it is overall. Each cue is
+named after the sentence in which it occurs most often, so the cues of one reason, and rewordings that share a cue with
+it, fall under one name. No number of topics is assumed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,60 +20,85 @@ from leasemart.storage.scratch import materialize
 from leasemart.storage.store import publish_table
 
 CUES = "loss_cues"
-NO_REASON = "(no reason given)"
+NO_TEXT = "(no text)"
+OTHER_REASON = "(other reason)"
 
+# The likelihood-ratio statistic that chance reaches for one phrase in a hundred.
+MIN_EVIDENCE = 6.63
 
-def discover_cues(comments: DataFrame, min_share: float, min_lift: float) -> DataFrame:
+# The scripts that are written without spaces between words.
+UNSPACED_SCRIPTS = ("Thai", "Lao", "Khmer", "Myanmar", "Han", "Hiragana", "Katakana")
+
+
+def discover_cues(comments: DataFrame, min_evidence: float, min_lift: float) -> DataFrame:
     """Every `cue` with its `reason`, its number of losing comments and its `lift` over all other comments."""
     is_lost = is_true(has_comment_status(LOSE))
     n_lost, n_other = comments.agg(F.count_if(is_lost), F.count_if(~is_lost)).first()
     lift = (F.col("n_lost") / max(n_lost, 1)) / ((F.col("n_other") + 1) / (n_other + 1))
+
+    def log_ratio(seen: str, n_comments: int) -> Column:
+        expected = (F.col("n_lost") + F.col("n_other")) * (n_comments / max(n_lost + n_other, 1))
+        return F.zeroifnull(F.col(seen) * F.log(F.try_divide(seen, expected)))
+
+    evidence = 2 * (log_ratio("n_lost", n_lost) + log_ratio("n_other", n_other))
     cues = materialize(
-        comments.select(is_lost.alias("is_lost"), F.explode(_word_pairs(F.col("text"))).alias("cue"))
+        comments.select(is_lost.alias("is_lost"), F.explode(_phrases(F.col("text"))).alias("cue"))
         .groupBy("cue")
         .agg(F.count_if("is_lost").alias("n_lost"), F.count_if(~F.col("is_lost")).alias("n_other"))
         .withColumn("lift", lift)
-        .where((F.col("n_lost") >= max(2.0, min_share * n_lost)) & (F.col("lift") >= min_lift))
+        .where((F.col("n_lost") > 1) & (evidence >= min_evidence) & (F.col("lift") >= min_lift))
     )
     sentences = (
         comments.where(is_lost)
         .select(F.explode(F.split(F.lower("text"), r"\s*[.!?\n]+\s*")).alias("reason"))
         .groupBy("reason")
         .count()
-        .withColumn("cue", F.explode(_word_pairs(F.col("reason"))))
+        .withColumn("cue", F.explode(_phrases(F.col("reason"))))
     )
     named = last_per_key(sentences.join(broadcast_if_small(cues), "cue"), ["cue"], "count", "reason")
     return named.select("cue", "reason", "n_lost", "lift")
 
 
 def loss_reason_topics(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, min_share: float = 0.01, min_lift: float = 4.0
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    min_evidence: float = MIN_EVIDENCE,
+    min_lift: float = 4.0,
 ) -> DataFrame:
     """Per trade and discovered reason: the losing comments, their deals, and their share of the trade's losses.
 
-    A comment counts for the reason with most cues in it. The cues are stored so that analysts can check them.
+    A comment counts for the reason with most cues in it. One without a cue counts as `OTHER_REASON`, or as `NO_TEXT`
+    if it has no letter. The cues are stored so that analysts can check them.
     """
     crm = read_crm(spark, source_dir)
-    cues = publish_table(CUES, discover_cues(crm.comments, min_share, min_lift), output_dir)
+    cues = publish_table(CUES, discover_cues(crm.comments, min_evidence, min_lift), output_dir)
     losses = crm.comments.where(has_comment_status(LOSE))
     evidence = (
-        losses.select("comment_id", F.explode(_word_pairs(F.col("text"))).alias("cue"))
+        losses.select("comment_id", F.explode(_phrases(F.col("text"))).alias("cue"))
         .join(broadcast_if_small(cues), "cue")
         .groupBy("comment_id", "reason")
         .count()
     )
     deals = leads_with_deals(crm, "inner").select("deal_id", "category")
+    unexplained = F.when(F.col("text").rlike(r"\p{L}"), OTHER_REASON).otherwise(NO_TEXT)
     return (
-        join_children(deals, losses, "deal_id", child_id="comment_id")
+        join_children(deals, losses.withColumn("unexplained", unexplained), "deal_id", child_id="comment_id")
         .join(last_per_key(evidence, ["comment_id"], "count", "reason"), "comment_id", "left")
-        .groupBy("category", F.coalesce("reason", F.lit(NO_REASON)).alias("reason"))
+        .groupBy("category", F.coalesce("reason", "unexplained").alias("reason"))
         .agg(F.count("*").alias("n_comments"), F.count_distinct("deal_id").alias("n_deals"))
         .withColumn("category_share", F.col("n_comments") / F.sum("n_comments").over(Window.partitionBy("category")))
     )
 
 
-def _word_pairs(text: Column) -> Column:
-    """The distinct pairs of words, in lower case, that stand next to each other with one space between."""
+def _phrases(text: Column) -> Column:
+    """A text's distinct phrases, in lower case.
+
+    A phrase is two words with one space between, a word without such a neighbour, or six characters of unspaced script.
+    """
     letter = r"[\p{L}\p{M}]"
-    pair_ahead = rf"(?<!{letter})(?=({letter}++ {letter}++)){letter}++"
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pair_ahead), 1))
+    unspaced = "".join(rf"\p{{Is{script}}}" for script in UNSPACED_SCRIPTS)
+    pair = rf"(?<!{letter}){letter}++ {letter}++"
+    lone_word = rf"(?<!{letter})(?<!{letter} ){letter}++"
+    phrase_ahead = rf"(?=([{unspaced}]{{6}}|{pair}|{lone_word}))(?:[{unspaced}]|{letter}++)"
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(phrase_ahead), 1))

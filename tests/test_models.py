@@ -10,12 +10,12 @@ import pytest
 from leasemart.models.comment_status import STATUSES, comment_status_model, suggest_statuses
 from leasemart.models.deal_outlook import close_time_model, deal_win_model, predict_close_hours, score_win_probability
 from leasemart.models.lead_forecast import lead_volume_forecast
-from leasemart.models.loss_reasons import NO_REASON, loss_reason_topics
+from leasemart.models.loss_reasons import NO_TEXT, OTHER_REASON, loss_reason_topics
 from leasemart.models.staff_segments import SEGMENTS, SHARES, staff_work_segments
 from leasemart.models.training import LEAD_LABELS, QUALITY, load_model
 from leasemart.sql_specs import sql_spec
 from leasemart.storage.store import TableStore
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, rows_of
 from tests.extracts import at, read_rows, table
 
 
@@ -79,6 +79,20 @@ def test_the_status_model_labels_held_out_comments(spark, data_dir, tmp_path):
     assert set(suggested) <= set(STATUSES) and suggested[-1] == "lose"
 
 
+def test_the_status_model_learns_from_a_word_that_occurs_once(spark, extract):
+    # These remarks are made up for the test.
+    remarks = [*[(1, "note", "called again")] * 20, (2, "lose", "bankrupt"), (3, None, "Bankrupt!")]
+    comments = table("id deal_id status text", *((number, *remark) for number, remark in enumerate(remarks)))
+    predicted = comment_status_model(spark, extract(deal_comments=comments))
+    assert rows_of(predicted.where("label IS NULL"), "predicted_status") == [("lose",)]
+
+
+def test_the_forecast_uses_days_of_any_age(spark, extract):
+    leads = table("id created_at", *((day, at(24 * day)) for day in [*range(300, 1_100), 0, 1_500]))
+    days = lead_volume_forecast(spark, extract(leads=leads), half_life_days=2_000)
+    assert all(forecast > 0 for (forecast,) in rows_of(days, "forecast"))
+
+
 def test_the_forecast_beats_a_flat_mean(spark, data_dir, tmp_path):
     days = lead_volume_forecast(spark, data_dir / "sf0.1", tmp_path).toPandas().fillna({"source": "(null)"})
     leads = pd.DataFrame(read_rows(data_dir / "sf0.1", "leads")).fillna({"source": "(null)"})
@@ -117,6 +131,15 @@ def test_fewer_working_styles_than_segments_get_one_segment_each(spark, extract,
     assert len(styles) == len({segment for _, segment in styles}) == len(set(statuses))
 
 
+def loss_reasons_of(spark, extract, remarks: list[tuple]) -> dict[str, int]:
+    source_dir = extract(
+        leads=table("id category", (1, "food")),
+        deals=table("id lead_id", (1, 1)),
+        deal_comments=table("id deal_id status text", *((number, 1, *remark) for number, remark in enumerate(remarks))),
+    )
+    return dict(rows_of(loss_reason_topics(spark, source_dir).where("category = 'food'"), "reason", "n_comments"))
+
+
 def test_loss_reasons_leave_out_remarks_that_every_status_has(spark, extract):
     # These remarks are made up for the test.
     remarks = [
@@ -127,15 +150,22 @@ def test_loss_reasons_leave_out_remarks_that_every_status_has(spark, extract):
         ("lose", None),
         *[("note", "Call after lunch.")] * 40,
     ]
-    source_dir = extract(
-        leads=table("id category", (1, "food")),
-        deals=table("id lead_id", (1, 1)),
-        deal_comments=table("id deal_id status text", *((number, 1, *remark) for number, remark in enumerate(remarks))),
-    )
-    topics = rows_of(loss_reason_topics(spark, source_dir), "category", "reason", "n_comments")
-    assert_same_rows(
-        topics, [("food", "rent is too high", 6), ("food", "chose another site", 3), ("food", NO_REASON, 2)]
-    )
+    expected = {"rent is too high": 6, "chose another site": 3, OTHER_REASON: 1, NO_TEXT: 1}
+    assert loss_reasons_of(spark, extract, remarks) == expected
+
+
+def test_rare_unspaced_and_one_word_loss_reasons_are_found(spark, extract):
+    # These remarks are made up for the test.
+    remarks = [
+        *[("lose", "Rent is too high")] * 1_000,
+        *[("lose", "Owner moved abroad")] * 3,
+        *[("lose", "Bankrupt.")] * 3,
+        *[("lose", "ค่าเช่าแพงเกินไป")] * 3,
+        ("lose", "ลูกค้าบอกว่าแพงเกินไปมาก"),
+        *[("note", "Call after lunch")] * 9_000,
+    ]
+    expected = {"rent is too high": 1_000, "owner moved abroad": 3, "bankrupt": 3, "ค่าเช่าแพงเกินไป": 4}
+    assert loss_reasons_of(spark, extract, remarks) == expected
 
 
 @pytest.mark.parametrize(
