@@ -41,6 +41,17 @@ def covers_record(fields: Column, record: Column) -> Column:
     return (F.size(fields) > 0) & (F.octet_length(F.array_join(fields, ",")) == F.octet_length(record))
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a record that starts with this line goes on, because a quoted field is still open at its end."""
+    return line.contains('"') & ~covers_record(csv_fields(line), line)
+
+
+def runs_on(field: Column) -> Column:
+    """Whether a quoted field spans lines and has text after its closing quote, which then was another's opening one."""
+    spanning = r'\A"(?:[^"\n]++|"")*+\n(?:[^"]++|"")*+"(?s:.)'
+    return field.startswith('"') & field.rlike(spanning)
+
+
 def unquoted(field: Column) -> Column:
     """A CSV field's value: without its enclosing quotes, and with doubled quotes inside them single."""
     opening = rf"\A{_QUOTED}"

@@ -16,7 +16,7 @@ from leasemart.parallel import in_parallel
 from leasemart.plans.marts import LEAD_INSIGHT, MARTS, USER_PERFORMANCE, Mart
 from leasemart.schemas import FREE_TEXT_COLUMNS, LABEL_LENGTH, TEXT
 from leasemart.sources.crm import read_table
-from leasemart.sources.csv_uploads import bind_files, bind_records
+from leasemart.sources.csv_uploads import bind_records, read_file_records
 from leasemart.storage.scratch import Scratch
 from leasemart.storage.store import TableStore, open_store
 
@@ -66,7 +66,8 @@ def import_records(bound: DataFrame, mart: Mart, store: TableStore, scratch: Scr
 def import_files(paths: Sequence[str], mart: Mart, store: TableStore) -> DataFrame:
     """Replace a stored mart with CSV files, and return it."""
     with Scratch(store.spark) as scratch:
-        return import_records(bind_files(store.spark, paths, mart.schema.names), mart, store, scratch)
+        records = read_file_records(store.spark, paths, scratch)
+        return import_records(bind_records(records, mart.schema.names, scratch), mart, store, scratch)
 
 
 def import_uploads(uploads: DataFrame, mart: Mart, store: TableStore) -> DataFrame:

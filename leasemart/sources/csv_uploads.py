@@ -1,7 +1,8 @@
 """Uploaded CSV, bound to a mart's columns by header.
 
-Both readers give one row per record: `record_id`, which orders the records; `is_malformed`; and `values`, the record's
-text for each of the wanted columns. Unknown columns are ignored; absent columns and missing fields are null.
+Files are cut into raw records like those of the upload table, so that one set of rules reads both. Binding gives one
+row per record: `record_id`, which orders the records; `is_malformed`; and `values`, the record's text for each of the
+wanted columns. Unknown columns are ignored; absent columns and missing fields are null.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasemart.functions.parsing import covers_record, csv_fields, unquoted
+from leasemart.functions.parsing import covers_record, csv_fields, ends_in_quotes, runs_on, unquoted
+from leasemart.operators.hot_keys import SLICE
+from leasemart.operators.ordered import Running, along_slices, max_before, sum_before
 from leasemart.operators.shaping import union_all
 from leasemart.operators.sizing import broadcast_if_small, spread_if_small
 from leasemart.storage.scratch import Scratch
@@ -53,54 +56,79 @@ def bind_records(records: DataFrame, columns: Sequence[str], scratch: Scratch) -
     )
     fields, text = F.col("fields"), F.col("record_text")
     picked = F.transform("places", lambda place: F.get(fields, place.cast("int")))
+    swallows_records = text.contains("\n") & F.exists(fields, runs_on)
+    is_malformed = ~covers_record(fields, text) | (F.size(fields) > F.col("n_names")) | swallows_records
     return (
         spread_if_small(records, "record_id")
         .join(broadcast_if_small(layouts), "header_line")
         .withColumn("fields", csv_fields(text))
         .select(
             "record_id",
-            (~covers_record(fields, text) | (F.size(fields) > F.col("n_names"))).alias("is_malformed"),
+            is_malformed.alias("is_malformed"),
             F.transform(F.transform(picked, unquoted), _null_if_missing).alias("values"),
         )
     )
 
 
-def bind_files(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Read CSV files in the given order. A path may be a folder if all its files have the same header.
+def read_file_records(spark: SparkSession, paths: Sequence[str], scratch: Scratch) -> DataFrame:
+    """The raw records of CSV files, or of folders of them, in the given order and each with its own file's header.
 
-    Fields may hold quoted line breaks, so files are read in parallel but not split.
+    A large file is split between tasks although its fields may hold line breaks. Blank lines are skipped. A file that
+    ends inside a quoted field is refused whole, as that field would hide any number of records.
     """
-    _refuse_unpaired_quotes(spark, paths)
-
-    def bind(path_no: int, path: str) -> DataFrame:
-        options = {"multiLine": True, "escape": '"'}
-        header = spark.read.csv(path, **options).first()
-        if header is None:
-            raise ValueError(f"{path} has no header")
-        fields = [f"field_{place}" for place in range(len(header))]
-        schema = ", ".join(f"{name} string" for name in (*fields, "surplus"))
-        picked = [F.col(fields[header.index(name)]) if name in tuple(header) else F.lit(None) for name in columns]
-        position = F.monotonically_increasing_id().alias("position")
-        return spark.read.csv(path, schema, header=True, **options).select(
-            F.struct(F.lit(path_no).alias("path_no"), "_metadata.file_path", position).alias("record_id"),
-            F.isnotnull("surplus").alias("is_malformed"),
-            F.transform(F.array(*picked).cast("array<string>"), _null_if_missing).alias("values"),
-        )
-
-    return union_all(bind(path_no, str(path)) for path_no, path in enumerate(paths))
+    lines = _lines_of_records(union_all(_lines(spark, number, path) for number, path in enumerate(paths)), scratch)
+    unclosed = lines.groupBy("file").agg(F.max_by("goes_on", "line_no").alias("goes_on")).where("goes_on").first()
+    if unclosed:
+        raise ValueError(f"{unclosed.file.file_path} has an unpaired quote")
+
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n")
+    records = scratch.keep(
+        lines.groupBy("file", "position")
+        .agg(F.regexp_replace(text, r"\r\z", "").alias("record_text"))
+        .where(F.col("record_text") != "")
+    )
+    header = F.min("position").alias("header_position"), F.min_by("record_text", "position").alias("header_line")
+    headers = scratch.keep(records.groupBy("file").agg(*header))
+    headless = set(range(len(paths))) - {number for (number,) in headers.select("file.path_no").distinct().collect()}
+    if headless:
+        raise ValueError(f"{paths[min(headless)]} has no header")
+    return (
+        records.join(broadcast_if_small(headers), "file")
+        .where(F.col("position") > F.col("header_position"))
+        .select(F.struct("file.*", "position").alias("record_id"), "header_line", "record_text")
+    )
 
 
-def _refuse_unpaired_quotes(spark: SparkSession, paths: Sequence[str]) -> None:
-    """In a file, a quote that never closes would silently swallow the records after it."""
-    broken = (
-        spark.read.text([str(path) for path in paths])
-        .groupBy("_metadata.file_path")
-        .agg(F.sum(F.regexp_count("value", F.lit('"'))).alias("n_quotes"))
-        .where(F.col("n_quotes").bitwiseAND(1) == 1)
-        .first()
+def _lines(spark: SparkSession, path_no: int, path: str) -> DataFrame:
+    """Each line, and whether it ends in a quoted field if it starts outside of one, and if it starts inside."""
+    return spark.read.text(str(path), lineSep="\n").select(
+        F.struct(F.lit(path_no).alias("path_no"), "_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_in_block"),
+        "value",
+        ends_in_quotes(F.col("value")).alias("opens"),
+        ends_in_quotes(F.concat(F.lit('"'), "value")).alias("stays_open"),
     )
-    if broken:
-        raise ValueError(f"{broken.file_path} has an unpaired quote")
+
+
+def _lines_of_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add whether each line's record `goes_on` after it, and that record's `position` in the file.
+
+    A line either ends the same way however it starts, or keeps the state, or flips it. The state after any line thus
+    follows from the last line of the first kind and the number of flips since, and both are running aggregates.
+    """
+
+    def run_along(table: DataFrame, **columns: Running) -> DataFrame:
+        return along_slices(table.withColumn(SLICE, F.col("block")), ["file"], "line_no", **columns)
+
+    opens, stays_open, n_flips = F.col("opens"), F.col("stays_open"), F.col("n_flips")
+    lines = scratch.keep(lines.withColumn("line_no", F.struct("block", "line_in_block")))
+    lines = scratch.replace(lines, run_along(lines, n_flips=sum_before((opens & ~stays_open).cast("int"))))
+    decisive = F.when(opens == stays_open, F.struct("line_no", (opens.cast("int") + n_flips).alias("parity")))
+    starts_inside = (F.zeroifnull("decided.parity") + n_flips) % 2 == 1
+    goes_on = F.when(starts_inside, stays_open).otherwise(opens)
+    lines = scratch.replace(lines, run_along(lines, decided=max_before(decisive)).withColumn("goes_on", goes_on))
+    return run_along(lines, position=sum_before((~F.col("goes_on")).cast("int")))
 
 
 def _null_if_missing(value: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import re
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
@@ -157,3 +158,46 @@ def test_a_file_with_an_unclosed_quote_is_refused_and_the_mart_stays(spark, tmp_
     with pytest.raises(ValueError, match="upload.csv has an unpaired quote"):
         import_files([upload], LEAD_INSIGHT, store)
     assert rows_of(store.read(LEAD_INSIGHT.name), "text") == [("old",)]
+
+
+def import_folder(spark, folder, **contents: str) -> tuple[list[tuple], list[tuple]]:
+    """The kept rows, and the reason and first field of each refused record."""
+    (folder / "upload").mkdir()
+    for name, content in contents.items():
+        (folder / "upload" / f"{name}.csv").write_bytes(content.encode())
+    store = TableStore(spark, folder / "marts")
+    kept = import_files([folder / "upload"], LEAD_INSIGHT, store)
+    refused = store.read(rejects_table(LEAD_INSIGHT)).selectExpr("reason", "values[0]")
+    return rows_of(kept, "id", "lead_id", "text"), rows_of(refused)
+
+
+def test_hand_kept_files_follow_the_rules_of_uploaded_records(spark, tmp_path):
+    kept, refused = import_folder(
+        spark,
+        tmp_path,
+        plain="id,lead_id\n1,100\n3,300,,extra\n",
+        swapped="\ufefflead_id,id\r\n\r\n200,2\r\n",
+        inch='id,text\n4,5" pipe',
+        two_unclosed='id,text\n5,"open\n6,swallowed\n7,"open again\n8,fine\n',
+    )
+    assert kept == [(1, 100, None), (2, 200, None), (4, None, '5" pipe'), (8, None, "fine")]
+    assert refused == [("malformed", "3"), ("malformed", "5")]
+
+
+def test_a_file_is_split_between_tasks_even_inside_quoted_fields(spark, tmp_path):
+    generator, characters = random.Random(1), ['"', ",", "\n", "\r\n", "a"]
+    texts = ["".join(generator.choices(characters, k=generator.choice([1, 5, 300]))) for _ in range(90)]
+    rows = [(number, number, text) for number, text in enumerate(texts)]
+    content = io.StringIO()
+    csv.writer(content).writerows([("before", "id", "lead_id", "text"), *((row[2], *row) for row in rows)])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    session.conf.set("spark.sql.files.maxPartitionNum", 8)
+    kept, refused = import_folder(session, tmp_path, large=content.getvalue())
+    assert_same_rows(kept, rows)
+    assert not refused
+
+
+def test_a_file_without_a_header_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="has no header"):
+        import_folder(spark, tmp_path, blank="\n")
