@@ -17,10 +17,13 @@ UNREADABLE_HISTORIES = "unreadable_state_flows"
 def read_state_histories(deals: DataFrame) -> DataFrame:
     """Each deal that has `state_flows`, with either `entries`, its states and their times, or the unreadable text."""
     # Spark's parser ignores what follows a value and accepts one object for an array. Inside an object it does neither.
-    document = F.concat(F.lit('{"entries":'), "state_flows", F.lit(',"complete":true}'))
+    # The text can't close that object itself, since it can't hold its own digest, and any key that it adds is counted.
+    digest = F.sha2("state_flows", 256)
+    document = F.concat(F.lit('{"entries":'), "state_flows", F.lit(',"seal":"'), digest, F.lit('"}'))
+    is_whole = (F.col("seal") == digest) & (F.size(F.json_object_keys(document)) == 2)
     parsed = F.from_json(
         document,
-        "entries array<struct<state: int, at: string>>, complete boolean",
+        "entries array<struct<state: int, at: string>>, seal string",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
 
@@ -34,7 +37,7 @@ def read_state_histories(deals: DataFrame) -> DataFrame:
         spread_if_small(deals.dropna(subset="state_flows"), "deal_id")
         .select("deal_id", "state_flows", F.inline(F.array(parsed)))
         .withColumn("entries", F.transform("entries", typed))
-        .withColumn("entries", F.when(F.col("complete") & F.forall("entries", is_valid), F.col("entries")))
+        .withColumn("entries", F.when(is_whole & F.forall("entries", is_valid), F.col("entries")))
         .select("deal_id", "entries", F.when(F.isnull("entries"), F.col("state_flows")).alias("state_flows"))
     )
 

@@ -122,6 +122,10 @@ def test_only_whole_and_strict_state_histories_are_read(spark, extract, tmp_path
         first,
         f"[{first},{second}",
         f"[{first},{second}] and more",
+        f'[{first},{second}],"x":1',
+        f'[{first},{second}],"complete":true}} junk',
+        f'[{first},{second}],"seal":"0"}} junk',
+        f'[],"entries":[{first},{second}]',
         f"[{first},{second},null]",
         f"[{first},{second},7]",
         f"[{first},{second}]".replace('"', "'"),
