@@ -45,12 +45,6 @@ def staffing(crm: Crm) -> DataFrame:
     return for_unclaimed.unionByName(for_claimed, allowMissingColumns=True)
 
 
-def with_task_counts(rows: DataFrame, crm: Crm) -> DataFrame:
-    """Add `n_tasks`, the number of tasks ever assigned to the row's group."""
-    counts = crm.tasks.groupBy(F.col("assigned_group").alias("group_id")).agg(F.count("*").alias("n_tasks"))
-    return rows.join(counts, "group_id", "left").select(*rows.columns, F.zeroifnull("n_tasks").alias("n_tasks"))
-
-
 def distinct_members(crm: Crm) -> DataFrame:
     """Each group's members, once each, with the date on which they were last active."""
     entries = roster_entries(crm).where(F.isnotnull("user_id"))

@@ -16,7 +16,6 @@ from leasemart.plans.rosters import (
     memberships,
     roster_entries,
     roster_lists,
-    with_task_counts,
 )
 from leasemart.plans.user_performance import current_activity, with_group_malls, with_staffing, with_user_profiles
 from leasemart.sources.crm import read_crm
@@ -85,22 +84,19 @@ def attach_close_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def user_memberships(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each user with their access rows, and the number of tasks that each one gives them access to."""
-    crm = read_crm(spark, source_dir)
-    return with_task_counts(memberships(crm).select("user_id", "role", "access_id", "group_id"), crm)
+    """Each user with their access rows."""
+    return memberships(read_crm(spark, source_dir)).select("user_id", "role", "access_id", "group_id")
 
 
 def group_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each group with its number of tasks and the users who have access to it, managers included."""
-    crm = read_crm(spark, source_dir)
-    members = groups_with_users(crm).select("group_id", *GROUP_COLUMNS, "access_id", "user_id", "role")
-    return with_task_counts(members, crm)
+    """Each group with the users who have access to it, managers included."""
+    members = groups_with_users(read_crm(spark, source_dir))
+    return members.select("group_id", *GROUP_COLUMNS, "access_id", "user_id", "role")
 
 
 def group_roster(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per group with its number of tasks, and its members in five aligned lists written as JSON."""
-    crm = read_crm(spark, source_dir)
-    return with_task_counts(roster_lists(crm).withColumns({name: F.to_json(name) for name in MEMBER_COLUMNS}), crm)
+    """One row per group, with its members in five aligned lists written as JSON."""
+    return roster_lists(read_crm(spark, source_dir)).withColumns({name: F.to_json(name) for name in MEMBER_COLUMNS})
 
 
 def task_rosters(spark: SparkSession, source_dir: str) -> DataFrame:
