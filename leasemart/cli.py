@@ -14,6 +14,7 @@ from leasemart.jobs.snapshot import MANIFEST, latest_snapshot_dir, take_snapshot
 from leasemart.plans.marts import MARTS
 from leasemart.session import build_session
 from leasemart.settings import Settings, load_settings
+from leasemart.storage.folders import prepare_shared_folder
 from leasemart.storage.store import TableStore, publish_table
 from leasemart.streaming.comment_mirror import follow_comments
 from leasemart.streaming.contact_alerts import follow_contact_alerts
@@ -44,7 +45,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("leasemart").setLevel(logging.INFO)
     settings = load_settings(options.settings)
-    options.command(SparkSession.getActiveSession() or build_session(settings.spark), settings, options)
+    spark = SparkSession.getActiveSession() or build_session(settings.spark)
+    prepare_shared_folder(spark, f"{settings.target_dir}/scratch")
+    options.command(spark, settings, options)
 
 
 def _refresh(spark: SparkSession, settings: Settings, _options: Namespace) -> None:
@@ -60,13 +63,23 @@ def _poll(spark: SparkSession, settings: Settings, options: Namespace) -> None:
 def _follow(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Run a streaming job on the files that arrive in an inbox, keeping its tables in <target_dir>/live/<job>."""
     start, tables = STREAMS[options.job]
+    warehouse = settings.open_warehouse(spark)
+    store = warehouse.live_store(options.job)
     arguments = {"every_seconds": None if options.once else options.pause}
     if _takes(start, "source_dir"):
-        if settings.source_dir is None:
-            raise SystemExit(f"{options.job} needs source_dir: the extract that the stream starts from")
-        arguments["source_dir"] = settings.source_dir
+        arguments["source_dir"] = settings.source_dir or _starting_snapshot(settings, store)
+    if _takes(start, "warehouse"):
+        arguments |= {"warehouse": warehouse, "serve_every": options.serve_every}
     streams = [read_inbox(spark, options.inbox, table, options.max_bytes_per_batch) for table in tables]
-    start(*streams, TableStore(spark, f"{settings.target_dir}/live/{options.job}"), **arguments).awaitTermination()
+    start(*streams, store, **arguments).awaitTermination()
+
+
+def _starting_snapshot(settings: Settings, store: TableStore) -> str:
+    """The extract of the source database that a stream starts from. It is taken on the job's first start only."""
+    snapshots = TableStore(store.spark, store.folder.path_of("snapshot"))
+    if not snapshots.current().number:
+        take_snapshot(settings.open_source(store.spark), snapshots, with_manifest=False)
+    return latest_snapshot_dir(snapshots)
 
 
 def _snapshot(spark: SparkSession, settings: Settings, _options: Namespace) -> None:
@@ -143,6 +156,7 @@ def _parser() -> ArgumentParser:
     following.add_argument("--pause", type=float, default=DEFAULT_PAUSE_SECONDS, help="seconds between batches")
     following.add_argument("--once", action="store_true", help="stop when the files present are used up")
     following.add_argument("--max-bytes-per-batch", type=int, help="split a backlog into batches of this size")
+    following.add_argument("--serve-every", type=int, default=1, help="serve the marts after every so many batches")
 
     queries = library_queries()
     listing = "\n".join(f"  {name}: {query.__doc__.splitlines()[0]}" for name, query in queries.items())

@@ -1,5 +1,6 @@
 """Narrow large tables to a set of keys."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,23 +10,22 @@ from leasemart.storage.scratch import Scratch
 
 
 class KeySet:
-    """The distinct non-null ids in a one-column DataFrame, computed and counted once for any number of lookups."""
+    """The distinct non-null ids in a one-column DataFrame, computed and counted once for any number of lookups.
+
+    If they are few enough to broadcast, `ascending` lists them, so that a reader can choose its files; else it is None.
+    """
 
     def __init__(self, ids: DataFrame, scratch: Scratch, max_broadcast: int = MAX_BROADCAST_IDS):
         self.ids = scratch.keep(ids.dropna().distinct())
-        (column,) = ids.columns
-        self.size, self._lowest, self._highest = self.ids.agg(F.count("*"), F.min(column), F.max(column)).first()
-        self._fits_broadcast = self.size <= max_broadcast
+        self.size = self.ids.count()
+        self.ascending = np.sort(self.ids.toArrow()[0].to_numpy()) if self.size <= max_broadcast else None
 
     def restrict(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose `column` is in the set. They are shuffled only if the set is too large to broadcast.
-
-        The set's range goes to the scan, which skips the row groups outside it.
-        """
-        in_range, ids = rows.where(F.col(column).between(self._lowest, self._highest)), self.ids.toDF(column)
-        if self._fits_broadcast:
-            kept = in_range.join(F.broadcast(ids), column, "left_semi")
+        """The rows whose `column` is in the set. They are shuffled only if the set is too large to broadcast."""
+        ids = self.ids.toDF(column)
+        if self.ascending is not None:
+            kept = rows.join(F.broadcast(ids), column, "left_semi")
         else:
             all_ids = F.struct(*(name for name, kind in rows.dtypes if kind == "bigint"))
-            kept = join_children(ids, in_range, column, child_id=all_ids)
+            kept = join_children(ids, rows, column, child_id=all_ids)
         return kept.select(*rows.columns)

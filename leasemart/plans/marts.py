@@ -19,7 +19,8 @@ class Mart:
     """A reporting table.
 
     `build` derives its rows, and `build_for_load` the same rows with all columns of `row_order`, by which the stored
-    table is numbered. `hours` are its response times; `logged_tables` its inputs that the change log covers.
+    table is numbered. A merge replaces the rows of one `patch_key` together. `hours` are its response times;
+    `logged_tables` its inputs that the change log covers.
     """
 
     name: str
@@ -27,6 +28,7 @@ class Mart:
     build: Callable[[Crm], DataFrame]
     build_for_load: Callable[[Crm], DataFrame]
     row_order: tuple[str, ...]
+    patch_key: tuple[str, ...]
     hours: tuple[str, ...]
     logged_tables: tuple[str, ...]
 
@@ -37,6 +39,7 @@ LEAD_INSIGHT = Mart(
     build=build_lead_insight,
     build_for_load=build_lead_insight,
     row_order=DEAL_KEY,
+    patch_key=DEAL_KEY,
     hours=DEAL_HOURS,
     logged_tables=("leads", "deals", "deal_tasks", "deal_comments"),
 )
@@ -47,6 +50,7 @@ USER_PERFORMANCE = Mart(
     build=build_user_performance,
     build_for_load=staffed_activity,
     row_order=(*DEAL_KEY, "deal_comment_id", "mall_id", "deal_comment_user_id"),
+    patch_key=(*DEAL_KEY, "deal_comment_id"),
     hours=TASK_HOURS,
     logged_tables=("leads", "deals", "deal_tasks", "deal_comments", "user_access"),
 )

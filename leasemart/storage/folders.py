@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -25,9 +26,13 @@ class Folder:
         """The full path of an entry. A name that is a full path already stays as it is."""
         return self._entry(name).toString()
 
+    def has(self, name: str) -> bool:
+        """Whether the entry exists."""
+        return self._files.exists(self._entry(name))
+
     def names(self, name: str = ".") -> list[str]:
         """The sorted entries of this folder or of one below it; none if it doesn't exist."""
-        if not self._files.exists(self._entry(name)):
+        if not self.has(name):
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._entry(name)))
 
@@ -62,7 +67,7 @@ class Folder:
 
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry without ever replacing another."""
-        if self._files.exists(self._entry(new_name)):
+        if self.has(new_name):
             raise FileExistsError(self.path_of(new_name))
         if not self._files.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"could not move {self.path_of(name)} to {self.path_of(new_name)}")
@@ -95,14 +100,17 @@ def unique_name(label: str) -> str:
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor reaches. Only a single-process session may fall back on a temporary one."""
-    context = spark.sparkContext
-    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not path:
-        if not is_single_process(spark):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="leasemart-"))
-        path = context.getCheckpointDir()
-    return Folder(spark, path)
+    path = _configured_shared_path(spark)
+    if not path and not is_single_process(spark):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return Folder(spark, path or _temporary_path())
+
+
+def prepare_shared_folder(spark: SparkSession, default_path: str) -> None:
+    """Create the shared folder, at `default_path` unless the session names one, so that a bad one fails at once."""
+    if not _configured_shared_path(spark):
+        spark.sparkContext.setCheckpointDir(Folder(spark, default_path).path)
+    shared_folder(spark).make()
 
 
 def output_path(spark: SparkSession, output_dir: str | None, label: str) -> str:
@@ -110,5 +118,14 @@ def output_path(spark: SparkSession, output_dir: str | None, label: str) -> str:
     return str(output_dir) if output_dir else shared_folder(spark).path_of(unique_name(label))
 
 
+def _configured_shared_path(spark: SparkSession) -> str | None:
+    return spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+
+
+@cache
+def _temporary_path() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='leasemart-')}"
+
+
 def _hadoop_settings(spark: SparkSession):
     return spark._jsparkSession.sessionState().newHadoopConf()

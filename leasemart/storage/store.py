@@ -9,14 +9,16 @@ import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leasemart.operators.key_sets import KeySet
 from leasemart.operators.shaping import conform
 from leasemart.operators.sizing import broadcast_if_few
+from leasemart.storage.clustering import paths_holding, write_clustered
 from leasemart.storage.folders import Folder, output_path, unique_name
 
 RELEASES = "releases"
@@ -38,6 +40,7 @@ class _Table:
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     n_patched_keys: int = 0
+    clustered_by: list[str] = field(default_factory=list)
 
     @property
     def patch_schema(self) -> StructType:
@@ -68,9 +71,16 @@ class Release:
         if name not in self:
             raise KeyError(f"no table {name} in {self._folder.path}")
         table = self._tables[name]
-        if table.patches:
-            return _live(self._newest_rows(table, table.base + table.patches))
-        return self._scan(StructType.fromJson(table.schema), table.base)
+        return self._live_rows(table, table.base + table.patches)
+
+    def look_up(self, name: str, column: str, keys: KeySet) -> DataFrame:
+        """The rows of a table with these ids in `column`. If it is clustered by them, other files stay closed."""
+        table = self._tables[name]
+        paths = table.base + table.patches
+        if keys.ascending is not None:
+            folders = [Folder(self.spark, self._folder.path_of(folder)) for folder in paths]
+            paths = [path for folder in folders for path in paths_holding(folder, column, keys.ascending)]
+        return keys.restrict(self._live_rows(table, paths), column)
 
     def location(self, name: str) -> str:
         """The one folder of plain Parquet files that holds a table without patches."""
@@ -90,6 +100,11 @@ class Release:
             return conform(self.spark.range(0).drop("id"), schema)
         return self.spark.read.schema(schema).parquet(*map(self._folder.path_of, folders))
 
+    def _live_rows(self, table: _Table, paths: Sequence[str]) -> DataFrame:
+        if table.patches:
+            return _live(self._newest_rows(table, paths))
+        return self._scan(StructType.fromJson(table.schema), paths)
+
     def _newest_rows(self, table: _Table, folders: Sequence[str]) -> DataFrame:
         patches = self._scan(table.patch_schema, table.patches)
         patched = patches.groupBy(table.key).agg(F.max(_RELEASE_NO).alias(_RELEASE_NO))
@@ -104,18 +119,15 @@ class Draft(Release):
 
     def __init__(self, spark: SparkSession, folder: Folder):
         super().__init__(spark, folder)
+        self.before = Release(spark, folder)
         self.number += 1
         self.name = unique_name(f"{self.number:08d}")
         self.file = f"{RELEASES}/{self.number:012d}.json"
         self.written: list[str] = []
 
-    def create(self, name: str, schema: StructType) -> None:
+    def create(self, name: str, schema: StructType, clustered_by: Sequence[str] = ()) -> None:
         """Add an empty table, unless one of that name exists."""
-        self._tables.setdefault(name, _Table(schema.jsonValue()))
-
-    def adopt(self, name: str, schema: StructType, path: str) -> None:
-        """Start a table from Parquet data that lies elsewhere and will not change, without copying it."""
-        self._tables[name] = _Table(schema.jsonValue(), [Folder(self.spark, path).path])
+        self._tables.setdefault(name, _Table(schema.jsonValue(), clustered_by=list(clustered_by)))
 
     def truncate(self, name: str) -> None:
         """Empty a table and keep its columns."""
@@ -125,9 +137,13 @@ class Draft(Release):
         """Leave a table out of this release, if it exists."""
         self._tables.pop(name, None)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make these rows the table's whole content, and return them as read back."""
-        self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows)])
+    def replace(self, name: str, rows: DataFrame, clustered_by: Sequence[str] = ()) -> DataFrame:
+        """Make these rows the table's whole content, and return them as read back.
+
+        A table that is looked up by id columns should be `clustered_by` them, the most important first.
+        """
+        base = self._write(name, rows, clustered_by)
+        self._tables[name] = _Table(rows.schema.jsonValue(), [base], clustered_by=list(clustered_by))
         return self.read(name)
 
     def upsert(
@@ -150,8 +166,8 @@ class Draft(Release):
         if n_keys is None:
             n_keys = self._count_keys(old, patch, key)
         if n_keys:
-            patches = [*old.patches, patch]
-            self._tables[name] = _Table(old.schema, old.base, patches, list(key), old.n_patched_keys + n_keys)
+            n_keys += old.n_patched_keys
+            self._tables[name] = replace(old, patches=[*old.patches, patch], key=list(key), n_patched_keys=n_keys)
         return _live(self._scan(old.patch_schema, [patch]))
 
     def to_json(self) -> str:
@@ -164,21 +180,24 @@ class Draft(Release):
         table = self._tables[name]
         base_size, patch_size = (sum(map(self._folder.size_of, part)) for part in (table.base, table.patches))
         if patch_size >= REWRITE_SHARE * base_size:
-            self.replace(name, self.read(name))
+            self.replace(name, self.read(name), table.clustered_by)
         else:
-            merged = self._write(name, self._newest_rows(table, table.patches))
+            merged = self._write(name, self._newest_rows(table, table.patches), table.clustered_by)
             n_keys = self._count_keys(table, merged, table.key)
-            self._tables[name] = _Table(table.schema, table.base, [merged], table.key, n_keys)
+            self._tables[name] = replace(table, patches=[merged], n_patched_keys=n_keys)
 
     def _count_keys(self, table: _Table, patch: str, key: Sequence[str]) -> int:
         return self._scan(table.patch_schema, [patch]).select(*key).distinct().count()
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, clustered_by: Sequence[str] = ()) -> str:
         folder = f"{self.name}/{name}.parquet"
         if folder in self.written:
             folder = f"{self.name}/{unique_name(name)}.parquet"
         self.written.append(folder)
-        rows.write.parquet(self._folder.path_of(folder))
+        if clustered_by:
+            write_clustered(rows, clustered_by, Folder(self.spark, self._folder.path_of(folder)))
+        else:
+            rows.write.parquet(self._folder.path_of(folder))
         return folder
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leasemart.jobs.replica import copy_for_lookups
 from leasemart.operators.key_sets import KeySet
 from leasemart.plans.deals import with_history
 from leasemart.sources.crm import Crm, read_crm
@@ -25,25 +26,12 @@ def follow_deal_milestones(
     comments: DataFrame, store: TableStore, source_dir: str, every_seconds: float | None = None
 ) -> StreamingQuery:
     """Keep one row per deal of an extract. A late comment that stands earlier in the history takes a milestone over."""
-    crm = read_crm(store.spark, source_dir)
-
-    def apply_batch(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
-        deals = KeySet(batch.select("deal_id"), scratch)
-        commented_part = {
-            "deal_comments": batch,
-            "deal_tasks": deals.restrict(crm.table("deal_tasks"), "deal_id"),
-            "deals": deals.restrict(crm.table("deals"), "id"),
-        }
-        merged = (
-            _milestones(crm.replacing(commented_part))
-            .unionByName(deals.restrict(draft.read(DEAL_MILESTONES), "deal_id"))
-            .groupBy("deal_id")
-            .agg(F.sum("n_comments").alias("n_comments"), *_earliest(_CONTACT), *_earliest(_CLOSE))
-        )
-        draft.upsert(DEAL_MILESTONES, merged, ["deal_id"])
-
-    store.create({DEAL_MILESTONES: _milestones(crm).schema})
-    return start_stream(comments, store, apply_batch, every_seconds)
+    if DEAL_MILESTONES not in store.current():
+        crm = read_crm(store.spark, source_dir)
+        with store.publishing() as draft:
+            copy_for_lookups(draft, crm, ["deals", "deal_tasks"])
+            draft.create(DEAL_MILESTONES, _milestones(crm).schema, clustered_by=["deal_id"])
+    return start_stream(comments, store, _update_milestones, every_seconds)
 
 
 def stream_deal_milestones(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,6 +49,22 @@ def stream_deal_milestones(spark: SparkSession, source_dir: str, output_dir: str
     )
 
 
+def _update_milestones(draft: Draft, comments: DataFrame, scratch: Scratch) -> None:
+    deals = KeySet(comments.select("deal_id"), scratch)
+    commented_part = {
+        "deal_comments": comments,
+        "deal_tasks": draft.look_up("deal_tasks", "deal_id", deals),
+        "deals": draft.look_up("deals", "id", deals),
+    }
+    merged = (
+        _milestones(Crm.of(commented_part))
+        .unionByName(draft.look_up(DEAL_MILESTONES, "deal_id", deals))
+        .groupBy("deal_id")
+        .agg(F.sum("n_comments").alias("n_comments"), *_earliest(_CONTACT), *_earliest(_CLOSE))
+    )
+    draft.upsert(DEAL_MILESTONES, merged, ["deal_id"])
+
+
 def _milestones(crm: Crm) -> DataFrame:
     commented = with_history(crm.deals, crm).where(F.col("n_comments") > 0)
     return commented.select("deal_id", "n_comments", *_CONTACT, *_CLOSE)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leasemart.functions.statuses import ACTIVE, has_task_status, is_unclaimed
-from leasemart.jobs.replica import adopt_tables, merge_changes
+from leasemart.jobs.replica import copy_for_lookups, merge_changes
+from leasemart.operators.diff import changed_groups
 from leasemart.operators.key_sets import KeySet
-from leasemart.plans.deals import latest_tasks
-from leasemart.sources.crm import Crm
+from leasemart.plans.deals import ABOVE_ALL_IDS, latest_tasks
+from leasemart.sources.crm import Crm, read_crm
 from leasemart.storage.scratch import Scratch
 from leasemart.storage.store import Draft, TableStore, open_store
 from leasemart.streaming.backfill import replay
@@ -27,12 +28,13 @@ def follow_group_queues(
     """Start from the tasks of an extract, and after each batch pick the current task again for the deals it touched.
 
     Deleting a deal's latest task brings back the one before, so the job follows all tasks, not only the queued ones.
+    Only the groups that gain or lose a queued task are counted again.
     """
     if GROUP_QUEUES not in store.current():
         with store.publishing() as draft:
-            adopt_tables(draft, source_dir, [TASKS])
-            draft.replace(QUEUED_TASKS, _queued(draft.read(TASKS)))
-            _count_queues(draft)
+            copy_for_lookups(draft, read_crm(store.spark, source_dir), [TASKS])
+            queued = draft.replace(QUEUED_TASKS, _queued(draft.read(TASKS)), clustered_by=["queue", "deal_id"])
+            draft.replace(GROUP_QUEUES, _count_queues(queued))
     return start_stream(changes.where(F.col("table_name") == TASKS), store, _update_queues, every_seconds)
 
 
@@ -44,29 +46,31 @@ def stream_group_queues(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def _update_queues(draft: Draft, changes: DataFrame, scratch: Scratch) -> None:
-    before = draft.read(TASKS)
-    deals = KeySet(merge_changes(draft, changes, [TASKS], scratch).parents(TASKS, before, "deal_id"), scratch)
-    queued = _queued(deals.restrict(draft.read(TASKS), "deal_id"))
-    draft.upsert(QUEUED_TASKS, queued, ["deal_id"], clear=deals.ids, n_keys=deals.size)
-    _count_queues(draft)
+    deals = KeySet(merge_changes(draft, changes, [TASKS], scratch).parents(TASKS, draft.before, "deal_id"), scratch)
+    former, current = (_queued(release.look_up(TASKS, "deal_id", deals)) for release in (draft.before, draft))
+    current = draft.upsert(QUEUED_TASKS, current, ["deal_id"], clear=deals.ids, n_keys=deals.size)
+    queues = KeySet(changed_groups(former, current, ["queue"]).select("queue"), scratch)
+    groups = queues.ids.select(F.nullif("queue", F.lit(ABOVE_ALL_IDS)).alias("group_id"))
+    counts = _count_queues(draft.look_up(QUEUED_TASKS, "queue", queues))
+    draft.upsert(GROUP_QUEUES, counts, ["group_id"], clear=groups, n_keys=queues.size)
 
 
 def _queued(tasks: DataFrame) -> DataFrame:
+    """Each deal's current task if it is active. `queue` is its group's id, or a stand-in that can be looked up."""
     active = latest_tasks(Crm.of({TASKS: tasks})).where(has_task_status(ACTIVE))
     return active.select(
-        "deal_id", F.col("assigned_group").alias("group_id"), is_unclaimed().alias("is_unclaimed"), "task_created_at"
+        "deal_id",
+        F.col("assigned_group").alias("group_id"),
+        F.coalesce("assigned_group", F.lit(ABOVE_ALL_IDS)).alias("queue"),
+        is_unclaimed().alias("is_unclaimed"),
+        "task_created_at",
     )
 
 
-def _count_queues(draft: Draft) -> None:
+def _count_queues(queued: DataFrame) -> DataFrame:
     unclaimed = F.col("is_unclaimed")
-    queues = (
-        draft.read(QUEUED_TASKS)
-        .groupBy("group_id")
-        .agg(
-            F.count_if(unclaimed).alias("n_unclaimed"),
-            F.count_if(~unclaimed).alias("n_claimed"),
-            F.min(F.when(unclaimed, F.col("task_created_at"))).alias("oldest_unclaimed_at"),
-        )
+    return queued.groupBy("group_id").agg(
+        F.count_if(unclaimed).alias("n_unclaimed"),
+        F.count_if(~unclaimed).alias("n_claimed"),
+        F.min(F.when(unclaimed, F.col("task_created_at"))).alias("oldest_unclaimed_at"),
     )
-    draft.replace(GROUP_QUEUES, queues)

@@ -102,6 +102,7 @@ def test_the_command_line_administers_the_marts(spark, command, tmp_path):
         return sizes
 
     (tmp_path / "upload.csv").write_text("lead_id\n1\n2\n")
+    assert sizes_after("truncate") == [0, 0]
     assert sizes_after("reset") == [0, 0]
     assert sizes_after("poll", "--last-cycle", 1) == [5, 9]
     assert sizes_after("create") == [5, 9]
@@ -116,7 +117,7 @@ def test_the_command_line_administers_the_marts(spark, command, tmp_path):
 def test_the_command_line_runs_streams_and_queries(spark, command, tmp_path):
     write_rows(tmp_path / "inbox/source_changes/first.parquet", "source_changes", [change(1, "leads", "delete", 3)])
     command("follow", "marts", tmp_path / "inbox", "--once")
-    assert stored_sizes(spark, tmp_path / "warehouse/live/marts") == [2, 4]
+    assert stored_sizes(spark, tmp_path / "warehouse") == [spark.table(mart.name).count() for mart in MARTS] == [2, 4]
 
     command("run", "tasks_per_deal")
     command("snapshot")
@@ -125,6 +126,16 @@ def test_the_command_line_runs_streams_and_queries(spark, command, tmp_path):
     assert rows_of(stored) == rows_of(of_snapshot) == [(10, 2), (30, 2), (31, 1), (32, 0)]
 
 
+def test_a_stream_on_a_source_database_starts_from_one_snapshot(spark, extract, tmp_path, monkeypatch):
+    unread = [read_crm(spark, extract(**traced_tables()))]
+    monkeypatch.setattr("leasemart.settings.read_database_crm", lambda *_: unread.pop())
+    settings = {"source_database": {"url": "jdbc:mysql://made-up.example.com/crm"}, "target_dir": str(tmp_path)}
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    for _ in range(2):
+        main(["--settings", str(tmp_path / "settings.json"), "follow", "comments", str(tmp_path / "inbox"), "--once"])
+    assert TableStore(spark, tmp_path / "live/comments").read("deal_comments").count() == 7
+
+
 @pytest.mark.parametrize("job", [name for name in STREAMS if name != "marts"])
 def test_the_command_line_starts_every_stream_on_an_empty_inbox(spark, command, tmp_path, job):
     command("follow", job, tmp_path / "inbox", "--once")

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from leasemart.storage import store as store_module
-from leasemart.storage.folders import shared_folder
+from leasemart.storage.folders import prepare_shared_folder, shared_folder
 from leasemart.storage.scratch import Scratch
 from leasemart.storage.store import TableStore
 from tests.comparing import assert_same_rows, rows_of
@@ -107,3 +107,15 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_one(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_the_default_shared_folder_is_used_only_where_the_session_names_none(spark, tmp_path, monkeypatch):
+    prepare_shared_folder(spark, tmp_path / "default")
+    assert not (tmp_path / "default").exists()
+
+    session, chosen = spark.newSession(), []
+    monkeypatch.setattr(session.conf, "get", lambda *_: None)
+    monkeypatch.setattr(session.sparkContext, "setCheckpointDir", chosen.append)
+    monkeypatch.setattr(session.sparkContext, "getCheckpointDir", lambda: next(iter(chosen), None))
+    prepare_shared_folder(session, tmp_path / "default")
+    assert shared_folder(session).path == f"file:{tmp_path}/default" and (tmp_path / "default").is_dir()
