@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasemart.functions.times import month_of
-from leasemart.plans.lead_insight import lead_insight
+from leasemart.operators.key_sets import KeySet
+from leasemart.plans.lead_insight import build_lead_insight, lead_insight
 from leasemart.reports.filters import Filters, Span, apply_filters, require_columns
+from leasemart.sources.crm import Crm, read_crm
+from leasemart.storage.scratch import Scratch
 from leasemart.storage.store import publish_table
 
 LARGE_STORE_LEADS_OF_2024: Filters = {
@@ -108,7 +111,7 @@ def lead_dashboard_summary(
     dimensions: Sequence[str] = ("mall_region", "source", "lead_sender"),
 ) -> DataFrame:
     """A chart of the lead dashboard; by default the large-store leads of 2024 by region, channel and sender."""
-    return summarize_leads(lead_insight(spark, source_dir), filters, dimensions)
+    return summarize_leads(build_lead_insight(_narrowed(read_crm(spark, source_dir), filters)), filters, dimensions)
 
 
 def dashboard_filter_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,3 +122,25 @@ def dashboard_filter_values(spark: SparkSession, source_dir: str) -> DataFrame:
 def lead_dashboard_cube(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the lead dashboard's figures for every combination of its main filters."""
     return publish_table("lead_dashboard_cube", lead_cube(lead_insight(spark, source_dir)), output_dir)
+
+
+def _narrowed(crm: Crm, filters: Filters) -> Crm:
+    """The CRM without leads that can't pass the filters and, where a broadcast suffices, without their activity.
+
+    The mart shows some labels in another spelling, which would keep their filters from the scan, so both go there.
+    """
+    of_leads = {name: wanted for name, wanted in filters.items() if name == "lead_created_at"}
+    for name in set(FILTERS_OF_LEAD) & set(filters) & set(crm.leads.columns):
+        labels = [filters[name]] if isinstance(filters[name], (str, Span)) else list(filters[name])
+        if all(isinstance(label, str) for label in labels):
+            of_leads[name] = [*labels, *map(str.lower, labels)]
+    if not of_leads:
+        return crm
+
+    leads = apply_filters(crm.leads, of_leads)
+    part = {"leads": leads.toDF(*crm.table("leads").columns)}
+    deal_ids = crm.deals.join(leads, "lead_id", "left_semi").select("deal_id")
+    deals = KeySet(deal_ids, Scratch.until_exit(leads.sparkSession))
+    if deals.ascending is not None:
+        part |= {table: deals.restrict(crm.table(table), "deal_id") for table in ("deal_tasks", "deal_comments")}
+    return crm.replacing(part)
