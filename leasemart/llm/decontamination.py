@@ -80,7 +80,7 @@ def find_leaks(
 def flag_contaminated(
     docs: DataFrame, leaks: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Add to every row whether it is `contaminated`, by `n_items`, and the `item_id` and `coverage` of the fullest leak.
+    """Add to every row whether it is `contaminated`, by `n_items`, and its fullest leak's `item_id` and `coverage`.
 
     Of equally full leaks the lowest `item_id` is named. Columns with these four names are replaced.
     """
@@ -103,7 +103,7 @@ def flag_contaminated(
 def drop_contaminated(
     docs: DataFrame, leaks: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The rows without a leak, with all their columns. A clean row stays even if it shares its id with a leaking one."""
+    """The rows without a leak, with all their columns. A clean row stays even if a leaking one has its id."""
     return join_by_row_key(docs, row_key(id_column, text_column), leaks.select("row"), "left_anti")
 
 
@@ -139,7 +139,7 @@ def _windows(templates: DataFrame, widths: Column, rules: LeakRules) -> DataFram
         .where(position + width <= F.size("template"))
     )
     words, template = (F.slice(name, position + 1, width) for name in ("words", "template"))
-    slots = (F.when((width > n) & _is_slot(F.get("template", position + n)), 1).otherwise(0) for n in range(rules.window))
+    slots = (((width > n) & _is_slot(F.get("template", position + n))).cast("int") for n in range(rules.window))
     key = F.when(2 * reduce(add, slots) > width, F.xxhash64(words)).otherwise(F.xxhash64(template))
     return placed.withColumns({"key": key, "words": words, "template": template})
 

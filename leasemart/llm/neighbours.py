@@ -7,7 +7,6 @@ that would have found the wanted share of a few queries' true neighbours.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -55,9 +54,10 @@ def nearest_neighbours(
     with Scratch(spark) as scratch:
         asked = scratch.keep(_usable(queries, id_column, vector_column))
         among_copies = F.row_number().over(Window.partitionBy("vector").orderBy("point"))
-        indexed = _usable(vectors, id_column, vector_column).withColumn("copy", among_copies).where(F.col("copy") <= k + 1)
+        copies = _usable(vectors, id_column, vector_column).withColumn("copy", among_copies)
+        indexed = copies.where(F.col("copy") <= k + 1).drop("copy").withColumn("is_query", F.lit(False))
         askers = asked.groupBy("vector").agg(F.min("point").alias("point")).withColumn("is_query", F.lit(True))
-        points = scratch.keep(indexed.drop("copy").withColumn("is_query", F.lit(False)).unionByName(askers))
+        points = scratch.keep(indexed.unionByName(askers))
 
         sample = _sample(points.where("NOT is_query"), n_fitting_vectors)
         probes = _sample(points.where("is_query"), n_calibration_queries)
@@ -98,8 +98,8 @@ def _curve_positions(points: DataFrame, curves: CurveFamily, scratch: Scratch) -
         return pa.ListArray.from_arrays(np.arange(len(found) + 1) * found.shape[1], found.ravel())
 
     paired = points.withColumn("pair", F.struct("vector", "is_query"))
-    keyed = scratch.keep(paired.select("point", "is_query", arrow_column(paired, "pair", keys, "array<long>").alias("keys")))
-    entries = keyed.select("point", "is_query", F.posexplode("keys").alias("curve", "key"))
+    keyed = paired.select("point", "is_query", arrow_column(paired, "pair", keys, "array<long>").alias("keys"))
+    entries = scratch.keep(keyed).select("point", "is_query", F.posexplode("keys").alias("curve", "key"))
     numbered = number_rows(entries, ["curve", "key", "point", "is_query"], scratch, first=0)
     return numbered.select("point", "is_query", "curve", (F.col("id") % points.count()).alias("position"))
 
@@ -113,7 +113,8 @@ def _needed_window(points: DataFrame, positions: DataFrame, probes: pa.Table, k:
 
     truth = _best(map_batches(points.where("NOT is_query"), score, _PAIR_SCHEMA), k + 1).where("asker != vec_id")
     of_probes = positions.where(F.col("is_query") & F.col("point").isin(probes["point"].to_pylist()))
-    sought = truth.join(of_probes.select(F.col("point").alias("asker"), "curve", F.col("position").alias("origin")), "asker")
+    origins = of_probes.select(F.col("point").alias("asker"), "curve", F.col("position").alias("origin"))
+    sought = truth.join(origins, "asker")
     gaps = (
         positions.where("NOT is_query")
         .join(F.broadcast(sought.withColumnRenamed("vec_id", "point")), ["point", "curve"])

@@ -1,8 +1,8 @@
 """Pack documents into few training sequences of a fixed capacity, cutting only those that are longer than one.
 
-Pieces are dealt to partitions of bounded size, called pools. Each pool is packed by best-fit decreasing and held against
-a lower bound. Pools that miss their bound exchange pieces and are packed again. Only lengths take part in this; the
-token ids meet their places in one join at the end.
+Pieces are dealt to partitions of bounded size, called pools. Each pool is packed by best-fit decreasing and held
+against a lower bound. Pools that miss their bound exchange pieces and are packed again. Only lengths take part in this;
+the token ids meet their places in one join at the end.
 """
 
 import math

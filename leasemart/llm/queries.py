@@ -44,7 +44,7 @@ def document_token_counts(spark: SparkSession, source_dir: str, tokenizer_dir: s
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's language, learned without a held-out fifth of them. A row without an id teaches nothing either."""
+    """Each document's language, learned from those that have an id and are not in the held-out fifth."""
     docs = read_corpus_table(spark, source_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0
     identified = fit_language_identifier(docs.where(~held_out)).identify(docs)

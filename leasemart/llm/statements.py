@@ -1,4 +1,4 @@
-"""What some corpus queries return, as plain DuckDB SQL. It is written for clarity, not for scale, and only tests run it."""
+"""What some corpus queries return, as plain DuckDB SQL. It is written for clarity, and only tests run it."""
 
 _LOWER_CASE_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 

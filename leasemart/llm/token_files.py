@@ -1,6 +1,7 @@
 """Store a corpus as entropy-coded token ids in the order of its document ids, and read it back.
 
-A token folder holds three tables. Spark writes them, so any of its file systems will do and a lost task leaves no trace.
+A token folder holds three tables. Spark writes them, so any of its file systems will do and a lost task leaves no
+trace.
 
     frequencies   the one table that all blocks share, counted over the whole corpus
     blocks        one row per independent rANS block (see `rans`), with the ids and lengths of its documents

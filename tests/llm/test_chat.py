@@ -19,8 +19,8 @@ def trained_on(row) -> list[str]:
 
 
 def test_each_of_three_parties_becomes_the_assistant_once(spark):
-    turns = [(1, 30, "cy", "ok"), (1, 0, "system", "Be kind"), (1, 10, "al", "hi 👍"), (1, 20, "bo", "é"), (1, 40, "al", "bye")]
-    rows = {row.perspective: row for row in rotated(spark, *turns).collect()}
+    turns = [(1, 30, "cy", "ok"), (1, 0, "system", "Be kind"), (1, 10, "al", "hi 👍"), (1, 20, "bo", "é")]
+    rows = {row.perspective: row for row in rotated(spark, *turns, (1, 40, "al", "bye")).collect()}
     assert rows["bo"].text == "<<system\nBe kind>>\n<<@al\nhi 👍>>\n<<me\né>>\n<<@cy\nok>>\n<<@al\nbye>>\n"
     masks = {name: trained_on(row) for name, row in rows.items()}
     assert masks == {"al": ["hi 👍>>", "bye>>"], "bo": ["é>>"], "cy": ["ok>>"]}

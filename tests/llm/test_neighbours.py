@@ -59,7 +59,8 @@ def test_the_window_adapts_to_vectors_of_unequal_length(spark, n_clusters, wides
 def test_ties_copies_and_unusable_rows(spark):
     usable = {**dict.fromkeys(range(100, 2_000), [1.0, 1.0]), 1: [2.0, 0.0], 2: [0.0, 2.0], 3: [-1.0, -3.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 9.0], [float("inf"), 9.0]]
-    rows = [*{**usable, 1: [2.0]}.items(), (2, [0.0, 2.0]), (3, [-5.0, 0.0]), (None, [9.0, 9.0]), *enumerate(unusable, 4)]
+    rows = [*{**usable, 1: [2.0]}.items(), (2, [0.0, 2.0]), (3, [-5.0, 0.0]), (None, [9.0, 9.0])]
+    rows += enumerate(unusable, 4)
     table = with_clashing_columns(spark.createDataFrame(rows, SCHEMA), "vector", "point")
     found = nearest_neighbours(table, table, 4).drop("window").collect()
     assert sorted(map(tuple, found)) == sorted(brute_force(usable, list(usable), 4))
