@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -68,10 +69,11 @@ def _follow(spark: SparkSession, settings: Settings, options: Namespace) -> None
     arguments = {"every_seconds": None if options.once else options.pause}
     if _takes(start, "source_dir"):
         arguments["source_dir"] = settings.source_dir or _starting_snapshot(settings, store)
-    if _takes(start, "warehouse"):
+    stream_of = partial(read_inbox, spark, options.inbox, max_bytes_per_batch=options.max_bytes_per_batch)
+    if start is follow_marts:
         arguments |= {"warehouse": warehouse, "serve_every": options.serve_every}
-    streams = [read_inbox(spark, options.inbox, table, options.max_bytes_per_batch) for table in tables]
-    start(*streams, store, **arguments).awaitTermination()
+        arguments["lookup_changes"] = stream_of("lookup_changes")
+    start(*map(stream_of, tables), store, **arguments).awaitTermination()
 
 
 def _starting_snapshot(settings: Settings, store: TableStore) -> str:

@@ -19,8 +19,8 @@ class Mart:
     """A reporting table.
 
     `build` derives its rows, and `build_for_load` the same rows with all columns of `row_order`, by which the stored
-    table is numbered. A merge replaces the rows of one `patch_key` together. `hours` are its response times;
-    `logged_tables` its inputs that the change log covers.
+    table is numbered. A merge replaces the rows of one `patch_key` together. `hours` are its response times, and
+    `inputs` the tables that it is built from.
     """
 
     name: str
@@ -30,7 +30,7 @@ class Mart:
     row_order: tuple[str, ...]
     patch_key: tuple[str, ...]
     hours: tuple[str, ...]
-    logged_tables: tuple[str, ...]
+    inputs: tuple[str, ...]
 
 
 LEAD_INSIGHT = Mart(
@@ -41,7 +41,7 @@ LEAD_INSIGHT = Mart(
     row_order=DEAL_KEY,
     patch_key=DEAL_KEY,
     hours=DEAL_HOURS,
-    logged_tables=("leads", "deals", "deal_tasks", "deal_comments"),
+    inputs=("leads", "deals", "deal_tasks", "deal_comments", "areas", "area_deals", "malls"),
 )
 
 USER_PERFORMANCE = Mart(
@@ -52,7 +52,7 @@ USER_PERFORMANCE = Mart(
     row_order=(*DEAL_KEY, "deal_comment_id", "mall_id", "deal_comment_user_id"),
     patch_key=(*DEAL_KEY, "deal_comment_id"),
     hours=TASK_HOURS,
-    logged_tables=("leads", "deals", "deal_tasks", "deal_comments", "user_access"),
+    inputs=("leads", "deals", "deal_tasks", "deal_comments", "user_access", "staff_groups", "staff_users", "malls"),
 )
 
 MARTS = (LEAD_INSIGHT, USER_PERFORMANCE)

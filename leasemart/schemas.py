@@ -1,4 +1,4 @@
-"""Declared schemas of the CRM tables, the change log, the CSV uploads and the two stored marts."""
+"""Declared schemas of the CRM tables, the change logs, the CSV uploads and the two stored marts."""
 
 from pyspark.sql.types import (
     BooleanType,
@@ -114,9 +114,40 @@ CHANGE_LOG_SCHEMA = _schema(
     text=TEXT,
 )
 
+LOOKUP_LOG_SCHEMA = _schema(
+    change_id=ID,
+    table_name=TEXT,
+    op=TEXT,
+    changed_at=TIME,
+    area_id=ID,
+    mall_id=ID,
+    group_id=ID,
+    user_id=ID,
+    lead_id=ID,
+    deal_id=ID,
+    code=TEXT,
+    name=TEXT,
+    type=TEXT,
+    region=TEXT,
+    district=TEXT,
+    province=TEXT,
+    area_code=TEXT,
+    username=TEXT,
+    first_name=TEXT,
+    last_name=TEXT,
+    role=TEXT,
+    last_active_date=DATE,
+    created_at=TIME,
+)
+
 CSV_RECORD_SCHEMA = _schema(record_id=ID, mart=TEXT, header_line=TEXT, record_text=TEXT)
 
-INPUT_SCHEMAS = {**CRM_SCHEMAS, "source_changes": CHANGE_LOG_SCHEMA, "csv_records": CSV_RECORD_SCHEMA}
+INPUT_SCHEMAS = {
+    **CRM_SCHEMAS,
+    "source_changes": CHANGE_LOG_SCHEMA,
+    "lookup_changes": LOOKUP_LOG_SCHEMA,
+    "csv_records": CSV_RECORD_SCHEMA,
+}
 
 # The columns of the two stored marts, in the order in which dashboards and uploads know them.
 LEAD_INSIGHT_SCHEMA = _schema(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leasemart.jobs.replica import copy_tables, merge_changes
+from leasemart.sources.changes import keyed_changes
 from leasemart.sources.crm import read_crm
 from leasemart.storage.store import TableStore, open_store
 from leasemart.streaming.backfill import replay
@@ -22,7 +23,7 @@ def follow_comments(
     with store.publishing() as first_copy:
         copy_tables(first_copy, read_crm(store.spark, source_dir), [COMMENTS])
     return start_stream(
-        changes.where(F.col("table_name") == COMMENTS),
+        keyed_changes(changes).where(F.col("table_name") == COMMENTS),
         store,
         lambda draft, batch, scratch: merge_changes(draft, batch, [COMMENTS], scratch),
         every_seconds,

@@ -11,6 +11,7 @@ from leasemart.jobs.replica import copy_for_lookups, merge_changes
 from leasemart.operators.diff import changed_groups
 from leasemart.operators.key_sets import KeySet
 from leasemart.plans.deals import ABOVE_ALL_IDS, latest_tasks
+from leasemart.sources.changes import keyed_changes
 from leasemart.sources.crm import Crm, read_crm
 from leasemart.storage.scratch import Scratch
 from leasemart.storage.store import Draft, TableStore, open_store
@@ -35,7 +36,8 @@ def follow_group_queues(
             copy_for_lookups(draft, read_crm(store.spark, source_dir), [TASKS])
             queued = draft.replace(QUEUED_TASKS, _queued(draft.read(TASKS)), clustered_by=["queue", "deal_id"])
             draft.replace(GROUP_QUEUES, _count_queues(queued))
-    return start_stream(changes.where(F.col("table_name") == TASKS), store, _update_queues, every_seconds)
+    task_changes = keyed_changes(changes).where(F.col("table_name") == TASKS)
+    return start_stream(task_changes, store, _update_queues, every_seconds)
 
 
 def stream_group_queues(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from leasemart.schemas import INPUT_SCHEMAS
-from leasemart.sources.changes import ROW_ID_COLUMNS
+from leasemart.sources.changes import LINKS, LOOKUP_ID_COLUMNS, ROW_ID_COLUMNS
 
 NEW_YEAR = datetime(2024, 1, 1)
 
@@ -27,8 +27,8 @@ def table(columns: str, *rows: tuple) -> list[dict]:
 
 
 def change(change_id: int, table_name: str, op: str, row_id: int | None, **row) -> dict:
-    """One entry of the change log."""
-    id_column = ROW_ID_COLUMNS.get(table_name, "lead_id")
+    """One entry of a change log."""
+    id_column = (ROW_ID_COLUMNS | LOOKUP_ID_COLUMNS).get(table_name, "lead_id")
     return {
         "changed_at": at(1000 + change_id),
         **row,
@@ -127,6 +127,18 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     tables["source_changes"] = changes + maker.random.sample(changes, 20)
     for rows in tables.values():
         maker.random.shuffle(rows)
+
+    lookups = []
+    for change_id in range(60):
+        name = maker.random.choice([*LOOKUP_ID_COLUMNS, *["areas", LINKS] * 3])
+        op = maker.random.choice(["insert", "update", "delete"])
+        if name == LINKS:
+            row = {**maker.random.choice(tables[LINKS]), **({} if op == "delete" else maker.row(name, tables))}
+            lookups.append(change(change_id * 3 + 1, name, op, row.pop("area_id"), **row))
+        else:
+            row = {} if op == "delete" else maker.row(name, tables)
+            lookups.append(change(change_id * 3 + 1, name, op, maker.link(name), **row))
+    tables["lookup_changes"] = [*maker.random.sample(lookups, 60), *lookups[:5], change(2, "leads", "delete", 1)]
     return tables
 
 
