@@ -21,10 +21,14 @@ class KeySet:
         self.ascending = np.sort(self.ids.toArrow()[0].to_numpy()) if self.size <= max_broadcast else None
 
     def restrict(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose `column` is in the set. They are shuffled only if the set is too large to broadcast."""
+        """The rows whose `column` is in the set. They are shuffled only if the set is too large to broadcast.
+
+        The range of a smaller set goes to the scan, which skips the row groups outside it.
+        """
         ids = self.ids.toDF(column)
         if self.ascending is not None:
-            kept = rows.join(F.broadcast(ids), column, "left_semi")
+            lowest, highest = self.ascending[[0, -1]].tolist() if self.size else (None, None)
+            kept = rows.where(F.col(column).between(lowest, highest)).join(F.broadcast(ids), column, "left_semi")
         else:
             all_ids = F.struct(*(name for name, kind in rows.dtypes if kind == "bigint"))
             kept = join_children(ids, rows, column, child_id=all_ids)
