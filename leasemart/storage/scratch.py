@@ -34,10 +34,10 @@ class Scratch:
         scratch._shared.remove_at_exit(scratch._name)
         return scratch
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, **parquet_options: str) -> DataFrame:
         """Compute the rows now and return them as read from disk."""
         name = f"{self._name}/{unique_name('table')}"
-        rows.write.parquet(self._shared.path_of(name))
+        rows.write.options(**parquet_options).parquet(self._shared.path_of(name))
         table = self.spark.read.schema(rows.schema).parquet(self._shared.path_of(name))
         self._tables[table] = name
         return table
