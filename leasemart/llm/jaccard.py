@@ -5,12 +5,13 @@ similar sets share one among their first few, their prefix. The steps are:
 
 1. Set aside the texts that hold too many shingles of their own to have a partner, and keep one of each equal set.
 2. Collapse the sets with identical prefix and size into one group, and post each group under its prefix shingles.
+   Shingles that only one set has can match nothing, so they are merely counted, and don't keep two sets apart.
 3. Filter pairs of groups by size and by the position of the shingle that they share.
 4. Expand the surviving pairs to their members, and verify those on the whole sets.
 
 Pairs exist only inside tiles of bounded size. Where only the classes are wanted, each set is first verified against its
-likeliest partner, which connects most of a large family at linear cost; only pairs that are still apart go to the tiles.
-Nothing is capped or sampled, so the result is exact up to collisions of 64-bit hashes.
+likeliest partner, which connects most of a large family at linear cost; only pairs that are still apart go to the
+tiles. Nothing is capped or sampled, so the result is exact up to collisions of 64-bit hashes.
 """
 
 from fractions import Fraction
@@ -29,9 +30,6 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 TILE_SHINGLES = 250_000
 
-# Shingles that fewer sets share are ordered by hash alone: their short posting lists aren't worth a join for the counts.
-COMMON_SHINGLE_SETS = 8
-
 
 def similarity_classes(
     docs: DataFrame,
@@ -88,9 +86,11 @@ def similar_pairs(
         firsts = scratch.keep(join.members.groupBy("set_key").agg(F.min("row.doc_id").alias("representative")))
         named = join.sets.join(firsts, "set_key").select("set_id", "representative")
         links = join.remaining_links(None).select(F.least("set_id", "other_id"), F.greatest("set_id", "other_id"))
-        ends = links.toDF("one", "other").distinct().join(named.toDF("one", "a"), "one").join(named.toDF("other", "b"), "other")
+        links = links.toDF("one", "other").distinct()
+        ends = links.join(named.toDF("one", "a"), "one").join(named.toDF("other", "b"), "other")
         pairs = ends.select(F.least("a", "b").alias("doc_id"), F.greatest("a", "b").alias("other_id"))
-        return materialize(pairs), materialize(join.members.join(firsts, "set_key").select("row.doc_id", "representative"))
+        membership = join.members.join(firsts, "set_key").select("row.doc_id", "representative")
+        return materialize(pairs), materialize(membership)
 
 
 def drop_near_duplicates(
@@ -118,7 +118,8 @@ class _GroupedPrefixJoin:
 
     `members` has every row with its set's digest and size, `sets` the distinct sets that may have a partner, `grouping`
     each of those with its group, and `postings` the groups' prefix shingles that are worth a look. A group goes by the
-    id of its leader, and a shingle's hub is the group that holds it earliest in its prefix.
+    id of its leader. A shingle's hub is, of the groups posted under it, the one with the least share of shingles of its
+    own. In a family of near copies that tends to be the original, for all shingles alike.
     """
 
     def __init__(
@@ -143,13 +144,17 @@ class _GroupedPrefixJoin:
         self.grouping, self.postings = self._group(scratch.keep(self._prefixes()))
 
     def likeliest_links(self) -> DataFrame:
-        """The verified links of each member to its leader, and of each leader to the best hub within its reach."""
+        """The verified links of each set to its group's leader, and to the hub within reach that it meets most."""
         hub = F.col("hub")
         near = self.postings.where((hub["group"] != F.col("group")) & _within_reach(hub["size"], hub["reach"]))
-        to_hubs = near.groupBy("group").agg(F.min(hub)["group"])
-        pairs = to_hubs.union(self.grouping.where("set_id != group").select("set_id", "group")).toDF("set_id", "other_id")
-        own = self.sets.select("set_id", "shingles")
-        both = pairs.join(own, "set_id").join(own.toDF("other_id", "others"), "other_id")
+        best_hubs = self._scratch.keep(near.groupBy("group").agg(F.mode("hub.group", deterministic=True).alias("hub")))
+        pairs = self._scratch.keep(
+            self.grouping.join(best_hubs, "group", "left")
+            .select("set_id", F.explode(F.array("group", "hub")).alias("other_id"))
+            .where("set_id != other_id")
+        )
+        others = self._shingles_of(pairs, "other_id").withColumnRenamed("shingles", "others")
+        both = pairs.join(self._shingles_of(pairs, "set_id"), "set_id").join(others, "other_id")
         n_common = F.size(F.array_intersect("shingles", "others")).cast("long")
         linked = both.where(is_similar(n_common, F.size("shingles"), F.size("others"), self._threshold))
         return linked.select("set_id", "other_id")
@@ -187,8 +192,8 @@ class _GroupedPrefixJoin:
     def _screen(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The members, and the hash of one text for each set that may have a partner.
 
-        A set can't have one if over 1 - t of its shingles stand in no other text. To prove that for an ordinary text, it
-        is enough to count the shingles in a part of the hash range; any text for which the proof fails goes on.
+        A set can't have one if over 1 - t of its shingles stand in no other text. To prove that for an ordinary text,
+        it is enough to count the shingles in a part of the hash range; any text for which the proof fails goes on.
         """
         share = min(Fraction(1), (1 - self._threshold) * Fraction(4, 3))
         with Scratch(texts.sparkSession) as temporary:
@@ -212,29 +217,38 @@ class _GroupedPrefixJoin:
         build = partial(shingle_sets, width=self._shingle_words, share=share)
         return with_fields(texts, arrow_column(texts, "text", build, SET_TYPE)).drop("text")
 
+    def _shingles_of(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """The sets that the rows name, and a few others, so that the rest stay out of the next shuffle."""
+        hashed = self.sets.withColumn("id_hash", F.xxhash64("set_id"))
+        named = possibly_among(hashed, rows.select(F.xxhash64(id_column).alias("id_hash")), "id_hash")
+        return named.select(F.col("set_id").alias(id_column), "shingles")
+
     def _prefixes(self) -> DataFrame:
-        held = self.sets.select("set_id", F.explode("shingles").alias("shingle"))
-        common = self._scratch.keep(held.groupBy("shingle").count().where(F.col("count") >= COMMON_SHINGLE_SETS))
-        by_count = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-        tails = possibly_among(held, common, "shingle").join(common, "shingle").groupBy("set_id").agg(by_count.alias("tail"))
-        ordered = F.coalesce(F.concat(F.array_except("shingles", "tail"), "tail"), "shingles")
-        spare = 1 - self._threshold
-        length = _floor_times(F.col("size"), spare) + 1
-        prefix = F.slice(ordered, 1, length.cast("int"))
-        return self.sets.join(tails, "set_id", "left").select("set_id", "size", prefix.alias("prefix"))
+        """Per set: the `n_own` shingles that open its prefix, and the shared ones after them, if any."""
+        held = self.sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
+        shared = self._scratch.keep(held.groupBy("shingle").count().where(F.col("count") > 1))
+        rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+        n_left = _floor_times(F.col("size"), 1 - self._threshold) + 1 - F.col("n_own")
+        return (
+            held.join(shared, "shingle")
+            .groupBy("set_id", "size")
+            .agg((F.col("size") - F.count("*")).alias("n_own"), rarest_first.alias("shared"))
+            .where(n_left > 0)
+            .select("set_id", "size", "n_own", F.slice("shared", 1, n_left.cast("int")).alias("prefix"))
+        )
 
     def _group(self, prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The grouping and the postings."""
         figures = F.min("set_id").alias("group"), F.count("*").alias("n_sets")
-        groups = self._scratch.keep(prefixes.groupBy("size", "prefix").agg(*figures))
-        digest = F.xxhash64("prefix").alias("digest")
-        grouping = prefixes.select("set_id", "size", digest).join(groups.select("group", "size", digest), ["size", "digest"])
+        groups = self._scratch.keep(prefixes.groupBy("size", "n_own", "prefix").agg(*figures))
+        digest = F.xxhash64("size", "prefix").alias("digest")
+        grouping = prefixes.select("set_id", "size", digest).join(groups.select("group", digest), "digest")
 
         # If this is the first shingle that two sets share, they overlap in no more than the rest of either.
-        reach = _floor_times(F.col("size") - F.col("position"), 1 + 1 / self._threshold) - F.col("size")
-        posted = groups.select("group", "size", "n_sets", F.posexplode("prefix").alias("position", "shingle"))
-        posted = posted.withColumn("reach", reach)
-        hub = F.min(F.struct("position", "group", "size", "reach")).alias("hub")
+        size = F.col("size")
+        reach = _floor_times(size - F.col("n_own") - F.col("position"), 1 + 1 / self._threshold) - size
+        posted = groups.select("*", F.posexplode("prefix").alias("position", "shingle")).withColumn("reach", reach)
+        hub = F.min(F.struct((F.col("n_own") / size).alias("own_share"), "group", "size", "reach")).alias("hub")
         lists = posted.groupBy("shingle").agg(hub, F.sum("n_sets").alias("n_holders"), *_extremes())
         shared = self._scratch.keep(lists.where(F.col("n_holders") > 1))
         postings = posted.join(shared, "shingle").where(_within_reach(F.col("least_size"), F.col("most_reach")))
@@ -254,10 +268,11 @@ class _GroupedPrefixJoin:
         row_start, column = F.pmod(F.xxhash64("set_id"), n_rows) * n_columns, F.pmod(F.hash("set_id"), n_columns)
         along_row = F.sequence(row_start, row_start + n_columns - 1)
         down_column = F.sequence(column, n_rows * n_columns - 1, n_columns)
+        own_tiles = F.when(is_home, down_column).otherwise(F.array_union(along_row, down_column))
         return (
             entries.join(self._scratch.keep(shapes), "home")
-            .join(self.sets.select("set_id", "shingles"), "set_id")
-            .withColumn("tile", F.explode(F.when(is_home, down_column).otherwise(F.array_union(along_row, down_column))))
+            .join(self._shingles_of(entries, "set_id"), "set_id")
+            .withColumn("tile", F.explode(own_tiles))
             .withColumns(
                 {
                     "is_home": is_home,
