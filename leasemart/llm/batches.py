@@ -45,7 +45,8 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
 
 def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the n + 1 offsets that delimit them. Null is empty."""
-    filled = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    filled = texts.cast(pa.large_binary())
+    filled = pc.fill_null(filled, b"") if filled.null_count else filled
     _, offsets, data = filled.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(filled) + 1, 8 * filled.offset)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

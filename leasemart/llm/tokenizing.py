@@ -14,15 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from leasemart.llm.batches import BATCH_BYTES, binary_array, offsets_of, utf8_buffer, word_hashes
+from leasemart.llm.batches import BATCH_BYTES, binary_array, offsets_of, utf8_buffer
+from leasemart.llm.word_memo import WordMemo
 
 ID_TYPE = np.dtype("<u4")
 MEMO_BYTES = 96 * 1024 * 1024
-MEMO_SLOTS = 1 << 23
 WORDS_PER_CALL = 128
 
 # Where a cut may be safe: before each of these characters, if one of the given bytes precedes it.
@@ -66,8 +65,7 @@ class Encoder:
         self._library = _load_sentencepiece(path) if path.endswith(".model") else _load_tokenizers(path)
         self._ends_space = _pair_table(space.encode()[-2:] for space in _WIDE_SPACES)
         self._safe_pairs = self._find_safe_pairs()
-        self._memo_bytes = memo_bytes
-        self._forget_words()
+        self._memo = WordMemo(self._encode_words, memo_bytes)
 
     def lengths(self, texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> np.ndarray:
         """The number of tokens of each text. Null is empty."""
@@ -88,7 +86,7 @@ class Encoder:
         data, offsets = utf8_buffer(texts)
         for cuts in self._balanced_batches(data, offsets, batch_bytes):
             words = binary_array(data, cuts).dictionary_encode()
-            ids, word_offsets = utf8_buffer(self._look_up(words.dictionary).take(words.indices))
+            ids, word_offsets = utf8_buffer(self._memo.look_up(words.dictionary).take(words.indices))
             first_words = np.searchsorted(cuts, offsets.clip(cuts[0], cuts[-1]))
             yield ids.view(ID_TYPE), np.diff(word_offsets[first_words]) // ID_TYPE.itemsize
 
@@ -125,26 +123,6 @@ class Encoder:
                 safe_pairs |= rule
         return safe_pairs
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """Each word's packed ids. A hash points into the memo, and an entry counts only if it holds that very word."""
-        slots = word_hashes(words) % MEMO_SLOTS
-        entries = self._slots[slots]
-        unknown = np.flatnonzero(pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False))
-        if len(unknown):
-            new_words = words.take(unknown)
-            new_ids = self._encode_words(new_words)
-            self._slots[slots[unknown]] = entries[unknown] = len(self._words) + np.arange(len(unknown))
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._ids = pa.concat_arrays([self._ids, new_ids])
-        found = self._ids.take(entries)
-        if self._words.nbytes + self._ids.nbytes > self._memo_bytes:
-            self._forget_words()
-        return found
-
-    def _forget_words(self) -> None:
-        self._slots = np.zeros(MEMO_SLOTS, np.int32)
-        self._words = self._ids = pa.array([b""], pa.large_binary())
-
     def _encode_words(self, words: pa.Array) -> pa.Array:
         texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         calls = (texts[first : first + WORDS_PER_CALL] for first in range(0, len(texts), WORDS_PER_CALL))
