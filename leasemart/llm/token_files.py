@@ -1,14 +1,14 @@
 """Store a corpus as entropy-coded token ids in the order of its document ids, and read it back.
 
-A token folder holds three tables. Spark writes them, so any of its file systems will do and a lost task leaves no
-trace.
+A token folder holds three tables. Spark writes them, so any file system will do and a lost task leaves no trace.
 
     frequencies   the one table that all blocks share, counted over the whole corpus
     blocks        one row per independent rANS block (see `rans`), with the ids and lengths of its documents
-    parts         where each writing task's blocks start in the stream; written last, so it marks a complete folder
+    parts         where each range partition's blocks start in the stream; written last, so it marks a complete folder
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,11 @@ from leasemart.llm.batches import map_batches, offsets_of, text_slices
 from leasemart.llm.rans import FrequencyTable, decode_block, encode_block
 from leasemart.llm.tokenizing import packed_ids, worker_encoder
 from leasemart.operators.sizing import broadcast_if_small
+from leasemart.storage.scratch import Scratch
 
-_BLOCK_SCHEMA = "offset long, n_tokens long, doc_ids array<long>, lengths array<long>, block binary"
+_INDEX_SCHEMA = "offset long, n_tokens long, doc_ids array<long>, lengths array<long>"
+_DRAFT_SCHEMA = f"{_INDEX_SCHEMA}, vocabulary array<long>, counts array<long>, ranks binary"
+_BLOCK_SCHEMA = f"{_INDEX_SCHEMA}, part int, block binary"
 _DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, token_ids binary"
 
 # Blocks are compressed already, and about 2 MB each: close a row group after a few, as a reader holds a whole one.
@@ -45,40 +48,29 @@ def write_token_files(
 ) -> None:
     """Encode every text, append `end_id`, and write the ids by ascending document id to the new folder `path`.
 
-    The texts are read once for the frequencies and shuffled once for the order; uncompressed ids are never stored.
+    The texts are shuffled and tokenized once. Their ids wait in compressed drafts until the frequencies are known.
     A null or empty text is `end_id` alone, and a very long one makes its block larger. Null ids come last. Rows with
     equal ids are all written, ordered by a hash of their texts. No documents give a folder without blocks. Other
     columns are ignored, and an existing folder is never overwritten.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    table = _count_ids(texts, tokenizer_path, end_id)
-    used = np.flatnonzero(table.frequencies)
-    frequencies = pa.table({"token_id": used, "frequency": table.frequencies[used].astype(np.int64)})
-    spark.createDataFrame(frequencies).coalesce(1).write.parquet(f"{path}/frequencies")
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        offset = 0
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                ids, lengths = worker_encoder(tokenizer_path).encode(batch["text"][rows], end_id)
-                yield pa.record_batch(
-                    {
-                        "offset": [offset],
-                        "n_tokens": [len(ids)],
-                        "doc_ids": pa.ListArray.from_arrays([0, len(lengths)], batch["doc_id"][rows]),
-                        "lengths": [lengths],
-                        "block": [encode_block(ids, table)],
-                    }
-                )
-                offset += len(ids)
-
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    blocks = map_batches(texts.repartitionByRange(*order).sortWithinPartitions(*order), encode, _BLOCK_SCHEMA)
-    extent = {"part": F.spark_partition_id(), "first_id": F.array_min("doc_ids"), "last_id": F.array_max("doc_ids")}
-    blocks.withColumns(extent).write.options(**_BLOCK_FILE_OPTIONS).parquet(f"{path}/blocks")
-
-    sizes = spark.read.parquet(f"{path}/blocks").groupBy("part").agg(F.sum("n_tokens").alias("size"))
+    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    with Scratch(spark) as scratch:
+        drafts = map_batches(in_order, partial(_draft_blocks, tokenizer_path, end_id), _DRAFT_SCHEMA)
+        drafts = scratch.keep(drafts.withColumn("part", F.spark_partition_id()), **_BLOCK_FILE_OPTIONS)
+        table = _shared_table(drafts)
+        used = np.flatnonzero(table.frequencies)
+        frequencies = pa.table({"token_id": used, "frequency": table.frequencies[used].astype(np.int64)})
+        spark.createDataFrame(frequencies).coalesce(1).write.parquet(f"{path}/frequencies")
+
+        blocks = map_batches(drafts, partial(_encode_drafts, table), _BLOCK_SCHEMA)
+        extent = {"first_id": F.array_min("doc_ids"), "last_id": F.array_max("doc_ids")}
+        writer = blocks.withColumns(extent).sortWithinPartitions("part", "offset").write.partitionBy("part")
+        writer.options(**_BLOCK_FILE_OPTIONS).parquet(f"{path}/blocks")
+
+    sizes = _stored_blocks(spark, path).groupBy("part").agg(F.sum("n_tokens").alias("size"))
     part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
     sizes.select("part", part_start.alias("part_start")).write.parquet(f"{path}/parts")
 
@@ -91,7 +83,7 @@ def read_token_files(spark: SparkSession, path: str, id_range: tuple[int, int] |
     """
     stored = spark.read.parquet(f"{path}/frequencies").toArrow()
     table = FrequencyTable(stored["token_id"].to_numpy(), stored["frequency"].to_numpy())
-    blocks = spark.read.parquet(f"{path}/blocks").join(broadcast_if_small(spark.read.parquet(f"{path}/parts")), "part")
+    blocks = _stored_blocks(spark, path).join(broadcast_if_small(spark.read.parquet(f"{path}/parts")), "part")
     if id_range:
         blocks = blocks.where((F.col("last_id") >= id_range[0]) & (F.col("first_id") <= id_range[1]))
 
@@ -113,23 +105,52 @@ def read_token_files(spark: SparkSession, path: str, id_range: tuple[int, int] |
     return map_batches(placed, decode, _DOCUMENT_SCHEMA)
 
 
-def _count_ids(texts: DataFrame, tokenizer_path: str, end_id: int) -> FrequencyTable:
-    """The table for all texts. Each task hands on one count per id, so the vocabulary bounds what is collected."""
+def _stored_blocks(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"{_BLOCK_SCHEMA}, first_id long, last_id long").parquet(f"{path}/blocks")
+
+
+def _draft_blocks(tokenizer_path: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut a partition into blocks. A draft holds each id's rank in its block, byte by byte, which zstd packs fast."""
+    offset = 0
+    for batch in batches:
+        for rows in text_slices(batch["text"]):
+            ids, lengths = worker_encoder(tokenizer_path).encode(batch["text"][rows], end_id)
+            counts = np.bincount(ids)
+            vocabulary = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+            ranks = np.zeros(len(counts), np.min_scalar_type(len(vocabulary)))
+            ranks[vocabulary] = np.arange(len(vocabulary))
+            planes = ranks.take(ids).view(np.uint8).reshape(len(ids), -1).T.ravel()
+            yield pa.record_batch(
+                {
+                    "offset": [offset],
+                    "n_tokens": [len(ids)],
+                    "doc_ids": pa.ListArray.from_arrays([0, len(lengths)], batch["doc_id"][rows]),
+                    "lengths": [lengths],
+                    "vocabulary": [vocabulary],
+                    "counts": [counts[vocabulary]],
+                    "ranks": [pa.compress(planes, "zstd", asbytes=True)],
+                }
+            )
+            offset += len(ids)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(0, np.int64)
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                ids, _ = worker_encoder(tokenizer_path).encode(batch["text"][rows], end_id)
-                more = np.bincount(ids, minlength=len(counts))
-                counts = more + np.pad(counts, (0, len(more) - len(counts)))
-        yield pa.record_batch({"token_id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    partial = map_batches(texts.select("text"), count, "token_id long, n long")
-    totals = partial.groupBy("token_id").agg(F.sum("n").alias("n")).toArrow().sort_by("token_id")
+def _shared_table(drafts: DataFrame) -> FrequencyTable:
+    """The table for all blocks. One count per id is collected, so the tokenizer's vocabulary bounds them."""
+    counts = drafts.select(F.inline(F.arrays_zip("vocabulary", "counts"))).toDF("token_id", "n")
+    totals = counts.groupBy("token_id").agg(F.sum("n").alias("n")).toArrow().sort_by("token_id")
     return FrequencyTable.from_counts(totals["token_id"].to_numpy(), totals["n"].to_numpy())
 
 
+def _encode_drafts(table: FrequencyTable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for draft in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        vocabulary, n_tokens = draft["vocabulary"][0].values.to_numpy(), draft["n_tokens"][0].as_py()
+        rank_type = np.min_scalar_type(len(vocabulary))
+        planes = pa.decompress(draft["ranks"][0].as_buffer(), n_tokens * rank_type.itemsize, "zstd")
+        ranks = np.column_stack(np.frombuffer(planes, np.uint8).reshape(-1, n_tokens)).view(rank_type).ravel()
+        block = pa.array([encode_block(vocabulary.take(ranks), table)])
+        yield draft.drop_columns(["vocabulary", "counts", "ranks"]).append_column("block", block)
+
+
 def _rows_within(ascending_ids: pa.Array, id_range: tuple[int, int] | None) -> slice:
     if not id_range:
         return slice(0, len(ascending_ids))
