@@ -14,6 +14,7 @@ likeliest partner, which connects most of a large family at linear cost; only pa
 tiles. Nothing is capped or sampled, so the result is exact up to collisions of 64-bit hashes.
 """
 
+import math
 from fractions import Fraction
 from functools import partial
 
@@ -29,6 +30,7 @@ from leasemart.storage.scratch import Scratch, materialize
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 TILE_SHINGLES = 250_000
+TILES_PER_TASK = 4
 
 
 def similarity_classes(
@@ -258,11 +260,18 @@ class _GroupedPrefixJoin:
         )
 
     def _tiles(self, entries: DataFrame) -> DataFrame:
-        """Cut each home's outside sets into rows and all its sets into columns, and send a set to its tiles."""
+        """Cut each home's outside sets into rows and all its sets into columns, and send a set to its tiles.
+
+        Where full tiles would be too few to keep all tasks busy, they are made smaller.
+        """
         is_home = F.col("label") == F.col("home")
+        n_tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_shingles = entries.agg(F.sum("size")).first()[0] or 1
+        wanted_side = min(self._tile_shingles, n_shingles / math.sqrt(TILES_PER_TASK * n_tasks))
+        side = F.greatest(F.lit(wanted_side), F.avg("size"))
         shapes = entries.groupBy("home").agg(
-            F.ceil(F.sum(F.when(~is_home, F.col("size"))) / self._tile_shingles).alias("n_rows"),
-            F.ceil(F.sum("size") / self._tile_shingles).alias("n_columns"),
+            F.ceil(F.sum(F.when(~is_home, F.col("size"))) / side).alias("n_rows"),
+            F.ceil(F.sum("size") / side).alias("n_columns"),
         )
         n_rows, n_columns = F.col("n_rows"), F.col("n_columns")
         row_start, column = F.pmod(F.xxhash64("set_id"), n_rows) * n_columns, F.pmod(F.hash("set_id"), n_columns)
