@@ -79,7 +79,7 @@ def character_grams(texts: Sequence[str], order: int) -> Iterator[Grams]:
     """The n-grams of whole texts, a bounded number at a time. The context restarts after each million characters."""
     stretches = [(owner, at) for owner, text in enumerate(texts) for at in range(0, len(text), STRETCH_CHARS)]
     lengths = np.array([min(len(texts[owner]) - at, STRETCH_CHARS) for owner, at in stretches], np.int64)
-    for run in slices_by_weight(lengths, 2 * STRETCH_CHARS):
+    for run in slices_by_weight(lengths, STRETCH_CHARS):
         padded = "".join(f"{' ' * (order - 1)}{texts[owner][at : at + STRETCH_CHARS]} " for owner, at in stretches[run])
         symbols = _symbols(padded)
         starts = offsets_of(lengths[run] + order)[:-1]
