@@ -4,12 +4,16 @@ Writing a result cuts its lineage in a way that survives the loss of executors,
 computation, and tells the planner its real size.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leasemart.storage.folders import shared_folder, unique_name
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """A fresh folder for intermediate tables, removed when its `with` block ends."""
@@ -57,3 +61,18 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them until the application ends."""
     return Scratch.until_exit(rows.sparkSession).keep(rows)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark removes each action's shuffle files as soon as the action ends.
+
+    Otherwise they stay until a garbage collection happens to find them. With this, a job of many stored steps needs
+    the executors' disks for its largest step, not for the sum of all. The session's own setting returns afterwards.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)

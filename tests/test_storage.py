@@ -1,5 +1,6 @@
 """Publishing tables together, patching them, and removing nothing but one's own files."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,7 +9,7 @@ import pytest
 
 from leasemart.storage import store as store_module
 from leasemart.storage.folders import prepare_shared_folder, shared_folder
-from leasemart.storage.scratch import Scratch
+from leasemart.storage.scratch import SHUFFLE_CLEANUP_SETTING, Scratch, releasing_shuffles
 from leasemart.storage.store import TableStore
 from tests.comparing import assert_same_rows, rows_of
 
@@ -119,3 +120,24 @@ def test_the_default_shared_folder_is_used_only_where_the_session_names_none(spa
     monkeypatch.setattr(session.sparkContext, "getCheckpointDir", lambda: next(iter(chosen), None))
     prepare_shared_folder(session, tmp_path / "default")
     assert shared_folder(session).path == f"file:{tmp_path}/default" and (tmp_path / "default").is_dir()
+
+
+def test_shuffle_files_go_as_soon_as_their_table_is_kept(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def are_all_removed_soon() -> bool:
+        deadline = time.monotonic() + 5
+        while shuffle_files() - earlier and time.monotonic() < deadline:
+            time.sleep(0.05)
+        return not shuffle_files() - earlier
+
+    earlier, setting = shuffle_files(), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    counts = spark.range(1_000).selectExpr("id % 100 AS key").groupBy("key").count()
+    sums = counts.selectExpr("key % 7 AS key", "count AS n").groupBy("key").sum("n").toDF("key", "n")
+    with Scratch(spark) as scratch, releasing_shuffles(spark):
+        assert sum(row.n for row in scratch.keep(sums).collect()) == 1_000
+        assert are_all_removed_soon()
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == setting
