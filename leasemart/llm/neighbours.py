@@ -4,6 +4,9 @@ See Liao, Lopez and Leutenegger, "High dimensional similarity search with space
 queries are range-partitioned together by their keys on each curve. A query is scored exactly against the window around
 its own position, and the windows' best are merged. The width of the window is not guessed but measured: it is the one
 that would have found the wanted share of a few queries' true neighbours.
+
+The curves are searched a few at a time, and the answers are stored after each pass. The executors' disks thus hold the
+vectors only once per curve of one pass, and the loss of an executor costs no more than that pass.
 """
 
 from collections.abc import Iterator
@@ -17,12 +20,13 @@ from pyspark.sql import functions as F
 from leasemart.llm.batches import arrow_column, map_batches, map_groups
 from leasemart.llm.hilbert import CurveFamily
 from leasemart.operators.numbering import number_rows
-from leasemart.storage.scratch import Scratch, materialize
+from leasemart.storage.scratch import Scratch, materialize, releasing_shuffles
 
 MIN_WINDOW = 256
 MAX_BLOCK_POINTS = 8_192
 QUERIES_PER_PRODUCT = 256
 
+_POINT_KEY = ["point", "is_query"]
 _PAIR_SCHEMA = "asker long, vec_id long, score double"
 _RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double, window long"
 
@@ -35,6 +39,7 @@ def nearest_neighbours(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     n_curves: int = 16,
+    curves_per_pass: int = 3,
     target_recall: float = 0.92,
     n_fitting_vectors: int = 2_048,
     n_calibration_queries: int = 256,
@@ -45,13 +50,14 @@ def nearest_neighbours(
     The score is the exact inner product in double precision, and ties go to the lower id. Every vector is indexed; only
     the curves' scale is fitted on `n_fitting_vectors`, and `window`, the positions searched to either side, on the true
     neighbours of `n_calibration_queries`. Vectors without cluster structure need a wide window for a high recall.
+    `curves_per_pass` trades disk space against the number of passes, and doesn't change the result.
 
     A row takes no part if its id is null, or its vector is null, empty, zero, or has a null or non-finite component.
     Of rows with one id the greatest vector counts, and a shorter vector counts as padded with zeros. Equal queries are
     answered once, and of equal vectors only the k + 1 lowest ids can be in any answer. Other columns are ignored.
     """
     spark = vectors.sparkSession
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, releasing_shuffles(spark):
         asked = scratch.keep(_usable(queries, id_column, vector_column))
         among_copies = F.row_number().over(Window.partitionBy("vector").orderBy("point"))
         copies = _usable(vectors, id_column, vector_column).withColumn("copy", among_copies)
@@ -63,9 +69,14 @@ def nearest_neighbours(
         probes = _sample(points.where("is_query"), n_calibration_queries)
         if not len(sample) or not len(probes):
             return spark.createDataFrame([], _RESULT_SCHEMA)
-        positions = _curve_positions(points, CurveFamily.fit(_matrix(sample["vector"]), n_curves, seed), scratch)
-        window = max(_needed_window(points, positions, probes, k, target_recall), MIN_WINDOW, 4 * k)
-        found = scratch.keep(_best(_search_windows(points, positions, window, k + 1), k + 1))
+        family = CurveFamily.fit(_matrix(sample["vector"]), n_curves, seed)
+        points = scratch.replace(points, _with_positions(points, family, scratch))
+        window = max(_needed_window(points, probes, k, target_recall), MIN_WINDOW, 4 * k)
+
+        first, *later = (range(n_curves)[n : n + curves_per_pass] for n in range(0, n_curves, curves_per_pass))
+        found = scratch.keep(_search_windows(points, first, window, k + 1, None))
+        for curves in later:
+            found = scratch.replace(found, _search_windows(points, curves, window, k + 1, found))
 
         answered = points.where("is_query").select("vector", F.col("point").alias("asker"))
         by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -90,77 +101,90 @@ def _sample(points: DataFrame, size: int) -> pa.Table:
     return points.orderBy(F.xxhash64("point")).limit(size).toArrow()
 
 
-def _curve_positions(points: DataFrame, curves: CurveFamily, scratch: Scratch) -> DataFrame:
-    """Every point's `position` on each `curve`, from one range sort of the keys without the vectors."""
+def _with_positions(points: DataFrame, curves: CurveFamily, scratch: Scratch) -> DataFrame:
+    """Add every point's `positions` on all curves, from one range sort of the keys without the vectors."""
 
     def keys(batch: pa.Array) -> pa.Array:
         found = curves.keys(_matrix(batch.field("vector")), batch.field("is_query").to_numpy(zero_copy_only=False))
         return pa.ListArray.from_arrays(np.arange(len(found) + 1) * found.shape[1], found.ravel())
 
     paired = points.withColumn("pair", F.struct("vector", "is_query"))
-    keyed = paired.select("point", "is_query", arrow_column(paired, "pair", keys, "array<long>").alias("keys"))
-    entries = scratch.keep(keyed).select("point", "is_query", F.posexplode("keys").alias("curve", "key"))
-    numbered = number_rows(entries, ["curve", "key", "point", "is_query"], scratch, first=0)
-    return numbered.select("point", "is_query", "curve", (F.col("id") % points.count()).alias("position"))
+    keyed = paired.select(*_POINT_KEY, arrow_column(paired, "pair", keys, "array<long>").alias("keys"))
+    n_points = points.count()
+    by_curve = F.transform(F.sort_array(F.collect_list("id")), lambda number: number % n_points)
+    with Scratch(points.sparkSession) as temporary:
+        entries = temporary.keep(keyed).select(*_POINT_KEY, F.posexplode("keys").alias("curve", "key"))
+        numbered = number_rows(entries, ["curve", "key", *_POINT_KEY], temporary, first=0)
+        positions = scratch.keep(numbered.groupBy(*_POINT_KEY).agg(by_curve.alias("positions")))
+    return points.join(positions, _POINT_KEY)
 
 
-def _needed_window(points: DataFrame, positions: DataFrame, probes: pa.Table, k: int, recall: float) -> int:
+def _needed_window(points: DataFrame, probes: pa.Table, k: int, recall: float) -> int:
     """The distance within which that share of the probes' true neighbours lies on at least one curve."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _top_pairs(probes, pa.table(batch), k + 1).to_batches()
 
-    truth = _best(map_batches(points.where("NOT is_query"), score, _PAIR_SCHEMA), k + 1).where("asker != vec_id")
-    of_probes = positions.where(F.col("is_query") & F.col("point").isin(probes["point"].to_pylist()))
-    origins = of_probes.select(F.col("point").alias("asker"), "curve", F.col("position").alias("origin"))
-    sought = truth.join(origins, "asker")
-    gaps = (
-        positions.where("NOT is_query")
-        .join(F.broadcast(sought.withColumnRenamed("vec_id", "point")), ["point", "curve"])
-        .groupBy("asker", "point")
-        .agg(F.min(F.abs(F.col("position") - F.col("origin"))).alias("gap"))
-    )
-    return gaps.agg(F.ceil(F.percentile("gap", recall))).first()[0] or 0
+    indexed = points.where("NOT is_query")
+    truth = _best(map_batches(indexed.select("point", "vector"), score, _PAIR_SCHEMA), k + 1).where("asker != vec_id")
+    of_probes = points.where(F.col("is_query") & F.col("point").isin(probes["point"].to_pylist()))
+    sought = truth.join(of_probes.select(F.col("point").alias("asker"), F.col("positions").alias("origins")), "asker")
+    gap = F.array_min(F.zip_with("positions", "origins", lambda position, origin: F.abs(position - origin)))
+    met = indexed.join(F.broadcast(sought.withColumnRenamed("vec_id", "point")), "point")
+    return met.agg(F.ceil(F.percentile(gap, recall))).first()[0] or 0
 
 
-def _search_windows(points: DataFrame, positions: DataFrame, window: int, k: int) -> DataFrame:
-    """Cut each curve into blocks of positions, and score each query in all blocks that its window touches."""
+def _search_windows(points: DataFrame, curves: range, window: int, k: int, found: DataFrame | None) -> DataFrame:
+    """Each query's k best among the pairs `found` so far and those in its windows on these curves.
+
+    A curve is cut into blocks of positions, and a query is scored in all blocks that its window touches. It takes its
+    k-th best score so far along as a `floor`, so that a block returns only the pairs that can still enter the answer.
+    """
+    askers = points.where("is_query").withColumn("floor", F.lit(None).cast("double"))
+    if found is not None:
+        floors = found.where(F.col("rank") == k).select("asker", "score").toDF("point", "floor")
+        askers = askers.drop("floor").join(floors, "point", "left")
+
     block_points = min(window, MAX_BLOCK_POINTS)
     margin = F.when(F.col("is_query"), window).otherwise(0)
     ends = F.greatest(F.col("position") - margin, F.lit(0)), F.col("position") + margin
-    blocks = F.explode(F.sequence(*(F.floor(end / block_points) for end in ends)))
+    placed = (
+        askers.unionByName(points.where("NOT is_query"), allowMissingColumns=True)
+        .select("*", F.posexplode(F.slice("positions", curves.start + 1, len(curves))).alias("curve", "position"))
+        .withColumn("block", F.explode(F.sequence(*(F.floor(end / block_points) for end in ends))))
+        .drop("positions", "position")
+    )
 
     def rerank(block: pa.Table) -> pa.Table:
-        return _top_pairs(block.filter(block["is_query"]), block.filter(pc.invert(block["is_query"])), k)
+        queries, candidates = block.filter(block["is_query"]), block.filter(pc.invert(block["is_query"]))
+        return _top_pairs(queries, candidates, k, queries["floor"].to_numpy())
 
-    placed = positions.join(points, ["point", "is_query"]).withColumn("block", blocks).drop("position")
-    return map_groups(placed, ["curve", "block"], rerank, _PAIR_SCHEMA)
+    pairs = map_groups(placed, ["curve", "block"], rerank, _PAIR_SCHEMA)
+    return _best(pairs if found is None else pairs.unionByName(found.drop("rank")), k)
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
-    """The k best distinct pairs of each asker. Spark applies the limit before the shuffle, too."""
+    """The k best distinct pairs of each asker, with their `rank`. Spark applies the limit before the shuffle, too."""
     rank = F.dense_rank().over(Window.partitionBy("asker").orderBy(F.desc("score"), "vec_id"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank").distinct()
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
 
 
-def _top_pairs(askers: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """Each asker's k best candidates.
+def _top_pairs(askers: pa.Table, candidates: pa.Table, k: int, floors: np.ndarray | float = np.nan) -> pa.Table:
+    """Each asker's k best candidates, without those clearly below its floor. A floor of NaN excludes nothing.
 
     A matrix product finds them, with a margin for its rounding. Their scores are then summed in the order of the
     components, so that a pair has the very same score in every block.
     """
     both = _matrix(pa.concat_tables([askers.select(["vector"]), candidates.select(["vector"])])["vector"])
     left, right = both[: len(askers)], both[len(askers) :]
-    ids = candidates["point"].to_numpy()
+    ids, floors = candidates["point"].to_numpy(), np.broadcast_to(floors, len(left))
+    roundings = 1e-12 * np.abs(left).sum(axis=1) * np.abs(right).max(initial=0)
     found = [(np.zeros(0, np.intp), np.zeros(0, np.int64), np.zeros(0))]
     for first in range(0, len(left) if len(right) else 0, QUERIES_PER_PRODUCT):
-        some = left[first : first + QUERIES_PER_PRODUCT]
-        products = some @ right.T
-        last = max(len(right) - k, 0)
-        rounding = 1e-12 * np.abs(some).sum(axis=1) * np.abs(right).max()
-        rows, columns = np.nonzero(~(products < (np.partition(products, last)[:, last] - rounding)[:, None]))
-        scores = sum(a[rows] * b[columns] for a, b in zip(some.T, right.T))
+        some = slice(first, first + QUERIES_PER_PRODUCT)
+        rows, columns = _contenders(left[some] @ right.T, k, floors[some], roundings[some])
+        scores = sum(a[rows] * b[columns] for a, b in zip(left[some].T, right.T))
         order = np.lexsort((ids[columns], -scores, rows))
         best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
         found.append((first + rows[best], ids[columns[best]], scores[best]))
@@ -168,6 +192,16 @@ def _top_pairs(askers: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     return pa.table({"asker": askers["point"].take(rows), "vec_id": vec_ids, "score": scores})
 
 
+def _contenders(products: np.ndarray, k: int, floors: np.ndarray, roundings: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The cells that, but for rounding, reach both their row's floor and its k-th largest value."""
+    contends = ~(products < (floors - roundings)[:, None])
+    crowded = np.flatnonzero(np.count_nonzero(contends, axis=1) > k)
+    if len(crowded):
+        rivals = products[crowded]
+        contends[crowded] = ~(rivals < (np.partition(rivals, -k)[:, -k] - roundings[crowded])[:, None])
+    return np.divmod(np.flatnonzero(contends), products.shape[1])
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(lengths), lengths.max(initial=0)))

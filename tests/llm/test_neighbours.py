@@ -56,6 +56,17 @@ def test_the_window_adapts_to_vectors_of_unequal_length(spark, n_clusters, wides
     assert found[0].window <= widest
 
 
+def test_passes_of_few_curves_find_what_one_pass_of_all_finds(spark):
+    # Small whole components make many scores tie with the floor that earlier passes have set.
+    matrix = np.random.default_rng(2).integers(-2, 3, (4_000, 12)).astype(float)
+    table = spark.createDataFrame(list(enumerate(matrix.tolist())), SCHEMA)
+    at_once, in_passes = (
+        sorted(nearest_neighbours(table, table.where("vec_id % 9 = 0"), 5, n_curves=5, curves_per_pass=n).collect())
+        for n in (5, 2)
+    )
+    assert in_passes == at_once and len(at_once) == 5 * 445
+
+
 def test_ties_copies_and_unusable_rows(spark):
     usable = {**dict.fromkeys(range(100, 2_000), [1.0, 1.0]), 1: [2.0, 0.0], 2: [0.0, 2.0], 3: [-1.0, -3.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 9.0], [float("inf"), 9.0]]
