@@ -7,7 +7,7 @@ its template and fills the slots consistently. All of it is Spark SQL; no Python
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import add
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,8 +42,9 @@ class LeakRules:
     It does if it quotes `min_quoted_words` of it, or all of a shorter item. It also does if it follows `min_coverage`
     of the item's template while `min_consistency` of the slots agree: equal words of the item stay equal, and
     different names stay different. Evidence comes in windows of `window` words, which may shift by `max_drift` against
-    each other. A window in which slots outnumber words says too little, and has to match word for word. An item shorter
-    than a window has to match whole, and one of under `min_item_words` can't be told from ordinary text.
+    each other. Any run of numbers or names follows the template of any other, so unless the coverage is quoted, the
+    match has to keep `min_fixed_words` of the item, or half of a shorter one, that are neither numbers nor units. An
+    item shorter than a window has to match whole, and one of under `min_item_words` can't be told from ordinary text.
     """
 
     window: int = 8
@@ -52,6 +53,7 @@ class LeakRules:
     min_consistency: float = 0.8
     max_drift: int = 4
     min_item_words: int = 4
+    min_fixed_words: int = 3
 
 
 def find_leaks(
@@ -72,8 +74,9 @@ def find_leaks(
         known = scratch.keep(_item_windows(benchmark, rules))
         widths = sorted(width for (width,) in known.select("width").distinct().collect()) or [rules.window]
         texts = docs.select(row_key(id_column, text_column).alias("row"), F.col(text_column).alias("text"))
-        windows = _windows(_with_template(texts), F.lit(widths), rules).select("row", "position", "key", "words")
-        hits = possibly_among(windows, known, "key").distinct().join(known, "key")
+        windows = _windows(_with_template(texts), F.lit(widths), rules)
+        candidates = possibly_among(windows.select("row", "position", "key", "is_bare", "words"), known, "key")
+        hits = _hits(scratch.keep(candidates.distinct()), known, rules)
         return materialize(_judge(_matches(hits, rules), rules))
 
 
@@ -130,7 +133,11 @@ def _with_template(texts: DataFrame) -> DataFrame:
 
 
 def _windows(templates: DataFrame, widths: Column, rules: LeakRules) -> DataFrame:
-    """One row per `position` and `width`, with that window's `words`, `template` and join `key`."""
+    """One row per `position`, `width` and join `key`, with that window's `words`.
+
+    Every window is keyed by its template; that key `is_bare` if it holds only slots. Where slots outnumber the other
+    words, the words are a second key, which finds a quote whichever of them are capitalised.
+    """
     position, width = F.col("position"), F.col("width")
     # An inner explode would infer a filter on the array, and so compute the whole template twice.
     placed = (
@@ -140,54 +147,114 @@ def _windows(templates: DataFrame, widths: Column, rules: LeakRules) -> DataFram
     )
     words, template = (F.slice(name, position + 1, width) for name in ("words", "template"))
     slots = (((width > n) & _is_slot(F.get("template", position + n))).cast("int") for n in range(rules.window))
-    key = F.when(2 * reduce(add, slots) > width, F.xxhash64(words)).otherwise(F.xxhash64(template))
-    return placed.withColumns({"key": key, "words": words, "template": template})
+    by_template, by_words = F.xxhash64(template), F.xxhash64(words)
+    keys = F.when(2 * F.col("n_slots") > width, F.array(by_template, by_words)).otherwise(F.array(by_template))
+    return (
+        placed.withColumn("n_slots", reduce(add, slots))
+        .select("*", F.posexplode_outer(keys).alias("key_no", "key"))
+        .withColumns({"is_bare": (F.col("key_no") == 0) & (F.col("n_slots") == width), "words": words})
+    )
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The windows of every item. Case decides what is a name, so items are also indexed in lower and in title case."""
+    """The windows of every item. Case decides what is a name, so items are also indexed in lower and in title case.
+
+    A window's `template` is always that of the item as written, since title case makes most words look like names.
+    """
     items = benchmark.select(
         F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"),
-        F.explode(F.array_distinct(F.array("text", F.lower("text"), F.initcap("text")))).alias("text"),
+        F.array_distinct(F.array("text", F.lower("text"), F.initcap("text"))).alias("spellings"),
+        "text",
     )
-    templates = _with_template(items).withColumn("item_size", F.size("template"))
+    spelled = _with_template(items).select(
+        "item", F.col("template").alias("as_written"), F.explode("spellings").alias("text")
+    )
+    templates = _with_template(spelled).withColumn("item_size", F.size("template"))
     windows = _windows(templates, F.array(F.least("item_size", F.lit(rules.window))), rules)
+    as_written = F.slice("as_written", F.col("position") + 1, F.col("width"))
     return (
         windows.where(F.col("width") >= rules.min_item_words)
-        .groupBy("key", "item", "item_size", "width", F.col("position").alias("item_position"))
-        .agg(F.min("words").alias("item_words"), F.min("template").alias("template"))
+        .groupBy("key", "is_bare", "item", "item_size", "width", F.col("position").alias("item_position"))
+        .agg(F.min("words").alias("item_words"), F.min(as_written).alias("template"))
+    )
+
+
+def _hits(windows: DataFrame, known: DataFrame, rules: LeakRules) -> DataFrame:
+    """The pairs of a document's and an item's window that differ only in the item's slots.
+
+    Bare windows can't make a leak on their own, so they are paired only with the items that the document has another
+    hit on. That spares joining every table of numbers to every item with a list.
+    """
+    is_bare = F.col("is_bare")
+    agreements = (
+        F.get("words", n).eqNullSafe(F.get("item_words", n)) | _is_slot(F.get("template", n))
+        for n in range(rules.window)
+    )
+    agrees = reduce(and_, agreements)
+    worded = windows.where(~is_bare).join(known, ["key", "is_bare"]).where(agrees)
+    suspects = worded.select("row", "item").distinct()
+    bare = windows.where(is_bare).join(suspects, "row").join(known, ["key", "is_bare", "item"]).where(agrees)
+    return worded.unionByName(bare)
+
+
+def _aligned(hits: DataFrame, rules: LeakRules) -> DataFrame:
+    """Add each hit's `match`, and whether it `is_best` for its window of the item there.
+
+    A list also follows its own template when moved by an entry, which would fill each slot with several values. The
+    right place is the one in the longest `stretch` of consecutive windows.
+    """
+    pair = ("row", "item")
+    by_shift = Window.partitionBy(*pair).orderBy("shift")
+    along_shifts = Window.partitionBy(*pair).orderBy("shift", "item_position")
+    in_stretch = Window.partitionBy(*pair, "shift", "stretch_no")
+    best_first = Window.partitionBy(*pair, "match", "item_position").orderBy("rank")
+    return (
+        hits.withColumn("shift", F.col("position") - F.col("item_position"))
+        .withColumn("is_quote", F.col("words") == F.col("item_words"))
+        .withColumn("stretch_no", F.col("item_position") - F.dense_rank().over(along_shifts))
+        .withColumn("stretch", F.max("position").over(in_stretch) - F.min("position").over(in_stretch))
+        .withColumn("longest", F.max("stretch").over(Window.partitionBy(*pair, "position")))
+        .where(~F.col("is_bare") | (F.col("stretch") == F.col("longest")))
+        .withColumn("opens_match", F.col("shift") - F.lag("shift").over(by_shift) > rules.max_drift)
+        .withColumn("match", F.count_if("opens_match").over(by_shift))
+        .withColumn("rank", F.struct(-F.col("stretch"), ~F.col("is_quote"), "shift"))
+        .withColumn("is_best", F.row_number().over(best_first) == 1)
     )
 
 
 def _matches(hits: DataFrame, rules: LeakRules) -> DataFrame:
     """Gather the windows that put an item at about the same place of a document. A group is bounded by one document."""
-    by_shift = Window.partitionBy("row", "item").orderBy("shift")
-    opens_match = F.col("shift") - F.lag("shift").over(by_shift) > rules.max_drift
 
     def filling(word: Column, offset: Column) -> Column:
         return F.struct(
             (F.col("item_position") + offset).alias("at"),
+            F.col("rank"),
             F.col("template")[offset].alias("kind"),
             F.col("item_words")[offset].alias("original"),
             word.alias("value"),
         )
 
-    def union_of(arrays: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(arrays)))
+    def union_of(arrays: Column, among: str = "is_best") -> Column:
+        return F.array_distinct(F.flatten(F.collect_set(F.when(F.col(among), arrays))))
+
+    def is_first_at_its_place(slot: Column, n: Column) -> Column:
+        return ~slot["at"].eqNullSafe(F.get("slots", n - 1)["at"])
 
-    covered = F.sequence("item_position", F.col("item_position") + F.col("width") - 1)
+    covered, used = (F.sequence(start, F.col(start) + F.col("width") - 1) for start in ("item_position", "position"))
+    fillings = F.filter(F.transform("words", filling), lambda entry: _is_slot(entry["kind"]))
     return (
-        hits.withColumn("shift", F.col("position") - F.col("item_position"))
-        .withColumn("opens_match", opens_match)
-        .withColumn("match", F.count_if("opens_match").over(by_shift))
+        _aligned(hits, rules)
+        .where(F.col("is_best") | F.col("is_quote"))
         .groupBy("row", "item", "item_size", "match")
         .agg(
             F.min("position").alias("first_word"),
             F.max(F.col("position") + F.col("width") - 1).alias("last_word"),
             F.size(union_of(covered)).alias("n_matched"),
-            F.size(union_of(F.when(F.col("words") == F.col("item_words"), covered))).alias("n_quoted"),
-            union_of(F.filter(F.transform("words", filling), lambda entry: _is_slot(entry["kind"]))).alias("slots"),
+            F.size(union_of(used)).alias("n_used"),
+            F.size(union_of(covered, "is_quote")).alias("n_quoted"),
+            F.sort_array(union_of(fillings)).alias("slots"),
         )
+        .withColumn("slots", F.filter("slots", is_first_at_its_place))
     )
 
 
@@ -200,9 +267,14 @@ def _judge(matches: DataFrame, rules: LeakRules) -> DataFrame:
     n_split = n_distinct(slots, "original", "value") - n_distinct(slots, "original")
     n_merged = n_distinct(names, "original", "value") - n_distinct(names, "value")
     consistency = F.greatest(F.lit(0.0), 1 - (n_split + n_merged) / F.greatest(F.size(slots), F.lit(1)))
-    coverage = F.col("n_matched") / F.col("item_size")
+    # A short list fits every stretch of a longer one, but covers no more words than it has.
+    coverage = F.least("n_matched", "n_used") / F.col("item_size")
+    n_same_names = F.size(F.filter(names, lambda slot: slot["original"] == slot["value"]))
+    n_fixed = F.col("n_matched") - F.size(slots) + n_same_names
+    is_worded = n_fixed >= F.least(F.col("item_size") / 2, F.lit(rules.min_fixed_words))
+    is_telling = is_worded | (F.col("n_quoted") / F.col("item_size") >= rules.min_coverage)
     is_quoted = F.col("n_quoted") >= F.least("item_size", F.lit(rules.min_quoted_words))
-    is_refilled = (coverage >= rules.min_coverage) & (consistency >= rules.min_consistency)
+    is_refilled = is_telling & (coverage >= rules.min_coverage) & (consistency >= rules.min_consistency)
     return matches.where(is_quoted | is_refilled).select(
         "row",
         "item.item_id",

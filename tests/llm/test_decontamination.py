@@ -52,6 +52,38 @@ def test_quotes_and_consistent_refills_leak_and_nothing_else(spark, items):
     assert span == [(50_000, 49_999 + len(ORIGINAL.split()), 1.0, 1.0)]
 
 
+def test_questions_dense_in_slots_leak_when_refilled(spark):
+    def numbers(first: int, count: int, unit: str = "") -> str:
+        return ", ".join(f"{first + 3 * n} {unit}" for n in range(count))
+
+    race = "Raj walks 9 km in 4 hours and Mia walks 8 km in 6 hours. Who is faster?"
+    mean = "Work out the mean of all these numbers"
+    questions = [
+        (1, "Tom walks 5 miles in 2 hours and Ann walks 7 miles in 3 hours. Who is faster?"),
+        (2, f"{mean}: {numbers(1, 32)}"),
+        (3, f"Add up the weights {numbers(1, 9, 'kg')} and round the sum."),
+        (4, f"{numbers(1, 12)} and 99"),
+    ]
+    cases = [
+        (race, [1]),
+        (race.title(), [1]),
+        ("Raj Sells 9 Kg In 4 Days And Mia Buys 8 Kg In 6 Days. Who Is Richer?", []),
+        (f"{mean}: {numbers(200, 32)}", [2]),
+        (f"{mean} below: {numbers(200, 32)}", [2]),
+        (f"{mean}: {numbers(200, 500)}", [2]),
+        (f"{mean}: {numbers(200, 32)}. {mean}: {numbers(500, 32)}", [2, 2]),
+        (f"{mean}: {numbers(200, 9)}", []),
+        (f"{mean} below: {numbers(200, 9)}", []),
+        (f"Add up the weights {numbers(200, 9, 'pounds')} and round the sum.", [3]),
+        (f"{numbers(200, 12)} and 7", []),
+        (numbers(200, 500), []),
+    ]
+    benchmark = spark.createDataFrame(questions, "item_id long, text string")
+    leaks = find_leaks(documents(spark, [text for text, _ in cases]), benchmark)
+    found = rows_of(leaks, "row.doc_id", "item_id", "coverage", "slot_consistency", "is_reparameterised")
+    assert_same_rows(found, [(n, item_id, 1.0, 1.0, True) for n, (_, ids) in enumerate(cases) for item_id in ids])
+
+
 def test_rows_with_null_or_shared_ids_are_judged_by_their_own_text(spark, items):
     texts = [ORIGINAL, ORIGINAL, "clean", ORIGINAL, None]
     docs = with_clashing_columns(documents(spark, texts, [1, 1, 1, None, None]), "item_id", "text_hash")
