@@ -6,11 +6,11 @@ executors.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasemart.operators.numbering import number_rows
-from leasemart.operators.sizing import broadcast_if_few
+from leasemart.operators.sizing import broadcast_if_few, broadcast_if_small
 from leasemart.storage.scratch import Scratch
 
 MAX_TURNS = 512
@@ -43,8 +43,10 @@ def rotate_perspectives(
 
     A span runs from `start` to before `end`, in characters from 0, over one of the participant's texts and its end
     marker. Everything else is masked. The speaker `system` keeps its role and has no perspective. A dialogue of more
-    than `max_turns` is cut into parts of that many turns, each rendered for those who speak in it, so that no task has
-    to hold an endless one.
+    than `max_turns` is cut into parts of that many turns, so that no task has to hold an endless one. Every participant
+    gets every part, without spans where they are silent. A later part opens with the first and the latest system turn
+    before it, and with the turn that it follows. This context is masked and doesn't count in `n_turns`, so the last
+    `n_turns` turns of all parts make up the dialogue.
 
     Turns go by their number with nulls last, then by speaker and text; a repeated row is rendered again. A null speaker
     is `unknown`, a null text is empty, and turns without a conversation form one. A marker inside a text or name is
@@ -57,9 +59,6 @@ def rotate_perspectives(
         _without_markers(speaker, template).alias("speaker"),
         _without_markers(F.coalesce(text_column, F.lit("")), template).alias("text"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "speaker", "text")))
-    dialogues = _with_parts(cleaned, max_turns).groupBy("conversation", "part").agg(in_order.alias("turns"))
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM_SPEAKER)
 
     def render(turn: Column) -> Column:
         is_own = turn["speaker"] == F.col("perspective")
@@ -69,14 +68,15 @@ def rotate_perspectives(
             .otherwise(F.concat(F.lit(template.named_user), turn["speaker"]))
         )
         text = F.concat(F.lit(template.start), role, F.lit("\n"), turn["text"], F.lit(f"{template.end}\n"))
-        return F.struct(text.alias("text"), F.when(is_own, F.length(turn["text"]) + len(template.end)).alias("n_loss"))
+        n_loss = F.when(is_own & turn["is_new"], F.length(turn["text"]) + len(template.end))
+        return F.struct(text.alias("text"), n_loss.alias("n_loss"))
 
-    rotated = dialogues.withColumn("perspective", F.explode(participants))
+    rotated = _parts_by_perspective(cleaned, max_turns)
     return rotated.withColumn("rendered", F.transform("turns", render)).select(
         "conversation.conv_id",
         "part",
         "perspective",
-        F.size("rendered").alias("n_turns"),
+        F.size(F.array_remove("turns.is_new", False)).alias("n_turns"),
         F.array_join("rendered.text", "").alias("text"),
         _loss_spans(F.col("rendered")).alias("loss_spans"),
     )
@@ -88,18 +88,46 @@ def _without_markers(text: Column, template: ChatTemplate) -> Column:
     return text
 
 
-def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add `part`. Only the turns of overlong dialogues need a position for it, which a range sort gives them."""
+def _parts_by_perspective(turns: DataFrame, max_turns: int) -> DataFrame:
+    """The `turns` of each `part` in order, once per `perspective` of the whole dialogue.
+
+    Only the turns of overlong dialogues need a position for their part, which a range sort gives them.
+    """
     scratch = Scratch.until_exit(turns.sparkSession)
     overlong = scratch.keep(turns.groupBy("conversation").count().where(F.col("count") > max_turns).drop("count"))
     n_overlong = overlong.count()
     overlong = broadcast_if_few(overlong, n_overlong)
-    whole = turns.join(overlong, "conversation", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    short = turns.join(overlong, "conversation", "left_anti")
+    whole = _gathered(short.withColumns({"part": F.lit(0).cast("long"), "is_new": F.lit(True)}))
+    whole = whole.withColumn("perspective", F.explode(F.array_except("turns.speaker", F.lit([SYSTEM_SPEAKER]))))
+    if not n_overlong:
+        return whole
 
     numbered = number_rows(turns.join(overlong, "conversation", "left_semi"), turns.columns, scratch)
     firsts = broadcast_if_few(numbered.groupBy("conversation").agg(F.min("id").alias("first_id")), n_overlong)
     part = F.floor((F.col("id") - F.col("first_id")) / max_turns)
-    return whole.unionByName(numbered.join(firsts, "conversation").select(*turns.columns, part.alias("part")))
+    parted = numbered.join(firsts, "conversation").select(*numbered.columns, part.alias("part"))
+    context = numbered.join(_context_ids(parted), "id").withColumn("is_new", F.lit(False))
+    parts = _gathered(parted.withColumn("is_new", F.lit(True)).unionByName(context))
+    speakers = numbered.select("conversation", F.col("speaker").alias("perspective")).distinct()
+    participants = scratch.keep(speakers.where(F.col("perspective") != SYSTEM_SPEAKER))
+    return whole.unionByName(parts.join(broadcast_if_small(participants), "conversation"))
+
+
+def _context_ids(turns: DataFrame) -> DataFrame:
+    """The `id`s of the earlier turns that each `part` opens with. The window sees only one row of ids per part."""
+    system_id = F.when(F.col("speaker") == SYSTEM_SPEAKER, F.col("id"))
+    parts = turns.groupBy("conversation", "part").agg(
+        F.min(system_id).alias("first_system"), F.max(system_id).alias("last_system"), F.max("id").alias("last")
+    )
+    earlier = Window.partitionBy("conversation").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ids = F.array(*(pick.over(earlier) for pick in (F.min("first_system"), F.max("last_system"), F.max("last"))))
+    return parts.withColumn("ids", ids).select("part", F.explode(F.array_distinct("ids")).alias("id")).dropna()
+
+
+def _gathered(turns: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("is_new", "place", "speaker", "text")))
+    return turns.groupBy("conversation", "part").agg(in_order.alias("turns"))
 
 
 def _loss_spans(rendered: Column) -> Column:

@@ -57,6 +57,25 @@ def test_an_overlong_dialogue_is_cut_into_parts_without_losing_a_turn(spark):
     assert [text for row in rows[:3] for text in trained_on(row)] == [f"{text}>>" for text in texts]
 
 
+def test_later_parts_open_with_the_system_turns_and_the_turn_before_masked(spark):
+    speakers = ["system", "al", "bo", "system", "al", "bo", "al"]
+    turns = [(conv_id, n, speaker, f"t{n}") for conv_id in (1, None) for n, speaker in enumerate(speakers)]
+    rows = {(row.conv_id, row.part, row.perspective): row for row in rotated(spark, *turns, max_turns=2).collect()}
+    for conv_id in (1, None):
+        reply, last = rows[conv_id, 1, "bo"], rows[conv_id, 3, "al"]
+        assert reply.text == "<<system\nt0>>\n<<@al\nt1>>\n<<me\nt2>>\n<<system\nt3>>\n"
+        assert rows[conv_id, 2, "al"].text == "<<system\nt0>>\n<<system\nt3>>\n<<me\nt4>>\n<<@bo\nt5>>\n"
+        assert last.text == "<<system\nt0>>\n<<system\nt3>>\n<<@bo\nt5>>\n<<me\nt6>>\n"
+        assert [trained_on(rows[conv_id, part, "al"]) for part in range(4)] == [["t1>>"], [], ["t4>>"], ["t6>>"]]
+
+
+def test_every_participant_gets_every_part(spark):
+    speakers = ["al", "bo", "system", "system", "bo"]
+    parts = rotated(spark, *((1, n, speaker, "x") for n, speaker in enumerate(speakers)), max_turns=2)
+    expected = [(name, part, n_turns) for name in ("al", "bo") for part, n_turns in enumerate([2, 2, 1])]
+    assert_same_rows(rows_of(parts, "perspective", "part", "n_turns"), expected)
+
+
 def test_the_sample_matches_the_sql_without_python(spark, sample_dir, capsys):
     perspectives = chat_perspectives(spark, sample_dir)
     perspectives.explain()
