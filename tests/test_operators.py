@@ -243,3 +243,13 @@ def test_only_exact_null_words_and_nan_become_null(spark):
         [("NaN", float("nan")), ("NaT", 1.0), ("nan", 2.0), ("", 3.0)], "text string, hours double"
     )
     assert_same_rows(with_true_nulls(rows).collect(), [(None, None), (None, 1.0), ("nan", 2.0), ("", 3.0)])
+
+
+def test_changed_groups_shuffle_no_values_and_still_see_a_moved_null(spark, capsys):
+    schema = "k long, remark string, other string, list array<long>"
+    old = spark.createDataFrame([(k, "a", None, [1, None]) for k in (1, 2, 3, None)], schema)
+    moved = [(1, None, "a", [1, None]), (2, "a", "", [1, None]), (3, "a", None, [None, 1])]
+    changed = changed_groups(old, spark.createDataFrame([*moved, (None, "a", None, [1, None])], schema), ["k"])
+    changed.explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line and "remark" in line]
+    assert rows_of(changed) == [(k, 1, 1, 1, 1) for k in (1, 2, 3)]
