@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leasemart.llm.decontamination import drop_contaminated, find_leaks
 from leasemart.llm.jaccard import drop_near_duplicates, similarity_classes
-from leasemart.llm.language_id import fit_language_identifier
+from leasemart.llm.language_id import drop_unknown_languages
 from leasemart.llm.packing import cut_documents, pack_pieces
 from leasemart.llm.queries import END_ID, SEQUENCE_TOKENS, TRAINING_TOKENIZER, read_corpus_table
 from leasemart.llm.tokenizing import tokenizer_file
@@ -18,7 +18,7 @@ from leasemart.storage.scratch import Scratch
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or fit no labelled language. A null label drops nothing."""
-    return fit_language_identifier(docs).drop_rejected(docs)
+    return drop_unknown_languages(docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasemart.llm.batches import arrow_column, map_groups, offsets_of, text_slices
-from leasemart.llm.frames import unit_hash, with_fields
+from leasemart.llm.frames import join_by_row_key, row_key, unit_hash, with_fields
 from leasemart.llm.kneser_ney import CharacterModel, character_grams
-from leasemart.storage.scratch import Scratch
+from leasemart.storage.scratch import Scratch, materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
+ORDER = 4
+MAX_TRAINING_CHARS = 8_000_000
+FALSE_REJECTION_RATE = 0.001
 
 # The models never take more than this share of a language's texts, so that some are left to calibrate them.
 MAX_TRAINING_SHARE = 0.8
@@ -89,9 +92,9 @@ def fit_language_identifier(
     *,
     text_column: str = "text",
     label_column: str = "lang",
-    order: int = 4,
-    max_training_chars: int = 8_000_000,
-    false_rejection_rate: float = 0.001,
+    order: int = ORDER,
+    max_training_chars: int = MAX_TRAINING_CHARS,
+    false_rejection_rate: float = FALSE_REJECTION_RATE,
 ) -> LanguageIdentifier:
     """Learn one character model per label, and calibrate when it rejects a text.
 
@@ -100,12 +103,52 @@ def fit_language_identifier(
     language's limit is set so that at most `false_rejection_rate` of those recognised as its own are rejected; a
     language with none left rejects nothing. Rows without a label or a letter teach nothing, and copies count once.
     """
-    labelled = (
-        docs.select(F.col(label_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("draw", unit_hash("text"))
-    )
-    counts = _count_sample_grams(labelled, order, max_training_chars)
+    labelled = docs.select(*_drawn_texts(text_column, label_column)).where("teaches")
+    lenient, is_unseen = _fit_models(labelled, order, max_training_chars)
+    if not lenient.languages:
+        return lenient
+    return _calibrate(lenient, lenient.identify(labelled.where(is_unseen)), false_rejection_rate)
+
+
+def drop_unknown_languages(
+    docs: DataFrame,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    label_column: str = "lang",
+    order: int = ORDER,
+    max_training_chars: int = MAX_TRAINING_CHARS,
+    false_rejection_rate: float = FALSE_REJECTION_RATE,
+) -> DataFrame:
+    """The rows of `fit_language_identifier(docs).drop_rejected(docs)`, scoring each text once instead of twice.
+
+    The scores are stored without the texts. They first set the limits, and are then held against them.
+    """
+    key = row_key(id_column, text_column)
+    texts = docs.select(key.alias("row"), *_drawn_texts(text_column, label_column))
+    lenient, is_unseen = _fit_models(texts.where("teaches"), order, max_training_chars)
+    if not lenient.languages:
+        return lenient.drop_rejected(docs, text_column)
+    with Scratch(docs.sparkSession) as scratch:
+        fits = scratch.keep(lenient.identify(texts).drop("text", "score"))
+        strict = _calibrate(lenient, fits.where(F.col("teaches") & is_unseen), false_rejection_rate)
+        usual, limit = (
+            _by_language(dict(zip(strict.languages, numbers.tolist())), "lang_pred")
+            for numbers in (strict.usual_entropies, strict.excess_limits)
+        )
+        rejected = materialize(fits.where(F.col("rejected") | (_excess(usual) > limit)).select("row"))
+    return join_by_row_key(docs, key, rejected, "left_anti")
+
+
+def _drawn_texts(text_column: str, label_column: str) -> list[Column]:
+    lang, text = F.col(label_column).cast("string"), F.col(text_column)
+    teaches = lang.isNotNull() & text.rlike(r"\p{L}")
+    return [lang.alias("lang"), text.alias("text"), unit_hash(text).alias("draw"), teaches.alias("teaches")]
+
+
+def _fit_models(labelled: DataFrame, order: int, max_chars: int) -> tuple[LanguageIdentifier, Column]:
+    """An identifier without limits, and whether a labelled text lies outside the sample that it was fitted on."""
+    counts = _count_sample_grams(labelled.select("lang", "text", "draw"), order, max_chars)
     languages = sorted(pc.unique(counts["lang"]).to_pylist())
     models, last_draws = [], {}
     for language in languages:
@@ -116,9 +159,7 @@ def fit_language_identifier(
 
     n_choices = max(len(languages), 1)
     lenient = LanguageIdentifier(order, languages, models, np.zeros(n_choices), np.full(n_choices, np.inf))
-    if not languages:
-        return lenient
-    return _calibrate(lenient, labelled.where(F.col("draw") > _by_language(last_draws)), false_rejection_rate)
+    return lenient, F.col("draw") > _by_language(last_draws)
 
 
 def _count_sample_grams(labelled: DataFrame, order: int, max_chars: int) -> pa.Table:
@@ -150,12 +191,12 @@ def _count_sample_grams(labelled: DataFrame, order: int, max_chars: int) -> pa.T
 
 
 def _calibrate(lenient: LanguageIdentifier, unseen: DataFrame, false_rejection_rate: float) -> LanguageIdentifier:
-    """Set the limits from texts that the models haven't seen. Rounding keeps the exact percentiles' state small."""
-    fits = lenient.identify(unseen).select("lang", "lang_pred", "draw", "cross_entropy", "n_scored").distinct()
+    """Set the limits from the scores of unseen texts. Rounding keeps the exact percentiles' state small."""
+    fits = unseen.select("lang", "lang_pred", "draw", "cross_entropy", "n_scored").distinct()
     with Scratch(unseen.sparkSession) as scratch:
         by_language = scratch.keep(fits).where(F.col("lang") == F.col("lang_pred")).groupBy("lang")
         usual = dict(by_language.agg(F.median(F.round("cross_entropy", 3))).collect())
-        excess = (F.col("cross_entropy") - _by_language(usual)) / _scatter(F.col("n_scored"))
+        excess = _excess(_by_language(usual))
         limit = F.greatest(F.percentile(F.round(excess, 1), 1 - false_rejection_rate), F.lit(MIN_EXCESS_LIMIT))
         limits = dict(by_language.agg(limit).collect())
     return replace(
@@ -165,13 +206,17 @@ def _calibrate(lenient: LanguageIdentifier, unseen: DataFrame, false_rejection_r
     )
 
 
+def _excess(usual_entropy: Column) -> Column:
+    return (F.col("cross_entropy") - usual_entropy) / _scatter(F.col("n_scored"))
+
+
 def _scatter(n_chars: np.ndarray | Column) -> np.ndarray | Column:
     return (1 / n_chars + 1 / STEADY_CHARS) ** 0.5
 
 
-def _by_language(numbers: dict[str, float]) -> Column:
+def _by_language(numbers: dict[str, float], column: str = "lang") -> Column:
     entries = F.create_map(*(F.lit(part) for entry in numbers.items() for part in entry))
-    return entries.cast("map<string,double>")[F.col("lang")]
+    return entries.cast("map<string,double>")[F.col(column)]
 
 
 def _decoded(texts: pa.Array) -> list[str]:

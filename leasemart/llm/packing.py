@@ -103,7 +103,8 @@ def pack_pieces(
                 break
         places = reduce(DataFrame.unionByName, [*settled, loose])
         places = materialize(places.select(F.col("row").alias(row), *_PLACE_COLUMNS))
-    return numbered.join(places, row).drop(row)
+    # Hashing the narrow places lets the token ids stream through the join, unsorted and so never spilled.
+    return numbered.join(places.hint("shuffle_hash"), row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from leasemart.llm.batches import arrow_column
 from leasemart.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, character_grams
-from leasemart.llm.language_id import fit_language_identifier
+from leasemart.llm.language_id import drop_unknown_languages, fit_language_identifier
 from leasemart.llm.queries import document_languages
 from tests.comparing import rows_of
 from tests.extracts import read_rows
@@ -99,3 +100,19 @@ def test_without_labels_nothing_with_a_letter_is_rejected(spark):
     untaught = fit_language_identifier(docs)
     assert rows_of(untaught.identify(docs), "lang_pred", "rejected") == [("und", False), ("und", True)]
     assert untaught.identify(docs.limit(0)).isEmpty()
+
+
+def test_fitting_and_filtering_one_table_scores_each_text_once(spark, labelled, monkeypatch):
+    foreign = [(prose(n, 80, "xq zw fj"), None) for n in range(3)]
+    rows = [(n % 5 or None, *row) for n, row in enumerate([*labelled.collect(), *foreign])]
+    docs = spark.createDataFrame(rows, f"doc_id long, {LABELLED}").coalesce(2)
+    expected = rows_of(fit_language_identifier(docs).drop_rejected(docs))
+    assert 0 < len(expected) <= len(rows) - 6
+
+    def counting_column(table, source, function, data_type):
+        return arrow_column(table, source, lambda texts: n_scored.add(len(texts)) or function(texts), data_type)
+
+    n_scored = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr("leasemart.llm.language_id.arrow_column", counting_column)
+    assert rows_of(drop_unknown_languages(docs)) == expected
+    assert n_scored.value == len(rows)

@@ -101,3 +101,10 @@ def test_the_sample_is_cut_exactly_and_packed_near_its_bound(spark, sample_dir,
     ]
     assert_same_rows([row[:5] for row in rows], expected)
     assert count_sound_sequences(rows, 1024) <= 1.005 * fewest_bins(np.array([row.length for row in rows]), 1024)
+
+
+def test_pieces_meet_their_places_without_being_sorted(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    pack_pieces(session.createDataFrame([(1,), (64,)], "length long"), 64).explain()
+    assert "Sort" not in capsys.readouterr().out
