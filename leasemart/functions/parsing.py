@@ -20,6 +20,7 @@ _SPELLINGS = {
 # Possessive quantifiers keep the matcher from recursing on long fields.
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 _FIELD_AND_COMMA = rf'\G((?:{_QUOTED}|(?!"))[^,]*+),'
+_OPEN_AT_END = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def parse_strictly(text: Column, data_type: DataType) -> Column:
@@ -43,7 +44,7 @@ def covers_record(fields: Column, record: Column) -> Column:
 
 def ends_in_quotes(line: Column) -> Column:
     """Whether a record that starts with this line goes on, because a quoted field is still open at its end."""
-    return line.contains('"') & ~covers_record(csv_fields(line), line)
+    return line.contains('"') & line.rlike(_OPEN_AT_END)
 
 
 def runs_on(field: Column) -> Column:

@@ -11,7 +11,7 @@ from leasemart.functions.parsing import parse_strictly
 from leasemart.operators.hot_keys import join_children
 from leasemart.operators.numbering import number_rows
 from leasemart.operators.shaping import union_all
-from leasemart.operators.sizing import broadcast_if_small
+from leasemart.operators.sizing import broadcast_if_few, broadcast_if_small
 from leasemart.parallel import in_parallel
 from leasemart.plans.marts import LEAD_INSIGHT, MARTS, USER_PERFORMANCE, Mart
 from leasemart.schemas import FREE_TEXT_COLUMNS, LABEL_LENGTH, TEXT
@@ -33,13 +33,11 @@ def vet_records(bound: DataFrame, mart: Mart, scratch: Scratch) -> DataFrame:
     if an earlier record that is kept has the same id.
     """
     checked = scratch.keep(_converted(bound, mart))
-    contested_ids = (
-        checked.groupBy("id")
-        .agg(F.min("record_id").alias("_first_record"), F.count("id").alias("_n_records"))
-        .where(F.col("_n_records") > 1)
-    )
+    contested_ids = scratch.keep(checked.groupBy("id").agg(F.count("id").alias("n")).where(F.col("n") > 1))
+    claims = checked.join(broadcast_if_few(contested_ids, contested_ids.count()), "id", "left_semi")
+    firsts = claims.groupBy("id").agg(F.min("record_id").alias("_first_record"))
     repeats = scratch.keep(
-        join_children(contested_ids, checked, "id", child_id="record_id")
+        join_children(firsts, claims, "id", child_id="record_id")
         .where(F.col("record_id") > F.col("_first_record"))
         .select("record_id", F.lit("repeated_id").alias("_repeat"))
     )

@@ -14,7 +14,7 @@ from leasemart.functions.parsing import covers_record, csv_fields, ends_in_quote
 from leasemart.operators.hot_keys import SLICE
 from leasemart.operators.ordered import Running, along_slices, max_before, sum_before
 from leasemart.operators.shaping import union_all
-from leasemart.operators.sizing import broadcast_if_small, spread_if_small
+from leasemart.operators.sizing import broadcast_if_few, broadcast_if_small, spread_if_small
 from leasemart.storage.scratch import Scratch
 
 # Whole fields that spreadsheets and data tools write for a missing value.
@@ -41,6 +41,10 @@ MISSING_VALUE_SPELLINGS = (
     "-1.#QNAN",
 )
 
+# A chunk has 64 consecutive lines, so that one long holds a flag for each.
+_CHUNK_BITS = 6
+_LAST_PLACE = 2**_CHUNK_BITS - 1
+
 
 def bind_records(records: DataFrame, columns: Sequence[str], scratch: Scratch) -> DataFrame:
     """Read raw records that each carry their own `header_line`. Every distinct header is parsed only once."""
@@ -57,7 +61,8 @@ def bind_records(records: DataFrame, columns: Sequence[str], scratch: Scratch) -
     fields, text = F.col("fields"), F.col("record_text")
     picked = F.transform("places", lambda place: F.get(fields, place.cast("int")))
     swallows_records = text.contains("\n") & F.exists(fields, runs_on)
-    is_malformed = ~covers_record(fields, text) | (F.size(fields) > F.col("n_names")) | swallows_records
+    is_unclosed = text.contains('"') & ~covers_record(fields, text)
+    is_malformed = is_unclosed | (F.size(fields) > F.col("n_names")) | swallows_records
     return (
         spread_if_small(records, "record_id")
         .join(broadcast_if_small(layouts), "header_line")
@@ -76,19 +81,18 @@ def read_file_records(spark: SparkSession, paths: Sequence[str], scratch: Scratc
     A large file is split between tasks although its fields may hold line breaks. Blank lines are skipped. A file that
     ends inside a quoted field is refused whole, as that field would hide any number of records.
     """
-    lines = _lines_of_records(union_all(_lines(spark, number, path) for number, path in enumerate(paths)), scratch)
-    unclosed = lines.groupBy("file").agg(F.max_by("goes_on", "line_no").alias("goes_on")).where("goes_on").first()
+    read = union_all(_lines(spark, number, path) for number, path in enumerate(paths))
+    lines = scratch.keep(read.withColumn("line_id", F.monotonically_increasing_id()))
+    chunks = _chunks(lines, scratch)
+    unclosed = chunks.groupBy("file").agg(F.max_by("goes_on", "chunk_no").alias("goes_on")).where("goes_on").first()
     if unclosed:
         raise ValueError(f"{unclosed.file.file_path} has an unpaired quote")
 
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n")
-    records = scratch.keep(
-        lines.groupBy("file", "position")
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("record_text"))
-        .where(F.col("record_text") != "")
+    records = _records(lines, chunks, scratch)
+    firsts = scratch.keep(records.groupBy("file").agg(F.min("position").alias("position")))
+    headers = scratch.keep(
+        records.join(broadcast_if_small(firsts), ["file", "position"]).toDF("file", "header_position", "header_line")
     )
-    header = F.min("position").alias("header_position"), F.min_by("record_text", "position").alias("header_line")
-    headers = scratch.keep(records.groupBy("file").agg(*header))
     headless = set(range(len(paths))) - {number for (number,) in headers.select("file.path_no").distinct().collect()}
     if headless:
         raise ValueError(f"{paths[min(headless)]} has no header")
@@ -100,35 +104,95 @@ def read_file_records(spark: SparkSession, paths: Sequence[str], scratch: Scratc
 
 
 def _lines(spark: SparkSession, path_no: int, path: str) -> DataFrame:
-    """Each line, and whether it ends in a quoted field if it starts outside of one, and if it starts inside."""
+    """Each line, whether it `opens` a quoted field if it starts outside of one, and if it `closes` one from inside."""
+    value = F.col("value")
     return spark.read.text(str(path), lineSep="\n").select(
         F.struct(F.lit(path_no).alias("path_no"), "_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_in_block"),
-        "value",
-        ends_in_quotes(F.col("value")).alias("opens"),
-        ends_in_quotes(F.concat(F.lit('"'), "value")).alias("stays_open"),
+        value,
+        ends_in_quotes(value).alias("opens"),
+        (value.contains('"') & ~ends_in_quotes(F.concat(F.lit('"'), value))).alias("closes"),
     )
 
 
-def _lines_of_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add whether each line's record `goes_on` after it, and that record's `position` in the file.
+def _chunks(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per chunk: whether it `starts_inside` a record, the flags of the lines that end one, and the `records_before`.
 
-    A line either ends the same way however it starts, or keeps the state, or flips it. The state after any line thus
-    follows from the last line of the first kind and the number of flips since, and both are running aggregates.
+    A chunk either ends the same way however it starts, or keeps the state, or flips it. The state after any chunk thus
+    follows from the last chunk of the first kind and the number of flips since, and both are running aggregates.
     """
 
     def run_along(table: DataFrame, **columns: Running) -> DataFrame:
-        return along_slices(table.withColumn(SLICE, F.col("block")), ["file"], "line_no", **columns)
-
-    opens, stays_open, n_flips = F.col("opens"), F.col("stays_open"), F.col("n_flips")
-    lines = scratch.keep(lines.withColumn("line_no", F.struct("block", "line_in_block")))
-    lines = scratch.replace(lines, run_along(lines, n_flips=sum_before((opens & ~stays_open).cast("int"))))
-    decisive = F.when(opens == stays_open, F.struct("line_no", (opens.cast("int") + n_flips).alias("parity")))
+        return along_slices(table.withColumn(SLICE, F.col("block")), ["file"], "chunk_no", **columns)
+
+    def flags(is_set: Column) -> Column:
+        return F.bit_or(_shifted(is_set, _place_in_chunk()))
+
+    def continued_lines(starts_inside: bool) -> Column:
+        def add_line(continued: Column, place: Column) -> Column:
+            is_inside = F.when(place == 0, starts_inside).otherwise(_is_set(continued, place - 1))
+            goes_on = F.when(is_inside, ~_is_set("closing", place)).otherwise(_is_set("opening", place))
+            return continued.bitwiseOR(_shifted(goes_on, place))
+
+        return F.aggregate(F.sequence(F.lit(0), F.lit(_LAST_PLACE)), F.lit(0).cast("long"), add_line)
+
+    chunks = scratch.keep(
+        lines.groupBy("file", "block", F.shiftright("line_id", _CHUNK_BITS).alias("chunk"))
+        .agg(
+            F.min("line_id").alias("first_line"),
+            flags(F.lit(True)).alias("present"),
+            flags(F.col("opens")).alias("opening"),
+            flags(F.col("closes")).alias("closing"),
+        )
+        .withColumns({"if_outside": continued_lines(False), "if_inside": continued_lines(True)})
+        .withColumn("chunk_no", F.struct("block", "chunk"))
+    )
+    opens, stays_open, n_flips = _is_set("if_outside", _LAST_PLACE), _is_set("if_inside", _LAST_PLACE), F.col("n_flips")
+    chunks = scratch.replace(chunks, run_along(chunks, n_flips=sum_before((opens & ~stays_open).cast("int"))))
+    decisive = F.when(opens == stays_open, F.struct("chunk_no", (opens.cast("int") + n_flips).alias("parity")))
     starts_inside = (F.zeroifnull("decided.parity") + n_flips) % 2 == 1
-    goes_on = F.when(starts_inside, stays_open).otherwise(opens)
-    lines = scratch.replace(lines, run_along(lines, decided=max_before(decisive)).withColumn("goes_on", goes_on))
-    return run_along(lines, position=sum_before((~F.col("goes_on")).cast("int")))
+    continued = F.when(starts_inside, F.col("if_inside")).otherwise(F.col("if_outside"))
+    states = {
+        "starts_inside": starts_inside,
+        "goes_on": _is_set(continued, _LAST_PLACE),
+        "ending": F.bitwise_not(continued).bitwiseAND(F.col("present")),
+    }
+    chunks = scratch.replace(chunks, run_along(chunks, decided=max_before(decisive)).withColumns(states))
+    return scratch.replace(chunks, run_along(chunks, records_before=sum_before(F.bit_count("ending"))))
+
+
+def _records(lines: DataFrame, chunks: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each record that isn't blank, with its `position` in the file. Only records of several lines are regrouped."""
+    place, value = _place_in_chunk(), F.col("value")
+    states = chunks.select("chunk", "first_line", "present", "starts_inside", "ending", "records_before")
+    in_chunk = (F.shiftright("line_id", _CHUNK_BITS) == F.col("chunk")) & _is_set("present", place)
+    ended_earlier = F.col("ending").bitwiseAND(F.bitwise_not(_shifted(F.lit(-1), place)))
+    follows_a_line = F.col("line_id") > F.col("first_line")
+    starts_record = F.when(follows_a_line, _is_set("ending", place - 1)).otherwise(~F.col("starts_inside"))
+    is_whole = starts_record & _is_set("ending", place)
+    placed = lines.join(broadcast_if_few(states, chunks.count()), in_chunk).withColumn(
+        "position", F.col("records_before") + F.bit_count(ended_earlier)
+    )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "value")))["value"], "\n")
+    joined = scratch.keep(placed.where(~is_whole).groupBy("file", "position").agg(text.alias("value")))
+    trimmed = F.when(value.endswith("\r"), F.regexp_replace(value, r"\r\z", "")).otherwise(value)
+    return (
+        joined.unionByName(placed.where(is_whole).select(*joined.columns))
+        .where(~value.isin("", "\r"))
+        .select("file", "position", trimmed.alias("record_text"))
+    )
+
+
+def _place_in_chunk() -> Column:
+    return F.col("line_id").bitwiseAND(_LAST_PLACE).cast("int")
+
+
+def _shifted(value: Column, place: Column) -> Column:
+    return F.call_function("shiftleft", value.cast("long"), place)
+
+
+def _is_set(flags: Column | str, place: Column | int) -> Column:
+    return F.bit_get(flags, F.lit(place)) == 1
 
 
 def _null_if_missing(value: Column) -> Column:

@@ -18,7 +18,8 @@ from leasemart.jobs.csv_import import (
 )
 from leasemart.plans.marts import LEAD_INSIGHT, MARTS
 from leasemart.sources.crm import read_table
-from leasemart.sources.csv_uploads import MISSING_VALUE_SPELLINGS
+from leasemart.sources.csv_uploads import MISSING_VALUE_SPELLINGS, read_file_records
+from leasemart.storage.scratch import Scratch
 from leasemart.storage.store import TableStore
 from tests.comparing import assert_same_rows, rows_of
 from tests.extracts import read_rows
@@ -201,3 +202,25 @@ def test_a_file_is_split_between_tasks_even_inside_quoted_fields(spark, tmp_path
 def test_a_file_without_a_header_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="has no header"):
         import_folder(spark, tmp_path, blank="\n")
+
+
+def test_records_keep_their_positions_while_the_lines_are_stored_only_once(spark, tmp_path, monkeypatch):
+    generator, expected = random.Random(1), []
+    for name, n_records in (("a", 3), ("b", 400), ("c", 70)):
+        breaks = generator.choices([0, 1, 63, 64, 150], [40, 5, 1, 1, 1], k=n_records)
+        records = [f'{number},"' + '""\n' * n_breaks + 'x"' for number, n_breaks in enumerate(breaks)]
+        (tmp_path / f"{name}.csv").write_text("\n".join([f"id,{name}", *records]))
+        expected += [(position, f"id,{name}", record) for position, record in enumerate(records, 1)]
+
+    def count_and_keep(scratch, rows):
+        table = keep(scratch, rows)
+        sizes.append(table.count())
+        return table
+
+    sizes, keep, session = [], Scratch.keep, spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    monkeypatch.setattr(Scratch, "keep", count_and_keep)
+    with Scratch(session) as scratch:
+        found = read_file_records(session, [tmp_path], scratch)
+        assert_same_rows(rows_of(found, "record_id.position", "header_line", "record_text"), expected)
+    assert sum(size >= len(expected) for size in sizes) == 1
