@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from leasemart.storage import store as store_module
@@ -141,3 +142,12 @@ def test_shuffle_files_go_as_soon_as_their_table_is_kept(spark):
         assert sum(row.n for row in scratch.keep(sums).collect()) == 1_000
         assert are_all_removed_soon()
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == setting
+
+
+def test_tables_and_their_patches_are_compressed_with_zstd(spark, tmp_path, pairs):
+    with TableStore(spark, tmp_path).publishing() as draft:
+        draft.replace("plain", pairs((1, "a")))
+        draft.replace("clustered", pairs((1, "a")), ["key"])
+        draft.upsert("patched", pairs((1, "a")), ["key"])
+    codecs = [pq.read_metadata(file).row_group(0).column(0).compression for file in tmp_path.glob("*/*/part-*")]
+    assert codecs == ["ZSTD"] * 3
