@@ -20,7 +20,9 @@ def test_a_replayed_file_can_be_split_between_tasks(spark, tmp_path):
 
     comments = spark.range(150_000, numPartitions=1).withColumn("text", F.sha2(F.col("id").cast("string"), 512))
     conform(comments, CRM_SCHEMAS["deal_comments"]).write.parquet(f"{tmp_path}/deal_comments.parquet")
-    replay(ignore_batches, tmp_path, ["deal_comments"], TableStore(spark, tmp_path / "store"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    replay(ignore_batches, tmp_path, ["deal_comments"], TableStore(session, tmp_path / "store"))
     files = [pq.read_metadata(file) for file in tmp_path.glob("store/replay/deal_comments/part-*")]
     assert [(file.num_rows, file.num_row_groups > 1) for file in files] == [(50_000, True)] * 3
 
