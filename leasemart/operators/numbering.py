@@ -13,6 +13,7 @@ from leasemart.operators.sizing import file_rows_if_over
 from leasemart.storage.scratch import Scratch
 
 ROWS_PER_RANGE = 250_000
+SOURCE_ROWS_PER_RANGE = 500_000
 SAMPLES_PER_RANGE = 100
 
 # `monotonically_increasing_id` counts each partition's rows from a multiple of this.
@@ -33,8 +34,15 @@ def by_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Broadcast joins keep these partitions, so rows that they repeat and widen need no further shuffle to be put in an
     order that starts with the same columns. After any other join Spark shuffles them again.
+
+    Spark would size the partitions by their compressed bytes, a small part of what that sort has to hold. So a large
+    input gets a partition for every `SOURCE_ROWS_PER_RANGE` rows of its files, rounded up to keep all cores busy.
     """
-    return rows.repartitionByRange(*map(F.asc_nulls_last, order))
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    rows_per_wave = n_cores * SOURCE_ROWS_PER_RANGE
+    n_waves = math.ceil(file_rows_if_over(rows, rows_per_wave) / rows_per_wave)
+    columns = map(F.asc_nulls_last, order)
+    return rows.repartitionByRange(n_waves * n_cores, *columns) if n_waves > 1 else rows.repartitionByRange(*columns)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], scratch: Scratch, first: int = 1) -> DataFrame:

@@ -7,7 +7,7 @@ One job writes to a store at a time.
 
 import json
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
@@ -75,13 +75,16 @@ class Release:
         return self._live_rows(table, table.base + table.patches)
 
     def look_up(self, name: str, column: str, keys: KeySet) -> DataFrame:
-        """The rows of a table with these ids in `column`. If it is clustered by them, other files stay closed."""
+        """The rows of a table with these ids in `column`. If it is clustered by them, other files stay closed.
+
+        The other rows go before the join with the patched keys, which would shuffle and sort them if those are many.
+        """
         table = self._tables[name]
         paths = table.base + table.patches
         if keys.ascending is not None:
             folders = [Folder(self.spark, self._folder.path_of(folder)) for folder in paths]
             paths = [path for folder in folders for path in paths_holding(folder, column, keys.ascending)]
-        return keys.restrict(self._live_rows(table, paths), column)
+        return self._live_rows(table, paths, lambda rows: keys.restrict(rows, column))
 
     def location(self, name: str) -> str:
         """The one folder of plain Parquet files that holds a table without patches."""
@@ -101,15 +104,16 @@ class Release:
             return conform(self.spark.range(0).drop("id"), schema)
         return self.spark.read.schema(schema).parquet(*map(self._folder.path_of, folders))
 
-    def _live_rows(self, table: _Table, paths: Sequence[str]) -> DataFrame:
+    def _live_rows(
+        self, table: _Table, paths: Sequence[str], restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         if table.patches:
-            return _live(self._newest_rows(table, paths))
-        return self._scan(StructType.fromJson(table.schema), paths)
+            return _live(self._newest_rows(table, restrict(self._scan(table.patch_schema, paths))))
+        return restrict(self._scan(StructType.fromJson(table.schema), paths))
 
-    def _newest_rows(self, table: _Table, folders: Sequence[str]) -> DataFrame:
+    def _newest_rows(self, table: _Table, rows: DataFrame) -> DataFrame:
         patches = self._scan(table.patch_schema, table.patches)
         patched = patches.groupBy(table.key).agg(F.max(_RELEASE_NO).alias(_RELEASE_NO))
-        rows = self._scan(table.patch_schema, folders)
         same_key = [rows[name].eqNullSafe(patched[name]) for name in table.key]
         is_older = F.zeroifnull(rows[_RELEASE_NO]) < patched[_RELEASE_NO]
         return rows.join(broadcast_if_few(patched, table.n_patched_keys), [*same_key, is_older], "left_anti")
@@ -183,7 +187,8 @@ class Draft(Release):
         if patch_size >= REWRITE_SHARE * base_size:
             self.replace(name, self.read(name), table.clustered_by)
         else:
-            merged = self._write(name, self._newest_rows(table, table.patches), table.clustered_by)
+            patches = self._scan(table.patch_schema, table.patches)
+            merged = self._write(name, self._newest_rows(table, patches), table.clustered_by)
             n_keys = self._count_keys(table, merged, table.key)
             self._tables[name] = replace(table, patches=[merged], n_patched_keys=n_keys)
 
