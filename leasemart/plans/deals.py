@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from leasemart.functions.statuses import WIN, activity_time, has_comment_status, is_closing, is_contact, outcome_of
 from leasemart.functions.times import hours_between
 from leasemart.operators.hot_keys import join_children
+from leasemart.operators.id_filter import with_maybe_among
 from leasemart.operators.picks import last_per_key
 from leasemart.sources.crm import Crm, read_crm
 
@@ -23,6 +24,7 @@ ABOVE_ALL_IDS = 2**63 - 1
 
 _SHOWN_OF_TASK = ("task_id", "deal_task_status", "task_status", "task_due_date", "task_updated_at")
 _SHOWN_OF_COMMENT = ("user_id", "text", "comment_status", "loi_reference", "comment_created_at")
+_MAY_SHOW = "_may_show"
 
 
 def leads_with_deals(crm: Crm, how: str = "left") -> DataFrame:
@@ -52,12 +54,23 @@ def current_tasks(crm: Crm) -> DataFrame:
     return latest_tasks(crm).join(crm.deals, "deal_id", "left_semi")
 
 
-def threads(crm: Crm) -> DataFrame:
-    """One row per thread: its first comment, first contact, first and last close, and the last comment's columns."""
+def thin_earlier_comments(crm: Crm) -> Crm:
+    """The CRM without most of the comments on tasks other than a deal's latest."""
+    comments = _with_may_show(crm.table("deal_comments"), crm)
+    return crm.replacing({"deal_comments": comments.where(_MAY_SHOW).drop(_MAY_SHOW)})
+
+
+def threads(crm: Crm, lean: bool = False) -> DataFrame:
+    """One row per thread: its first comment, first contact, first and last close, and the last comment's columns.
+
+    If `lean`, the last comment's columns are null for most tasks other than a deal's latest.
+    """
     comment_id = F.col("comment_id")
+    comments = _with_may_show(crm.comments, crm) if lean else crm.comments
+    shown_id = F.when(F.col(_MAY_SHOW), comment_id) if lean else comment_id
     contact_id, close_id = F.when(is_contact(), comment_id), F.when(is_closing(), comment_id)
     return (
-        crm.comments.where(F.isnotnull("deal_id"))
+        comments.where(F.isnotnull("deal_id"))
         .groupBy(*THREAD_KEY)
         .agg(
             F.count("*").alias("n_comments"),
@@ -71,21 +84,22 @@ def threads(crm: Crm) -> DataFrame:
             F.min_by(has_comment_status(WIN), close_id).alias("won_first"),
             F.max_by(has_comment_status(WIN), close_id).alias("won_last"),
             F.max(comment_id).alias("last_comment_id"),
-            *(F.max_by(name, comment_id).alias(name) for name in _SHOWN_OF_COMMENT),
+            *(F.max_by(name, shown_id).alias(name) for name in _SHOWN_OF_COMMENT),
         )
     )
 
 
-def deal_histories(crm: Crm) -> DataFrame:
+def deal_histories(crm: Crm, lean: bool = False) -> DataFrame:
     """One row per deal id with any history: its milestones, and the columns of its last task and last comment.
 
-    Each column is an aggregate of its own, so a caller pays only for those that it selects.
+    Each column is an aggregate of its own, so a caller pays only for those that it selects. For a caller that selects
+    all, `lean` gives the same rows: it reads the tasks' ids once more, and shuffles less of the earlier tasks.
     """
     task = F.col("deal_task_id")
     history = (
         tasks_of_deals(crm)
         .withColumn("_is_task", F.lit(True))
-        .join(threads(crm), list(THREAD_KEY), "full")
+        .join(threads(crm, lean), list(THREAD_KEY), "full")
         .where(F.col("_is_task") | task.isNull())
         .withColumn("first_activity_at", activity_time("first_comment_at"))
         .withColumnRenamed("last_comment_id", "comment_id")
@@ -94,6 +108,8 @@ def deal_histories(crm: Crm) -> DataFrame:
     # From either end, the thread on the deal itself ranks behind all tasks, and it counts only if there are none.
     from_start, from_end = F.coalesce(task, F.lit(ABOVE_ALL_IDS)), F.coalesce(task, F.lit(-ABOVE_ALL_IDS))
     is_taskless = F.count(task) == 0
+    history = _with_may_show(history, crm) if lean else history
+    shown_rank = F.when(F.col(_MAY_SHOW), from_end) if lean else from_end
 
     def total(name: str) -> Column:
         return F.when(is_taskless, F.sum(name)).otherwise(F.sum(F.when(task.isNotNull(), F.col(name)))).alias(name)
@@ -121,7 +137,7 @@ def deal_histories(crm: Crm) -> DataFrame:
         outcome_of(at(close, "won_first")).alias("outcome"),
         outcome_of(at(close, "won_last", last=True)).alias("last_outcome"),
         F.max(task).alias("deal_task_id"),
-        *(F.max_by(name, from_end).alias(name) for name in (*_SHOWN_OF_TASK, "comment_id", *_SHOWN_OF_COMMENT)),
+        *(F.max_by(name, shown_rank).alias(name) for name in (*_SHOWN_OF_TASK, "comment_id", *_SHOWN_OF_COMMENT)),
     )
 
 
@@ -145,3 +161,10 @@ def deal_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each deal's hours to first activity, first contact and close, with the comments behind them."""
     deals = reported_deals(read_crm(spark, source_dir))
     return deals.select("deal_id", "contact_comment_id", "close_comment_id", "outcome", *DEAL_HOURS)
+
+
+def _with_may_show(rows: DataFrame, crm: Crm) -> DataFrame:
+    """Add `_MAY_SHOW`, which holds at least for the rows of a deal's latest task and for those without a task."""
+    latest = tasks_of_deals(crm).groupBy("deal_id").agg(F.max("deal_task_id")).drop("deal_id")
+    flagged = with_maybe_among(rows, "deal_task_id", latest, _MAY_SHOW)
+    return flagged.withColumn(_MAY_SHOW, F.col(_MAY_SHOW) | F.isnull("deal_task_id"))

@@ -40,10 +40,11 @@ def build_lead_insight(crm: Crm, for_sorting: bool = False) -> DataFrame:
     """One row per lead and deal, with one location, the deal's latest activity and its response hours.
 
     Areas, tasks and comments are each reduced to one row per deal before they are joined, so no join multiplies rows.
-    `for_sorting` moves the shuffle of a later sort to before the rows are widened by malls and labels.
+    `for_sorting` moves the shuffle of a later sort to before the rows are widened by malls and labels, and
+    keeps the shuffles of the histories lean.
     """
     located = with_reported_area(leads_with_deals(crm), crm)
-    timed = with_deal_hours(attach_to_deals(located, deal_histories(crm)))
+    timed = with_deal_hours(attach_to_deals(located, deal_histories(crm, lean=for_sorting)))
     if for_sorting:
         timed = by_ranges(timed, DEAL_KEY)
     return (

@@ -9,7 +9,7 @@ from leasemart.operators.joins import join_on
 from leasemart.operators.numbering import by_ranges
 from leasemart.operators.sizing import broadcast_if_small
 from leasemart.plans.activity import hot_threads, thread_marks, with_comments, with_task_hours, with_thread_marks
-from leasemart.plans.deals import DEAL_KEY, attach_to_deals, latest_tasks, leads_with_deals
+from leasemart.plans.deals import DEAL_KEY, attach_to_deals, latest_tasks, leads_with_deals, thin_earlier_comments
 from leasemart.plans.rosters import staffing
 from leasemart.schemas import USER_PERFORMANCE_SCHEMA
 from leasemart.sources.crm import Crm, read_crm
@@ -64,9 +64,10 @@ def with_user_profiles(rows: DataFrame, crm: Crm) -> DataFrame:
 def staffed_activity(crm: Crm, for_sorting: bool = False) -> DataFrame:
     """The staff mart's rows, with the id of the mall that each was repeated for.
 
-    `for_sorting` moves the shuffle of a later sort to before the rows are repeated per member and mall.
+    `for_sorting` moves the shuffle of a later sort to before the rows are repeated per member and mall. It also
+    reads the tasks' ids once more, to keep the comments of earlier tasks out of the shuffles.
     """
-    activity = current_activity(crm)
+    activity = current_activity(thin_earlier_comments(crm) if for_sorting else crm)
     if for_sorting:
         activity = by_ranges(activity, [*DEAL_KEY, "comment_id"])
     return (
