@@ -21,7 +21,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leasemart.llm.batches import arrow_column, map_groups
+from leasemart.llm.batches import arrow_column, in_small_batches, map_groups
 from leasemart.llm.frames import join_by_row_key, possibly_among, row_key, spare_name, with_fields
 from leasemart.llm.shingles import SET_TYPE, is_similar, links_in_tile, shingle_sets
 from leasemart.operators.components import component_roots
@@ -48,7 +48,8 @@ def similarity_classes(
     or repeated ids apart, and a null id comes last. Words are split at ASCII white space, with A to Z in lower case.
     A text that is null or has no word is similar to nothing, not even to its own copy. Other columns are ignored.
     """
-    with Scratch(docs.sparkSession) as scratch, releasing_shuffles(docs.sparkSession):
+    spark = docs.sparkSession
+    with Scratch(spark) as scratch, releasing_shuffles(spark), in_small_batches(spark):
         join = _GroupedPrefixJoin(docs, id_column, text_column, threshold, shingle_words, tile_shingles, scratch)
         early = component_roots(join.likeliest_links(), scratch)
         roots = component_roots(join.remaining_links(early).union(early), scratch).toDF("set_id", "root")
@@ -83,7 +84,8 @@ def similar_pairs(
     The lowest id stands for all rows with an equal set, so copies aren't expanded into pairs. Rows without words appear
     in neither table. A family of n different near copies has up to n² links; `similarity_classes` avoids listing them.
     """
-    with Scratch(docs.sparkSession) as scratch, releasing_shuffles(docs.sparkSession):
+    spark = docs.sparkSession
+    with Scratch(spark) as scratch, releasing_shuffles(spark), in_small_batches(spark):
         join = _GroupedPrefixJoin(docs, id_column, text_column, threshold, shingle_words, tile_shingles, scratch)
         firsts = scratch.keep(join.members.groupBy("set_key").agg(F.min("row.doc_id").alias("representative")))
         named = join.sets.join(firsts, "set_key").select("set_id", "representative")

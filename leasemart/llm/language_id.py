@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leasemart.llm.batches import arrow_column, map_groups, offsets_of, text_slices
+from leasemart.llm.batches import arrow_column, in_small_batches, map_groups, offsets_of, text_slices
 from leasemart.llm.frames import join_by_row_key, row_key, unit_hash, with_fields
 from leasemart.llm.kneser_ney import CharacterModel, character_grams
 from leasemart.storage.scratch import Scratch, materialize
@@ -129,7 +129,7 @@ def drop_unknown_languages(
     lenient, is_unseen = _fit_models(texts.where("teaches"), order, max_training_chars)
     if not lenient.languages:
         return lenient.drop_rejected(docs, text_column)
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession) as scratch, in_small_batches(docs.sparkSession):
         fits = scratch.keep(lenient.identify(texts).drop("text", "score"))
         strict = _calibrate(lenient, fits.where(F.col("teaches") & is_unseen), false_rejection_rate)
         usual, limit = (

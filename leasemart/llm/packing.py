@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasemart.llm.batches import joined_ranges, map_batches, map_groups, text_slices
+from leasemart.llm.batches import SLICE_BYTES, in_small_batches, joined_ranges, map_batches, map_groups, text_slices
 from leasemart.llm.bins import best_fit_decreasing, fewest_bins
 from leasemart.llm.frames import spare_name
 from leasemart.llm.tokenizing import packed_ids, worker_encoder
@@ -46,7 +46,7 @@ def cut_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch["text"]):
+            for rows in text_slices(batch["text"], SLICE_BYTES):
                 ids, doc_lengths = worker_encoder(tokenizer_path).encode(batch["text"][rows], end_id)
                 n_pieces = -(-doc_lengths // capacity)
                 doc = np.repeat(np.arange(len(n_pieces)), n_pieces)
@@ -81,7 +81,8 @@ def pack_pieces(
     four new names. A length that is null, below 1 or above `capacity` is refused.
     """
     row = spare_name(pieces, "row")
-    numbered = materialize(pieces.drop(*_PLACE_COLUMNS).withColumn(row, F.monotonically_increasing_id()))
+    with in_small_batches(pieces.sparkSession):
+        numbered = materialize(pieces.drop(*_PLACE_COLUMNS).withColumn(row, F.monotonically_increasing_id()))
     n_loose, n_fitting = numbered.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if n_fitting < n_loose:
         raise ValueError(f"{n_loose - n_fitting} pieces have no length between 1 and {capacity}")

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_128_digest
 
-from leasemart.llm.batches import joined_ranges, offsets_of, split_words, text_slices, word_hashes
+from leasemart.llm.batches import SLICE_BYTES, joined_ranges, offsets_of, split_words, text_slices, word_hashes
 
 WHITE_SPACE = b" \t\n\v\f\r"
 SET_TYPE = "struct<set_key binary, size long, shingles array<long>>"
@@ -22,7 +22,7 @@ def shingle_sets(texts: pa.Array, width: int, share: Fraction = Fraction(1)) ->
     """
     highest = int(share * (2**64 - 1)) - 2**63
     digests, sizes, listed = [], [], []
-    for rows in text_slices(texts):
+    for rows in text_slices(texts, SLICE_BYTES):
         for shingles in _sorted_sets(texts[rows], width):
             digests.append(xxh3_128_digest(shingles) if len(shingles) else None)
             sizes.append(len(shingles))

@@ -8,7 +8,6 @@ words that the worker doesn't remember reach the tokenizer. The ids equal those
 import os
 import string
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from itertools import chain, pairwise
 from typing import NamedTuple
 
@@ -19,9 +18,10 @@ from tokenizers import Tokenizer
 
 from leasemart.llm.batches import BATCH_BYTES, binary_array, offsets_of, utf8_buffer
 from leasemart.llm.word_memo import WordMemo
+from leasemart.llm.worker_memory import cached_for_stage
 
 ID_TYPE = np.dtype("<u4")
-MEMO_BYTES = 96 * 1024 * 1024
+MEMO_BYTES = 48 * 1024 * 1024
 WORDS_PER_CALL = 128
 
 # Where a cut may be safe: before each of these characters, if one of the given bytes precedes it.
@@ -46,6 +46,7 @@ class _Library(NamedTuple):
     encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
     lead: str
     unbreakable: list[str]
+    highest_id: int
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -63,6 +64,7 @@ class Encoder:
 
     def __init__(self, path: str, memo_bytes: int = MEMO_BYTES):
         self._library = _load_sentencepiece(path) if path.endswith(".model") else _load_tokenizers(path)
+        self._narrow_type = np.min_scalar_type(self._library.highest_id)
         self._ends_space = _pair_table(space.encode()[-2:] for space in _WIDE_SPACES)
         self._safe_pairs = self._find_safe_pairs()
         self._memo = WordMemo(self._encode_words, memo_bytes)
@@ -77,7 +79,7 @@ class Encoder:
         for batch_ids, shares in self._encoded_batches(texts, batch_bytes):
             ids.append(batch_ids)
             lengths += shares
-        return np.insert(np.concatenate(ids), np.cumsum(lengths), end_id), lengths + 1
+        return np.insert(np.concatenate(ids, dtype=ID_TYPE), np.cumsum(lengths), end_id), lengths + 1
 
     def _encoded_batches(self, texts: pa.Array, batch_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of each batch, and each text's share of them."""
@@ -88,7 +90,7 @@ class Encoder:
             words = binary_array(data, cuts).dictionary_encode()
             ids, word_offsets = utf8_buffer(self._memo.look_up(words.dictionary).take(words.indices))
             first_words = np.searchsorted(cuts, offsets.clip(cuts[0], cuts[-1]))
-            yield ids.view(ID_TYPE), np.diff(word_offsets[first_words]) // ID_TYPE.itemsize
+            yield ids.view(self._narrow_type), np.diff(word_offsets[first_words]) // self._narrow_type.itemsize
 
     def _balanced_batches(self, data: np.ndarray, offsets: np.ndarray, batch_bytes: int) -> Iterator[np.ndarray]:
         """The cuts of each batch. Batches are near equal, unless a stretch without a safe cut makes one longer."""
@@ -119,20 +121,22 @@ class Encoder:
         for character, preceding in _CUT_RULES.items():
             rule = breakable & _pair_table(bytes([byte, ord(character)]) for byte in preceding)
             words = binary_array(data, self._cuts(data, offsets, 0, len(data), rule))
-            if b"".join(self._encode_words(words).to_pylist()) == whole.tobytes():
+            if b"".join(self._encode_words(words).to_pylist()) == whole.astype(self._narrow_type).tobytes():
                 safe_pairs |= rule
         return safe_pairs
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word's ids, in the narrowest type that holds the whole vocabulary."""
         texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         calls = (texts[first : first + WORDS_PER_CALL] for first in range(0, len(texts), WORDS_PER_CALL))
         ids, lengths = zip(*map(self._library.encode, calls))
-        return packed_ids(np.concatenate(ids), np.concatenate(lengths))
+        narrow_ids = np.concatenate(ids).astype(self._narrow_type)
+        return binary_array(narrow_ids, offsets_of(np.concatenate(lengths)) * narrow_ids.itemsize)
 
 
-@lru_cache(maxsize=1)
+@cached_for_stage
 def worker_encoder(path: str) -> Encoder:
-    """The encoder that a Python worker keeps between its tasks. It uses one thread, as a task has one core."""
+    """The encoder that a Python worker keeps between the tasks of a stage. It uses one thread, as a task has one core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(path)
 
@@ -163,7 +167,8 @@ def _load_tokenizers(path: str) -> _Library:
         return ids[ids != separator], np.diff(np.concatenate([[-1], borders, [len(ids)]])) - 1
 
     contents = [token.content for token in added.values()]
-    return _Library(encode_each if separator is None else encode_joined, "", contents)
+    highest_id = max([*tokenizer.get_vocab(with_added_tokens=False).values(), *added])
+    return _Library(encode_each if separator is None else encode_joined, "", contents, highest_id)
 
 
 def _load_sentencepiece(path: str) -> _Library:
@@ -178,7 +183,7 @@ def _load_sentencepiece(path: str) -> _Library:
     adds_space = encode_after("\n", [f" {_PROBE}"])[0].tolist() == processor.encode(_PROBE)
     shield, lead = ("\n", " ") if adds_space else ("", "")
     pieces = [processor.id_to_piece(number).replace(_SPACE_SIGN, " ") for number in range(len(processor))]
-    return _Library(lambda texts: encode_after(shield, texts), lead, pieces)
+    return _Library(lambda texts: encode_after(shield, texts), lead, pieces, len(pieces) - 1)
 
 
 def _in_a_row(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:

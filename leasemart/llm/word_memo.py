@@ -6,59 +6,74 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from leasemart.llm.batches import binary_array, utf8_buffer
+from leasemart.llm.batches import utf8_buffer
 
-SLOT_BITS = 23
+SLOT_BITS = 22
 
+_OFFSET_TYPE = np.dtype(np.int32)
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordMemo:
-    """A function from binary arrays to binary arrays with a memory, which is cleared when it exceeds `max_bytes`."""
+    """A function from binary arrays to binary arrays with a memory, which is cleared before it exceeds `max_bytes`."""
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int):
-        self._compute, self._max_bytes = compute, max_bytes
+        self._compute, self._max_bytes = compute, min(max_bytes, np.iinfo(_OFFSET_TYPE).max)
+        self._entry_of_slot = np.empty(1 << SLOT_BITS, np.int32)
         self._clear()
 
     def look_up(self, words: pa.Array) -> pa.Array:
         """The values of distinct non-empty words. A hash points to an entry, which counts only if it has that word."""
         slots = _slots_of(words)
         entries = self._entry_of_slot[slots]
-        unknown = np.flatnonzero(pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False))
-        if len(unknown):
-            new_words = words.take(unknown)
-            self._values.extend(self._compute(new_words))
-            self._entry_of_slot[slots[unknown]] = entries[unknown] = self._words.extend(new_words)
-        found = self._values.take(entries)
-        if self._words.n_bytes + self._values.n_bytes > self._max_bytes:
+        found, is_unknown = self._values.take(entries), pc.not_equal(self._words.take(entries), words)
+        unknown = np.flatnonzero(is_unknown.to_numpy(zero_copy_only=False))
+        if not len(unknown):
+            return found
+        new_words = words.take(unknown)
+        new_values = self._compute(new_words).cast(found.type)
+        self._remember(slots[unknown], new_words, new_values)
+        return pc.replace_with_mask(found, is_unknown, new_values)
+
+    def _remember(self, slots: np.ndarray, words: pa.Array, values: pa.Array) -> None:
+        n_bytes = sum(len(utf8_buffer(part)[0]) + len(part) * _OFFSET_TYPE.itemsize for part in (words, values))
+        if n_bytes > self._max_bytes:
+            return
+        if self._n_bytes + n_bytes > self._max_bytes:
             self._clear()
-        return found
+        self._n_bytes += n_bytes
+        self._values.extend(values)
+        self._entry_of_slot[slots] = self._words.extend(words)
 
     def _clear(self) -> None:
-        self._entry_of_slot = np.zeros(1 << SLOT_BITS, np.int32)
-        self._words, self._values = _GrowingArray(), _GrowingArray()
+        self._entry_of_slot.fill(0)
+        self._words, self._values = _GrowingArray(self._max_bytes), _GrowingArray(self._max_bytes)
+        self._n_bytes = 0
 
 
 class _GrowingArray:
-    """A binary array that grows in place. It starts with one empty entry."""
+    """A binary array that grows in place by up to `max_bytes`. It starts with one empty entry.
 
-    def __init__(self):
-        self._data, self._offsets = bytearray(), bytearray(np.zeros(2, np.int64))
+    Its room is reserved at once, so growing leaves no copies behind. Only the part that is written takes memory.
+    """
 
-    @property
-    def n_bytes(self) -> int:
-        return len(self._data) + len(self._offsets)
+    def __init__(self, max_bytes: int):
+        self._data = np.empty(max_bytes, np.uint8)
+        self._offsets = np.empty(2 + max_bytes // _OFFSET_TYPE.itemsize, _OFFSET_TYPE)
+        self._offsets[:2], self._n_entries = 0, 1
 
     def extend(self, values: pa.Array) -> np.ndarray:
         """Append the values, and return their entry numbers."""
-        first = len(self._offsets) // 8 - 1
+        first, start = self._n_entries, self._offsets[self._n_entries]
         data, offsets = utf8_buffer(values)
-        self._offsets += (offsets[1:] + len(self._data)).tobytes()
-        self._data += data.tobytes()
+        self._offsets[first : first + len(offsets)] = start + offsets
+        self._data[start : start + len(data)] = data
+        self._n_entries += len(values)
         return first + np.arange(len(values))
 
     def take(self, entries: np.ndarray) -> pa.Array:
-        return binary_array(np.frombuffer(self._data, np.uint8), np.frombuffer(self._offsets, np.int64)).take(entries)
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self._n_entries, buffers).take(entries).cast(pa.large_binary())
 
 
 def _slots_of(words: pa.Array) -> np.ndarray:
